@@ -1,0 +1,21 @@
+"""Helpers shared by the readers that parse text columns."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new, costly columns so that each is computed once per row.
+
+    Catalyst copies a projected expression into every filter that it pushes past it. It cannot
+    push a filter past the generator that produces the filtered column.
+    """
+    packed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(packed)))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition is true, as an array in code point order."""
+    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
