@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import is_finite
+from tillwatch.functions.numbers import denoised, is_finite
 from tillwatch.functions.risk import serving_risk_score
 
 SCORING_ROUTE = "/v1/predict"
@@ -27,4 +27,4 @@ def logged_risk_score() -> Column:
     floating-point noise that would push them to either side.
     """
     score = serving_risk_score(F.col("fraud_prob"), F.col("anomaly_score"))
-    return F.when(was_scored(), F.round(score, 9))
+    return F.when(was_scored(), denoised(score, 9))

@@ -21,6 +21,14 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def denoised(value: Column, decimals: int) -> Column:
+    """The value to some decimals, so that values which differ by rounding noise compare equal.
+
+    Unlike ``round``, this stays in floating point and builds no decimal number for every row.
+    """
+    return F.rint(value * 10.0**decimals) / 10.0**decimals
+
+
 def clip_to_unit(value: Column) -> Column:
     """The value limited to [0, 1]; null stays null."""
     return F.when(value < 0, 0.0).when(value > 1, 1.0).otherwise(value)

@@ -9,17 +9,17 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def to_micros(time: str) -> Column:
     """Microseconds since 1970 of the ``timestamp_ntz`` column named ``time``."""
-    seconds = (F.col(time) - F.expr(_EPOCH)).cast("decimal(19, 6)")
-    return (seconds * SECOND).cast("long")
+    return F.expr(f"({time} - {_EPOCH}) div {_MICROSECOND}")
 
 
 def from_micros(micros: Column) -> Column:
     """The ``timestamp_ntz`` that lies ``micros`` after the start of 1970."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def floor_to(micros: Column, step: int) -> Column:

@@ -11,14 +11,16 @@ A pass depends only on the binned rows and the trees so far, so a lost task is s
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.errors import MissingClassError
@@ -27,10 +29,15 @@ from tillwatch.operators.features import is_labelled, model_inputs
 from tillwatch.schemas import MODEL_INPUTS
 
 _EDGES_PER_CLASS = 47
-_BLOCK_ROWS = 65_536
-_MIN_TASK_ROWS = 25_000
+_MIN_GAIN = 1e-6
+_BLOCK_ROWS = 30_000
+_MIN_TASK_ROWS = 60_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 64
+_TREES_PER_CACHE_UPDATE = 10
+
+# Some training rows: a byte matrix with a line per input and one for the label, and their log-odds.
+Block = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -79,17 +86,16 @@ class TrainingSet:
     def fit(self, settings: BoostingSettings) -> Classifier:
         """Fit a classifier in which all frauds together weigh as much as all legitimate sales."""
         bin_counts = [len(edges) + 1 for edges in self._edges]
-        levels = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _REDUCE_FAN_IN)))
         finished: list[Tree] = []
         growing: list[Tree] = []
-        for step in range(1, settings.tree_count + settings.max_depth):
-            if step <= settings.tree_count:
-                growing.append(Tree.single_leaf())
-            measure = partial(_histograms, finished, growing, bin_counts, self.imbalance_ratio)
-            histograms = self._blocks.mapPartitions(measure).treeReduce(np.add, levels)
-            _deepen(growing, histograms, bin_counts, settings)
-            if step >= settings.max_depth:
-                finished.append(growing.pop(0))
+        measure = partial(_histograms, growing, bin_counts, self.imbalance_ratio)
+        with closing(_ScoredBlocks(self._blocks)) as blocks:
+            for step in range(1, settings.tree_count + settings.max_depth):
+                if step <= settings.tree_count:
+                    growing.append(Tree.single_leaf())
+                _deepen(growing, blocks.total(finished, measure), bin_counts, settings)
+                if step >= settings.max_depth:
+                    finished.append(growing.pop(0))
         return Classifier([self._with_real_thresholds(tree) for tree in finished])
 
     def _with_real_thresholds(self, tree: Tree) -> Tree:
@@ -100,14 +106,42 @@ class TrainingSet:
         return tree._replace(threshold=thresholds)
 
 
+class _ScoredBlocks:
+    """The blocks of one fit, cached with log-odds that lag only a few trees behind."""
+
+    def __init__(self, blocks: RDD):
+        self._shared = self._current = blocks
+        self._trees_cached = 0
+        self._reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
+
+    def total(self, trees: Sequence[Tree], measure: Callable) -> np.ndarray:
+        """The sum of ``measure`` over all partitions, with the log-odds that ``trees`` give."""
+        before = self._current
+        scored = before.map(partial(_add_trees, trees[self._trees_cached :]))
+        if len(trees) - self._trees_cached >= _TREES_PER_CACHE_UPDATE:
+            self._current = scored.persist(StorageLevel.MEMORY_AND_DISK)
+            self._trees_cached = len(trees)
+        result = scored.mapPartitions(measure).treeReduce(np.add, self._reduce_depth)
+        if before is not self._current:
+            self._release(before)
+        return result
+
+    def close(self) -> None:
+        self._release(self._current)
+
+    def _release(self, blocks: RDD) -> None:
+        if blocks is not self._shared:
+            blocks.unpersist()
+
+
 def fit_classifier(features: DataFrame, settings: BoostingSettings) -> tuple[Classifier, float]:
     """Fit one classifier on a feature table; also returns the weight given to each fraud."""
     with TrainingSet(features) as training:
         return training.fit(settings), training.imbalance_ratio
 
 
-def _profile_classes(rows: DataFrame) -> list:
-    """Size and input quantiles of both classes. Quantiles of all rows would blur the rare frauds."""
+def _profile_classes(rows: DataFrame) -> list[Row]:
+    """Size and input quantiles of both classes. Those of all rows would blur the rare frauds."""
     levels = [i / (_EDGES_PER_CLASS + 1) for i in range(1, _EDGES_PER_CLASS + 1)]
     listed = F.expr(f"array({', '.join(f'{level}D' for level in levels)})")
     quantiles = [F.percentile_approx(name, listed, 1000).alias(name) for name in MODEL_INPUTS]
@@ -126,7 +160,7 @@ def _bin_edges(quantiles: Sequence[float]) -> np.ndarray:
 
 
 def _binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], row_count: int) -> RDD:
-    """Byte matrices with one line per input and a last one for the label.
+    """The rows as blocks, before any tree.
 
     They form an RDD because each pass is one loop over a partition's arrays and a tree reduction,
     for which planning a new query a hundred times would cost more than the work itself.
@@ -138,15 +172,15 @@ def _binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], row_count: int)
             bins = [np.searchsorted(cuts, values, "right") for cuts, values in zip(edges, inputs)]
             yield pa.record_batch({"block": [np.array([*bins, labels], np.uint8).tobytes()]})
 
-    def regroup(packed: Iterable) -> Iterator[np.ndarray]:
-        pending = []
+    def regroup(packed: Iterable[Row]) -> Iterator[Block]:
+        pending = no_rows = np.empty((len(edges) + 1, 0), np.uint8)
         for row in packed:
-            pending.append(np.frombuffer(row.block, np.uint8).reshape(len(edges) + 1, -1))
-            if sum(part.shape[1] for part in pending) >= _BLOCK_ROWS:
-                yield np.hstack(pending)
-                pending = []
-        if pending:
-            yield np.hstack(pending)
+            more = np.frombuffer(row.block, np.uint8).reshape(len(pending), -1)
+            pending = np.hstack([pending, more])
+            if pending.shape[1] >= _BLOCK_ROWS:
+                yield pending, np.zeros(pending.shape[1], np.float32)
+                pending = no_rows
+        yield pending, np.zeros(pending.shape[1], np.float32)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
@@ -155,33 +189,33 @@ def _binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], row_count: int)
     return rows.repartition(tasks).mapInArrow(pack, "block binary").rdd.mapPartitions(regroup)
 
 
+def _add_trees(trees: Sequence[Tree], block: Block) -> Block:
+    matrix, log_odds = block
+    for tree in trees:
+        log_odds = log_odds + np.float32(tree.value).take(tree.reached(matrix))
+    return matrix, log_odds
+
+
 def _histograms(
-    finished: Sequence[Tree],
-    growing: Sequence[Tree],
-    bin_counts: Sequence[int],
-    fraud_weight: float,
-    blocks: Iterable[np.ndarray],
+    growing: Sequence[Tree], bin_counts: Sequence[int], fraud_weight: float, blocks: Iterable[Block]
 ) -> list[np.ndarray]:
-    """Sum the loss's two derivatives over a partition: [derivative, growing leaf, input's bin]."""
+    """The loss's derivatives over a partition, with a line per growing leaf and a column per bin.
+
+    The first derivative is the real part and the second the imaginary one, so one step adds both.
+    """
+    *first_bins, width = accumulate(bin_counts, initial=0)
     leaves = [tree.leaves() for tree in growing]
-    sums = [np.zeros((2, len(nodes), sum(bin_counts))) for nodes in leaves]
-    for *bins, labels in blocks:
-        margin = np.zeros(len(labels))
-        for tree in finished:
-            margin += np.take(tree.value, tree.reached(bins))
-        prob, weight = 1 / (1 + np.exp(-margin)), np.where(labels, fraud_weight, 1.0)
-        derivatives = (weight * (prob - labels), weight * prob * (1 - prob))
+    sums = [np.zeros(len(nodes) * width, complex) for nodes in leaves]
+    for matrix, log_odds in blocks:
+        columns, labels = matrix[:-1] + np.array(first_bins)[:, None], matrix[-1]
+        prob, weight = 0.5 + np.tanh(log_odds / 2) / 2, np.where(labels, fraud_weight, 1.0)
+        derivatives = weight * (prob - labels + 1j * prob * (1 - prob))
         for tree, nodes, tree_sums in zip(growing, leaves, sums):
-            leaf = np.take(np.searchsorted(nodes, range(len(tree.feature))), tree.reached(bins))
-            for input_bins, input_sums in zip(bins, _by_input(tree_sums, bin_counts)):
-                cell = leaf * input_sums.shape[2] + input_bins
-                for values, target in zip(derivatives, input_sums):
-                    target += np.bincount(cell, values, target.size).reshape(target.shape)
-    return [np.concatenate(sums, axis=1)]
-
-
-def _by_input(histograms: np.ndarray, bin_counts: Sequence[int]) -> list[np.ndarray]:
-    return np.split(histograms, np.cumsum(bin_counts)[:-1], axis=2)
+            line_starts = width * np.searchsorted(nodes, range(len(tree.feature)))
+            line = line_starts.take(tree.reached(matrix))
+            for column in columns:
+                np.add.at(tree_sums, line + column, derivatives)
+    return [np.concatenate(sums).reshape(-1, width)]
 
 
 def _deepen(
@@ -191,27 +225,27 @@ def _deepen(
     settings: BoostingSettings,
 ) -> None:
     """Split every leaf that gains from it, and give all leaves their Newton step."""
-    inputs = _by_input(histograms, bin_counts)
-    left = np.concatenate([np.cumsum(sums, axis=2) for sums in inputs], axis=2)
-    whole = inputs[0].sum(axis=2, keepdims=True)
+    by_input = np.hsplit(histograms, np.cumsum(bin_counts)[:-1])
+    left = np.hstack([np.cumsum(sums, axis=1) for sums in by_input])
+    whole = by_input[0].sum(axis=1, keepdims=True)
     right = whole - left
 
     def merit(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + settings.l2_penalty)
+        return sums.real**2 / (sums.imag + settings.l2_penalty)
 
-    def newton_step(sums: np.ndarray) -> float:
-        return float(-settings.learning_rate * sums[0] / (sums[1] + settings.l2_penalty))
+    def newton_step(sums: complex) -> float:
+        return float(-settings.learning_rate * sums.real / (sums.imag + settings.l2_penalty))
 
-    heavy_enough = np.minimum(left[1], right[1]) >= settings.min_child_weight
+    heavy_enough = np.minimum(left.imag, right.imag) >= settings.min_child_weight
     gains = np.where(heavy_enough, merit(left) + merit(right) - merit(whole), 0)
     splits = [(feature, b + 1) for feature, count in enumerate(bin_counts) for b in range(count)]
     leaves = [(tree, node) for tree in growing for node in tree.leaves()]
-    for i, (tree, node) in enumerate(leaves):
-        tree.value[node] = newton_step(whole[:, i, 0])
-        best = gains[i].argmax()
-        if gains[i, best] > 1e-6:
+    for line, (tree, node) in enumerate(leaves):
+        tree.value[node] = newton_step(whole[line, 0])
+        best = gains[line].argmax()
+        if gains[line, best] > _MIN_GAIN:
             for child, sums in zip(tree.split(node, *splits[best]), (left, right)):
-                tree.value[child] = newton_step(sums[:, i, best])
+                tree.value[child] = newton_step(sums[line, best])
 
 
 def rows_per_node(classifier: Classifier, features: DataFrame) -> DataFrame:

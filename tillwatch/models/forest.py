@@ -21,7 +21,7 @@ from tillwatch.operators.features import model_inputs
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.splits import SEED
 from tillwatch.schemas import MODEL_INPUTS
-from tillwatch.session import materialize
+from tillwatch.scratch import materialize
 
 SAMPLE_SIZE = 256
 

@@ -7,6 +7,7 @@ handed to any scoring job as its ``registry_dir``.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -60,11 +61,39 @@ class RunModels:
         )
 
     def decide(self, features: DataFrame) -> DataFrame:
-        """Like :meth:`predict`, plus the unrounded ``risk_score``, ``risk_level`` and ``action``."""
+        """Like :meth:`predict`, plus ``risk_score`` (unrounded), ``risk_level``, ``action``."""
         score = risk.serving_risk_score(F.col("fraud_prob"), F.col("anomaly_score"))
         return self.predict(features).withColumn("risk_score", score).withColumns(risk.decision())
 
 
+@dataclass(frozen=True)
+class TrainedRun:
+    """What a training job hands in: its settings, and one model or both."""
+
+    started_at: datetime
+    settings: Mapping[str, float]
+    classifier: Classifier | None = None
+    forest: Forest | None = None
+
+    def run_record(self) -> dict:
+        """The row for ``training_runs``. A run with both models could serve, so it is staged."""
+        record = {"started_at": self.started_at, **self.settings}
+        record["stage"] = STAGING if self.classifier and self.forest else UNSTAGED
+        if self.forest:
+            record["forest_offset"] = self.forest.offset
+            record["forest_sample_size"] = self.forest.sample_size
+        return record
+
+    def tree_records(self) -> list[dict]:
+        """The rows for ``model_trees``."""
+        return [
+            {"model_kind": kind, "nodes": tree.to_nodes(_LEAF_FIELDS[kind])}
+            for kind, model in ((BOOSTED, self.classifier), (FOREST, self.forest))
+            if model
+            for tree in model.trees
+        ]
+
+
 class Registry:
     """The runs that were trained, their stages and their trees."""
 
@@ -90,37 +119,22 @@ class Registry:
     def forest(self, run_id: int) -> Forest:
         return _forest(self._run(run_id), self._load_trees(run_id, [FOREST])[FOREST])
 
-    def register(
-        self,
-        settings: Mapping[str, float],
-        classifier: Classifier | None = None,
-        forest: Forest | None = None,
-        stage: str = UNSTAGED,
-        started_at: datetime | None = None,
-    ) -> int:
-        """Store models as a new run and return its id. The run is listed once its trees are safe."""
-        run_id = 1 + max(self._highest(table, "run_id") for table in ("training_runs", "model_trees"))
-        kinds = [(BOOSTED, tree) for tree in classifier.trees] if classifier else []
-        kinds += [(FOREST, tree) for tree in forest.trees] if forest else []
-        first_tree_id = 1 + self._highest("model_trees", "tree_id")
+    def register(self, *runs: TrainedRun) -> list[int]:
+        """Store new runs and return their ids. They are listed only once their trees are safe."""
+        last_id = max(self._highest(table, "run_id") for table in ("training_runs", "model_trees"))
+        by_id = dict(enumerate(runs, start=last_id + 1))
+        tree_ids = count(self._highest("model_trees", "tree_id") + 1)
         trees = [
-            {
-                "tree_id": tree_id,
-                "run_id": run_id,
-                "model_kind": kind,
-                "nodes": tree.to_nodes(_LEAF_FIELDS[kind]),
-            }
-            for tree_id, (kind, tree) in enumerate(kinds, start=first_tree_id)
+            {"tree_id": next(tree_ids), "run_id": run_id, **tree}
+            for run_id, run in by_id.items()
+            for tree in run.tree_records()
         ]
-        run = {"run_id": run_id, "started_at": started_at or utc_now(), "stage": stage, **settings}
-        if forest:
-            run |= {"forest_offset": forest.offset, "forest_sample_size": forest.sample_size}
         self._add("model_trees", trees)
-        self._add("training_runs", [run])
-        return run_id
+        self._add("training_runs", [{"run_id": i, **run.run_record()} for i, run in by_id.items()])
+        return list(by_id)
 
     def publish(self, runs: DataFrame, trees: DataFrame) -> None:
-        """Make these the registry's content, trees first. A table that already equals them stays."""
+        """Make these the registry's content, trees first. An unchanged table is left alone."""
         for table, rows in (("model_trees", trees), ("training_runs", runs)):
             if self._has(table):
                 stored = read_table(self._spark, self._folder, table)
@@ -143,7 +157,7 @@ class Registry:
         )
         if self._has(table):
             rows = read_table(self._spark, self._folder, table).unionByName(rows)
-        SnapshotTable(self._spark, f"{self._folder}/{table}").replace(rows)
+        SnapshotTable(self._spark, f"{self._folder}/{table}").replace(rows.hint("rebalance"))
 
     def _run(self, run_id: int) -> Row:
         return self._newest_run(F.col("run_id") == run_id, str(run_id))

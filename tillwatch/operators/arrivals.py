@@ -12,6 +12,11 @@ def _one_per_transaction(arrivals: DataFrame, order: list) -> DataFrame:
     return arrivals.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def without_copies(sales: DataFrame) -> DataFrame:
+    """Like ``distinct``, but in a shuffle by transaction id that a join on that id can share."""
+    return _one_per_transaction(sales, ["transaction_id"])
+
+
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Each transaction as it was first delivered."""
     return _one_per_transaction(arrivals, list(ARRIVAL_ORDER))

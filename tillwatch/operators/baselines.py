@@ -76,7 +76,7 @@ def past_only_zscores(history: DataFrame) -> DataFrame:
     )
     shifted = (
         Lookup(first_weights, "cashier_id")
-        .join(timed.distinct())
+        .join(timed)
         .withColumn("weight", finite("weight_variance") - F.col("first_weight"))
         .drop("weight_variance", "first_weight")
     )
@@ -87,6 +87,7 @@ def past_only_zscores(history: DataFrame) -> DataFrame:
         [Event(sold, reads=True), Event(sold, sign=1)],
         {"prior_count": weight.isNotNull().cast("int"), "sum": weight, "squares": weight * weight},
         like=timed,
+        repeats=True,
     )
     count = F.col("prior_count")
     mean = F.try_divide("sum", count)

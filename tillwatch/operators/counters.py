@@ -24,7 +24,8 @@ CHART_STEP = 5 * SECOND
 def readings(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The finite samples of some metrics, with the time of the scrape in microseconds as ``at``."""
     wanted = F.col("metric_name").isin(*metrics) & is_finite("counter_value")
-    return samples.where(wanted).select(*SERIES, to_micros("scraped_at").alias("at"), "counter_value")
+    at = to_micros("scraped_at").alias("at")
+    return samples.where(wanted).select(*SERIES, at, "counter_value")
 
 
 def with_increases(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -34,16 +35,17 @@ def with_increases(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     has no increase, because nobody knows when its count was gathered.
     """
     value, before = F.col("counter_value"), F.col("previous_value")
+    restarted = F.coalesce(value < before, F.lit(False))
+    increase = F.when(restarted, value).otherwise(or_zero(value - before))
     return (
         Slices(rows if like is None else like, SERIES, ["at"])
-        .scan(rows.distinct(), previous={"previous_value": value, "previous_at": F.col("at")})
-        .withColumn("restarted", F.coalesce(value < before, F.lit(False)))
-        .withColumn("increase", F.when(F.col("restarted"), value).otherwise(or_zero(value - before)))
+        .scan(rows, previous={"previous_value": value, "previous_at": F.col("at")}, repeats=True)
+        .withColumns({"restarted": restarted, "increase": increase})
     )
 
 
 def sliding_increases(rows: DataFrame, span: int) -> DataFrame:
-    """Per label and chart step, the ``increase`` and ``instances`` in (window_end - span, window_end].
+    """Per label and ``window_end``, the ``increase`` and ``instances`` in the ``span`` up to it.
 
     Readings are summed per step before they are copied to the windows that hold them. An instance
     is counted with its first reading in a window, so no set of instances needs to be shuffled.
@@ -72,7 +74,7 @@ def label_bound() -> Column:
 
 
 def histogram_quantiles(increases: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
-    """Per group of a histogram's increases: the ``observed`` count and the estimated ``quantile``."""
+    """Per group of a histogram's increases: the ``observed`` count and the ``quantile``."""
     bound, count = F.col("bound"), F.col("increase")
     return (
         increases.groupBy(*keys, label_bound().alias("bound"))

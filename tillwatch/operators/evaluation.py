@@ -31,22 +31,26 @@ def precision_recall(
     more than once, so it should be cheap to read.
     """
     usable = scored.where(is_labelled() & is_finite(score)).select(
-        *keys, "is_fraud", F.col(score).alias("threshold")
+        *keys, "is_fraud", F.negative(score).alias("descending")
     )
-    steps = usable.groupBy(*keys, "threshold").agg(
+    steps = usable.groupBy(*keys, "descending").agg(
         F.count("*").alias("step_rows"), F.sum("is_fraud").alias("step_frauds")
     )
-    curve = Slices(usable, keys, [-F.col("threshold")]).scan(
+    curve = Slices(usable, keys, ["descending"]).scan(
         steps,
         running={"flagged": F.col("step_rows"), "frauds_caught": F.col("step_frauds")},
-        overall={"frauds": F.sum("step_frauds")},
+        totals={"frauds": F.col("step_frauds")},
+    )
+    return curve.select(
+        *keys,
+        (0.0 - F.col("descending")).alias("threshold"),
+        "step_rows",
+        "step_frauds",
+        "flagged",
+        "frauds_caught",
+        (F.col("frauds_caught") / F.col("flagged")).alias("precision_score"),
+        F.try_divide("frauds_caught", "frauds").alias("recall_score"),
     )
-    return curve.withColumns(
-        {
-            "precision_score": F.col("frauds_caught") / F.col("flagged"),
-            "recall_score": F.try_divide("frauds_caught", "frauds"),
-        }
-    ).drop("frauds")
 
 
 def area_under_steps() -> Column:

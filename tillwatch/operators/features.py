@@ -60,14 +60,13 @@ def feature_table(history: DataFrame) -> DataFrame:
 
     The baselines are computed in the shuffle of the trailing hour, so no join by cashier is needed.
     """
-    sales = with_finite_measures(history.distinct())
-    rolled = with_trailing_hour(sales, overall=weight_aggregates(), like=history)
+    rolled = with_trailing_hour(with_finite_measures(history), per_cashier=weight_aggregates())
     return feature_columns(_with_ratio_and_zscore(settle_baselines(rolled)))
 
 
 def legacy_feature_table(history: DataFrame) -> DataFrame:
     """The feature table that older models were trained on: an unguarded ratio and no z-score."""
-    rolled = with_trailing_hour(with_finite_measures(history.distinct()), like=history)
+    rolled = with_trailing_hour(with_finite_measures(history))
     ratio = F.try_divide("void_count", "item_count")
     return feature_columns(rolled.withColumn("void_item_ratio", ratio))
 

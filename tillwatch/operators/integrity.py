@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import is_finite
+from tillwatch.functions.numbers import denoised, is_finite
 from tillwatch.functions.risk import batch_anomaly_risk, integrity_score
 from tillwatch.operators.evaluation import average_precisions
 from tillwatch.operators.features import is_labelled
@@ -61,7 +61,7 @@ def summary_by_class(scored: DataFrame) -> DataFrame:
 def histogram_by_class(scored: DataFrame) -> DataFrame:
     """Ten bins of integrity per run and class, empty ones included; 100 falls in the last."""
     starts = range(0, 100, _BIN_WIDTH)
-    bin_start = F.floor(F.round("integrity_score", 9) / _BIN_WIDTH) * _BIN_WIDTH
+    bin_start = F.floor(denoised(F.col("integrity_score"), 9) / _BIN_WIDTH) * _BIN_WIDTH
     bins = [
         F.struct(
             F.lit(start).alias("bin_start"), F.count_if(F.col("bin") == start).alias("row_count")

@@ -2,39 +2,33 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tillwatch.functions.numbers import or_zero
-from tillwatch.session import materialize
+from tillwatch.scratch import materialize
 
 MAX_BROADCAST_BYTES = "spark.tillwatch.maxBroadcastBytes"
 
 _DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_FIELD = 16
-_SALTS = 64
+_SALTS = 32
 
 
 class Lookup:
-    """A table of numbers and texts with one row per ``key``, computed and measured once.
+    """A table with one row per ``key``, computed and measured once.
 
-    It is broadcast if it measures at most ``spark.tillwatch.maxBroadcastBytes``. A larger one is
-    joined by a shuffle in which each key's rows are spread over many tasks.
+    It is broadcast if, written out as JSON, it takes at most ``spark.tillwatch.maxBroadcastBytes``.
+    A larger one is joined by a shuffle that spreads each key's rows over many tasks, which adaptive
+    execution splits further if they are still too large.
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self.table, self._key = materialize(table), key
-        texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-        row_bytes = sum(
-            (or_zero(F.octet_length(name)) for name in texts),
-            F.lit(_BYTES_PER_FIELD * len(table.columns)),
-        )
+        self._table, self._key = materialize(table), key
+        size = self._table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
-        self._fits = self.table.agg(or_zero(F.sum(row_bytes))).first()[0] <= int(limit)
+        self._fits = size <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join a batch or streaming DataFrame with the table: left, inner, semi or anti."""
         if self._fits:
-            return rows.join(F.broadcast(self.table), self._key, how)
+            return rows.join(F.broadcast(self._table), self._key, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")

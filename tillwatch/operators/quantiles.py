@@ -22,7 +22,7 @@ def exact_quantiles(
     values = rows.where(F.col(value).isNotNull())
     counted = values.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     positioned = Slices(values, keys, [value]).scan(
-        counted, running={"_through": F.col("_copies")}, overall={"_size": F.sum("_copies")}
+        counted, running={"_through": F.col("_copies")}, totals={"_size": F.col("_copies")}
     )
 
     def value_at(position: Column) -> Column:

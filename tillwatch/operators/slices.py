@@ -6,173 +6,219 @@ window inside each slice, and completes it with one summary row per slice. The s
 how the work is divided: every row is processed, and the result is that of the plain window.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.numbers import or_zero
 
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
+SLICE = "_slice"
 
 _DEFAULT_MIN_SLICE_ROWS = 100_000
+_MAX_SLICE_ROWS = 5_000_000
 _SLICES_PER_PARTITION = 3
 _SAMPLED_ROWS_PER_SLICE = 40
 
 # Bounds the cut points and the summaries, the only things that are collected or broadcast here.
 _MAX_SLICES = 100_000
 
-_SLICE = "_slice"
+
+def _slice_count(points: DataFrame, rows: int) -> int:
+    settings = points.sparkSession.conf
+    worthwhile = rows // int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    balanced = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    return max(1, min(worthwhile, max(balanced, rows // _MAX_SLICE_ROWS), _MAX_SLICES))
 
 
 class Slices:
     """A division of groups (``keys``), each ascending by ``order``, into task-sized slices.
 
     ``like`` is counted and sampled. It is the rows themselves, or anything cheaper to read with
-    about the same keys and order values, such as a table before its repeats are removed. Null
-    keys form a group like any other. Without keys, all rows are one group.
+    about the same keys and order values. These are numbers or texts, and nulls come first. Without
+    keys, all rows are one group.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self._keys = list(keys)
-        self._order = [F.col(part) if isinstance(part, str) else part for part in order]
-        self._point = F.struct(
-            *keys, *(part.alias(f"_order{i}") for i, part in enumerate(self._order))
-        )
-        points = like.select(self._point.alias("point"))
-        self._point_type = points.schema["point"].dataType
-
-        settings, rows = like.sparkSession.conf, like.count()
-        self.count = min(
-            max(1, rows // int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
-            _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
-            _MAX_SLICES,
-        )
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = list(keys), list(order)
+        points = like.select(*keys, *order)
+        self._point_type = points.schema.toNullable()
+        rows = points.count()
+        self.count = _slice_count(points, rows)
         self._cuts = self._choose_cuts(points, rows) if self.count > 1 else []
+        self._cut_groups = {cut[: len(keys)] for cut in self._cuts}
 
-    def _choose_cuts(self, points: DataFrame, rows: int) -> list:
+    def _choose_cuts(self, points: DataFrame, rows: int) -> list[Row]:
         fraction = min(1.0, self.count * _SAMPLED_ROWS_PER_SLICE / rows)
         step = math.ceil(rows * fraction / self.count)
-        keys = [F.col("point")[key].alias(key) for key in self._keys]
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("point"))
-        return (
-            points.sample(fraction, seed=0)
-            .select("point", *keys, place.alias("_place"))
-            .where(F.pmod("_place", F.lit(step)) == 0)
-            .select(*self._keys, F.to_json("point").alias("point"))
-            .collect()
-        )
+        group = F.struct(*self._keys) if self._keys else F.lit(0)
+        place = F.row_number().over(Window.partitionBy(group).orderBy(*self._order))
+        sample = points.sample(fraction, seed=0).withColumn("_place", place)
+        return sample.where(F.pmod("_place", F.lit(step)) == 0).drop("_place").collect()
 
     @property
-    def cut_count(self) -> int:
-        """The number of cuts, which is also the highest slice number."""
-        return len(self._cuts)
-
-    def number(self) -> Column:
-        """A row's slice: how many cuts lie at or before it, found by binary search."""
-        listed = F.lit(f"[{','.join(cut.point for cut in self._cuts)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self._point_type)))
-        strides = [1 << bit for bit in reversed(range(max(1, self.cut_count).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= self._point
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def has_cuts(self) -> bool:
+        return bool(self._cuts)
 
     def in_cut_group(self) -> Column:
         """True for the rows of the groups that have more than one slice."""
-        if not self._keys:
-            return F.lit(bool(self._cuts))
-        groups = {tuple(cut[key] for key in self._keys) for cut in self._cuts}
+        if not (self._keys and self._cuts):
+            return F.lit(self.has_cuts)
         fields = [self._point_type[key] for key in self._keys]
         literals = [
             F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(group, fields)))
-            for group in groups
+            for group in self._cut_groups
         ]
         return F.struct(*self._keys).isin(literals)
 
+    def number(self, *order: Column) -> Column:
+        """The slice of a row, or the one that it would be in with other values in ``order``.
+
+        The slices of cut groups are numbered consecutively from 1. Uncut groups are slice 0.
+        """
+        names = self._point_type.names
+        starts = [dict(zip(names, start)) for start in (*self._cut_groups, *self._cuts)]
+        listed = F.sort_array(F.from_json(F.lit(json.dumps(starts)), ArrayType(self._point_type)))
+        strides = [1 << bit for bit in reversed(range(max(1, len(starts)).bit_length()))]
+
+        def binary_search(point: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                reached = F.get(listed, passed + stride - 1) <= point
+                return F.when(reached, passed + stride).otherwise(passed)
+
+            return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+        point = F.struct(*self._keys, *(order or self._order)).cast(self._point_type)
+        found = F.transform(F.array(point), binary_search)[0]
+        return F.when(self.in_cut_group(), found).otherwise(0) if self._keys else found
+
+    def window(self, *order: str) -> WindowSpec:
+        """The window over one slice of :meth:`divide`; all such windows share a single shuffle."""
+        return Window.partitionBy(*self._keys, SLICE).orderBy(*(order or self._order))
+
+    def divide(
+        self, rows: DataFrame, *, repeats: bool = False, visitors: DataFrame | None = None
+    ) -> DataFrame:
+        """Give ``rows`` their slice, and add ``visitors``: rows that already name one.
+
+        With ``repeats``, rows that agree in keys and order are copies of which one is kept. That
+        needs no shuffle of its own, unless the sample shows enough copies of a row to fill a slice.
+        """
+        if repeats and len(set(self._cuts)) < len(self._cuts):
+            rows = rows.distinct()
+        rows = rows.withColumn(SLICE, self.number())
+        if visitors is not None:
+            rows = rows.unionByName(visitors, allowMissingColumns=True)
+        if not repeats:
+            return rows
+        is_first = F.row_number().over(self.window()) == F.rank().over(self.window())
+        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+    def cut_rows(self, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
+        """The rows of the cut groups, without copies if there are ``repeats``."""
+        rows = rows.where(self.in_cut_group())
+        return rows.dropDuplicates(self._point_type.names) if repeats else rows
+
     def scan(
         self,
         rows: DataFrame,
         *,
         running: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
-        overall: Mapping[str, Column] | None = None,
+        totals: Mapping[str, Column] | None = None,
+        repeats: bool = False,
     ) -> DataFrame:
-        """Add window columns to ``rows``, whose order must be unique within each group.
+        """Add window columns to ``rows``, whose order is unique in a group but for ``repeats``.
 
         ``running`` names values to sum from the start of the group through the row, ``previous``
-        non-null values to take from the row before, ``overall`` aggregates of the whole group.
+        non-null values to take from the row before, ``totals`` values to sum over the whole group.
         """
-        running, previous, overall = running or {}, previous or {}, overall or {}
-        if self._keys and not self._cuts:
-            return rows.withColumns(self._windows(self._keys, running, previous, overall))
-
-        slice_keys = [*self._keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self.number())
-        result = sliced.withColumns(self._windows(slice_keys, running, previous, overall))
-        cut_rows = sliced.where(self.in_cut_group()) if self._cuts else None
-        if cut_rows is not None and (running or previous):
-            result = _with_summary(result, self._carried(cut_rows, running, previous), slice_keys)
-            result = result.withColumns(
+        running, previous, totals = running or {}, previous or {}, totals or {}
+        within_slice = _window_columns(self.window(), Window.currentRow, running, previous, totals)
+        result = self.divide(rows, repeats=repeats).withColumns(within_slice)
+        if self.has_cuts:
+            summary = self._summary(self.cut_rows(rows, repeats=repeats), running, previous, totals)
+            result = result.join(F.broadcast(summary), SLICE, "left").withColumns(
                 {name: F.col(name) + or_zero(f"_summary.{name}") for name in running}
                 | {name: F.coalesce(name, f"_summary.{name}") for name in previous}
-            ).drop("_summary")
-        if cut_rows is not None and overall:
-            aggregates = [value.alias(name) for name, value in overall.items()]
-            whole = cut_rows.groupBy(*self._keys).agg(
-                F.collect_set(_SLICE).alias(_SLICE), *aggregates
+                | {name: F.coalesce(f"_summary.{name}", name) for name in totals}
             )
-            result = _with_summary(result, whole.withColumn(_SLICE, F.explode(_SLICE)), slice_keys)
-            result = result.withColumns(
-                {name: F.coalesce(f"_summary.{name}", name) for name in overall}
-            ).drop("_summary")
-        return result.drop(_SLICE)
-
-    def _windows(self, partition, running, previous, overall) -> dict[str, Column]:
-        ordered = Window.partitionBy(*partition).orderBy(*self._order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            {name: F.sum(or_zero(value)).over(so_far) for name, value in running.items()}
-            | {name: F.lag(value).over(ordered) for name, value in previous.items()}
-            | {name: value.over(whole) for name, value in overall.items()}
-        )
+        return result.drop(SLICE, "_summary")
 
-    def _carried(self, cut_rows: DataFrame, running, previous) -> DataFrame:
-        """For each slice, what the earlier slices of its group hand on."""
-        per_slice = cut_rows.groupBy(*self._keys, _SLICE).agg(
-            *(F.sum(value).alias(name) for name, value in running.items()),
-            *(F.max_by(value, self._point).alias(name) for name, value in previous.items()),
-        )
-        ordered = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return per_slice.withColumns(
-            {name: F.sum(name).over(earlier) for name in running}
-            | {name: F.lag(name).over(ordered) for name in previous}
-        )
+    def _summary(
+        self,
+        cut_rows: DataFrame,
+        running: Mapping[str, Column],
+        previous: Mapping[str, Column],
+        totals: Mapping[str, Column],
+    ) -> DataFrame:
+        """One row per slice, with what the other slices of its group contribute."""
+        place = F.struct(*self._order)
+        aggregates = [
+            *(F.sum(value).alias(name) for name, value in {**running, **totals}.items()),
+            *(F.max_by(value, place).alias(name) for name, value in previous.items()),
+        ]
+        subtotals = ({name: F.col(name) for name in kind} for kind in (running, previous, totals))
+        handed_on = _window_columns(Window.partitionBy(*self._keys).orderBy(SLICE), -1, *subtotals)
+        packed = F.struct(*(value.alias(name) for name, value in handed_on.items()))
+        per_slice = self.divide(cut_rows).groupBy(*self._keys, SLICE).agg(*aggregates)
+        return per_slice.select(SLICE, packed.alias("_summary"))
 
+    def points_at(self, rows: DataFrame, positions: Callable[[int], Iterable[int]]) -> list[Row]:
+        """The keys and order values at some positions of a few groups, copies counting once.
 
-def _with_summary(rows: DataFrame, summary: DataFrame, slice_keys: Sequence[str]) -> DataFrame:
-    """Attach a table with one row per slice of the cut groups: at most two rows per cut."""
-    packed = summary.select(F.struct(*summary.columns).alias("_summary"))
-    same_slice = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_summary.{k}")) for k in slice_keys))
-    return rows.join(F.broadcast(packed), same_slice, "left")
+        ``positions`` lists them, from 0, for a group of a given size. Only the slices that hold
+        them are sorted. A position that is listed twice is returned twice.
+        """
+        points = self.divide(rows.select(*self._point_type.names)).distinct()
+        sizes = defaultdict(dict)
+        for *group, number, size in points.groupBy(*self._keys, SLICE).count().collect():
+            sizes[tuple(group)][number] = size
+
+        wanted = []
+        for group, size_of_slice in sizes.items():
+            numbers = sorted(size_of_slice)
+            *starts, size = accumulate((size_of_slice[n] for n in numbers), initial=0)
+            for position in filter(lambda position: position < size, positions(size)):
+                holder = bisect_right(starts, position) - 1
+                wanted.append((*group, numbers[holder], position - starts[holder] + 1))
+
+        candidates = (
+            points.where(F.col(SLICE).isin([number for *_, number, _ in wanted]))
+            .withColumn("_place", F.row_number().over(self.window()))
+            .where(F.col("_place").isin([place for *_, place in wanted]))
+            .collect()
+        )
+        address = [*self._keys, SLICE, "_place"]
+        found = {tuple(point[name] for name in address): point for point in candidates}
+        return [found[place] for place in wanted]
+
+
+def _window_columns(
+    window: WindowSpec,
+    running_through: int,
+    running: Mapping[str, Column],
+    previous: Mapping[str, Column],
+    totals: Mapping[str, Column],
+) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, running_through)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        {name: F.sum(or_zero(value)).over(so_far) for name, value in running.items()}
+        | {name: F.lag(value).over(window) for name, value in previous.items()}
+        | {name: F.sum(value).over(whole) for name, value in totals.items()}
+    )
 
 
 def with_position(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    keys: Sequence[str] = (),
-    like: DataFrame | None = None,
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), *, repeats: bool = False
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    slices = Slices(rows if like is None else like, keys, order)
-    return slices.scan(
-        rows, running={"position": F.lit(1)}, overall={"group_size": F.count(F.lit(1))}
-    )
+    """Add each row's ``position`` in its group, from 1. ``rows`` is read more than once."""
+    return Slices(rows, keys, order).scan(rows, running={"position": F.lit(1)}, repeats=repeats)

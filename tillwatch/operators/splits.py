@@ -1,18 +1,22 @@
 """Splits and samples of exact size.
 
-Each is a range of positions in a total order: by time, or by a seeded hash of the transaction id
-for a random choice that no retry, row order or file layout can change. All functions take distinct
-sales; ``like`` is as for :class:`tillwatch.operators.slices.Slices`.
+Each part is a range of positions in a total order: by time, or by a seeded hash of the transaction
+id for a random choice that no retry, row order or file layout can change. The functions here find
+the first sale of each part and return a column that compares any sale with those, so the table
+itself is neither sorted nor shuffled. Copies of a sale count once and land in the same part.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import to_micros
-from tillwatch.operators.slices import with_position
+from tillwatch.operators.features import is_labelled
+from tillwatch.operators.slices import Slices
 
 SEED = 42
 HISTORY_SHARE = Fraction(4, 5)
@@ -20,65 +24,63 @@ HELD_OUT_SHARE = Fraction(1, 5)
 AUDIT_SHARES = (Fraction(1, 100), Fraction(1, 200), Fraction(1, 200))
 
 
-def time_order() -> list[Column]:
-    """By time of sale, sales without one last, ties by transaction id."""
-    return [F.col("txn_ts").isNull(), to_micros("txn_ts"), F.col("transaction_id")]
+def time_rank() -> Column:
+    """Orders sales by time, those without one last."""
+    return F.coalesce(to_micros("txn_ts"), F.lit(2**63 - 1))
 
 
-def _random_order(seed: int) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), "transaction_id"), F.col("transaction_id")]
+def _random_rank(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "transaction_id")
 
 
-def _whole_part(numerator: Column, denominator: Column | int) -> Column:
-    return F.call_function("div", numerator, F.lit(denominator))
+def _part_number(
+    sales: DataFrame,
+    rank: Column,
+    starts: Callable[[int], Iterable[int]],
+    strata: Sequence[str] = (),
+) -> Column:
+    """A sale's part, from 0. ``starts`` says where parts 1, 2, ... begin in a stratum of a size."""
+    ranked = sales.withColumn("rank", rank)
+    number = F.lit(0)
+    for first in Slices(ranked, strata, ["rank", "transaction_id"]).points_at(ranked, starts):
+        wins_tie = F.col("transaction_id") >= first.transaction_id
+        reached = (rank > first.rank) | ((rank == first.rank) & wins_tie)
+        for name in strata:
+            reached &= F.col(name) == first[name]
+        number += reached.cast("int")
+    return number
 
 
-def _share_of_group(share: Fraction) -> Column:
-    return _whole_part(F.col("group_size") * share.numerator, share.denominator)
+def is_live(sales: DataFrame, history_share: Fraction = HISTORY_SHARE) -> Column:
+    """False for the earliest ``history_share`` of the sales, rounded down; true for the rest."""
+    return _part_number(sales, time_rank(), lambda n: [math.floor(n * history_share)]) == 1
 
 
-def _label(positioned: DataFrame, name: str, value: Column) -> DataFrame:
-    return positioned.withColumn(name, value).drop("position", "group_size")
+def fold_number(sales: DataFrame, folds: int) -> Column:
+    """Divides the sales into consecutive periods of equal size, numbered from 0."""
 
+    def starts(size: int) -> list[int]:
+        return [math.ceil(size * Fraction(fold, folds)) for fold in range(1, folds)]
 
-def with_destination(
-    sales: DataFrame, share: Fraction = HISTORY_SHARE, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``destination``: 'history' for the earliest ``share`` of the sales, else 'live'."""
-    early = F.col("position") <= _share_of_group(share)
-    positioned = with_position(sales, time_order(), like=like)
-    return _label(positioned, "destination", F.when(early, "history").otherwise("live"))
+    return _part_number(sales, time_rank(), starts)
 
 
-def with_fold(sales: DataFrame, folds: int, like: DataFrame | None = None) -> DataFrame:
-    """Add ``fold_no``, which divides the sales into consecutive periods of equal size from 0."""
-    fold = _whole_part((F.col("position") - 1) * folds, F.col("group_size"))
-    return _label(with_position(sales, time_order(), like=like), "fold_no", fold.cast("int"))
+def is_held_out(sales: DataFrame, share: Fraction = HELD_OUT_SHARE, seed: int = SEED) -> Column:
+    """True for a random ``share`` of each class of labelled sales, to the nearest whole sale."""
 
+    def starts(size: int) -> list[int]:
+        return [round(size * share)]
 
-def with_held_out(
-    labelled: DataFrame,
-    share: Fraction = HELD_OUT_SHARE,
-    seed: int = SEED,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``held_out``, true for a random ``share`` of each class, to the nearest whole sale."""
-    size = _whole_part(_share_of_group(2 * share) + 1, 2)
-    positioned = with_position(labelled, _random_order(seed), ["is_fraud"], like)
-    return _label(positioned, "held_out", F.col("position") <= size)
+    return _part_number(sales.where(is_labelled()), _random_rank(seed), starts, ["is_fraud"]) == 0
 
 
-def disjoint_samples(
-    sales: DataFrame,
-    shares: Sequence[Fraction] = AUDIT_SHARES,
-    seed: int = SEED,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Random samples of the given shares of all sales, numbered from 1 in ``sample_no``."""
-    end, numbers = F.lit(0), []
-    for number, share in enumerate(shares, start=1):
-        end = end + _share_of_group(share)
-        numbers.append(F.when(F.col("position") <= end, number))
-    positioned = with_position(sales, _random_order(seed), like=like)
-    drawn = _label(positioned, "sample_no", F.coalesce(*numbers))
-    return drawn.where(F.col("sample_no").isNotNull())
+def sample_number(
+    sales: DataFrame, shares: Sequence[Fraction] = AUDIT_SHARES, seed: int = SEED
+) -> Column:
+    """Draws disjoint random ``shares`` of the sales, numbered from 1; null for all other sales."""
+
+    def starts(size: int) -> Iterable[int]:
+        return accumulate(math.floor(size * share) for share in shares)
+
+    part = _part_number(sales, _random_rank(seed), starts)
+    return F.when(part < len(shares), part + 1)

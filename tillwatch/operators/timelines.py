@@ -1,8 +1,8 @@
-"""Sliding and growing time frames as running totals over a cashier's timeline.
+"""Running totals over a cashier's timeline, for frames that no window clause describes.
 
 A sale adds its amounts when it enters a frame and takes them back when it leaves, so any frame is
-a running total read at the right moment. That costs one sort, whereas a sliding window adds up its
-whole frame again for every row, and it lets :class:`Slices` split a busy cashier anywhere.
+a running total read at the right moment. That costs one sort, and it lets :class:`Slices` split a
+busy cashier anywhere.
 """
 
 from collections.abc import Mapping, Sequence
@@ -74,17 +74,18 @@ def totals_on_timeline(
     row_id: str,
     events: Sequence[Event],
     amounts: Mapping[str, Column],
-    overall: Mapping[str, Column] | None = None,
+    *,
     like: DataFrame | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """The reading rows with the totals of ``amounts`` that they see on their cashier's timeline.
 
-    The same event of simultaneous rows takes place in the order of ``row_id``. ``overall`` adds
-    aggregates of a cashier's columns in the same shuffle; ``like`` is as for :class:`Slices`.
+    The same event of simultaneous rows takes place in the order of ``row_id``. ``like`` and
+    ``repeats`` are as for :class:`Slices`.
     """
     shared = ["cashier_id", row_id]
     timeline = unfold(rows, events, amounts, shared)
     similar = timeline if like is None else unfold(like, events, {}, shared)
     slices = Slices(similar, ["cashier_id"], [AT, TURN, row_id])
-    running = {name: F.col(name) for name in amounts}
-    return slices.scan(timeline, running=running, overall=overall).where(READS).drop(AT, TURN, READS)
+    totals = slices.scan(timeline, running={name: F.col(name) for name in amounts}, repeats=repeats)
+    return totals.where(READS).drop(AT, TURN, READS)

@@ -1,15 +1,18 @@
-"""What a cashier did in the hour (t - 1 hour, t], under each rule for who is in that hour."""
+"""What a cashier did in the hour (t - 1 hour, t] before each sale, as training sees it.
+
+A sliding window adds up its whole frame again for every row. Here an hour is the difference of two
+running totals, everything so far minus everything at least an hour old, so its cost does not
+depend on how busy the hour was. Removing repeated rows and both totals take one shuffle together.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.times import HOUR, to_micros
-from tillwatch.operators.lookups import Lookup
-from tillwatch.operators.timelines import AT, READS, TURN, Event, totals_on_timeline, unfold
-from tillwatch.operators.two_orders import totals_in_two_orders
+from tillwatch.operators.slices import SLICE, Slices
 
 ROLLING_COUNTS = ("rolling_txn_count", "rolling_void_count", "rolling_no_sale_count")
 ROLLING_COLUMNS = (*ROLLING_COUNTS, "rolling_no_sale_rate")
@@ -17,13 +20,16 @@ ROLLING_COLUMNS = (*ROLLING_COUNTS, "rolling_no_sale_rate")
 # All that the rolling columns depend on.
 HOUR_INPUTS = ("transaction_id", "cashier_id", "txn_ts", "void_count", "no_sale_count")
 
+_SOLD = "_sold"
+
 
 def has_hour() -> Column:
     """A sale without cashier or time has no trailing hour and is in nobody else's."""
     return F.col("cashier_id").isNotNull() & F.col("txn_ts").isNotNull()
 
 
-def _amounts() -> dict[str, Column]:
+def hour_amounts() -> dict[str, Column]:
+    """What one sale adds to the totals of an hour."""
     return {
         "_sales": F.lit(1),
         "_voids": F.col("void_count"),
@@ -33,8 +39,9 @@ def _amounts() -> dict[str, Column]:
     }
 
 
-def _as_rolling_columns(totals: DataFrame, defined: Column) -> DataFrame:
-    """Name the totals. As with ``sum``, a count that is null throughout the hour stays null."""
+def as_rolling_columns(totals: DataFrame, defined: Column | bool = True) -> DataFrame:
+    """Name the totals of :func:`hour_amounts`. A count that is null all hour long stays null."""
+    defined = F.lit(defined)
     no_sales = F.when(defined & (F.col("_no_sales_known") > 0), F.col("_no_sales"))
     return totals.withColumns(
         {
@@ -43,94 +50,87 @@ def _as_rolling_columns(totals: DataFrame, defined: Column) -> DataFrame:
             "rolling_no_sale_count": no_sales,
             "rolling_no_sale_rate": F.try_divide(no_sales, "_sales"),
         }
-    ).drop(*_amounts())
-
-
-def _enter_and_leave() -> list[Event]:
-    sold = to_micros("txn_ts")
-    return [Event(sold + HOUR, sign=-1, where=has_hour()), Event(sold, sign=1, reads=True)]
+    ).drop(*hour_amounts())
 
 
 def with_trailing_hour(
-    sales: DataFrame,
-    overall: Mapping[str, Column] | None = None,
-    like: DataFrame | None = None,
+    sales: DataFrame, *, all_peers: bool = False, per_cashier: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add the rolling columns as training sees them.
+    """The distinct ``sales``, which are read more than once, with their rolling columns.
 
-    Of simultaneous sales, each sees those with a ``transaction_id`` up to its own. ``overall`` and
-    ``like`` are passed to :func:`totals_on_timeline`.
+    Of simultaneous sales each sees those with a ``transaction_id`` up to its own, or with
+    ``all_peers`` all of them. ``per_cashier`` names aggregates over all of a cashier's sales to
+    add in the same shuffle.
     """
-    totals = totals_on_timeline(
-        sales, "transaction_id", _enter_and_leave(), _amounts(), overall, like
-    )
-    return _as_rolling_columns(totals, has_hour())
-
-
-def with_trailing_hour_of_all_peers(sales: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add the rolling columns, letting simultaneous sales all see each other."""
-    sold = to_micros("txn_ts")
-    events = [Event(sold + HOUR, sign=-1), Event(sold, sign=1), Event(sold, reads=True)]
-    totals = totals_on_timeline(sales, "transaction_id", events, _amounts(), like=like)
-    return _as_rolling_columns(totals, has_hour())
-
-
-def with_online_hour(arrivals: DataFrame) -> DataFrame:
-    """Add the rolling columns as live scoring sees them: over the sales that have arrived so far."""
-    amounts = _amounts()
-    timed = arrivals.where(has_hour()).withColumn("_arrived", to_micros("arrived_at"))
-    timeline = unfold(timed, _enter_and_leave(), amounts, ["cashier_id", "_arrived", "arrival_id"])
-    totals = totals_in_two_orders(
-        timeline,
-        "cashier_id",
-        first=[AT, TURN, "_arrived", "arrival_id"],
-        second=["_arrived", "arrival_id", TURN],
-        amounts=list(amounts),
-    )
-    read = totals.where(READS).drop(AT, TURN, READS, "_arrived")
-    return _as_rolling_columns(read, F.lit(True)).unionByName(
-        arrivals.where(~has_hour()), allowMissingColumns=True
+    per_cashier = per_cashier or {}
+    timed = sales.withColumn(_SOLD, to_micros("txn_ts"))
+    slices = Slices(timed, ["cashier_id"], [_SOLD, "transaction_id"])
+    amounts, visitors = hour_amounts(), None
+    if slices.has_cuts:
+        visitors = _visitors(timed, slices, all_peers)
+        amounts = {name: F.coalesce(f"_visit.{name}", own) for name, own in amounts.items()}
+
+    in_order, by_time, start = slices.window(), slices.window(_SOLD), Window.unboundedPreceding
+    so_far = by_time.rangeBetween(start, 0) if all_peers else in_order.rowsBetween(start, 0)
+    # Sales without a time sort first, so they are in both frames and cancel out.
+    expired = by_time.rangeBetween(start, -HOUR)
+    whole = in_order.rowsBetween(start, Window.unboundedFollowing)
+    in_hour = {
+        name: F.sum(amount).over(so_far) - or_zero(F.sum(amount).over(expired))
+        for name, amount in amounts.items()
+    }
+    totals = slices.divide(timed, repeats=True, visitors=visitors).withColumns(
+        in_hour | {name: aggregate.over(whole) for name, aggregate in per_cashier.items()}
     )
+    if slices.has_cuts:
+        totals = totals.where(F.col("_visit").isNull())
+    if slices.has_cuts and per_cashier:
+        totals = _complete_cut_cashiers(totals, slices.cut_rows(timed, repeats=True), per_cashier)
+    rolled = as_rolling_columns(totals, has_hour())
+    return rolled.select(*sales.columns, *ROLLING_COLUMNS, *per_cashier)
 
 
-def hour_known_at_request(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per ``request_id``, the rolling columns over its cashier's sales known at ``received_at``."""
-    sold = to_micros("txn_ts")
-    visible = arrivals.where(has_hour()).select(
-        "cashier_id",
-        "void_count",
-        "no_sale_count",
-        F.col("arrival_id").alias("row_id"),
-        F.greatest(sold, to_micros("arrived_at")).alias("known_from"),
-        (sold + HOUR).alias("expires"),
+def _visitors(timed: DataFrame, slices: Slices, all_peers: bool) -> DataFrame:
+    """Stand-ins for the sales whose hour reaches beyond their ``home`` slice.
+
+    A sale is copied only to the ``first`` and ``last`` slice that can see it. In the slices between
+    it counts for every row, so there one subtotal stands in for all sales with the same reach.
+    """
+    sold, before_any_id = F.col(_SOLD), F.lit(None)
+    reach = {
+        "first": slices.number(sold, before_any_id) if all_peers else slices.number(),
+        "home": slices.number(),
+        "last": slices.number(sold + HOUR, before_any_id),
+    }
+    first, last, amounts = F.col("first"), F.col("last"), hour_amounts()
+    crossing = (
+        slices.cut_rows(timed.where(has_hour()))
+        .withColumns(reach | amounts)
+        .where(first < last)
+        .select("cashier_id", F.struct(_SOLD, "transaction_id").alias("sale"), *reach, *amounts)
+        .distinct()
     )
-    asked = requests.select(
-        "cashier_id", F.col("request_id").alias("row_id"), to_micros("received_at").alias("asked")
+    at_ends = crossing.withColumn(SLICE, F.explode(F.array(first, last)))
+    between = (
+        crossing.where(first + 1 < last)
+        .groupBy("cashier_id", *reach)
+        .agg(F.min("sale").alias("sale"), *(F.sum(name).alias(name) for name in amounts))
+        .withColumn(SLICE, F.explode(F.sequence(first + 1, last - 1)))
     )
-    ever_known = F.col("known_from") < F.col("expires")
-    events = [
-        Event(F.col("expires"), sign=-1, where=ever_known),
-        Event(F.col("known_from"), sign=1, where=ever_known),
-        Event(F.col("asked"), reads=True, where=F.col("asked").isNotNull()),
-    ]
-    both = visible.unionByName(asked, allowMissingColumns=True)
-    totals = totals_on_timeline(both, "row_id", events, _amounts())
-    return _as_rolling_columns(totals, F.lit(True)).select(
-        F.col("row_id").alias("request_id"), *ROLLING_COLUMNS
+    return (
+        at_ends.unionByName(between)
+        .where(F.col(SLICE) != F.col("home"))
+        .select("cashier_id", SLICE, "sale.*", F.struct(*amounts).alias("_visit"))
     )
 
 
-def latest_hour_per_cashier(sales: DataFrame) -> DataFrame:
-    """Each cashier's activity in the hour that ends with their latest sale, ``as_of_ts``."""
-    sales = sales.where(has_hour())
-    latest = Lookup(sales.groupBy("cashier_id").agg(F.max("txn_ts").alias("as_of_ts")), "cashier_id")
-    return (
-        latest.join(sales, "inner")
-        .where(to_micros("txn_ts") > to_micros("as_of_ts") - HOUR)
-        .groupBy("cashier_id", "as_of_ts")
-        .agg(
-            F.count("*").alias("rolling_txn_count"),
-            or_zero(F.sum("void_count")).alias("rolling_void_count"),
-            (or_zero(F.sum("no_sale_count")) / F.count("*")).alias("rolling_no_sale_rate"),
-        )
+def _complete_cut_cashiers(
+    rows: DataFrame, cut_sales: DataFrame, aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Replace aggregates that saw a single slice. There are fewer cut cashiers than slices."""
+    packed = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+    complete = cut_sales.groupBy("cashier_id").agg(packed.alias("_complete"))
+    is_uncut = F.col("_complete").isNull()
+    return rows.join(F.broadcast(complete), "cashier_id", "left").withColumns(
+        {n: F.when(is_uncut, F.col(n)).otherwise(F.col(f"_complete.{n}")) for n in aggregates}
     )

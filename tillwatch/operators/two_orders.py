@@ -23,33 +23,26 @@ _FIRST, _SECOND = "_first_slice", "_second_slice"
 
 
 def totals_in_two_orders(
-    rows: DataFrame,
-    key: str,
-    first: Sequence[str],
-    second: Sequence[str],
-    amounts: Sequence[str],
-    like: DataFrame | None = None,
+    rows: DataFrame, key: str, first: Sequence[str], second: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Replace each of ``amounts`` by its sum over the row and those before it in both orders.
 
     Both orders must be unique within a group. Key, orders and the bigint amounts must not be null.
     """
-    like = rows if like is None else like
-    by_first = Slices(like, [key], first)
+    by_first = Slices(rows, [key], first)
     tasks = max(by_first.count, rows.sparkSession.sparkContext.defaultParallelism)
-    if not by_first.cut_count:
+    if not by_first.has_cuts:
         return _solve_segments(rows, [key], first, second, amounts, tasks, with_own=True)
 
     sliced = rows.withColumn(_FIRST, by_first.number())
     nearby = _solve_segments(sliced, [key, _FIRST], first, second, amounts, tasks, with_own=True)
 
-    by_second = Slices(like, [key], second)
-    cut_rows = sliced.where(by_first.in_cut_group()).select(
+    by_second = Slices(rows, [key], second)
+    cut_rows = by_first.cut_rows(sliced).select(
         key, _FIRST, by_second.number().alias(_SECOND), *second, *amounts
     )
-    subtotals = _subtotals(cut_rows, key, amounts, by_second.cut_count)
     distant = _solve_segments(
-        cut_rows.unionByName(subtotals, allowMissingColumns=True),
+        cut_rows.unionByName(_subtotals(cut_rows, key, amounts), allowMissingColumns=True),
         [key, _SECOND],
         [_FIRST],
         second,
@@ -64,17 +57,20 @@ def totals_in_two_orders(
     )
 
 
-def _subtotals(rows: DataFrame, key: str, amounts: Sequence[str], last_slice: int) -> DataFrame:
+def _subtotals(rows: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
     """For each slice of the second order, what the ones before it hold of each first slice."""
+    cells = rows.groupBy(key, _FIRST, _SECOND).agg(*(F.sum(name).alias(name) for name in amounts))
+    last_slices = cells.groupBy(key).agg(F.max(_SECOND).alias("_last"))
     ordered = Window.partitionBy(key, _FIRST).orderBy(_SECOND)
+    until_next_cell = F.sequence(F.col(_SECOND) + 1, F.coalesce("_next", "_last"))
     return (
-        rows.groupBy(key, _FIRST, _SECOND)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({name: F.sum(name).over(ordered) for name in amounts})
-        .withColumn("_until", F.lead(_SECOND, default=last_slice).over(ordered))
-        .where(F.col(_SECOND) < F.col("_until"))
-        .withColumn(_SECOND, F.explode(F.sequence(F.col(_SECOND) + 1, "_until")))
-        .drop("_until")
+        cells.withColumns({name: F.sum(name).over(ordered) for name in amounts})
+        .withColumn("_next", F.lead(_SECOND).over(ordered))
+        # One row per cut group, of which there are fewer than slices.
+        .join(F.broadcast(last_slices), key)
+        .where(F.col(_SECOND) < F.col("_last"))
+        .withColumn(_SECOND, F.explode(until_next_cell))
+        .drop("_next", "_last")
     )
 
 

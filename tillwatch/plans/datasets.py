@@ -1,15 +1,19 @@
 """Jobs that check, split, sample and renumber the transaction history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite
+from tillwatch.functions.numbers import or_zero
 from tillwatch.operators import splits
 from tillwatch.operators.features import is_labelled, with_finite_measures
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.slices import with_position
-from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
-from tillwatch.session import concurrently, materialize
+from tillwatch.schemas import FILE_FIELDS
+from tillwatch.scratch import materialize
+from tillwatch.session import concurrently
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.formats import CSV, JSON_LINES, FileFormat
 from tillwatch.sources.tables import Outputs
@@ -22,123 +26,131 @@ __all__ = [
     "renumber_transactions",
 ]
 
-# The standard forms of transaction and cashier identifiers.
-TRANSACTION_ID_FORMAT = "T%06d"
-CASHIER_ID_FORMAT = "C%03d"
+# The standard identifiers: a letter and at least this many digits.
+TRANSACTION_ID_FORM = ("T", 6)
+CASHIER_ID_FORM = ("C", 3)
 
 
 def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe a delivered history, repeats included: size, class balance and extreme values."""
-    per_label = materialize(
-        read_table(spark, data_dir, "till_transactions")
-        .groupBy("is_fraud")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count(finite("weight_variance")).alias("weights"),
-            F.sum(finite("weight_variance")).alias("weight_sum"),
-            F.max("item_count").alias("max_item_count"),
-            F.max(finite("total_amount")).alias("max_total_amount"),
-            F.max(finite("weight_variance")).alias("max_weight_variance"),
-        )
+    history = with_finite_measures(read_table(spark, data_dir, "till_transactions"))
+    maxima = {name: f"max_{name}" for name in ("item_count", "total_amount", "weight_variance")}
+    classes = history.groupBy("is_fraud").agg(
+        F.count("*").alias("row_count"),
+        F.count("weight_variance").alias("weights"),
+        F.sum("weight_variance").alias("weight_sum"),
+        *(F.max(name).alias(name) for name in maxima),
     )
-    maxima = ["max_item_count", "max_total_amount", "max_weight_variance"]
-    measures = [
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.try_divide(F.sum("weight_sum"), F.sum("weights")).alias("mean_weight_variance"),
+    whole = classes.agg(
+        F.lit("all").alias("label_group"),
+        *(or_zero(F.sum(name)).alias(name) for name in ("row_count", "weights", "weight_sum")),
         *(F.max(name).alias(name) for name in maxima),
-    ]
-    has_label = F.col("is_fraud").isNotNull()
-    labelled_rows = per_label.where(has_label).agg(F.sum("rows")).scalar()
-    classes = per_label.groupBy("is_fraud").agg(*measures).withColumns(
-        {
-            "label_group": F.coalesce(F.col("is_fraud").cast("string"), F.lit("unlabelled")),
-            "class_share": F.when(has_label, F.col("row_count") / labelled_rows),
-        }
     )
-    whole = per_label.agg(F.lit("all").alias("label_group"), *measures)
+    label, labelled_rows = F.col("is_fraud"), history.agg(F.count("is_fraud")).scalar()
     return classes.unionByName(whole, allowMissingColumns=True).select(
-        "label_group", "row_count", "class_share", "mean_weight_variance", *maxima
+        F.coalesce("label_group", label.cast("string"), F.lit("unlabelled")).alias("label_group"),
+        "row_count",
+        F.when(label.isNotNull(), F.try_divide("row_count", labelled_rows)).alias("class_share"),
+        F.try_divide("weight_sum", "weights").alias("mean_weight_variance"),
+        *(F.col(name).alias(title) for name, title in maxima.items()),
     )
 
 
 def split_history_and_live(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    history_share: Fraction = splits.HISTORY_SHARE,
 ) -> DataFrame:
     """Split the distinct sales by time: the first 80% to train on, the rest to replay.
 
     Replaces ``history_csv`` and ``live_json``, whose records are in time order and keep whole
     seconds only. Returns both as they read back, and reports their sizes.
     """
-    history, out = read_table(spark, data_dir, "till_transactions"), Outputs(spark, out_dir)
-    sales = with_finite_measures(history.distinct())
-    routed = materialize(splits.with_destination(sales, like=history))
-    is_live = F.col("destination") == "live"
+    sales = with_finite_measures(read_table(spark, data_dir, "till_transactions"))
+    is_live, out = splits.is_live(sales, history_share), Outputs(spark, out_dir)
 
     def export(rows: DataFrame, name: str, file_format: FileFormat, destination: str) -> DataFrame:
-        records = rows.select(*TRANSACTIONS.names).toDF(*FILE_FIELDS.values())
-        stored = out.snapshot(name, file_format).replace(records)
+        stored = out.snapshot(name, file_format).replace(rows.toDF(*FILE_FIELDS.values()))
         return stored.toDF(*FILE_FIELDS).withColumn("destination", F.lit(destination))
 
-    sizes = routed.agg(
+    sizes = sales.dropDuplicates(["transaction_id", "txn_ts"]).agg(
         F.count("*").alias("total_rows"),
         F.count_if(~is_live).alias("history_rows"),
         F.count_if(is_live).alias("live_rows"),
     )
-    in_time_order = routed.where(is_live).orderBy(*splits.time_order())
+    live = sales.where(is_live).distinct().orderBy(F.asc_nulls_last("txn_ts"), "transaction_id")
     early, late, _ = concurrently(
         spark,
-        lambda: export(routed.where(~is_live), "history_csv", CSV, "history"),
-        lambda: export(in_time_order, "live_json", JSON_LINES, "live"),
+        lambda: export(sales.where(~is_live).distinct(), "history_csv", CSV, "history"),
+        lambda: export(live, "live_json", JSON_LINES, "live"),
         lambda: out.report("time_split_sizes", sizes),
     )
     return early.unionByName(late)
 
 
 def stratified_train_test_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    test_share: Fraction = splits.HELD_OUT_SHARE,
+    seed: int = splits.SEED,
 ) -> DataFrame:
     """Put a random fifth of each class aside for testing, the same sales on every run.
 
     Replaces ``train_test_split`` and reports the size of each side by class.
     """
-    labels = read_table(spark, data_dir, "till_transactions").where(is_labelled())
-    labels, out = labels.select("transaction_id", "is_fraud"), Outputs(spark, out_dir)
-    side = F.when(F.col("held_out"), "test").otherwise("train")
-    sides = splits.with_held_out(labels.distinct(), like=labels).withColumn("split_side", side)
-    stored = out.snapshot("train_test_split").replace(sides.drop("held_out"))
+    labelled = read_table(spark, data_dir, "till_transactions").where(is_labelled())
+    side = F.when(splits.is_held_out(labelled, test_share, seed), "test").otherwise("train")
+    sides = labelled.select("transaction_id", "is_fraud").distinct().withColumn("split_side", side)
+    out = Outputs(spark, out_dir)
+    stored = out.snapshot("train_test_split").replace(sides)
     out.report("split_sizes", stored.groupBy("split_side", "is_fraud").count())
     return stored
 
 
-def disjoint_audit_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def disjoint_audit_samples(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shares: Sequence[Fraction] = splits.AUDIT_SHARES,
+    seed: int = splits.SEED,
+) -> DataFrame:
     """Draw audit samples of 1%, 0.5% and 0.5% of the sales that share no transaction."""
-    sales = read_table(spark, data_dir, "till_transactions").select(
-        "transaction_id", "cashier_id", "txn_ts"
+    sales = read_table(spark, data_dir, "till_transactions")
+    return (
+        sales.withColumn("sample_no", splits.sample_number(sales, shares, seed))
+        .where(F.col("sample_no").isNotNull())
+        .select("transaction_id", "sample_no", "cashier_id", "txn_ts")
+        .distinct()
     )
-    drawn = splits.disjoint_samples(sales.distinct(), like=sales)
-    return drawn.select("transaction_id", "sample_no", "cashier_id", "txn_ts")
 
 
 def renumber_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sales gapless identifiers in time order, and cashiers in the order of their old ones."""
-    sales = read_table(spark, data_dir, "till_transactions").select(
-        "transaction_id", "cashier_id", "txn_ts"
-    )
+    history = read_table(spark, data_dir, "till_transactions")
+    sales = history.select("transaction_id", "cashier_id", "txn_ts", splits.time_rank().alias("at"))
 
     def number_cashiers() -> Lookup:
-        cashiers = materialize(sales.select("cashier_id").dropna().distinct())
-        new_id = F.format_string(CASHIER_ID_FORMAT, "position").alias("new_cashier_id")
+        cashiers = materialize(history.select("cashier_id").dropna().distinct())
+        new_id = _identifier(*CASHIER_ID_FORM).alias("new_cashier_id")
         numbered = with_position(cashiers, ["cashier_id"]).select("cashier_id", new_id)
         return Lookup(numbered, "cashier_id")
 
     cashier_ids, numbered_sales = concurrently(
-        spark,
-        number_cashiers,
-        lambda: with_position(sales.distinct(), splits.time_order(), like=sales),
+        spark, number_cashiers, lambda: with_position(sales, ["at", "transaction_id"], repeats=True)
     )
     return cashier_ids.join(numbered_sales).select(
         "transaction_id",
         "txn_ts",
-        F.format_string(TRANSACTION_ID_FORMAT, "position").alias("new_transaction_id"),
+        _identifier(*TRANSACTION_ID_FORM).alias("new_transaction_id"),
         "new_cashier_id",
     )
+
+
+def _identifier(letter: str, digits: int) -> Column:
+    """The letter and the row's ``position``, filled with zeros to ``digits`` but never cut."""
+    number = F.col("position").cast("string")
+    return F.concat(F.lit(letter), F.repeat(F.lit("0"), digits - F.length(number)), number)

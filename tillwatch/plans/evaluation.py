@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
-from tillwatch.functions.numbers import is_finite, or_zero
+from tillwatch.functions.numbers import denoised, is_finite, or_zero
 from tillwatch.models.forest import ForestSettings
 from tillwatch.operators import evaluation, integrity
 from tillwatch.operators.lookups import Lookup
@@ -42,7 +42,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's exact average precision, beside the fraud share that chance would reach."""
+    """Compute each run's exact average precision, beside the fraud share that chance reaches."""
     return evaluation.average_precisions(_held_out(spark, data_dir), ["run_id"]).select(
         "run_id",
         "scored_rows",
@@ -62,8 +62,7 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the 70/30 blend against classifier weights from 0% to 100% in steps of ten."""
     weight = F.col("classifier_percent") / 100
     anomaly_risk = risk.serving_anomaly_risk(F.col("anomaly_score"))
-    # Twelve decimals let scores that differ only by floating-point noise tie.
-    blend = F.round(weight * F.col("fraud_prob") + (1 - weight) * anomaly_risk, 12)
+    blend = denoised(weight * F.col("fraud_prob") + (1 - weight) * anomaly_risk, 12)
     blended = (
         _held_out(spark, data_dir)
         .where(is_finite("fraud_prob") & is_finite("anomaly_score"))
@@ -132,7 +131,7 @@ def unlabelled_anomalies(
 
 
 def anomaly_scaling_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how risk levels differ between training's per-run anomaly scale and serving's fixed one."""
+    """Compare risk levels under training's per-run anomaly scale and serving's fixed one."""
     scored = _with_integrity(spark, data_dir).where(F.col("anomaly_risk").isNotNull())
     shifts = evaluation.level_shifts(
         scored,

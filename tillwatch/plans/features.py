@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
-from tillwatch.operators import features, trailing_hour
+from tillwatch.operators import features, live_hour, trailing_hour
 from tillwatch.operators.arrivals import ARRIVAL_ORDER, first_arrivals
 from tillwatch.operators.baselines import history_baselines, past_only_zscores
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COLUMNS, ROLLING_COUNTS, has_hour
 from tillwatch.schemas import MEASURES
-from tillwatch.session import concurrently, materialize
-from tillwatch.sources.catalog import find_table, read_table, stored_columns
+from tillwatch.scratch import materialize
+from tillwatch.session import concurrently, spread
+from tillwatch.sources.catalog import find_table, locate_table, read_table
 from tillwatch.sources.formats import CSV
 from tillwatch.sources.score_requests import accepted_requests, parse_requests
 from tillwatch.sources.tables import Outputs
@@ -40,9 +41,13 @@ def serving_baselines(spark: SparkSession, data_dir: str) -> Lookup:
 
 
 def _history_with_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    absent = set(MEASURES) - set(stored_columns(spark, data_dir, "till_transactions"))
-    history = read_table(spark, data_dir, "till_transactions")
-    return features.fill_absent(history.drop(*absent), MEASURES)
+    history = locate_table(spark, data_dir, "till_transactions")
+    absent = set(MEASURES) - set(history.stored_columns(spark))
+    return features.fill_absent(history.read(spark.read).drop(*absent), MEASURES)
+
+
+def _well_formed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted_requests(parse_requests(spread(read_table(spark, data_dir, "score_requests"))))
 
 
 def build_feature_store(
@@ -76,7 +81,7 @@ def feature_table_parity(
 def cashier_weight_baselines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compute each cashier's mean and deviation of weight variance; replaces ``cashier_baselines``."""
+    """Store each cashier's mean and deviation of weight variance as ``cashier_baselines``."""
     baselines = history_baselines(read_table(spark, data_dir, "till_transactions"))
     return Outputs(spark, out_dir).snapshot("cashier_baselines").replace(baselines)
 
@@ -84,7 +89,7 @@ def cashier_weight_baselines(
 def rolling_hour_all_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cashier's trailing hour so that simultaneous sales get the same values."""
     sales = read_table(spark, data_dir, "till_transactions").where(has_hour()).select(*HOUR_INPUTS)
-    rolled = trailing_hour.with_trailing_hour_of_all_peers(sales.distinct(), like=sales)
+    rolled = trailing_hour.with_trailing_hour(sales, all_peers=True)
     return rolled.select("transaction_id", *ROLLING_COLUMNS)
 
 
@@ -118,7 +123,7 @@ def weighted_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each well-formed request the inputs that the models will see, in their order."""
-    requests = accepted_requests(parse_requests(read_table(spark, data_dir, "score_requests")))
+    requests = _well_formed_requests(spark, data_dir)
     return features.enrich(requests, serving_baselines(spark, data_dir)).select(
         "request_id",
         "transaction_id",
@@ -134,14 +139,14 @@ def _first_timed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each well-formed request the rolling features that were knowable when it came in."""
-    parsed = accepted_requests(parse_requests(read_table(spark, data_dir, "score_requests")))
+    parsed = _well_formed_requests(spark, data_dir)
     requests, arrivals = concurrently(
         spark,
         lambda: materialize(parsed.select("request_id", "received_at", "cashier_id")),
         lambda: _first_timed_arrivals(spark, data_dir),
     )
     served = ("rolling_txn_count", "rolling_void_count", "rolling_no_sale_rate")
-    return trailing_hour.hour_known_at_request(requests, arrivals).select(
+    return live_hour.hour_known_at_request(requests, arrivals).select(
         "request_id", *(or_zero(name).alias(name) for name in served)
     )
 
@@ -156,7 +161,7 @@ def online_offline_feature_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     online, offline = concurrently(
         spark,
-        lambda: as_view(trailing_hour.with_online_hour(arrivals), "online"),
+        lambda: as_view(live_hour.with_online_hour(arrivals), "online"),
         lambda: as_view(trailing_hour.with_trailing_hour(arrivals), "offline"),
     )
     pairs = list(zip(online.columns[1:], offline.columns[1:]))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.arrivals import ARRIVAL_ORDER, last_arrivals
+from tillwatch.operators.arrivals import ARRIVAL_ORDER, last_arrivals, without_copies
 from tillwatch.schemas import TRANSACTIONS
-from tillwatch.session import cached, concurrently
+from tillwatch.scratch import cached
+from tillwatch.session import concurrently, spread
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.live_files import parse_live_files
 from tillwatch.sources.score_requests import accepted_requests, parse_requests, rejected_requests
@@ -23,13 +24,17 @@ __all__ = [
 _LINE_KEY = ("file_name", "line_no")
 
 
+def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_export_lines(read_table(spark, data_dir, "till_export_lines"))
+
+
 def load_till_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the tills' CSV exports into a typed table, one row per loadable line.
 
     Replaces ``exported_transactions`` and adds the other lines to ``export_quarantine``.
     """
     out = Outputs(spark, out_dir)
-    with cached(parse_export_lines(read_table(spark, data_dir, "till_export_lines"))) as parsed:
+    with cached(_parsed_exports(spark, data_dir)) as parsed:
         loaded, _ = concurrently(
             spark,
             lambda: out.snapshot("exported_transactions").replace(accepted_lines(parsed)),
@@ -45,7 +50,7 @@ def quarantine_export_lines(
 
     Adds to ``export_quarantine`` without loading anything, to check a delivery beforehand.
     """
-    parsed = parse_export_lines(read_table(spark, data_dir, "till_export_lines"))
+    parsed = _parsed_exports(spark, data_dir)
     quarantine = Outputs(spark, out_dir).appended("export_quarantine")
     quarantine.append_new(rejected_lines(parsed), _LINE_KEY)
     return quarantine.read()
@@ -59,7 +64,7 @@ def load_live_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = Outputs(spark, out_dir)
     loaded, unreadable = out.appended("file_transactions"), out.appended("unreadable_files")
-    files = loaded.unseen(read_table(spark, data_dir, "live_files"), ["file_name"])
+    files = loaded.unseen(spread(read_table(spark, data_dir, "live_files")), ["file_name"])
     with cached(parse_live_files(files)) as parsed:
         elements = parsed.where(F.col("element_no").isNotNull())
         damaged = parsed.where(~F.col("readable")).select("file_name")
@@ -79,7 +84,7 @@ def validate_score_requests(
     Replaces ``accepted_requests`` and ``rejected_requests`` and reports their sizes.
     """
     out = Outputs(spark, out_dir)
-    with cached(parse_requests(read_table(spark, data_dir, "score_requests"))) as parsed:
+    with cached(parse_requests(spread(read_table(spark, data_dir, "score_requests")))) as parsed:
         totals = parsed.agg(
             F.count_if("accepted").alias("accepted"),
             F.count_if(~F.col("accepted")).alias("rejected"),
@@ -108,7 +113,7 @@ def upsert_live_into_history(
     Replaces ``merged_history``, which remembers the arrivals merged before, so the feed may come
     in batches or twice. ``merge_result`` compares each row with the delivered history.
     """
-    history = read_table(spark, data_dir, "till_transactions").distinct()
+    history = without_copies(read_table(spark, data_dir, "till_transactions"))
     arrivals = read_table(spark, data_dir, "live_transactions")
     table = Outputs(spark, out_dir).snapshot("merged_history")
     if table.exists():

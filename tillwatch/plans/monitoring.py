@@ -10,7 +10,7 @@ from tillwatch.operators import counters
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.quantiles import approximate_quantiles, exact_quantiles
 from tillwatch.operators.slices import with_position
-from tillwatch.session import materialize
+from tillwatch.scratch import materialize
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
@@ -140,7 +140,7 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scoring_latencies(spark: SparkSession, data_dir: str, step: int, *columns: str) -> DataFrame:
-    """The distinct timed scoring calls, with ``start``, the start of their ``step`` on the clock."""
+    """The distinct timed scoring calls, with the ``start`` of their ``step`` on the clock."""
     start = floor_to(to_micros("called_at"), step)
     return (
         read_table(spark, data_dir, "service_calls")

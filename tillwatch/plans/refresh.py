@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import HOUR, floor_to, to_micros
-from tillwatch.operators.arrivals import ARRIVAL_ORDER, apply_arrivals, last_arrivals
+from tillwatch.operators.arrivals import (
+    ARRIVAL_ORDER,
+    apply_arrivals,
+    last_arrivals,
+    without_copies,
+)
 from tillwatch.operators.baselines import BASELINE_INPUTS, cashier_baselines, history_baselines
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COUNTS, with_trailing_hour
-from tillwatch.session import concurrently, materialize
+from tillwatch.scratch import materialize
+from tillwatch.session import concurrently
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
@@ -37,15 +43,14 @@ def refresh_cashier_baselines(
         lambda: applied.append_new(feed, ARRIVAL_ORDER),
     )
     arrivals = applied.read()
-    latest = last_arrivals(arrivals).select(*BASELINE_INPUTS)
-    marked = history.distinct().join(
-        latest.select("transaction_id", F.lit(True).alias("replaced")), "transaction_id", "left"
-    )
-    touched = marked.where("replaced").select("cashier_id").union(arrivals.select("cashier_id"))
-    affected = Lookup(touched.dropna().distinct(), "cashier_id")
+    versions = history.union(arrivals.select(*BASELINE_INPUTS))
+    touched = versions.join(feed.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    affected = Lookup(touched.select("cashier_id").dropna().distinct(), "cashier_id")
 
-    current = marked.where(F.col("replaced").isNull()).drop("replaced").unionByName(latest)
-    recomputed = cashier_baselines(affected.join(current, "left_semi"))
+    latest = last_arrivals(arrivals).select(*BASELINE_INPUTS)
+    their_history = without_copies(affected.join(history, "left_semi"))
+    standing = their_history.join(latest, "transaction_id", "left_anti")
+    recomputed = cashier_baselines(standing.unionByName(affected.join(latest, "left_semi")))
     refreshed = table.replace(affected.join(stored, "left_anti").unionByName(recomputed))
 
     known = history.select("cashier_id", F.lit(False).alias("is_new")).distinct()
@@ -55,7 +60,7 @@ def refresh_cashier_baselines(
 def _with_hour_key(sales: DataFrame, hours_later: Column | int = 0) -> DataFrame:
     """Name each sale's clock hour and cashier in one column, ``hour_key``."""
     hour = floor_to(to_micros("txn_ts"), HOUR) + hours_later * F.lit(HOUR)
-    return sales.withColumn("hour_key", F.concat_ws("/", hour, "cashier_id"))
+    return sales.withColumn("hour_key", F.struct(hour.alias("hour"), "cashier_id"))
 
 
 def _hours_around(changed: DataFrame) -> Lookup:
@@ -83,11 +88,12 @@ def refresh_rolling_features(
     def stored_features() -> DataFrame:
         if table.exists():
             return table.read()
-        rolled = with_trailing_hour(history.distinct(), like=history)
-        never_arrived = {name: F.lit(None).cast(feed.schema[name].dataType) for name in ARRIVAL_ORDER}
-        return table.replace(rolled.withColumns(never_arrived))
+        no_arrival = {name: F.lit(None).cast(feed.schema[name].dataType) for name in ARRIVAL_ORDER}
+        return table.replace(with_trailing_hour(history).withColumns(no_arrival))
 
-    stored, arrivals = concurrently(spark, stored_features, lambda: materialize(last_arrivals(feed)))
+    stored, arrivals = concurrently(
+        spark, stored_features, lambda: materialize(last_arrivals(feed))
+    )
     superseded = stored.join(arrivals, "transaction_id", "left_semi").select(*arrivals.columns)
     hours = _hours_around(superseded.union(arrivals))
 
@@ -97,7 +103,8 @@ def refresh_rolling_features(
 
     counts, arrival = F.struct(*ROLLING_COUNTS), F.struct(*ARRIVAL_ORDER)
     old = before.select("transaction_id", counts.alias("old_counts"), arrival.alias("old_arrival"))
-    kind = F.when(F.col("old_counts").isNull(), "new").when(F.col("old_counts") != counts, "changed")
+    old_counts = F.col("old_counts")
+    kind = F.when(old_counts.isNull(), "new").when(old_counts != counts, "changed")
     reported = F.col("change_kind").isNotNull()
     rewritten = materialize(
         recomputed.join(old, "transaction_id", "left")

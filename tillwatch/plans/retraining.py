@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import JobError
@@ -19,10 +19,11 @@ from tillwatch.operators.trailing_hour import with_trailing_hour
 from tillwatch.plans.runs import record_runs
 from tillwatch.plans.training import fit_and_register
 from tillwatch.schemas import FEATURES, TRANSACTIONS
-from tillwatch.session import concurrently, materialize
-from tillwatch.sources.catalog import find_table, read_table
+from tillwatch.scratch import materialize
+from tillwatch.session import concurrently
+from tillwatch.sources.catalog import Source, find_table, read_table
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.runner import Pace, append_to_table, stream_files
+from tillwatch.streaming.runner import Pace, append_to_table, stream_source
 
 __all__ = ["retrain_and_score_live"]
 
@@ -40,7 +41,7 @@ STAGE_TABLES = {
 
 @dataclass(frozen=True)
 class _Chain:
-    """One method per stage. Each reads only what earlier stages stored and returns its main table."""
+    """One method per stage. Each reads what earlier stages stored and returns its main table."""
 
     spark: SparkSession
     data_dir: str
@@ -50,19 +51,25 @@ class _Chain:
 
     def split(self) -> DataFrame:
         sales = read_table(self.spark, self.data_dir, "till_transactions")
-        routed = splits.with_destination(sales.distinct(), like=sales)
-        return self._store_both(routed, "history", "live")
+        return self._store_both(sales.distinct(), splits.is_live(sales), "history", "live")
 
     def features(self) -> DataFrame:
         history, live = (
-            self.out.snapshot(name).read(TRANSACTIONS).withColumn("destination", F.lit(name))
+            self.out.snapshot(name).read(TRANSACTIONS).withColumn("is_live", F.lit(name == "live"))
             for name in ("history", "live")
         )
-        baselines = self.out.snapshot("cashier_baselines").replace(cashier_baselines(history))
+
+        def store_baselines() -> Lookup:
+            stored = self.out.snapshot("cashier_baselines").replace(cashier_baselines(history))
+            return Lookup(stored, "cashier_id")
+
         # Live sales are later than all of the history, so they are in no historic sale's hour.
-        rows = enrich(with_trailing_hour(history.union(live)), Lookup(baselines, "cashier_id"))
-        table = rows.select(*FEATURES.names, "destination")
-        return self._store_both(table, "features", "live_features")
+        sales = history.union(live)
+        rolled, baselines = concurrently(
+            self.spark, lambda: materialize(with_trailing_hour(sales)), store_baselines
+        )
+        table = enrich(rolled, baselines).select(*FEATURES.names, "is_live")
+        return self._store_both(table, F.col("is_live"), "features", "live_features")
 
     def train(self) -> DataFrame:
         labelled = self.out.snapshot("features").read(FEATURES).where(is_labelled())
@@ -73,7 +80,7 @@ class _Chain:
 
     def score(self) -> DataFrame:
         live = self.out.snapshot("live_features")
-        feed = stream_files(self.spark, live.location(), FEATURES, Pace())
+        feed = stream_source(self.spark, Source(live.location(), FEATURES), Pace())
         models = Registry(self.spark, self.out.root).in_stage(STAGING)
         decisions = models.decide(feed).select(
             "transaction_id", "is_fraud", "fraud_prob", "anomaly_score", "risk_score", "risk_level"
@@ -81,12 +88,11 @@ class _Chain:
         name = f"live_scores/run_{models.run_id}_features_{live.version()}"
         return append_to_table(decisions, self.out, name, Pace())
 
-    def _store_both(self, routed: DataFrame, history: str, live: str) -> DataFrame:
-        rows, is_live = materialize(routed), F.col("destination") == "live"
+    def _store_both(self, rows: DataFrame, is_live: Column, history: str, live: str) -> DataFrame:
         stored, _ = concurrently(
             self.spark,
-            lambda: self.out.snapshot(history).replace(rows.where(~is_live).drop("destination")),
-            lambda: self.out.snapshot(live).replace(rows.where(is_live).drop("destination")),
+            lambda: self.out.snapshot(history).replace(rows.where(~is_live).drop("is_live")),
+            lambda: self.out.snapshot(live).replace(rows.where(is_live).drop("is_live")),
         )
         return stored
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.models.registry import ARCHIVED, BOOSTED, FOREST, PRODUCTION, RUN_SETTINGS, Registry
 from tillwatch.operators.evaluation import average_precisions
 from tillwatch.operators.integrity import run_metrics
-from tillwatch.session import materialize
+from tillwatch.scratch import materialize
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
@@ -16,7 +16,7 @@ RUN_METRICS = ("average_precision", "mean_integrity_fraud", "mean_integrity_legi
 
 
 def record_runs(out: Outputs, runs: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Add the runs that ``run_ledger`` lacks, with whichever metrics exist, and return the ledger."""
+    """Add the runs that ``run_ledger`` lacks, with whichever metrics exist, and return it."""
     records = runs.select("run_id", "started_at", *RUN_SETTINGS).join(metrics, "run_id", "left")
     unmeasured = {n: F.lit(None).cast("double") for n in RUN_METRICS if n not in metrics.columns}
     ledger = out.appended("run_ledger")

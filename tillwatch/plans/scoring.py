@@ -17,7 +17,8 @@ from tillwatch.operators.features import feature_table, model_inputs
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.slices import with_position
 from tillwatch.schemas import ROLLING_INPUTS
-from tillwatch.session import concurrently, materialize
+from tillwatch.scratch import materialize
+from tillwatch.session import concurrently
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
@@ -81,7 +82,8 @@ def least_trusted_cashiers(
         )
     )
     # Six decimals keep the order of summation from deciding between equal cashiers.
-    ranked = with_position(cashiers, [F.round("mean_integrity", 6), "cashier_id"])
+    compared = cashiers.withColumn("compared", F.round("mean_integrity", 6))
+    ranked = with_position(compared, ["compared", "cashier_id"])
     return ranked.select(*cashiers.columns, F.col("position").alias("integrity_rank"))
 
 

@@ -15,7 +15,7 @@ from tillwatch.functions.numbers import or_zero
 from tillwatch.models.boosting import BoostingSettings, TrainingSet, fit_classifier, rows_per_node
 from tillwatch.models.forest import ForestSettings, fit_forest, grow_nodes
 from tillwatch.models.node_tables import classifier_from_nodes, classifier_nodes
-from tillwatch.models.registry import STAGING, Registry, RunModels, utc_now
+from tillwatch.models.registry import Registry, RunModels, TrainedRun, utc_now
 from tillwatch.models.trees import running_leaf_sums
 from tillwatch.operators import evaluation, integrity, splits
 from tillwatch.operators.baselines import cashier_baselines
@@ -24,8 +24,9 @@ from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import with_trailing_hour
 from tillwatch.plans.runs import record_runs
 from tillwatch.schemas import TABLES
-from tillwatch.session import concurrently, materialize
-from tillwatch.sources.catalog import read_table
+from tillwatch.scratch import materialize
+from tillwatch.session import concurrently
+from tillwatch.sources.catalog import find_table, read_table
 from tillwatch.sources.tables import Outputs
 
 __all__ = [
@@ -41,17 +42,21 @@ __all__ = [
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(read_table(spark, data_dir, "till_transactions"))
-
-
-def _unlabelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_features(spark, data_dir).select("transaction_id", *model_inputs()))
+    """The feature table that is stored in the folder, else that of the folder's history."""
+    if stored := find_table(spark, data_dir, "features"):
+        return stored.read(spark.read)
+    return materialize(feature_table(read_table(spark, data_dir, "till_transactions")))
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled feature rows to train on, and the fifth of each class that is held out."""
-    labelled = materialize(_features(spark, data_dir).where(is_labelled()).drop("txn_ts"))
-    rows = materialize(splits.with_held_out(labelled))
+    labels = "features" if find_table(spark, data_dir, "features") else "till_transactions"
+    features, held_out = concurrently(
+        spark,
+        partial(_features, spark, data_dir),
+        partial(splits.is_held_out, read_table(spark, data_dir, labels)),
+    )
+    rows = features.where(is_labelled()).withColumn("held_out", held_out)
     return rows.where(~F.col("held_out")), rows.where("held_out")
 
 
@@ -77,7 +82,8 @@ def fit_and_register(
         )
     settings = _classifier_settings(boosting, training.imbalance_ratio)
     settings["contamination"] = forest.contamination
-    return registry.models(registry.register(settings, classifier, detector, STAGING, started_at))
+    [run_id] = registry.register(TrainedRun(started_at, settings, classifier, detector))
+    return registry.models(run_id)
 
 
 def train_and_register_models(
@@ -134,11 +140,13 @@ def train_boosted_classifier(
     boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train and save the classifier; returns the saved model's verdict on every labelled sale."""
+    started_at = utc_now()
     training, held_out = _split_features(spark, data_dir)
     classifier, ratio = fit_classifier(training, boosting)
     registry = Registry(spark, Outputs(spark, out_dir).root)
-    saved = registry.classifier(registry.register(_classifier_settings(boosting, ratio), classifier))
-    fraud_prob = saved.fraud_prob(model_inputs()).alias("fraud_prob")
+    settings = _classifier_settings(boosting, ratio)
+    [run_id] = registry.register(TrainedRun(started_at, settings, classifier))
+    fraud_prob = registry.classifier(run_id).fraud_prob(model_inputs()).alias("fraud_prob")
     return (
         training.union(held_out)
         .select("transaction_id", "is_fraud", "held_out", fraud_prob)
@@ -154,12 +162,14 @@ def train_isolation_forest(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train and save the anomaly detector; returns the saved model's score of every sale."""
-    inputs = _unlabelled_inputs(spark, data_dir)
+    started_at, features = utc_now(), _features(spark, data_dir)
     registry = Registry(spark, Outputs(spark, out_dir).root)
     settings = {"tree_count": forest.tree_count, "contamination": forest.contamination}
-    saved = registry.forest(registry.register(settings, forest=fit_forest(inputs, forest)))
+    detector = fit_forest(features, forest)
+    [run_id] = registry.register(TrainedRun(started_at, settings, forest=detector))
+    saved = registry.forest(run_id)
     return (
-        inputs.select("transaction_id", saved.path_score(model_inputs()).alias("path_score"))
+        features.select("transaction_id", saved.path_score(model_inputs()).alias("path_score"))
         .withColumn("anomaly_score", F.col("path_score") - saved.offset)
         .withColumn("is_anomaly", F.col("anomaly_score") < 0)
     )
@@ -173,7 +183,7 @@ def grow_forest_node_table(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Grow a forest and publish it as ``forest_nodes``, showing which sales shaped each node."""
-    nodes = grow_nodes(_unlabelled_inputs(spark, data_dir), forest)
+    nodes = grow_nodes(_features(spark, data_dir), forest)
     return Outputs(spark, out_dir).snapshot("forest_nodes").replace(nodes)
 
 
@@ -188,8 +198,7 @@ def export_boosted_trees(
 
     The table is published only after it has given the trained model's probability for every sale.
     """
-    labelled = _features(spark, data_dir).where(is_labelled())
-    training = materialize(labelled.select("is_fraud", *model_inputs()))
+    training = _features(spark, data_dir).where(is_labelled())
     classifier, _ = fit_classifier(training, boosting)
     visits = rows_per_node(classifier, training)
     nodes = materialize(visits.join(classifier_nodes(spark, classifier), ["tree_no", "node_no"]))
@@ -252,8 +261,10 @@ def walk_forward_backtest(
     Replaces ``backtest_scores`` and reports the average precision of each period.
     """
     timed = read_table(spark, data_dir, "till_transactions").where(F.col("txn_ts").isNotNull())
-    rolled = materialize(with_trailing_hour(timed.distinct(), like=timed))
-    sales, fold = materialize(splits.with_fold(rolled, folds)), F.col("fold_no")
+    rolled, fold_no = concurrently(
+        spark, partial(with_trailing_hour, timed), partial(splits.fold_number, timed, folds)
+    )
+    sales, fold = materialize(rolled.withColumn("fold_no", fold_no)), F.col("fold_no")
 
     def score_fold(number: int) -> DataFrame:
         past = sales.where(fold < number)
@@ -280,28 +291,35 @@ def tune_boosted_classifier(
 ) -> DataFrame:
     """Train the classifier at several depths on one split and pick the best on the held-out sales.
 
-    Each depth is saved as a run and recorded in ``run_ledger``; ``reports/tuning`` names the best.
+    Each depth is registered as a run and recorded in ``run_ledger``. The best is also published as
+    ``best_boosted_nodes``, and ``reports/tuning`` names its run.
     """
+    started_at = utc_now()
     training, held_out = _split_features(spark, data_dir)
-    trials = [replace(boosting, max_depth=depth) for depth in depths]
     with TrainingSet(training) as rows:
-        classifiers = concurrently(spark, *(partial(rows.fit, trial) for trial in trials))
+
+        def try_depth(depth: int) -> TrainedRun:
+            trial = replace(boosting, max_depth=depth)
+            settings = _classifier_settings(trial, rows.imbalance_ratio)
+            return TrainedRun(started_at, settings, rows.fit(trial))
+
+        trials = concurrently(spark, *(partial(try_depth, depth) for depth in depths))
 
     out = Outputs(spark, out_dir)
-    registry = Registry(spark, out.root)
-    run_ids, verdicts = [], []
-    for trial, classifier in zip(trials, classifiers):
-        run_id = registry.register(_classifier_settings(trial, rows.imbalance_ratio), classifier)
-        fraud_prob = classifier.fraud_prob(model_inputs()).alias("fraud_prob")
-        run_ids.append(run_id)
-        verdicts.append(F.struct(F.lit(run_id).cast("long").alias("run_id"), fraud_prob))
+    registry, inputs = Registry(spark, out.root), model_inputs()
+    classifiers = dict(zip(registry.register(*trials), (trial.classifier for trial in trials)))
+    verdicts = [
+        F.struct(F.lit(run_id).alias("run_id"), classifier.fraud_prob(inputs).alias("fraud_prob"))
+        for run_id, classifier in classifiers.items()
+    ]
     scores = materialize(held_out.select("is_fraud", F.inline(F.array(*verdicts))))
     metrics = materialize(evaluation.average_precisions(scores, ["run_id"]))
-    runs = registry.runs().where(F.col("run_id").isin(run_ids))
+    runs = registry.runs().where(F.col("run_id").isin(*classifiers))
     record_runs(out, runs, metrics)
 
     results = runs.join(metrics, "run_id", "left")
     best = results.orderBy(F.desc_nulls_last("average_precision"), "max_depth").first()
+    out.snapshot("best_boosted_nodes").replace(classifier_nodes(spark, classifiers[best.run_id]))
     summary = results.select(
         "run_id",
         "max_depth",

@@ -96,6 +96,7 @@ TABLES = {
         fraud_prob=_DOUBLE,
         anomaly_score=_DOUBLE,
     ),
+    "features": FEATURES,
     "cashier_baselines": _struct(
         cashier_id=_TEXT,
         weight_count=_LONG,

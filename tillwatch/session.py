@@ -1,73 +1,44 @@
-"""The Spark session, its shared scratch space, and ways to reuse intermediate results."""
+"""The Spark session, and two ways to keep its cores busy."""
 
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.errors import JobError
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording where in Python each expression was written makes building plans four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs; without ``master`` it is the one that spark-submit names."""
-    builder = SparkSession.builder.appName("tillwatch").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, the folder that every executor reaches."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or _default_scratch_root(spark)
-    return f"{root.rstrip('/')}/tillwatch/{label}-{uuid.uuid4().hex}"
-
-
-def _default_scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if root := context.getCheckpointDir():
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise JobError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    root = tempfile.mkdtemp(prefix="tillwatch-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    spark.conf.set(CHECKPOINT_DIR, root)
-    return root
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared scratch folder and continue from that table.
-
-    The result outlives any executor, and later passes read only the columns they need.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several sinks read it; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    builder = SparkSession.builder.appName("tillwatch").config(map=_SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files give most of them nothing to do.
+
+    Raw text compresses so well that a file too small to split can take long to parse. A stream
+    cannot be asked for its partitions, so it needs ``like``: the same files, read as a batch.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * partitions <= cores else rows

@@ -1,39 +1,77 @@
 """Finding the input tables in a folder and reading them against their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.errors import MissingSourceError
 from tillwatch.schemas import TABLES
+from tillwatch.sources import raw_files
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.tables import AppendTable, SnapshotTable
+from tillwatch.sources.tables import SnapshotTable
 
+# The files and folders that can stand in for a Parquet table, in order of preference.
+_RAW_FORMS = {
+    "till_transactions": {
+        "history_csv": raw_files.read_history_csv,
+        "till_transactions.csv": raw_files.read_history_csv,
+    },
+    "till_export_lines": {"till_exports": raw_files.read_export_lines},
+    "live_files": {
+        "replay_files": raw_files.read_json_arrays,
+        "live_json": raw_files.read_json_lines,
+    },
+}
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Where a table's files lie: in what a job wrote as ``<name>``, else in ``<name>.parquet``."""
-    path = f"{str(data_dir).rstrip('/')}/{name}"
-    if Folder(spark, path).exists():
-        for written in (SnapshotTable(spark, path), AppendTable(spark, path)):
-            if written.exists():
-                return written.location()
-    delivered = Folder(spark, f"{path}.parquet")
-    return delivered.path if delivered.exists() else None
 
+@dataclass(frozen=True)
+class Source:
+    """Where a table's files lie. They are Parquet unless ``read_raw`` says how to read them."""
 
-def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Like :func:`find_table`, but a missing table stops the job."""
-    location = find_table(spark, data_dir, name)
-    if location is None:
-        raise MissingSourceError(f"Source table {name} is missing: no {data_dir}/{name}.parquet")
-    return location
+    location: str
+    schema: StructType
+    read_raw: Callable[[raw_files.Reader, str], DataFrame] | None = None
 
+    def read(self, reader: raw_files.Reader) -> DataFrame:
+        """The table with exactly its declared columns; one that the files lack is null."""
+        if self.read_raw:
+            return self.read_raw(reader, self.location).to(self.schema)
+        return reader.schema(self.schema).parquet(self.location).selectExpr(*self.schema.names)
+
+    def stored_columns(self, spark: SparkSession) -> list[str]:
+        """The columns that the files really have."""
+        return (self.read_raw or DataFrameReader.parquet)(spark.read, self.location).columns
+
+
+def _forms(name: str) -> dict[str, Callable | None]:
+    return {name: None, f"{name}.parquet": None, **_RAW_FORMS.get(name, {})}
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with exactly its declared columns; one that the files lack is null."""
-    schema = TABLES[name]
-    rows = spark.read.schema(schema).parquet(locate_table(spark, data_dir, name))
-    return rows.drop("batch_id")
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Source | None:
+    """Look for what a job wrote as ``<name>``, then for ``<name>.parquet``, then for raw files."""
+    folder = Folder(spark, data_dir)
+    for entry, read_raw in _forms(name).items():
+        if not folder.has(entry):
+            continue
+        path = f"{folder.path}/{entry}"
+        if (versions := SnapshotTable(spark, path)).exists():
+            return Source(versions.location(), TABLES[name], read_raw)
+        if Folder(spark, path).has_data():
+            return Source(path, TABLES[name], read_raw)
+    return None
 
-def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The columns that a table's files really have."""
-    return spark.read.parquet(locate_table(spark, data_dir, name)).columns
+
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> Source:
+    """Like :func:`find_table`, but a missing table stops the job."""
+    source = find_table(spark, data_dir, name)
+    if source is None:
+        sought = ", ".join(_forms(name))
+        raise MissingSourceError(f"Source table {name} is missing: {data_dir} has none of {sought}")
+    return source
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a batch."""
+    return locate_table(spark, data_dir, name).read(spark.read)

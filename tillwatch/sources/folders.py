@@ -3,17 +3,25 @@
 They go through Hadoop, so every location that Spark can read works here too.
 """
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the ``Path`` itself."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_hadoop = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._to_hadoop(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._files, self._location = hadoop_path(spark, self.path)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -21,20 +29,27 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def numbered(self, prefix: str) -> list[int]:
-        """The numbers of the children named ``<prefix><number>``, ascending."""
-        if not self.exists():
-            return []
-        names = [child.getPath().getName() for child in self._files.listStatus(self._location)]
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    def has_data(self) -> bool:
+        """True for a file, and for a folder with a child that Spark does not regard as hidden."""
+        return self.is_file() or bool(self._files.globStatus(self._child("[^._]*")))
 
     def has(self, child: str) -> bool:
         return self._files.exists(self._child(child))
 
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers of the children named ``<prefix><number>``, ascending."""
+        children = self._files.globStatus(self._child(f"{prefix}*"))
+        if not children:
+            return []
+        # One string for all: a stream leaves thousands of children, and each call costs a trip.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{prefix}(\d+)[,}}]", listing)))
+
     def rename(self, child: str, new_name: str) -> None:
         """Give a child an unused name, in one step where the file system can."""
         if self.has(new_name) or not self._files.rename(self._child(child), self._child(new_name)):
             raise OSError(f"Could not commit {self.path}/{new_name}; is another job writing it?")
 
-    def _child(self, name: str):
-        return self._to_hadoop(f"{self.path}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return self._jvm.org.apache.hadoop.fs.Path(self._location, name)

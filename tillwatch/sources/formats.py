@@ -12,34 +12,47 @@ class FileFormat:
     """A Spark data source and its options."""
 
     source: str
-    options: dict[str, str] = field(default_factory=dict)
+    write_options: dict[str, str] = field(default_factory=dict)
     read_options: dict[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str) -> None:
-        rows.write.format(self.source).options(**self.options).save(path)
+        rows.write.save(path, self.source, **self.write_options)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-        return spark.read.load(path, self.source, schema, **self.options, **self.read_options)
+        return spark.read.load(path, self.source, schema, **self.read_options)
 
 
 PARQUET = FileFormat("parquet")
 
+_CSV_DIALECT = {"header": "true", "escape": '"'}
+
 CSV = FileFormat(
     "csv",
-    options={
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
+    write_options={
+        **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
         # A file whose fields may hold line breaks is read by one task, so files stay small.
         "maxRecordsPerFile": "2000000",
     },
-    # With the default null marker, the empty text "" would also be read as null.
-    read_options={"multiLine": "true", "nullValue": uuid.uuid4().hex},
+    read_options={
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        # With the default null marker, the empty text "" would also be read as null.
+        "nullValue": uuid.uuid4().hex,
+        "positiveInf": "inf",
+        "negativeInf": "-inf",
+    },
 )
 
 JSON_LINES = FileFormat(
-    "json", options={"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
+    "json",
+    write_options={
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+        "ignoreNullFields": "false",
+        # A replay takes each file as one text.
+        "maxRecordsPerFile": "100000",
+    },
 )

@@ -18,4 +18,5 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, as an array in code point order."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = [F.when(conditions[name], name) for name in sorted(conditions)]
+    return F.array_compact(F.array(*names))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.errors import MissingSourceError
-from tillwatch.session import scratch_path
+from tillwatch.scratch import scratch_path
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.formats import PARQUET, FileFormat
 
@@ -58,7 +58,7 @@ class SnapshotTable:
         return self._publish(rows, 0 if current is None else current + 1)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the stored rows that share their non-null ``keys`` with ``rows``; add the rest."""
+        """Store ``rows`` in place of those with the same non-null ``keys``, or beside them."""
         if not self.exists():
             return self.replace(rows)
         untouched = self.read(rows.schema).join(rows, list(keys), "left_anti")

@@ -8,6 +8,7 @@ from tillwatch.functions.csv_text import field_text, split_fields
 from tillwatch.functions.text_values import from_text
 from tillwatch.operators.lookups import Lookup
 from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
+from tillwatch.session import spread
 from tillwatch.sources.parsing import names_where, with_columns_once
 
 # How tills spell a number that they could not measure.
@@ -39,7 +40,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     offending columns are listed under their header names. A loadable line has no reasons.
     """
     lines = lines.where(~F.col("line_text").isin("", "\r"))
-    body = Lookup(_headers(lines), "file_name").join(lines.where(F.col("line_no") != 1))
+    body = Lookup(_headers(lines), "file_name").join(spread(lines.where(F.col("line_no") != 1)))
     split = with_columns_once(body, {"_fields": split_fields(_line())})
 
     texts, values, offends = {}, {}, {}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import HOUR, is_late, to_micros
 from tillwatch.operators.arrivals import ARRIVAL_ORDER
 from tillwatch.operators.lookups import Lookup
-from tillwatch.session import cached, concurrently
+from tillwatch.session import concurrently
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.runner import Pace, for_each_batch
 
@@ -65,25 +65,20 @@ class Admission:
                 .when(_is_on_time(), "repeat")
                 .otherwise("late")
             )
-            with cached(batch):
-                winners = batch.where("is_winner").select("arrival_id")
-                arrived = batch.where(~F.col("is_winner")).drop("is_winner")
+            winners = batch.where("is_winner").select("arrival_id")
+            arrived = batch.where(~F.col("is_winner")).drop("is_winner")
+            others = arrived.join(winners, "arrival_id", "left_anti").withColumn("outcome", outcome)
 
-                def accept() -> None:
-                    self.accepted.append(arrived.join(winners, "arrival_id", "left_semi"), batch_id)
-                    then(self.accepted.read_batches([batch_id]), batch_id)
+            def accept() -> None:
+                self.accepted.append(arrived.join(winners, "arrival_id", "left_semi"), batch_id)
+                then(self.accepted.read_batches([batch_id]), batch_id)
 
-                others = arrived.join(winners, "arrival_id", "left_anti")
-                concurrently(
-                    self._out.spark,
-                    accept,
-                    lambda: self.set_aside.append(others.withColumn("outcome", outcome), batch_id),
-                )
+            concurrently(self._out.spark, accept, lambda: self.set_aside.append(others, batch_id))
 
         for_each_batch(_with_winners(arrivals), handle, self._out, self._job, pace)
 
     def with_recent_activity(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """A micro-batch's accepted arrivals, plus the earlier ones that can share an hour with them.
+        """A micro-batch's accepted arrivals, plus earlier ones that can share an hour with them.
 
         Recent activity is read back from the table of accepted arrivals rather than kept as state
         per cashier, where the busiest login's last two hours would be a single value in one task.

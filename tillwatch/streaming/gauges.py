@@ -10,7 +10,7 @@ from tillwatch.functions import buckets, calls, risk
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.times import is_late, to_micros
 from tillwatch.operators.counters import with_level_share
-from tillwatch.session import cached, concurrently
+from tillwatch.session import concurrently
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.runner import Pace, for_each_batch, stream_table
 
@@ -58,12 +58,11 @@ def stream_route_alerts(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            writes = [
-                partial(table.append, batch.where(F.col("risk_level") == tier.level), batch_id)
-                for tier, table in tables.items()
-            ]
-            concurrently(spark, *writes)
+        writes = [
+            partial(table.append, batch.where(F.col("risk_level") == tier.level), batch_id)
+            for tier, table in tables.items()
+        ]
+        concurrently(spark, *writes)
 
     for_each_batch(decided, route, out, "routed", pace)
     routed = [t.read().withColumn("destination", F.lit(k.destination)) for k, t in tables.items()]
@@ -79,12 +78,7 @@ def stream_risk_level_counts(
     totals = _decided_calls(spark, data_dir, pace).groupBy(*tier).agg(
         F.count("*").alias("predictions")
     )
-
-    def store(updated: DataFrame, _batch_id: int) -> None:
-        with cached(updated):
-            table.upsert(updated, tier)
-
-    for_each_batch(totals, store, out, "risk_level_counts", pace)
+    for_each_batch(totals, lambda rows, _: table.upsert(rows, tier), out, "risk_level_counts", pace)
     return with_level_share(table.read(totals.schema))
 
 
@@ -116,8 +110,7 @@ def _track_windows(
     windows = out.snapshot(f"{name}/windows")
 
     def store(updated: DataFrame, _batch_id: int) -> None:
-        with cached(updated):
-            subtotals = out.snapshot(f"{name}/subtotals").upsert(updated, keys)
+        subtotals = out.snapshot(f"{name}/subtotals").upsert(updated, keys)
         totals = subtotals.where(~F.col("is_late")).groupBy("window_start").agg(*sums)
         late = subtotals.where("is_late").agg(or_zero(F.sum("calls")).alias("late_calls"))
         concurrently(

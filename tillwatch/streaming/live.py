@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.baselines import DEVIATION, MEAN
 from tillwatch.operators.features import enrich
-from tillwatch.operators.trailing_hour import (
-    ROLLING_COLUMNS,
-    latest_hour_per_cashier,
-    with_online_hour,
-)
+from tillwatch.operators.live_hour import latest_hour_per_cashier, with_online_hour
+from tillwatch.operators.trailing_hour import ROLLING_COLUMNS
 from tillwatch.plans.features import serving_baselines
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.admission import Admission

@@ -2,14 +2,14 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillwatch.schemas import TABLES
-from tillwatch.sources.catalog import locate_table
+from tillwatch.scratch import cached, temporary_steps
+from tillwatch.session import spread
+from tillwatch.sources.catalog import Source, locate_table, read_table
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import Outputs
 
@@ -37,23 +37,28 @@ class Pace:
     interval: str | None = None
 
 
-def stream_files(spark: SparkSession, location: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files at ``location`` as a stream, oldest first.
+def stream_source(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
+    """A table's files as a stream, oldest first.
 
     Rows may be in any order within a micro-batch, but later files should hold later rows.
     """
-    if Folder(spark, location).is_file():
+    if Folder(spark, source.location).is_file():
         # The file source takes a folder or a glob, so a single file is named by a glob.
-        location = re.sub(r"(.)\Z", r"[\1]", location)
-    reader = spark.readStream.schema(schema)
+        source = replace(source, location=re.sub(r"(.)\Z", r"[\1]", source.location))
+    reader = spark.readStream
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(location).select(*schema.names)
+    return source.read(reader)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream with its declared schema."""
-    return stream_files(spark, locate_table(spark, data_dir, name), TABLES[name], pace)
+    return stream_source(spark, locate_table(spark, data_dir, name), pace)
+
+
+def stream_texts(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """Like :func:`stream_table`, for a table of raw texts that all cores should help to parse."""
+    return spread(stream_table(spark, data_dir, name, pace), read_table(spark, data_dir, name))
 
 
 def append_to_table(stream: DataFrame, out: Outputs, name: str, pace: Pace) -> DataFrame:
@@ -65,12 +70,17 @@ def append_to_table(stream: DataFrame, out: Outputs, name: str, pace: Pace) -> D
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], out: Outputs, name: str, pace: Pace
 ) -> None:
-    """Hand each micro-batch's new or updated rows to ``handle``, with the batch's id.
+    """Hand each micro-batch's new or updated rows, cached, to ``handle``, with the batch's id.
 
     After a stop the unfinished batch comes again with the same id and rows. Handlers pass that id
     to the tables they write, which skip what they already hold.
     """
-    _run(stream.writeStream.outputMode("update").foreachBatch(handle), out, name, pace)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(out.spark), cached(batch):
+            handle(batch, batch_id)
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(handle_batch), out, name, pace)
 
 
 def _run(writer: DataStreamWriter, out: Outputs, name: str, pace: Pace) -> None:

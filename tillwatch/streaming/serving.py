@@ -1,5 +1,6 @@
 """Streams that answer scoring requests with registered models."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.buckets import RISK_BOUNDS, bucket_counts, bucket_rows
 from tillwatch.functions.risk import HIGH, LOW, MEDIUM
-from tillwatch.models.registry import PRODUCTION, STAGING, Registry
+from tillwatch.models.registry import PRODUCTION, STAGING, Registry, RunModels
 from tillwatch.operators.features import enrich
 from tillwatch.plans.features import serving_baselines
 from tillwatch.schemas import ROLLING_INPUTS
-from tillwatch.session import cached, concurrently
-from tillwatch.sources.catalog import read_table
+from tillwatch.session import concurrently, spread
+from tillwatch.sources.catalog import Source, read_table
 from tillwatch.sources.live_files import parse_live_files
 from tillwatch.sources.score_requests import (
     accepted_requests,
@@ -22,21 +23,17 @@ from tillwatch.sources.score_requests import (
     with_verdict,
 )
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.runner import (
-    Pace,
-    append_to_table,
-    for_each_batch,
-    stream_files,
-    stream_table,
-)
+from tillwatch.streaming.runner import Pace, for_each_batch, stream_source, stream_texts
 
 __all__ = ["serve_score_requests", "replay_live_files", "stream_model_rollout"]
 
+_VERDICT = ("transaction_id", "accepted", "reasons", "risk_score", "risk_level", "action")
+
 
 def load_for_serving(
     spark: SparkSession, data_dir: str, registry_dir: str | None, stages: tuple = (PRODUCTION,)
 ) -> list:
-    """The cashier baselines, followed by the models in each stage. Anything missing stops the job."""
+    """The cashier baselines, then the models in each stage. Anything missing stops the job."""
     registry = Registry(spark, registry_dir or data_dir)
     loaders = [partial(registry.in_stage, stage) for stage in stages]
     return concurrently(spark, partial(serving_baselines, spark, data_dir), *loaders)
@@ -61,27 +58,31 @@ def serve_score_requests(
     Under ``serving`` it appends to ``responses`` and ``quarantine`` and keeps the totals in
     ``prediction_counts`` and ``score_histogram``. Returns one row per request.
     """
-    requests = parse_requests(stream_table(spark, data_dir, "score_requests", pace))
+    requests = parse_requests(stream_texts(spark, data_dir, "score_requests", pace))
     baselines, models = load_for_serving(spark, data_dir, registry_dir)
     out = Outputs(spark, out_dir)
     responses, quarantine = out.appended("serving/responses"), out.appended("serving/quarantine")
-    levels, bands = out.snapshot("serving/prediction_counts"), out.snapshot("serving/score_histogram")
+    levels = out.snapshot("serving/prediction_counts")
+    bands = out.snapshot("serving/score_histogram")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            answered, tier = batch.where("accepted"), ["risk_level", "action"]
-            predictions = answered.groupBy(*tier).agg(F.count("*").alias("predictions"))
-            counts = answered.agg(*bucket_counts(F.col("risk_score"), RISK_BOUNDS))
-            histogram = counts.select(bucket_rows(RISK_BOUNDS))
-            concurrently(
-                spark,
-                lambda: responses.append(_responses(batch, "request_id"), batch_id),
-                lambda: quarantine.append(rejected_requests(batch), batch_id),
-                lambda: levels.add_counts(predictions, tier, batch_id),
-                lambda: bands.add_counts(histogram, ["upper_bound"], batch_id),
-            )
-
-    for_each_batch(models.decide(enrich(requests, baselines)), store, out, "serving", pace)
+        answered, tier = batch.where("accepted"), ["risk_level", "action"]
+        predictions = answered.groupBy(*tier).agg(F.count("*").alias("predictions"))
+        counts = answered.agg(*bucket_counts(F.col("risk_score"), RISK_BOUNDS))
+        histogram = counts.select(bucket_rows(RISK_BOUNDS))
+        concurrently(
+            spark,
+            lambda: responses.append(_responses(batch, "request_id"), batch_id),
+            lambda: quarantine.append(rejected_requests(batch), batch_id),
+            lambda: levels.add_counts(predictions, tier, batch_id),
+            lambda: bands.add_counts(histogram, ["upper_bound"], batch_id),
+        )
+
+    rejected_body = F.when(~F.col("accepted"), F.col("request_body")).alias("request_body")
+    decided = models.decide(enrich(requests, baselines)).select(
+        "request_id", "received_at", rejected_body, *_VERDICT
+    )
+    for_each_batch(decided, store, out, "serving", pace)
     answers = responses.read().withColumn("accepted", F.lit(True))
     refusals = quarantine.read().select("request_id", F.lit(False).alias("accepted"))
     return refusals.unionByName(answers, allowMissingColumns=True)
@@ -100,12 +101,13 @@ def replay_live_files(
     Under ``replay`` it appends to ``responses``, ``errors`` and ``files``, which it returns: the
     outcomes per file. Reports the totals.
     """
-    elements = parse_live_files(stream_table(spark, data_dir, "live_files", pace))
+    elements = parse_live_files(stream_texts(spark, data_dir, "live_files", pace))
     requests = elements.withColumns({name: F.lit(0.0) for name in ROLLING_INPUTS})
     baselines, models = load_for_serving(spark, data_dir, registry_dir)
     decided = models.decide(enrich(with_verdict(requests, F.col("is_object")), baselines))
     out = Outputs(spark, out_dir)
-    responses, errors, files = (out.appended(f"replay/{n}") for n in ("responses", "errors", "files"))
+    responses, errors = out.appended("replay/responses"), out.appended("replay/errors")
+    files = out.appended("replay/files")
 
     succeeded, readable = F.col("accepted"), F.col("readable")
     failed = F.col("element_no").isNotNull() & ~succeeded
@@ -121,16 +123,16 @@ def replay_live_files(
     ]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            faults = batch.where(failed | ~readable).select("file_name", "element_no", reasons)
-            concurrently(
-                spark,
-                lambda: responses.append(_responses(batch, "file_name", "element_no"), batch_id),
-                lambda: errors.append(faults, batch_id),
-                lambda: files.append(batch.groupBy("file_name", readable).agg(*outcomes), batch_id),
-            )
-
-    for_each_batch(decided, store, out, "replay", pace)
+        faults = batch.where(failed | ~readable).select("file_name", "element_no", reasons)
+        concurrently(
+            spark,
+            lambda: responses.append(_responses(batch, "file_name", "element_no"), batch_id),
+            lambda: errors.append(faults, batch_id),
+            lambda: files.append(batch.groupBy("file_name", readable).agg(*outcomes), batch_id),
+        )
+
+    verdicts = decided.select("file_name", "readable", "element_no", *_VERDICT)
+    for_each_batch(verdicts, store, out, "replay", pace)
     totals = [F.sum(name).alias(name) for name in ("requests", "successes", "errors")]
     out.report("replay_totals", files.read().agg(*totals))
     return files.read()
@@ -150,26 +152,31 @@ def stream_model_rollout(
     the switch are let in and answered; the stream stops, and resumes from the same checkpoint with
     the new models for the rest. ``rollout/responses`` gets each request once.
     """
-    feed = read_table(spark, data_dir, "score_requests")
+    feed = spread(read_table(spark, data_dir, "score_requests"))
     baselines, old, new = load_for_serving(spark, data_dir, registry_dir, (PRODUCTION, STAGING))
     out = Outputs(spark, out_dir)
-    queue = out.appended("rollout/queue")
+    queue, responses = out.appended("rollout/queue"), out.appended("rollout/responses")
     is_early = F.col("received_at") < F.lit(switch_at.isoformat()).cast("timestamp_ntz")
-    schema = accepted_requests(parse_requests(feed)).schema
 
-    def queued() -> DataFrame:
-        return enrich(stream_files(spark, queue.location(), schema, Pace()), baselines)
+    def answers(requests: DataFrame, models: RunModels) -> DataFrame:
+        decided = models.decide(enrich(requests, baselines))
+        return decided.select("request_id", "run_id", "risk_score", "risk_level")
+
+    def before_switch(batch: DataFrame, batch_id: int) -> None:
+        responses.append(answers(batch, old), batch_id)
 
-    def answer(decided: DataFrame) -> DataFrame:
-        responses = decided.select("request_id", "run_id", "risk_score", "risk_level")
-        return append_to_table(responses, out, "rollout/responses", Pace())
+    def after_switch(batch: DataFrame, batch_id: int) -> None:
+        stragglers = answers(batch.where(is_early), old)
+        responses.append(answers(batch.where(~is_early), new).union(stragglers), batch_id)
+
+    def serve(raw: DataFrame, handle: Callable, queue_batch: int | None = None) -> None:
+        requests = accepted_requests(parse_requests(raw))
+        queue.append(requests, queue_batch)
+        queued = stream_source(spark, Source(queue.location(), requests.schema), Pace())
+        for_each_batch(queued, handle, out, "rollout", Pace())
 
     has_switched = len(queue.batch_ids()) > 1
     if not has_switched:
-        queue.append(accepted_requests(parse_requests(feed.where(is_early))), batch_id=0)
-        answer(old.decide(queued()))
-
-    queue.append(accepted_requests(parse_requests(queue.unseen(feed, ["request_id"]))))
-    # A request from before the switch that was delivered after it still gets the old models.
-    requests = queued()
-    return answer(old.decide(requests.where(is_early)).union(new.decide(requests.where(~is_early))))
+        serve(feed.where(is_early), before_switch, queue_batch=0)
+    serve(queue.unseen(feed, ["request_id"]), after_switch)
+    return responses.read()
