@@ -3,9 +3,11 @@
 import importlib
 import importlib.util
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -62,3 +64,9 @@ def _is_close(found, wanted) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The mean over all frauds of the precision among the rows that score at least as high."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))

@@ -1,4 +1,4 @@
-"""Helpers shared by the readers that parse text columns."""
+"""Helpers for working with several named columns at once."""
 
 from collections.abc import Mapping
 

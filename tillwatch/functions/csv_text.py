@@ -21,9 +21,10 @@ def split_fields(line: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """What a field says once its quoting is undone; null if that is empty."""
-    unquoted = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    quoted_then_rest = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+    quoted, rest = (F.regexp_extract(field, quoted_then_rest, group) for group in (1, 2))
     return (
         F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(unquoted, F.lit('""'), F.lit('"')))
+        .when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
         .otherwise(field)
     )

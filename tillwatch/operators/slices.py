@@ -11,12 +11,14 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.functions.numbers import or_zero
 
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
@@ -38,12 +40,20 @@ def _slice_count(points: DataFrame, rows: int) -> int:
     return max(1, min(worthwhile, max(balanced, rows // _MAX_SLICE_ROWS), _MAX_SLICES))
 
 
+def _as_uncut(rows: DataFrame, name: str = SLICE) -> DataFrame:
+    return with_columns_once(rows, {name: F.lit(0)})
+
+
+def _nulls_first(point: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in point]
+
+
 class Slices:
     """A division of groups (``keys``), each ascending by ``order``, into task-sized slices.
 
     ``like`` is counted and sampled. It is the rows themselves, or anything cheaper to read with
-    about the same keys and order values. These are numbers or texts, and nulls come first. Without
-    keys, all rows are one group.
+    about the same keys and order values. These are finite numbers or texts, and nulls come first.
+    Without keys, all rows are one group.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -54,23 +64,27 @@ class Slices:
         self.count = _slice_count(points, rows)
         self._cuts = self._choose_cuts(points, rows) if self.count > 1 else []
         self._cut_groups = {cut[: len(keys)] for cut in self._cuts}
+        self._starts = sorted([*self._cut_groups, *self._cuts], key=_nulls_first)
 
     def _choose_cuts(self, points: DataFrame, rows: int) -> list[Row]:
         fraction = min(1.0, self.count * _SAMPLED_ROWS_PER_SLICE / rows)
         step = math.ceil(rows * fraction / self.count)
-        group = F.struct(*self._keys) if self._keys else F.lit(0)
-        place = F.row_number().over(Window.partitionBy(group).orderBy(*self._order))
-        sample = points.sample(fraction, seed=0).withColumn("_place", place)
-        return sample.where(F.pmod("_place", F.lit(step)) == 0).drop("_place").collect()
+        return (
+            _as_uncut(points.sample(fraction, seed=0))
+            .withColumn("_place", F.row_number().over(self.window()))
+            .where(F.pmod("_place", F.lit(step)) == 0)
+            .select(*points.columns)
+            .collect()
+        )
 
     @property
     def has_cuts(self) -> bool:
         return bool(self._cuts)
 
-    def in_cut_group(self) -> Column:
-        """True for the rows of the groups that have more than one slice."""
-        if not (self._keys and self._cuts):
-            return F.lit(self.has_cuts)
+    @cached_property
+    def _in_cut_group(self) -> Column:
+        if not self._keys:
+            return F.lit(True)
         fields = [self._point_type[key] for key in self._keys]
         literals = [
             F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(group, fields)))
@@ -78,26 +92,25 @@ class Slices:
         ]
         return F.struct(*self._keys).isin(literals)
 
-    def number(self, *order: Column) -> Column:
-        """The slice of a row, or the one that it would be in with other values in ``order``.
+    def with_number(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
+        """Add a row's slice as ``name``, or the one it would be in with other ``order`` values.
 
-        The slices of cut groups are numbered consecutively from 1. Uncut groups are slice 0.
+        The slices of cut groups are numbered consecutively from 1. Uncut groups are slice 0. The
+        number is found by binary search, one projection per step, so it stays in generated code.
         """
-        names = self._point_type.names
-        starts = [dict(zip(names, start)) for start in (*self._cut_groups, *self._cuts)]
-        listed = F.sort_array(F.from_json(F.lit(json.dumps(starts)), ArrayType(self._point_type)))
-        strides = [1 << bit for bit in reversed(range(max(1, len(starts)).bit_length()))]
-
-        def binary_search(point: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                reached = F.get(listed, passed + stride - 1) <= point
-                return F.when(reached, passed + stride).otherwise(passed)
-
-            return F.aggregate(F.lit(strides), F.lit(0), advance)
-
+        if not self.has_cuts:
+            return _as_uncut(rows, name)
         point = F.struct(*self._keys, *(order or self._order)).cast(self._point_type)
-        found = F.transform(F.array(point), binary_search)[0]
-        return F.when(self.in_cut_group(), found).otherwise(0) if self._keys else found
+        search = rows.withColumns({"_point": F.when(self._in_cut_group, point), "_node": F.lit(0)})
+        for level in reversed(range(len(self._starts).bit_length())):
+            pivots = self._as_array(self._starts[2**level - 1 :: 2 ** (level + 1)])
+            reached = F.when(F.get(pivots, "_node") <= F.col("_point"), 1).otherwise(0)
+            search = search.withColumn("_node", 2 * F.col("_node") + reached)
+        return with_columns_once(search, {name: F.col("_node")}).drop("_point", "_node")
+
+    def _as_array(self, points: Sequence[tuple]) -> Column:
+        records = [dict(zip(self._point_type.names, point)) for point in points]
+        return F.from_json(F.lit(json.dumps(records)), ArrayType(self._point_type))
 
     def window(self, *order: str) -> WindowSpec:
         """The window over one slice of :meth:`divide`; all such windows share a single shuffle."""
@@ -113,7 +126,7 @@ class Slices:
         """
         if repeats and len(set(self._cuts)) < len(self._cuts):
             rows = rows.distinct()
-        rows = rows.withColumn(SLICE, self.number())
+        rows = self.with_number(rows, SLICE)
         if visitors is not None:
             rows = rows.unionByName(visitors, allowMissingColumns=True)
         if not repeats:
@@ -123,7 +136,7 @@ class Slices:
 
     def cut_rows(self, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
         """The rows of the cut groups, without copies if there are ``repeats``."""
-        rows = rows.where(self.in_cut_group())
+        rows = rows.where(self._in_cut_group)
         return rows.dropDuplicates(self._point_type.names) if repeats else rows
 
     def scan(
@@ -166,7 +179,10 @@ class Slices:
             *(F.max_by(value, place).alias(name) for name, value in previous.items()),
         ]
         subtotals = ({name: F.col(name) for name in kind} for kind in (running, previous, totals))
-        handed_on = _window_columns(Window.partitionBy(*self._keys).orderBy(SLICE), -1, *subtotals)
+        # A group's subtotals fit one task. The extra key is constant; it only keeps Spark from
+        # warning about a window without partitions when the whole table is one group.
+        slices_of_group = Window.partitionBy(*self._keys, F.col(SLICE) > 0).orderBy(SLICE)
+        handed_on = _window_columns(slices_of_group, -1, *subtotals)
         packed = F.struct(*(value.alias(name) for name, value in handed_on.items()))
         per_slice = self.divide(cut_rows).groupBy(*self._keys, SLICE).agg(*aggregates)
         return per_slice.select(SLICE, packed.alias("_summary"))

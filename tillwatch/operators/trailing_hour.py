@@ -97,25 +97,26 @@ def _visitors(timed: DataFrame, slices: Slices, all_peers: bool) -> DataFrame:
     it counts for every row, so there one subtotal stands in for all sales with the same reach.
     """
     sold, before_any_id = F.col(_SOLD), F.lit(None)
-    reach = {
-        "first": slices.number(sold, before_any_id) if all_peers else slices.number(),
-        "home": slices.number(),
-        "last": slices.number(sold + HOUR, before_any_id),
-    }
-    first, last, amounts = F.col("first"), F.col("last"), hour_amounts()
+    sales = slices.with_number(slices.cut_rows(timed.where(has_hour())), "home")
+    sales = slices.with_number(sales, "last", sold + HOUR, before_any_id)
+    if all_peers:
+        sales = slices.with_number(sales, "first", sold, before_any_id)
+    else:
+        sales = sales.withColumn("first", F.col("home"))
+
+    reach, amounts = ["first", "home", "last"], hour_amounts()
     crossing = (
-        slices.cut_rows(timed.where(has_hour()))
-        .withColumns(reach | amounts)
-        .where(first < last)
+        sales.where(F.col("first") < F.col("last"))
+        .withColumns(amounts)
         .select("cashier_id", F.struct(_SOLD, "transaction_id").alias("sale"), *reach, *amounts)
         .distinct()
     )
-    at_ends = crossing.withColumn(SLICE, F.explode(F.array(first, last)))
+    at_ends = crossing.withColumn(SLICE, F.explode(F.array("first", "last")))
     between = (
-        crossing.where(first + 1 < last)
-        .groupBy("cashier_id", *reach)
+        crossing.groupBy("cashier_id", *reach)
         .agg(F.min("sale").alias("sale"), *(F.sum(name).alias(name) for name in amounts))
-        .withColumn(SLICE, F.explode(F.sequence(first + 1, last - 1)))
+        .withColumn(SLICE, F.explode(F.sequence("first", "last")))
+        .where(~F.col(SLICE).isin(F.col("first"), F.col("last")))
     )
     return (
         at_ends.unionByName(between)

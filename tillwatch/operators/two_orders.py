@@ -34,13 +34,11 @@ def totals_in_two_orders(
     if not by_first.has_cuts:
         return _solve_segments(rows, [key], first, second, amounts, tasks, with_own=True)
 
-    sliced = rows.withColumn(_FIRST, by_first.number())
+    sliced = by_first.with_number(rows, _FIRST)
     nearby = _solve_segments(sliced, [key, _FIRST], first, second, amounts, tasks, with_own=True)
 
-    by_second = Slices(rows, [key], second)
-    cut_rows = by_first.cut_rows(sliced).select(
-        key, _FIRST, by_second.number().alias(_SECOND), *second, *amounts
-    )
+    cut_rows = by_first.cut_rows(sliced).select(key, _FIRST, *second, *amounts)
+    cut_rows = Slices(rows, [key], second).with_number(cut_rows, _SECOND)
     distant = _solve_segments(
         cut_rows.unionByName(_subtotals(cut_rows, key, amounts), allowMissingColumns=True),
         [key, _SECOND],

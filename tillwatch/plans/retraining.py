@@ -21,7 +21,8 @@ from tillwatch.plans.training import fit_and_register
 from tillwatch.schemas import FEATURES, TRANSACTIONS
 from tillwatch.scratch import materialize
 from tillwatch.session import concurrently
-from tillwatch.sources.catalog import Source, find_table, read_table
+from tillwatch.sources.catalog import Source, read_table
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.runner import Pace, append_to_table, stream_source
 
@@ -117,7 +118,7 @@ def retrain_and_score_live(
 
     def is_finished(name: str) -> bool:
         tables = STAGE_TABLES[name]
-        return bool(tables) and all(find_table(spark, out.root, table) for table in tables)
+        return bool(tables) and all(Folder(spark, out.path(table)).has_data() for table in tables)
 
     chain = _Chain(spark, data_dir, out, boosting, forest)
     for name in [stage] if stage else list(dropwhile(is_finished, STAGE_TABLES)):

@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording where in Python each expression was written makes building plans four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These let streams, and their micro-batches, share Python workers and compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

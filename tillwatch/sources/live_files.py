@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import json_text
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
-from tillwatch.sources.parsing import with_columns_once
 
 
 def parse_live_files(files: DataFrame) -> DataFrame:

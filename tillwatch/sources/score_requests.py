@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import json_text
+from tillwatch.functions.columns import names_where, with_columns_once
 from tillwatch.schemas import REQUEST, ROLLING_INPUTS
-from tillwatch.sources.parsing import names_where, with_columns_once
 
 
 def with_verdict(requests: DataFrame, is_object: Column) -> DataFrame:

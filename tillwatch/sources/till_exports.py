@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillwatch.functions.columns import names_where, with_columns_once
 from tillwatch.functions.csv_text import field_text, split_fields
 from tillwatch.functions.text_values import from_text
 from tillwatch.operators.lookups import Lookup
 from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
 from tillwatch.session import spread
-from tillwatch.sources.parsing import names_where, with_columns_once
 
 # How tills spell a number that they could not measure.
 _MISSING_NUMBERS = ("NaN", "inf", "-inf")
