@@ -20,7 +20,8 @@ MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
 TICK = timedelta(microseconds=1)
 
 BUSY_CASHIER = "SELF"
-_ODD_CASHIERS = [None, "", " A", "a", "Å", "😀", "Ａ", 'x,"y"', "x\ny", "x\r\ny", "\\", "L" * 600]
+_HARD_TO_QUOTE = ['x,"y"', '""', '"', "x\ny", "x\r\ny", "x\ry", "\\", "#x", " ", "\t"]
+_ODD_CASHIERS = [None, None, "", " A", "a", "Å", "😀", "Ａ", "L" * 600, *_HARD_TO_QUOTE]
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 

@@ -9,7 +9,7 @@ from random import Random
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.functions.csv_text import field_text, split_fields
+from tillwatch.functions.csv_text import split_fields
 from tillwatch.functions.text_values import clock_time
 from tillwatch.schemas import REQUEST, ROLLING_INPUTS
 from tillwatch.sources.live_files import parse_live_files
@@ -57,7 +57,7 @@ def test_requests_are_judged_as_python_would(spark):
     bodies += [f'{_BODY},{{"end":"end"}}]', _BODY.replace("item_count", "item\\u005fcount")]
     bodies += [f"{_BODY}]", _BODY.replace("item", "ITEM"), _BODY.replace("NaN", 'x\\"' * 100_000)]
     bodies += [f'{_BODY[:-1]}, "{name}": {value}}}' for name in REQUEST.names for value in _VALUES]
-    bodies += _mutations(_BODY, 3000)
+    bodies += [*_VALUES, *_mutations(_BODY, 3000), *_mutations(_BODY.replace('\\"', ""), 3000)]
     raw = spark.createDataFrame([(body,) for body in bodies], "request_body string")
     for request in parse_requests(raw).collect():
         fields = _loads(request.request_body)
@@ -74,7 +74,7 @@ def test_replay_files_are_read_as_python_would(spark):
     array = f'[{_BODY}, null, 1, "{{}}", [{_BODY}],\n {{"item_count": NaN, "cashier_id": "]"}}]'
     texts = [None, "", "[]", " [ ] ", "[[]]", "[],[]", '[],["end"]]', _BODY, array + array]
     texts += [f'[{{"item_count": {v}, "total_amount": {v}, "cashier_id": {v}}}]' for v in _VALUES]
-    texts += _mutations(array, 1500)
+    texts += [*_VALUES, *_mutations(array, 1500), *_mutations(array.replace('\\"', ""), 1500)]
     files = spark.createDataFrame(list(enumerate(texts)), "file_name string, file_text string")
     columns = [REQUEST[name] for name in ("cashier_id", "item_count", "total_amount")]
 
@@ -94,17 +94,13 @@ def test_replay_files_are_read_as_python_would(spark):
 def test_csv_fields_are_split_as_python_would(spark):
     random = Random(0)
     lines = ["".join(random.choices('ab ,,"', k=random.randrange(1, 12))) for _ in range(3000)]
-    lines.append('"' + 'x"",' * 100_000 + '",b')
-    texts = F.transform(split_fields(F.col("line")), field_text)
+    lines += ['"x",' * 100_000, '"' + 'x"",' * 100_000 + '",b']
     table = spark.createDataFrame([(line,) for line in lines], "line string")
     csv.field_size_limit(len(lines[-1]))
-    for line, fields in table.select("line", texts).collect():
+    for line, fields in table.select("line", split_fields(F.col("line"))).collect():
         # An open quote swallows the next line.
         first, *later = csv.reader([line, "next"])
-        if not later:
-            assert fields is None, line
-        else:
-            assert fields == [field or None for field in first], line
+        assert fields == (first if later else None), line
 
 
 def test_only_complete_and_possible_times_are_read(spark):

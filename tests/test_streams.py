@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.expected import assert_matches_sql, assert_same_rows
+from tests.expected import assert_matches_sql, assert_same_rows, run_sql, sql_of
 from tests.stops import stopped_at
 from tillwatch.errors import MissingModelError, MissingSourceError
 from tillwatch.jobs import JOBS
@@ -34,9 +34,9 @@ def _deliver_in_files(folder, table: str, files: int = 3):
         ("stream_score_transactions", "live_transactions", "decisions/batch_id=1", True),
         ("stream_route_alerts", "service_calls", "alerts/batch_id=1", False),
         ("stream_risk_level_counts", "service_calls", "risk_level_counts/version=1", True),
-        ("stream_throughput", "service_calls", "subtotals/version=1", True),
-        ("stream_latency_p95", "service_calls", "subtotals/version=1", False),
-        ("stream_score_heatmap", "service_calls", "windows/version=1", True),
+        ("stream_throughput", "service_calls", "open/version=2", True),
+        ("stream_latency_p95", "service_calls", "open/version=2", False),
+        ("stream_score_heatmap", "service_calls", "windows/batch_id=3", False),
     ],
 )
 def test_resumes_after_a_stop(spark, tmp_path, job, table, stop, committed):
@@ -89,6 +89,25 @@ def test_service_counts_each_response_once_across_a_stop(spark, tmp_path):
     assert all(row.reasons and row.request_body == bodies[row.request_id] for row in quarantined)
 
 
+def test_only_complete_windows_are_stored(spark, odd_shop, tmp_path):
+    calls = made_up.service_calls()
+    morning = [call for call in calls if call["logged_at"] < made_up.START + 3.9 * made_up.HOUR]
+    data_dir = made_up.write_table(tmp_path / "in", "service_calls", morning)
+    so_far = gauges.stream_throughput(spark, data_dir, tmp_path)
+    stored = Outputs(spark, tmp_path).appended("throughput/windows").read()
+    assert 0 < stored.count() < so_far.count()
+    whole_day = run_sql(odd_shop, sql_of("stream_throughput")).to_pylist()
+    assert all(window.asDict() in whole_day for window in stored.collect())
+
+
+def test_lines_far_out_of_order_are_reported(spark, tmp_path, caplog):
+    calls = made_up.service_calls()
+    for call in (calls[-1], calls[-2], calls[0]):
+        made_up.write_table(tmp_path, "service_calls", [call])
+    gauges.stream_throughput(spark, tmp_path, pace=FILE_BY_FILE)
+    assert "throughput: 1 rows came too far out of order" in caplog.text
+
+
 def test_late_calls_are_counted(spark, odd_shop, tmp_path):
     gauges.stream_throughput(spark, odd_shop, tmp_path)
     calls = made_up.service_calls()

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'\G((?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+),'
+_QUOTED_AND_REST = rf'(?s)\A(?:"({_INSIDE_QUOTES})")?(.*)'
+_NEEDLESSLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if a quote stays open."""
+    """What the line's fields say once their quoting is undone; null if a quote stays open."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(fields, ",") == line, fields
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_NEEDLESSLY_QUOTED), F.split(F.replace(line, F.lit('"')), ","))
+        .when(F.array_join(fields, ",") == line, F.transform(fields, _unquoted))
     )
 
 
-def field_text(field: Column) -> Column:
-    """What a field says once its quoting is undone; null if that is empty."""
-    quoted_then_rest = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-    quoted, rest = (F.regexp_extract(field, quoted_then_rest, group) for group in (1, 2))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
-        .otherwise(field)
-    )
+def _unquoted(field: Column) -> Column:
+    quoted, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)

@@ -3,13 +3,14 @@
 On its own, ``from_json`` reads ``7`` and ``"7"`` as the same string, cannot tell a null field from
 an absent one, and ignores whatever follows the first value. So the text is prepared first:
 
-* :func:`mark` puts a letter at the start of every string and turns ``null``, ``NaN`` and
+* :func:`mark` puts a space at the start of every string and turns ``null``, ``NaN`` and
   ``Infinity`` into ``false``, a value that is present but fits no field;
 * :func:`whole_object` and :func:`whole_array` append an end marker that the parser reaches only
-  if the text was exactly one value. The marker lacks the letter, so no input can imitate it.
+  if the text was exactly one value. The marker lacks the space, so no input can imitate it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +19,14 @@ from pyspark.sql import types as T
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.text_values import from_text
 
-_STRING_MARK = "s"
+_STRING_MARK = " "
 _END = "end"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DAMAGE = "damage"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NO_VALUE = r"null|NaN|-?Infinity"
@@ -29,8 +35,14 @@ _UP_TO_NO_VALUE = rf'\G((?:"{_STRING_BODY}"|[^"nNI-]++|(?!{_NO_VALUE})[^"])*+)(?
 
 def mark(text: Column) -> Column:
     """JSON text prepared for the functions below; valid exactly if the original is."""
+    lacks_value = text.contains("null") | text.contains("NaN") | text.contains("Infinity")
     with_values = F.regexp_replace(text, _UP_TO_NO_VALUE, "$1false")
-    return F.regexp_replace(with_values, rf'"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1')
+    # Without escaped quotes, every quote can be marked: a space after a closing one does no harm.
+    plain = F.when(lacks_value, with_values).otherwise(text)
+    return F.when(
+        text.contains(r'\"'),
+        F.regexp_replace(with_values, rf'"({_STRING_BODY}"?)', f'"{_STRING_MARK}$1'),
+    ).otherwise(F.replace(plain, F.lit('"'), F.lit(f'"{_STRING_MARK}')))
 
 
 def _object_type(fields: Iterable[str]) -> T.StructType:
@@ -38,28 +50,29 @@ def _object_type(fields: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def _followed_by(marked: Column, end: str, kind: T.DataType) -> Column:
-    """A one-element array holding the parsed pair, so that a lambda can name it."""
-    pair = F.concat(F.lit("["), marked, F.lit(f",{end}]"))
-    return F.array(F.from_json(pair, T.ArrayType(kind), _STRICT))
+def _sole_value(
+    marked: Column, kind: T.DataType, marker: str, text_in: Callable[[Column], Column]
+) -> Column:
+    """Parse the text and an end ``marker`` of the same ``kind`` as a pair; null on any damage."""
+    wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(f",{marker}]}}"))
+    schema = T.StructType().add("pair", T.ArrayType(kind)).add(_DAMAGE, T.StringType())
+
+    def first_if_intact(parsed: Column) -> Column:
+        first, second = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        return F.when(parsed[_DAMAGE].isNull() & (text_in(second) == _END), first)
+
+    # Passing the result through a lambda keeps Spark from parsing the text for each use of it.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), first_if_intact)[0]
 
 
 def whole_object(marked: Column, fields: Iterable[str]) -> Column:
     """The named fields of a marked text that is exactly one object, else null."""
-    parsed = _followed_by(marked, f'{{"{_END}":"{_END}"}}', _object_type(fields))
-    checked = F.transform(
-        parsed, lambda pair: F.when(F.get(pair, 1)[_END] == _END, F.get(pair, 0))
-    )
-    return F.when(marked.rlike(r"\A\s*\{"), checked[0])
+    return _sole_value(marked, _object_type(fields), f'{{"{_END}":"{_END}"}}', itemgetter(_END))
 
 
 def whole_array(marked: Column) -> Column:
     """The elements, as marked texts, of a marked text that is exactly one array, else null."""
-    parsed = _followed_by(marked, f'["{_END}"]', T.ArrayType(T.StringType()))
-    checked = F.transform(
-        parsed, lambda pair: F.when(F.get(F.get(pair, 1), 0) == _END, F.get(pair, 0))
-    )
-    return F.when(marked.rlike(r"\A\s*\["), checked[0])
+    return _sole_value(marked, T.ArrayType(T.StringType()), f'["{_END}"]', lambda a: F.get(a, 0))
 
 
 def element_object(element: Column, fields: Iterable[str]) -> Column:

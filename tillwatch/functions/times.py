@@ -8,6 +8,9 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
+# A sale or a call that is reported later than this after it happened is late.
+ALLOWED_DELAY = HOUR
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -32,6 +35,11 @@ def ceil_to(micros: Column, step: int) -> Column:
     return micros + F.pmod(-micros, F.lit(step))
 
 
+def per_second(count: str, span: Column | int) -> Column:
+    """The rate of the column ``count``, which was gathered over ``span`` microseconds."""
+    return F.col(count) / (span / SECOND)
+
+
 def is_late(happened: str, reported: str) -> Column:
-    """True if an event was reported more than an hour after it happened."""
-    return F.col(reported) - F.col(happened) > F.expr("INTERVAL 1 HOUR")
+    """True if the time in column ``reported`` is too long after the one in ``happened``."""
+    return to_micros(reported) - to_micros(happened) > ALLOWED_DELAY

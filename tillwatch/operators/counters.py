@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.buckets import ALL, bucket, bucket_quantile
 from tillwatch.functions.numbers import is_finite, or_zero
 from tillwatch.functions.text_values import plain_decimal
-from tillwatch.functions.times import SECOND, ceil_to, from_micros, to_micros
+from tillwatch.functions.times import MINUTE, SECOND, ceil_to, from_micros, to_micros
 from tillwatch.operators.slices import Slices
 
 # The metrics that the scoring service exposes.
@@ -18,7 +18,12 @@ LATENCY_BUCKETS = "http_request_duration_seconds_bucket"
 SCORE_BUCKETS = "risk_score_distribution_bucket"
 
 SERIES = ("instance_id", "metric_name", "series_label")
+
+# How often the dashboard is refreshed, and how far back its panels look.
 CHART_STEP = 5 * SECOND
+THROUGHPUT_SPAN = MINUTE
+HISTOGRAM_SPAN = 5 * MINUTE
+DASHBOARD_SPAN = 15 * MINUTE
 
 
 def readings(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.slices import Slices
 
 _FIRST, _SECOND = "_first_slice", "_second_slice"
+_BUNDLES_PER_TASK = 16
 
 
 def totals_in_two_orders(
@@ -93,11 +94,12 @@ def _solve_segments(
         sums = sums_of_lower_ranks(len(table) - 1 - by_first, weights)
         for name, column in zip(amounts, sums + weights if with_own else sums):
             table = table.set_column(table.schema.get_field_index(name), name, pa.array(column))
-        return table.drop_columns("_task")
+        return table.drop_columns("_bundle")
 
-    task = F.pmod(F.xxhash64(*segment), F.lit(tasks))
-    assigned = rows.withColumn("_task", task).repartition(2 * tasks, "_task")
-    return assigned.groupBy("_task").applyInArrow(solve, rows.schema.toNullable())
+    # Most segments are tiny, so they go to Python in bundles.
+    bundle = F.pmod(F.xxhash64(*segment), F.lit(tasks * _BUNDLES_PER_TASK))
+    bundled = rows.withColumn("_bundle", bundle).repartition(tasks, "_bundle")
+    return bundled.groupBy("_bundle").applyInArrow(solve, rows.schema.toNullable())
 
 
 def _sort_order(table: pa.Table, descending: Sequence[str], ascending: Sequence[str]) -> np.ndarray:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
@@ -70,23 +70,22 @@ def split_history_and_live(
     """
     sales = with_finite_measures(read_table(spark, data_dir, "till_transactions"))
     is_live, out = splits.is_live(sales, history_share), Outputs(spark, out_dir)
+    written = {"history": Observation(), "live": Observation()}
 
-    def export(rows: DataFrame, name: str, file_format: FileFormat, destination: str) -> DataFrame:
-        stored = out.snapshot(name, file_format).replace(rows.toDF(*FILE_FIELDS.values()))
+    def export(rows: DataFrame, destination: str, file_format: FileFormat) -> DataFrame:
+        counted = rows.observe(written[destination], F.count("*").alias("rows"))
+        table = out.snapshot(f"{destination}_{file_format.source}", file_format)
+        stored = table.replace(counted.toDF(*FILE_FIELDS.values()))
         return stored.toDF(*FILE_FIELDS).withColumn("destination", F.lit(destination))
 
-    sizes = sales.dropDuplicates(["transaction_id", "txn_ts"]).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(~is_live).alias("history_rows"),
-        F.count_if(is_live).alias("live_rows"),
-    )
     live = sales.where(is_live).distinct().orderBy(F.asc_nulls_last("txn_ts"), "transaction_id")
-    early, late, _ = concurrently(
+    early, late = concurrently(
         spark,
-        lambda: export(sales.where(~is_live).distinct(), "history_csv", CSV, "history"),
-        lambda: export(live, "live_json", JSON_LINES, "live"),
-        lambda: out.report("time_split_sizes", sizes),
+        lambda: export(sales.where(~is_live).distinct(), "history", CSV),
+        lambda: export(live, "live", JSON_LINES),
     )
+    sizes = {f"{name}_rows": observation.get["rows"] for name, observation in written.items()}
+    out.report_counts("time_split_sizes", {"total_rows": sum(sizes.values()), **sizes})
     return early.unionByName(late)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators import features, live_hour, trailing_hour
 from tillwatch.operators.arrivals import ARRIVAL_ORDER, first_arrivals
-from tillwatch.operators.baselines import history_baselines, past_only_zscores
+from tillwatch.operators.baselines import cashier_baselines, history_baselines, past_only_zscores
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COLUMNS, ROLLING_COUNTS, has_hour
 from tillwatch.schemas import MEASURES
@@ -59,11 +59,8 @@ def build_feature_store(
     is filled with 0, with a warning.
     """
     history, out = _history_with_all_measures(spark, data_dir), Outputs(spark, out_dir)
-    stored, _ = concurrently(
-        spark,
-        lambda: out.snapshot("features").replace(features.feature_table(history)),
-        lambda: out.snapshot("cashier_baselines").replace(history_baselines(history)),
-    )
+    stored = out.snapshot("features").replace(features.feature_table(history))
+    out.snapshot("cashier_baselines").replace(cashier_baselines(stored))
     return stored
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import buckets, calls
 from tillwatch.functions.numbers import or_zero
-from tillwatch.functions.times import HOUR, MINUTE, SECOND, floor_to, from_micros, to_micros
+from tillwatch.functions.times import HOUR, MINUTE, floor_to, from_micros, per_second, to_micros
 from tillwatch.operators import counters
+from tillwatch.operators.counters import DASHBOARD_SPAN, HISTOGRAM_SPAN, THROUGHPUT_SPAN
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.quantiles import approximate_quantiles, exact_quantiles
 from tillwatch.operators.slices import with_position
@@ -25,11 +26,6 @@ __all__ = [
     "latency_breach_periods",
 ]
 
-# How far back the dashboard's panels look.
-THROUGHPUT_SPAN = MINUTE
-HISTOGRAM_SPAN = 5 * MINUTE
-DASHBOARD_SPAN = 15 * MINUTE
-
 # The service's target: at most one call in twenty takes 100 milliseconds or longer.
 LATENCY_TARGET_MS = 100
 CALLS_PER_SLOW_CALL = 20
@@ -58,7 +54,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     rates = increases.where(metric != counters.LATENCY_BUCKETS).select(
         F.when(metric == counters.REQUESTS, "throughput").otherwise("score_heatmap").alias("panel"),
         "series_label",
-        (F.col("increase") / (span / SECOND)).alias("panel_value"),
+        per_second("increase", span).alias("panel_value"),
     )
     latency = counters.histogram_quantiles(
         increases.where(metric == counters.LATENCY_BUCKETS), [], 0.95
@@ -81,7 +77,7 @@ def scraped_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.sliding_increases(readings, THROUGHPUT_SPAN).select(
         "window_end",
         "series_label",
-        (F.col("increase") / (THROUGHPUT_SPAN / SECOND)).alias("requests_per_second"),
+        per_second("increase", THROUGHPUT_SPAN).alias("requests_per_second"),
         "instances",
     )
 
@@ -117,7 +113,7 @@ def scraped_risk_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scraped_score_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the rate of risk scores per bucket and per band, over a sliding five minutes."""
-    rate = F.col("increase") / (HISTOGRAM_SPAN / SECOND)
+    rate = per_second("increase", HISTOGRAM_SPAN)
     by_bound = Window.partitionBy("window_end").orderBy(counters.label_bound(), "series_label")
     return _bucket_increases(spark, data_dir, counters.SCORE_BUCKETS).select(
         "window_end",

@@ -225,7 +225,8 @@ def boosting_learning_curve(
     margins = running_leaf_sums(classifier.trees, model_inputs()).alias("margins")
 
     def per_tree(rows: DataFrame) -> DataFrame:
-        unpacked = rows.select("is_fraud", F.posexplode("margins").alias("tree_no", "margin"))
+        # Before an inner explode Spark would look for empty arrays, and so score every row twice.
+        unpacked = rows.select("is_fraud", F.posexplode_outer("margins").alias("tree_no", "margin"))
         return unpacked.withColumn("round_no", F.col("tree_no") + 1)
 
     weight = F.when(F.col("is_fraud") == 1, ratio).otherwise(1.0)

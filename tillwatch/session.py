@@ -15,6 +15,8 @@ _SETTINGS = {
     # These let streams, and their micro-batches, share Python workers and compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Scoring pays for every tree node once per Arrow batch.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
 }
 
 

@@ -3,12 +3,12 @@
 Each function takes ``spark.read`` and a file or folder; the JSON ones also ``spark.readStream``.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from tillwatch.operators.slices import with_position
+from tillwatch.operators.lookups import Lookup
 from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
 from tillwatch.scratch import materialize
 from tillwatch.sources.formats import CSV
@@ -30,15 +30,26 @@ def read_history_csv(reader: DataFrameReader, location: str) -> DataFrame:
 
 
 def read_export_lines(reader: DataFrameReader, location: str) -> DataFrame:
-    """The lines of the tills' CSV exports, numbered within their files, however large those are."""
-    lines = reader.text(location, lineSep="\n").select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_no"),
-        F.col("value").alias("line_text"),
+    """The lines of the tills' CSV exports, numbered within their files, however large those are.
+
+    A block of a file is read in order, so its lines' numbers follow from the blocks' sizes.
+    """
+    block = F.struct(_file_name(), F.col("_metadata.file_block_start").alias("start"))
+    lines = materialize(
+        reader.text(location, lineSep="\n").select(
+            block.alias("block"),
+            F.monotonically_increasing_id().alias("read_no"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("block.file_name").orderBy("block.start"))
+    shifts = (
+        lines.groupBy("block")
+        .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
+        .select("block", (last_line_no - F.col("last_read_no")).alias("shift"))
     )
-    numbered = with_position(materialize(lines), ["block", "read_no"], ["file_name"])
-    return numbered.select("file_name", F.col("position").alias("line_no"), "line_text")
+    line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
+    return Lookup(shifts, "block").join(lines).select("block.file_name", line_no, "line_text")
 
 
 def read_json_arrays(reader: Reader, location: str) -> DataFrame:

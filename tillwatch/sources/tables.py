@@ -6,7 +6,7 @@ ever overwritten or deleted; superseded versions are left to the storage's reten
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ def _commit(rows: DataFrame, folder: Folder, name: str, file_format: FileFormat)
     folder.rename(hidden, name)
 
 
+def _next_number(folder: Folder, prefix: str) -> int:
+    return max(folder.numbered(prefix), default=-1) + 1
+
+
 class SnapshotTable:
     """A table that is replaced as a whole. Its content is the highest ``version=<n>`` folder."""
 
@@ -52,31 +56,35 @@ class SnapshotTable:
         """The current version; the DataFrame stays valid when a newer one is written."""
         return self._format.read(self._spark, self.location(), schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return it as stored."""
-        current = self.version()
-        return self._publish(rows, 0 if current is None else current + 1)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's content and return it as stored.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store ``rows`` in place of those with the same non-null ``keys``, or beside them."""
+        A stream that gives each version its ``batch_id`` can ask :meth:`has_batch` after a stop.
+        """
+        version = _next_number(self._folder, "version=") if batch_id is None else batch_id
+        _commit(rows, self._folder, f"version={version}", self._format)
+        return self.read(rows.schema)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self._folder.has(f"version={batch_id}")
+
+    def merged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows``, and the stored rows that share their non-null ``keys`` with none of them."""
         if not self.exists():
-            return self.replace(rows)
-        untouched = self.read(rows.schema).join(rows, list(keys), "left_anti")
-        return self.replace(rows.unionByName(untouched))
+            return rows
+        return rows.unionByName(self.read(rows.schema).join(rows, list(keys), "left_anti"))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self.replace(self.merged(rows, keys))
 
     def add_counts(self, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
         """Add a micro-batch's counts to the stored ones, unless that batch is already in them."""
-        current = self.version()
-        if current is not None:
-            if current >= batch_id:
-                return
+        if self.has_batch(batch_id):
+            return
+        if self.exists():
             sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
             counts = counts.unionByName(self.read(counts.schema)).groupBy(*keys).agg(*sums)
-        self._publish(counts, batch_id)
-
-    def _publish(self, rows: DataFrame, version: int) -> DataFrame:
-        _commit(rows, self._folder, f"version={version}", self._format)
-        return self.read(rows.schema)
+        self.replace(counts, batch_id)
 
 
 class AppendTable:
@@ -111,13 +119,15 @@ class AppendTable:
         """Add ``rows``. A ``batch_id`` that is already stored, as after a restart, is skipped."""
         self._schema = rows.schema
         if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
+            batch_id = _next_number(self._folder, "batch_id=")
         if not self._folder.has(name := f"batch_id={batch_id}"):
             _commit(rows, self._folder, name, PARQUET)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose non-null ``keys`` are not stored yet."""
-        return rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows
+        if not self.exists():
+            return rows
+        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add only the unseen rows, so that a rerun adds nothing twice."""
@@ -147,3 +157,8 @@ class Outputs:
             for row in stored.take(_LOGGED_REPORT_ROWS):
                 log.info("%s: %s", name, row.asDict())
         return stored
+
+    def report_counts(self, name: str, counts: Mapping[str, int]) -> None:
+        """Report numbers that the job already knows, as one row."""
+        columns = [F.lit(count).cast("long").alias(title) for title, count in counts.items()]
+        self.report(name, self.spark.range(1, numPartitions=1).select(*columns))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillwatch.functions.columns import names_where, with_columns_once
-from tillwatch.functions.csv_text import field_text, split_fields
+from tillwatch.functions.csv_text import split_fields
 from tillwatch.functions.text_values import from_text
 from tillwatch.operators.lookups import Lookup
 from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
@@ -16,15 +16,15 @@ _MISSING_NUMBERS = ("NaN", "inf", "-inf")
 
 
 def _line() -> Column:
-    return F.regexp_replace("line_text", r"\r\z", "")
+    text = F.col("line_text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file with a header: its number of fields and each column's place, 0 if it lacks it."""
-    names = F.transform(split_fields(_line()), field_text)
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", names.alias("names"))
+        .select("file_name", split_fields(_line()).alias("names"))
         .select(
             "file_name",
             F.array_size("names").alias("_width"),
@@ -41,15 +41,16 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     lines = lines.where(~F.col("line_text").isin("", "\r"))
     body = Lookup(_headers(lines), "file_name").join(spread(lines.where(F.col("line_no") != 1)))
-    split = with_columns_once(body, {"_fields": split_fields(_line())})
+    fields = split_fields(F.col("_line"))
+    split = with_columns_once(body.withColumn("_line", _line()), {"_fields": fields})
 
     texts, values, offends = {}, {}, {}
     for column in TRANSACTIONS:
         name, kind = column.name, column.dataType
         place, text = F.col(f"_{name}_at").cast("int"), F.col(f"_{name}_text")
-        texts[f"_{name}_text"] = field_text(F.get("_fields", place - 1))
-        values[name] = from_text(text, kind)
-        given = text.isNotNull()
+        texts[f"_{name}_text"] = F.get("_fields", place - 1)
+        given = text != ""
+        values[name] = F.when(given, from_text(text, kind))
         if isinstance(kind, NumericType):
             values[name] = F.when(place == 0, F.lit(0).cast(kind)).otherwise(values[name])
             given &= ~text.isin(*_MISSING_NUMBERS)
@@ -58,7 +59,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
     fits_header = F.array_size("_fields") == F.col("_width")
     reasons = F.when(fits_header, names_where(offends)).otherwise(F.array(F.lit("shape")))
-    return with_columns_once(with_columns_once(split, texts), values).select(
+    return with_columns_once(split.withColumns(texts), values).select(
         "file_name", "line_no", "line_text", *TRANSACTIONS.names, reasons.alias("reasons")
     )
 

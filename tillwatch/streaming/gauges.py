@@ -1,17 +1,22 @@
 """Streams over the scoring service's access log, ``service_calls``: alerts and live gauges."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import buckets, calls, risk
-from tillwatch.functions.numbers import or_zero
-from tillwatch.functions.times import is_late, to_micros
-from tillwatch.operators.counters import with_level_share
+from tillwatch.functions.times import per_second
+from tillwatch.operators.counters import (
+    CHART_STEP,
+    HISTOGRAM_SPAN,
+    THROUGHPUT_SPAN,
+    with_level_share,
+)
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Outputs
+from tillwatch.streaming.call_windows import CallWindows, distinct_calls
 from tillwatch.streaming.runner import Pace, for_each_batch, stream_table
 
 __all__ = [
@@ -23,22 +28,9 @@ __all__ = [
 ]
 
 
-def _distinct_calls(log: DataFrame) -> DataFrame:
-    """Each call once. Copies share their ``logged_at``, so its watermark lets the state expire.
-
-    The watermark follows the log's clock, by which the stream is ordered. On the instances' clocks,
-    one that ran ahead would move it past calls that are still on time.
-    """
-    return (
-        log.withColumn("log_time", F.timestamp_micros(to_micros("logged_at")))
-        .withWatermark("log_time", "1 hour")
-        .dropDuplicatesWithinWatermark(["call_id"])
-    )
-
-
 def _decided_calls(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     scored = stream_table(spark, data_dir, "service_calls", pace).where(calls.was_scored())
-    decided = _distinct_calls(scored).withColumn("risk_score", calls.logged_risk_score())
+    decided = distinct_calls(scored).withColumn("risk_score", calls.logged_risk_score())
     return decided.withColumns(risk.decision())
 
 
@@ -82,67 +74,18 @@ def stream_risk_level_counts(
     return with_level_share(table.read(totals.schema))
 
 
-def _track_windows(
-    log: DataFrame,
-    out: Outputs,
-    name: str,
-    pace: Pace,
-    step: str,
-    counters: Sequence[Column],
-    present: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Count on-time calls per ``step`` of ``called_at`` and keep ``<name>/windows`` current.
-
-    The state holds subtotals per step and hour of logging, and expires with the watermark. Updated
-    subtotals are upserted, then ``present`` turns the totals per ``window_start`` into the
-    published rows. So every window is there once, even the last ones, which no watermark closes.
-    Late calls are only counted, in ``reports/<name>_late_calls``.
-    """
-    keys = ["log_hour", "window_start", "is_late"]
-    updates = (
-        _distinct_calls(log)
-        .withColumn("window_start", F.window("called_at", step)["start"])
-        .withColumn("is_late", is_late("called_at", "logged_at"))
-        .groupBy(F.window("log_time", "1 hour").alias("log_hour"), *keys[1:])
-        .agg(F.count("*").alias("calls"), *counters)
-    )
-    sums = [F.sum(column).alias(column) for column in updates.columns if column not in keys]
-    windows = out.snapshot(f"{name}/windows")
-
-    def store(updated: DataFrame, _batch_id: int) -> None:
-        subtotals = out.snapshot(f"{name}/subtotals").upsert(updated, keys)
-        totals = subtotals.where(~F.col("is_late")).groupBy("window_start").agg(*sums)
-        late = subtotals.where("is_late").agg(or_zero(F.sum("calls")).alias("late_calls"))
-        concurrently(
-            out.spark,
-            lambda: windows.replace(present(totals)),
-            lambda: out.report(f"{name}_late_calls", late),
-        )
-
-    for_each_batch(updates, store, out, name, pace)
-    return windows.read()
-
-
 def stream_throughput(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Track calls, errors and requests per second over a minute that slides by five seconds."""
 
-    def present(steps: DataFrame) -> DataFrame:
-        return (
-            steps.groupBy(F.window("window_start", "60 seconds", "5 seconds"))
-            .agg(F.sum("calls").alias("calls"), F.sum("errors").alias("errors"))
-            .select(
-                F.col("window.start").alias("window_start"),
-                "calls",
-                "errors",
-                (F.col("calls") / 60).alias("requests_per_second"),
-            )
-        )
+    def present(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("requests_per_second", per_second("calls", THROUGHPUT_SPAN))
 
     log, out = stream_table(spark, data_dir, "service_calls", pace), Outputs(spark, out_dir)
     errors = F.count_if(~F.col("http_status").eqNullSafe(calls.HTTP_OK)).alias("errors")
-    return _track_windows(log, out, "throughput", pace, "5 seconds", [errors], present)
+    windows = CallWindows(out, "throughput", [errors], present, THROUGHPUT_SPAN, CHART_STEP)
+    return windows.track(log, pace)
 
 
 def stream_latency_p95(
@@ -164,7 +107,7 @@ def stream_latency_p95(
 
     log, out = stream_table(spark, data_dir, "service_calls", pace), Outputs(spark, out_dir)
     counters = buckets.bucket_counts(F.when(calls.has_latency(), F.col("latency_ms")), bounds_ms)
-    return _track_windows(log, out, "latency", pace, "5 minutes", counters, present)
+    return CallWindows(out, "latency", counters, present, HISTOGRAM_SPAN).track(log, pace)
 
 
 def stream_score_heatmap(
@@ -176,10 +119,10 @@ def stream_score_heatmap(
         return (
             totals.where(F.col("observed") > 0)
             .select("window_start", buckets.bucket_rows(buckets.RISK_BOUNDS))
-            .withColumn("per_second", F.col("cumulative_count") / 300)
+            .withColumn("per_second", per_second("cumulative_count", HISTOGRAM_SPAN))
             .drop("band_count")
         )
 
     log, out = stream_table(spark, data_dir, "service_calls", pace), Outputs(spark, out_dir)
     counters = buckets.bucket_counts(calls.logged_risk_score(), buckets.RISK_BOUNDS)
-    return _track_windows(log, out, "heatmap", pace, "5 minutes", counters, present)
+    return CallWindows(out, "heatmap", counters, present, HISTOGRAM_SPAN).track(log, pace)

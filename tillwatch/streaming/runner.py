@@ -1,5 +1,6 @@
 """Reading tables as streams, and running streams so that they can be stopped and resumed."""
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -13,6 +14,8 @@ from tillwatch.sources.catalog import Source, locate_table, read_table
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import Outputs
 
+log = logging.getLogger(__name__)
+
 # Used for the streams of this package unless the session sets them.
 _STREAM_DEFAULTS = {
     # State lives on disk, so the number of remembered ids is not limited by the executors' heap.
@@ -101,3 +104,6 @@ def _run(writer: DataStreamWriter, out: Outputs, name: str, pace: Pace) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+        log.warning("%s: %d rows came too far out of order and were not counted", name, dropped)
