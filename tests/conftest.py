@@ -15,10 +15,16 @@ pytest.register_assert_rewrite("tests.expected")
 
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
+    "spark.default.parallelism": "3",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the time zone, so the tests use one with daylight saving time.
     "spark.sql.session.timeZone": "America/New_York",
+    # On a local disk, the default way of writing checkpoints starts several processes per file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
     # The tables are tiny, so the JVM's optimizing compiler would cost more than it gains.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

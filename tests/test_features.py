@@ -86,7 +86,8 @@ def test_legacy_table_is_csv_with_a_header_and_warns_of_its_zscore(spark, tmp_pa
     with caplog.at_level(logging.WARNING):
         features.feature_table_parity(spark, tmp_path, tmp_path)
     files = list(tmp_path.glob("legacy_features_csv/*/*.csv"))
-    assert {file.read_text().splitlines()[0] for file in files} == {",".join(FEATURES.names)}
+    header = ",".join(FEATURES.names).replace("txn_ts", "timestamp")
+    assert {file.read_text().splitlines()[0] for file in files} == {header}
     assert "weight_variance_zscore is absent" in caplog.text
 
 

@@ -1,10 +1,13 @@
 """The two learners against direct computations in numpy, and their storage in the registry."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillwatch.errors import MissingClassError, MissingModelError
+from tillwatch.errors import JobError, MissingClassError, MissingModelError
+from tillwatch.models import boosting
 from tillwatch.models.boosting import BoostingSettings, fit_classifier, rows_per_node
 from tillwatch.models.forest import ForestSettings, fit_forest, typical_path
 from tillwatch.models.registry import PRODUCTION, STAGING, Registry, TrainedRun, utc_now
@@ -70,19 +73,39 @@ def test_every_leaf_is_a_newton_step_after_the_trees_before_it(features, classif
 
 
 def test_fit_is_the_same_over_many_tasks(features, classifier, monkeypatch):
-    monkeypatch.setattr("tillwatch.models.boosting._MAX_TASK_ROWS", 200)
-    monkeypatch.setattr("tillwatch.models.boosting._REDUCE_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "_MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(boosting, "_REDUCE_FAN_IN", 3)
     distributed, _ = fit_classifier(features, BOOSTING)
     expected = _column(features, classifier.fraud_prob(model_inputs()))
     found = _column(features, distributed.fraud_prob(model_inputs()))
     assert found == pytest.approx(expected, abs=1e-4)
 
 
+def test_fit_survives_the_loss_of_all_cached_blocks(spark, features, classifier, monkeypatch):
+    deepen, passes = boosting._deepen, count()
+
+    def deepen_and_lose_cache(*arguments):
+        deepen(*arguments)
+        if next(passes) in (3, 15, 24):
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                blocks.unpersist(True)
+
+    monkeypatch.setattr(boosting, "_deepen", deepen_and_lose_cache)
+    assert fit_classifier(features, BOOSTING)[0] == classifier
+
+
+def test_senseless_settings_are_refused():
+    with pytest.raises(JobError, match="max_depth=0"):
+        BoostingSettings(max_depth=0)
+    with pytest.raises(JobError, match="contamination=1.5"):
+        ForestSettings(contamination=1.5)
+
+
 def test_rows_are_counted_at_every_node_they_pass(features, classifier):
     expected = {
-        (tree_no, node, count)
+        (tree_no, node, rows)
         for tree_no, tree in enumerate(classifier.trees)
-        for node, count in enumerate(np.bincount([n for p in POINTS for n in _path(tree, p)]))
+        for node, rows in enumerate(np.bincount([n for p in POINTS for n in _path(tree, p)]))
     }
     assert set(rows_per_node(classifier, features).collect()) == expected
 

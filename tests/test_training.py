@@ -11,7 +11,7 @@ from tillwatch.models.boosting import BoostingSettings
 from tillwatch.models.forest import ForestSettings
 from tillwatch.models.registry import STAGING, Registry
 from tillwatch.operators.features import feature_table
-from tillwatch.plans import shared_sql as sql, training
+from tillwatch.plans import experiments, shared_sql as sql, training
 from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
@@ -123,7 +123,7 @@ def test_exported_trees_score_without_the_library(spark, small_shop, sales):
 
 
 def test_learning_curve_falls(spark, small_shop, sales):
-    curve = _frame(training.boosting_learning_curve(spark, small_shop)).set_index("round_no")
+    curve = _frame(experiments.boosting_learning_curve(spark, small_shop)).set_index("round_no")
     assert sorted(curve.index) == list(range(1, 101))
     assert np.log(2) > curve.train_loss[1] > curve.train_loss[10] > curve.train_loss[100] > 0
     assert set(curve.held_out_frauds) == {round((sales.is_fraud == 1).sum() / 5)}
@@ -131,7 +131,7 @@ def test_learning_curve_falls(spark, small_shop, sales):
 
 
 def test_backtest_holds_up_in_every_period(spark, small_shop, tmp_path):
-    rows = _frame(training.walk_forward_backtest(spark, small_shop, tmp_path))
+    rows = _frame(experiments.walk_forward_backtest(spark, small_shop, tmp_path))
     reported = Outputs(spark, tmp_path).snapshot("reports/backtest_precision").read().collect()
     assert sorted(report.fold_no for report in reported) == [1, 2, 3, 4]
     for report in reported:
@@ -141,19 +141,19 @@ def test_backtest_holds_up_in_every_period(spark, small_shop, tmp_path):
 
 
 def test_backtest_does_not_see_the_labels_that_it_is_judged_on(spark, odd_shop, tmp_path):
-    scores = training.walk_forward_backtest(spark, odd_shop, folds=2, **FEW_TREES).drop("is_fraud")
+    scores = experiments.walk_forward_backtest(spark, odd_shop, folds=2, **FEW_TREES)
     judged = {row.transaction_id for row in scores.collect()}
     relabelled = [
         sale | {"is_fraud": 1} if sale["transaction_id"] in judged else sale
         for sale in made_up.history()
     ]
     made_up.write_table(tmp_path, "till_transactions", relabelled)
-    again = training.walk_forward_backtest(spark, tmp_path, folds=2, **FEW_TREES)
-    assert_same_rows(again.drop("is_fraud"), scores)
+    again = experiments.walk_forward_backtest(spark, tmp_path, folds=2, **FEW_TREES)
+    assert_same_rows(again.drop("is_fraud"), scores.drop("is_fraud"))
 
 
 def test_tuning_picks_and_saves_the_best_depth(spark, small_shop, tmp_path):
-    trials = training.tune_boosted_classifier(spark, small_shop, tmp_path).collect()
+    trials = experiments.tune_boosted_classifier(spark, small_shop, tmp_path).collect()
     best, *others = sorted(trials, key=lambda trial: (-trial.average_precision, trial.max_depth))
     assert best.is_best and best.average_precision >= 0.65
     assert all(not trial.is_best and trial.average_precision >= 0.5 for trial in others)

@@ -1,4 +1,4 @@
-"""Every job by name, for the command line."""
+"""Every job by name. A module's ``__all__`` lists the jobs that it offers."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillwatch.plans import (
     datasets,
     evaluation,
+    experiments,
     features,
     ingest,
     monitoring,
@@ -19,11 +20,12 @@ from tillwatch.plans import (
 )
 from tillwatch.streaming import gauges, live, serving
 
-_MODULES = (
-    *(ingest, datasets, features, refresh, patterns, training, retraining, evaluation, runs),
-    *(scoring, monitoring, serving, live, gauges),
-)
+_PREPARING = (ingest, datasets, features, refresh, patterns)
+_MODELLING = (training, experiments, retraining, evaluation, runs)
+_OPERATING = (scoring, monitoring, serving, live, gauges)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
+    name: getattr(module, name)
+    for module in (*_PREPARING, *_MODELLING, *_OPERATING)
+    for name in module.__all__
 }

@@ -13,7 +13,7 @@ A pass depends only on the binned rows and the trees so far, so a lost task is s
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import accumulate
 
@@ -23,7 +23,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.errors import MissingClassError
+from tillwatch.errors import JobError, MissingClassError
 from tillwatch.models.trees import LEAF, Tree, leaf_sum
 from tillwatch.operators.features import is_labelled, model_inputs
 from tillwatch.schemas import MODEL_INPUTS
@@ -50,6 +50,19 @@ class BoostingSettings:
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) <= 0:
+            raise JobError(f"Every setting must be positive: {self}")
+
+    def for_record(self, imbalance_ratio: float) -> dict[str, float]:
+        """What the registry and the ledger keep about a fit with these settings."""
+        return {
+            "tree_count": self.tree_count,
+            "max_depth": self.max_depth,
+            "learning_rate": self.learning_rate,
+            "imbalance_ratio": imbalance_ratio,
+        }
+
 
 @dataclass(frozen=True)
 class Classifier:

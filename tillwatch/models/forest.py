@@ -39,6 +39,10 @@ class ForestSettings:
     contamination: float = 0.015
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.tree_count, self.sample_size) < 1 or not 0 <= self.contamination <= 1:
+            raise JobError(f"Sizes must be positive, and the contamination a share: {self}")
+
 
 def typical_path(size: int) -> float:
     """The mean number of cuts that isolate one of ``size`` points."""

@@ -27,9 +27,6 @@ from tillwatch.sources.tables import SnapshotTable
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 BOOSTED, FOREST = "boosted", "forest"
 
-# What the ledger and the registry record about how a run was trained.
-RUN_SETTINGS = ("tree_count", "max_depth", "learning_rate", "contamination", "imbalance_ratio")
-
 # A run's trees go to every task. The default settings give fewer than 64,000 nodes.
 MAX_RUN_NODES = 2_000_000
 

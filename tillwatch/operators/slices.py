@@ -238,3 +238,8 @@ def with_position(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1. ``rows`` is read more than once."""
     return Slices(rows, keys, order).scan(rows, running={"position": F.lit(1)}, repeats=repeats)
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows a group with more rows than one task should get."""
+    return Slices(rows.withColumn("_any_order", F.lit(0)), keys, ["_any_order"]).has_cuts

@@ -10,12 +10,12 @@ from tillwatch.functions.numbers import or_zero
 from tillwatch.operators import features, live_hour, trailing_hour
 from tillwatch.operators.arrivals import ARRIVAL_ORDER, first_arrivals
 from tillwatch.operators.baselines import cashier_baselines, history_baselines, past_only_zscores
-from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COLUMNS, ROLLING_COUNTS, has_hour
-from tillwatch.schemas import MEASURES
+from tillwatch.plans.inputs import serving_baselines
+from tillwatch.schemas import FEATURES, FILE_FIELDS, MEASURES
 from tillwatch.scratch import materialize
 from tillwatch.session import concurrently, spread
-from tillwatch.sources.catalog import find_table, locate_table, read_table
+from tillwatch.sources.catalog import locate_table, read_table
 from tillwatch.sources.formats import CSV
 from tillwatch.sources.score_requests import accepted_requests, parse_requests
 from tillwatch.sources.tables import Outputs
@@ -33,13 +33,6 @@ __all__ = [
 ]
 
 
-def serving_baselines(spark: SparkSession, data_dir: str) -> Lookup:
-    """The baselines to score against: those stored in the folder, else those of its history."""
-    if find_table(spark, data_dir, "cashier_baselines"):
-        return Lookup(read_table(spark, data_dir, "cashier_baselines"), "cashier_id")
-    return Lookup(history_baselines(read_table(spark, data_dir, "till_transactions")), "cashier_id")
-
-
 def _history_with_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     history = locate_table(spark, data_dir, "till_transactions")
     absent = set(MEASURES) - set(history.stored_columns(spark))
@@ -72,7 +65,8 @@ def feature_table_parity(
     Its void ratio has no guard and its z-score is always 0. Replaces ``legacy_features_csv``.
     """
     table = features.legacy_feature_table(_history_with_all_measures(spark, data_dir))
-    return Outputs(spark, out_dir).snapshot("legacy_features_csv", CSV).replace(table)
+    file = Outputs(spark, out_dir).snapshot("legacy_features_csv", CSV)
+    return file.replace(table.withColumnsRenamed(FILE_FIELDS)).toDF(*FEATURES.names)
 
 
 def cashier_weight_baselines(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillwatch.errors import JobError
 from tillwatch.models.boosting import BoostingSettings
 from tillwatch.models.forest import ForestSettings
+from tillwatch.models.ledger import record_runs
 from tillwatch.models.registry import STAGING, Registry
 from tillwatch.operators import splits
 from tillwatch.operators.baselines import cashier_baselines
 from tillwatch.operators.features import enrich, is_labelled
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import with_trailing_hour
-from tillwatch.plans.runs import record_runs
 from tillwatch.plans.training import fit_and_register
 from tillwatch.schemas import FEATURES, TRANSACTIONS
 from tillwatch.scratch import materialize
@@ -76,8 +76,7 @@ class _Chain:
         labelled = self.out.snapshot("features").read(FEATURES).where(is_labelled())
         registry = Registry(self.spark, self.out.root)
         models = fit_and_register(registry, labelled, self.boosting, self.forest)
-        run = registry.runs().where(F.col("run_id") == models.run_id)
-        return record_runs(self.out, run, metrics=run.select("run_id"))
+        return record_runs(self.out, registry.runs().where(F.col("run_id") == models.run_id))
 
     def score(self) -> DataFrame:
         live = self.out.snapshot("live_features")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.registry import ARCHIVED, BOOSTED, FOREST, PRODUCTION, RUN_SETTINGS, Registry
+from tillwatch.models.ledger import record_runs
+from tillwatch.models.registry import ARCHIVED, BOOSTED, FOREST, PRODUCTION, Registry
 from tillwatch.operators.evaluation import average_precisions
 from tillwatch.operators.integrity import run_metrics
 from tillwatch.scratch import materialize
@@ -12,20 +13,6 @@ from tillwatch.sources.tables import Outputs
 
 __all__ = ["append_run_ledger", "promote_best_run"]
 
-RUN_METRICS = ("average_precision", "mean_integrity_fraud", "mean_integrity_legit")
-
-
-def record_runs(out: Outputs, runs: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Add the runs that ``run_ledger`` lacks, with whichever metrics exist, and return it."""
-    records = runs.select("run_id", "started_at", *RUN_SETTINGS).join(metrics, "run_id", "left")
-    unmeasured = {n: F.lit(None).cast("double") for n in RUN_METRICS if n not in metrics.columns}
-    ledger = out.appended("run_ledger")
-    ledger.append_new(
-        records.withColumns(unmeasured).select("run_id", "started_at", *RUN_SETTINGS, *RUN_METRICS),
-        ["run_id"],
-    )
-    return ledger.read()
-
 
 def append_run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each run's five settings and three held-out metrics in ``run_ledger``, once."""

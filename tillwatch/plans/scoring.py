@@ -3,23 +3,20 @@
 They read the registry from ``registry_dir``, by default the folder of the input tables.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero
 from tillwatch.functions.risk import HIGH, MEDIUM
 from tillwatch.models.forest import ForestSettings
-from tillwatch.models.registry import PRODUCTION, STAGING, Registry
+from tillwatch.models.registry import PRODUCTION, STAGING
 from tillwatch.operators.evaluation import level_shifts
-from tillwatch.operators.features import feature_table, model_inputs
+from tillwatch.operators.features import model_inputs
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.slices import with_position
+from tillwatch.plans.inputs import features_and_models
 from tillwatch.schemas import ROLLING_INPUTS
 from tillwatch.scratch import materialize
-from tillwatch.session import concurrently
-from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
 __all__ = [
@@ -32,16 +29,6 @@ __all__ = [
 ]
 
 
-def _features_and_models(
-    spark: SparkSession, data_dir: str, registry_dir: str | None, *stages: str
-) -> list:
-    """The history's feature table, followed by the models in each of the stages."""
-    history = read_table(spark, data_dir, "till_transactions")
-    registry = Registry(spark, registry_dir or data_dir)
-    loaders = [partial(registry.in_stage, stage) for stage in stages]
-    return concurrently(spark, partial(feature_table, history), *loaders)
-
-
 def rescore_history(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +37,7 @@ def rescore_history(
     registry_dir: str | None = None,
 ) -> DataFrame:
     """Score every sale with the models in production; replaces ``history_scores/run_<id>``."""
-    features, models = _features_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    features, models = features_and_models(spark, data_dir, registry_dir, PRODUCTION)
     decisions = models.decide(features).select(
         "transaction_id",
         "run_id",
@@ -68,7 +55,7 @@ def least_trusted_cashiers(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None
 ) -> DataFrame:
     """Rank all cashiers by the mean integrity of their sales, least trustworthy first."""
-    features, models = _features_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    features, models = features_and_models(spark, data_dir, registry_dir, PRODUCTION)
     integrity = 100 - F.col("risk_score")
     cashiers = materialize(
         models.decide(features.where(F.col("cashier_id").isNotNull()))
@@ -91,7 +78,7 @@ def risk_tier_outcomes(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None
 ) -> DataFrame:
     """Show per day and risk level the sales, money and confirmed frauds that are routed there."""
-    features, models = _features_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    features, models = features_and_models(spark, data_dir, registry_dir, PRODUCTION)
     return (
         models.decide(features.where(F.col("txn_ts").isNotNull()))
         .groupBy(F.col("txn_ts").cast("date").alias("sale_day"), "risk_level")
@@ -109,7 +96,7 @@ def compare_candidate_with_serving(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None
 ) -> DataFrame:
     """Show how promoting the staged models would move sales between risk levels."""
-    features, serving, candidate = _features_and_models(
+    features, serving, candidate = features_and_models(
         spark, data_dir, registry_dir, PRODUCTION, STAGING
     )
     inputs = model_inputs()
@@ -124,7 +111,7 @@ def zeroed_rolling_input_impact(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None
 ) -> DataFrame:
     """Show how decisions change when clients send 0 for the rolling inputs."""
-    features, models = _features_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    features, models = features_and_models(spark, data_dir, registry_dir, PRODUCTION)
     return level_shifts(
         features,
         true_level=models.risk_score(model_inputs()),
@@ -140,7 +127,7 @@ def recalibrate_forest_offset(
     contamination: float = ForestSettings.contamination,
 ) -> DataFrame:
     """Find the offset at which the production forest calls 1.5% of today's history anomalous."""
-    features, models = _features_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    features, models = features_and_models(spark, data_dir, registry_dir, PRODUCTION)
     forest = models.forest
     scores = materialize(features.select(forest.path_score(model_inputs()).alias("path_score")))
     quantile = exact_quantiles(scores, [], "path_score", {"new_offset": contamination})

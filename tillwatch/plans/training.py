@@ -3,30 +3,23 @@
 Models are saved as runs of the registry in the output folder, from where scoring jobs load them.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import JobError
-from tillwatch.functions.numbers import or_zero
 from tillwatch.models.boosting import BoostingSettings, TrainingSet, fit_classifier, rows_per_node
 from tillwatch.models.forest import ForestSettings, fit_forest, grow_nodes
+from tillwatch.models.ledger import record_runs
 from tillwatch.models.node_tables import classifier_from_nodes, classifier_nodes
 from tillwatch.models.registry import Registry, RunModels, TrainedRun, utc_now
-from tillwatch.models.trees import running_leaf_sums
-from tillwatch.operators import evaluation, integrity, splits
-from tillwatch.operators.baselines import cashier_baselines
-from tillwatch.operators.features import enrich, feature_table, is_labelled, model_inputs
-from tillwatch.operators.lookups import Lookup
-from tillwatch.operators.trailing_hour import with_trailing_hour
-from tillwatch.plans.runs import record_runs
+from tillwatch.operators import evaluation, integrity
+from tillwatch.operators.features import is_labelled, model_inputs
+from tillwatch.plans.inputs import training_and_held_out, training_features
 from tillwatch.schemas import TABLES
 from tillwatch.scratch import materialize
 from tillwatch.session import concurrently
-from tillwatch.sources.catalog import find_table, read_table
 from tillwatch.sources.tables import Outputs
 
 __all__ = [
@@ -35,40 +28,9 @@ __all__ = [
     "train_isolation_forest",
     "grow_forest_node_table",
     "export_boosted_trees",
-    "boosting_learning_curve",
-    "walk_forward_backtest",
-    "tune_boosted_classifier",
 ]
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table that is stored in the folder, else that of the folder's history."""
-    if stored := find_table(spark, data_dir, "features"):
-        return stored.read(spark.read)
-    return materialize(feature_table(read_table(spark, data_dir, "till_transactions")))
-
-
-def _split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled feature rows to train on, and the fifth of each class that is held out."""
-    labels = "features" if find_table(spark, data_dir, "features") else "till_transactions"
-    features, held_out = concurrently(
-        spark,
-        partial(_features, spark, data_dir),
-        partial(splits.is_held_out, read_table(spark, data_dir, labels)),
-    )
-    rows = features.where(is_labelled()).withColumn("held_out", held_out)
-    return rows.where(~F.col("held_out")), rows.where("held_out")
-
-
-def _classifier_settings(settings: BoostingSettings, imbalance_ratio: float) -> dict[str, float]:
-    return {
-        "tree_count": settings.tree_count,
-        "max_depth": settings.max_depth,
-        "learning_rate": settings.learning_rate,
-        "imbalance_ratio": imbalance_ratio,
-    }
-
-
 def fit_and_register(
     registry: Registry, features: DataFrame, boosting: BoostingSettings, forest: ForestSettings
 ) -> RunModels:
@@ -80,7 +42,7 @@ def fit_and_register(
             partial(training.fit, boosting),
             partial(fit_forest, features, forest),
         )
-    settings = _classifier_settings(boosting, training.imbalance_ratio)
+    settings = boosting.for_record(training.imbalance_ratio)
     settings["contamination"] = forest.contamination
     [run_id] = registry.register(TrainedRun(started_at, settings, classifier, detector))
     return registry.models(run_id)
@@ -99,7 +61,7 @@ def train_and_register_models(
     Adds to ``holdout_scores`` and ``run_ledger`` and writes the run's reports. Returns every
     labelled sale; only the held-out ones have scores.
     """
-    training, held_out = _split_features(spark, data_dir)
+    training, held_out = training_and_held_out(spark, data_dir)
     out = Outputs(spark, out_dir)
     registry = Registry(spark, out.root)
     models = fit_and_register(registry, training, boosting, forest)
@@ -141,10 +103,10 @@ def train_boosted_classifier(
 ) -> DataFrame:
     """Train and save the classifier; returns the saved model's verdict on every labelled sale."""
     started_at = utc_now()
-    training, held_out = _split_features(spark, data_dir)
+    training, held_out = training_and_held_out(spark, data_dir)
     classifier, ratio = fit_classifier(training, boosting)
     registry = Registry(spark, Outputs(spark, out_dir).root)
-    settings = _classifier_settings(boosting, ratio)
+    settings = boosting.for_record(ratio)
     [run_id] = registry.register(TrainedRun(started_at, settings, classifier))
     fraud_prob = registry.classifier(run_id).fraud_prob(model_inputs()).alias("fraud_prob")
     return (
@@ -162,7 +124,7 @@ def train_isolation_forest(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train and save the anomaly detector; returns the saved model's score of every sale."""
-    started_at, features = utc_now(), _features(spark, data_dir)
+    started_at, features = utc_now(), training_features(spark, data_dir)
     registry = Registry(spark, Outputs(spark, out_dir).root)
     settings = {"tree_count": forest.tree_count, "contamination": forest.contamination}
     detector = fit_forest(features, forest)
@@ -183,7 +145,7 @@ def grow_forest_node_table(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Grow a forest and publish it as ``forest_nodes``, showing which sales shaped each node."""
-    nodes = grow_nodes(_features(spark, data_dir), forest)
+    nodes = grow_nodes(training_features(spark, data_dir), forest)
     return Outputs(spark, out_dir).snapshot("forest_nodes").replace(nodes)
 
 
@@ -198,7 +160,7 @@ def export_boosted_trees(
 
     The table is published only after it has given the trained model's probability for every sale.
     """
-    training = _features(spark, data_dir).where(is_labelled())
+    training = training_features(spark, data_dir).where(is_labelled())
     classifier, _ = fit_classifier(training, boosting)
     visits = rows_per_node(classifier, training)
     nodes = materialize(visits.join(classifier_nodes(spark, classifier), ["tree_no", "node_no"]))
@@ -208,126 +170,3 @@ def export_boosted_trees(
     if training.agg(F.max(gap)).first()[0] > 1e-12:
         raise JobError("The node table does not give the trained model's probabilities")
     return Outputs(spark, out_dir).snapshot("boosted_nodes").replace(nodes)
-
-
-def _log_loss(margin: Column) -> Column:
-    """The logistic loss of a labelled row's log-odds, in a form that cannot overflow."""
-    against = F.when(F.col("is_fraud") == 1, -margin).otherwise(margin)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
-
-
-def boosting_learning_curve(
-    spark: SparkSession, data_dir: str, *, boosting: BoostingSettings = BoostingSettings()
-) -> DataFrame:
-    """Follow training loss and held-out average precision tree by tree, to judge how many pay."""
-    training, held_out = _split_features(spark, data_dir)
-    classifier, ratio = fit_classifier(training, boosting)
-    margins = running_leaf_sums(classifier.trees, model_inputs()).alias("margins")
-
-    def per_tree(rows: DataFrame) -> DataFrame:
-        # Before an inner explode Spark would look for empty arrays, and so score every row twice.
-        unpacked = rows.select("is_fraud", F.posexplode_outer("margins").alias("tree_no", "margin"))
-        return unpacked.withColumn("round_no", F.col("tree_no") + 1)
-
-    weight = F.when(F.col("is_fraud") == 1, ratio).otherwise(1.0)
-    losses = (
-        per_tree(training.select("is_fraud", margins))
-        .groupBy("round_no")
-        .agg((F.sum(weight * _log_loss(F.col("margin"))) / F.sum(weight)).alias("train_loss"))
-    )
-    held_out_margins = per_tree(materialize(held_out.select("is_fraud", margins)))
-    return (
-        evaluation.average_precisions(held_out_margins, ["round_no"], "margin")
-        .join(losses, "round_no")
-        .select(
-            "round_no",
-            F.col("scored_rows").alias("held_out_rows"),
-            F.col("frauds").alias("held_out_frauds"),
-            "train_loss",
-            "average_precision",
-        )
-    )
-
-
-def walk_forward_backtest(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    folds: int = 5,
-    boosting: BoostingSettings = BoostingSettings(),
-) -> DataFrame:
-    """Score each period with a classifier and baselines made from the earlier periods only.
-
-    Replaces ``backtest_scores`` and reports the average precision of each period.
-    """
-    timed = read_table(spark, data_dir, "till_transactions").where(F.col("txn_ts").isNotNull())
-    rolled, fold_no = concurrently(
-        spark, partial(with_trailing_hour, timed), partial(splits.fold_number, timed, folds)
-    )
-    sales, fold = materialize(rolled.withColumn("fold_no", fold_no)), F.col("fold_no")
-
-    def score_fold(number: int) -> DataFrame:
-        past = sales.where(fold < number)
-        baselines = Lookup(cashier_baselines(past), "cashier_id")
-        classifier, _ = fit_classifier(enrich(past, baselines), boosting)
-        fraud_prob = classifier.fraud_prob(model_inputs()).alias("fraud_prob")
-        period = enrich(sales.where(fold == number), baselines)
-        return period.select("transaction_id", "fold_no", "is_fraud", fraud_prob)
-
-    periods = concurrently(spark, *(partial(score_fold, number) for number in range(1, folds)))
-    out = Outputs(spark, out_dir)
-    scores = out.snapshot("backtest_scores").replace(reduce(DataFrame.union, periods))
-    out.report("backtest_precision", evaluation.average_precisions(scores, ["fold_no"]))
-    return scores
-
-
-def tune_boosted_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    depths: Sequence[int] = (2, 4, 6),
-    boosting: BoostingSettings = BoostingSettings(),
-) -> DataFrame:
-    """Train the classifier at several depths on one split and pick the best on the held-out sales.
-
-    Each depth is registered as a run and recorded in ``run_ledger``. The best is also published as
-    ``best_boosted_nodes``, and ``reports/tuning`` names its run.
-    """
-    started_at = utc_now()
-    training, held_out = _split_features(spark, data_dir)
-    with TrainingSet(training) as rows:
-
-        def try_depth(depth: int) -> TrainedRun:
-            trial = replace(boosting, max_depth=depth)
-            settings = _classifier_settings(trial, rows.imbalance_ratio)
-            return TrainedRun(started_at, settings, rows.fit(trial))
-
-        trials = concurrently(spark, *(partial(try_depth, depth) for depth in depths))
-
-    out = Outputs(spark, out_dir)
-    registry, inputs = Registry(spark, out.root), model_inputs()
-    classifiers = dict(zip(registry.register(*trials), (trial.classifier for trial in trials)))
-    verdicts = [
-        F.struct(F.lit(run_id).alias("run_id"), classifier.fraud_prob(inputs).alias("fraud_prob"))
-        for run_id, classifier in classifiers.items()
-    ]
-    scores = materialize(held_out.select("is_fraud", F.inline(F.array(*verdicts))))
-    metrics = materialize(evaluation.average_precisions(scores, ["run_id"]))
-    runs = registry.runs().where(F.col("run_id").isin(*classifiers))
-    record_runs(out, runs, metrics)
-
-    results = runs.join(metrics, "run_id", "left")
-    best = results.orderBy(F.desc_nulls_last("average_precision"), "max_depth").first()
-    out.snapshot("best_boosted_nodes").replace(classifier_nodes(spark, classifiers[best.run_id]))
-    summary = results.select(
-        "run_id",
-        "max_depth",
-        F.lit(rows.rows).cast("long").alias("train_rows"),
-        or_zero("scored_rows").alias("held_out_rows"),
-        "imbalance_ratio",
-        "average_precision",
-        (F.col("run_id") == best.run_id).alias("is_best"),
-    )
-    return out.report("tuning", summary).drop("run_id")

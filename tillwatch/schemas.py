@@ -58,6 +58,23 @@ TREE_NODE = _struct(
     leaf_size=_INT,
 )
 
+_RUN_SETTINGS = {
+    "tree_count": _INT,
+    "max_depth": _INT,
+    "learning_rate": _DOUBLE,
+    "contamination": _DOUBLE,
+    "imbalance_ratio": _DOUBLE,
+}
+
+RUN_LEDGER = _struct(
+    run_id=_LONG,
+    started_at=_TIME,
+    **_RUN_SETTINGS,
+    average_precision=_DOUBLE,
+    mean_integrity_fraud=_DOUBLE,
+    mean_integrity_legit=_DOUBLE,
+)
+
 TABLES = {
     "till_transactions": TRANSACTIONS,
     "till_export_lines": _struct(file_name=_TEXT, line_no=_LONG, line_text=_TEXT),
@@ -107,11 +124,7 @@ TABLES = {
         run_id=_LONG,
         started_at=_TIME,
         stage=_TEXT,
-        tree_count=_INT,
-        max_depth=_INT,
-        learning_rate=_DOUBLE,
-        contamination=_DOUBLE,
-        imbalance_ratio=_DOUBLE,
+        **_RUN_SETTINGS,
         forest_offset=_DOUBLE,
         forest_sample_size=_INT,
     ),

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import JobError
+from tillwatch.session import is_local
 from tillwatch.sources.folders import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -23,10 +24,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _default_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if root := context.getCheckpointDir():
+    if root := spark.sparkContext.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise JobError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="tillwatch-")
     spark.conf.set(CHECKPOINT_DIR, root)

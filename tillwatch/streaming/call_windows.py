@@ -1,16 +1,20 @@
 """Exact counts per window of time over the stream of the scoring service's access log."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.times import ALLOWED_DELAY, HOUR, floor_to, from_micros, is_late, to_micros
+from tillwatch.operators.slices import has_hot_group
 from tillwatch.scratch import cached
 from tillwatch.session import concurrently
+from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.runner import Pace, for_each_batch
+from tillwatch.streaming.runner import Pace, for_each_batch, stream_table
 
 # How far a line's ``logged_at`` may lie behind the newest one of earlier micro-batches.
 _LOG_DISORDER = HOUR
@@ -18,12 +22,16 @@ _LOG_DISORDER = HOUR
 _SUBTOTAL_KEYS = ("log_hour", "step", "is_late")
 
 
-def distinct_calls(log: DataFrame) -> DataFrame:
-    """Each call once. Copies share their ``logged_at``, so its watermark lets the state expire.
+def stream_calls(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The access log with each call once, and a watermark on ``log_time`` that lets state expire.
 
     The watermark follows the log's clock, by which the stream is ordered. On the instances' clocks,
     one that ran ahead would move it past calls that are still on time.
     """
+    log = stream_table(spark, data_dir, "service_calls", pace)
+    # A stream sends all copies of a call to one task, so a flood of them is thinned out first.
+    if has_hot_group(read_table(spark, data_dir, "service_calls"), ["call_id"]):
+        log = log.mapInArrow(_without_nearby_copies, log.schema)
     return (
         log.withColumn("log_time", F.timestamp_micros(to_micros("logged_at")))
         .withWatermark("log_time", f"{_LOG_DISORDER} microseconds")
@@ -31,6 +39,12 @@ def distinct_calls(log: DataFrame) -> DataFrame:
     )
 
 
+def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["call_id"], return_index=True)
+        yield batch.take(first_rows)
+
+
 class CallWindows:
     """Windows of ``called_at`` that last ``span`` microseconds and start every ``step``.
 
@@ -52,8 +66,8 @@ class CallWindows:
         self._span, self._step = span, step or span
         self._final, self._open = out.appended(f"{name}/windows"), out.snapshot(f"{name}/open")
 
-    def track(self, log: DataFrame, pace: Pace) -> DataFrame:
-        """Run the stream and return all windows, including the last ones, which are still open.
+    def track(self, calls: DataFrame, pace: Pace) -> DataFrame:
+        """Count :func:`stream_calls` and return all windows, also the last ones, still open.
 
         A window is appended to ``<name>/windows`` once no call that is on time can fall into it any
         more. Late calls are only counted, in ``reports/<name>_late_calls``.
@@ -61,8 +75,7 @@ class CallWindows:
         late = is_late("called_at", "logged_at")
         step = F.when(late, 0).otherwise(floor_to(to_micros("called_at"), self._step))
         subtotals = (
-            distinct_calls(log)
-            .withColumns({"step": step, "is_late": late})
+            calls.withColumns({"step": step, "is_late": late})
             .groupBy(F.window("log_time", "1 hour").alias("log_hour"), "step", "is_late")
             .agg(F.count("*").alias("calls"), *self._counters)
             .withColumn("log_hour", F.unix_micros("log_hour.start"))

@@ -16,8 +16,8 @@ from tillwatch.operators.counters import (
 )
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.call_windows import CallWindows, distinct_calls
-from tillwatch.streaming.runner import Pace, for_each_batch, stream_table
+from tillwatch.streaming.call_windows import CallWindows, stream_calls
+from tillwatch.streaming.runner import Pace, for_each_batch
 
 __all__ = [
     "stream_route_alerts",
@@ -29,9 +29,8 @@ __all__ = [
 
 
 def _decided_calls(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    scored = stream_table(spark, data_dir, "service_calls", pace).where(calls.was_scored())
-    decided = distinct_calls(scored).withColumn("risk_score", calls.logged_risk_score())
-    return decided.withColumns(risk.decision())
+    scored = stream_calls(spark, data_dir, pace).where(calls.was_scored())
+    return scored.withColumn("risk_score", calls.logged_risk_score()).withColumns(risk.decision())
 
 
 def stream_route_alerts(
@@ -82,7 +81,7 @@ def stream_throughput(
     def present(totals: DataFrame) -> DataFrame:
         return totals.withColumn("requests_per_second", per_second("calls", THROUGHPUT_SPAN))
 
-    log, out = stream_table(spark, data_dir, "service_calls", pace), Outputs(spark, out_dir)
+    log, out = stream_calls(spark, data_dir, pace), Outputs(spark, out_dir)
     errors = F.count_if(~F.col("http_status").eqNullSafe(calls.HTTP_OK)).alias("errors")
     windows = CallWindows(out, "throughput", [errors], present, THROUGHPUT_SPAN, CHART_STEP)
     return windows.track(log, pace)
@@ -105,7 +104,7 @@ def stream_latency_p95(
             "window_start", timed.alias("calls"), p95.alias("p95_ms")
         )
 
-    log, out = stream_table(spark, data_dir, "service_calls", pace), Outputs(spark, out_dir)
+    log, out = stream_calls(spark, data_dir, pace), Outputs(spark, out_dir)
     counters = buckets.bucket_counts(F.when(calls.has_latency(), F.col("latency_ms")), bounds_ms)
     return CallWindows(out, "latency", counters, present, HISTOGRAM_SPAN).track(log, pace)
 
@@ -123,6 +122,6 @@ def stream_score_heatmap(
             .drop("band_count")
         )
 
-    log, out = stream_table(spark, data_dir, "service_calls", pace), Outputs(spark, out_dir)
+    log, out = stream_calls(spark, data_dir, pace), Outputs(spark, out_dir)
     counters = buckets.bucket_counts(calls.logged_risk_score(), buckets.RISK_BOUNDS)
     return CallWindows(out, "heatmap", counters, present, HISTOGRAM_SPAN).track(log, pace)

@@ -6,15 +6,15 @@ Their results do not depend on how the feed is cut into micro-batches.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.registry import PRODUCTION
 from tillwatch.operators.baselines import DEVIATION, MEAN
 from tillwatch.operators.features import enrich
 from tillwatch.operators.live_hour import latest_hour_per_cashier, with_online_hour
 from tillwatch.operators.trailing_hour import ROLLING_COLUMNS
-from tillwatch.plans.features import serving_baselines
+from tillwatch.plans.inputs import baselines_and_models, serving_baselines
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.admission import Admission
 from tillwatch.streaming.runner import Pace, append_to_table, stream_table
-from tillwatch.streaming.serving import load_for_serving
 
 __all__ = [
     "stream_dedupe_transactions",
@@ -102,7 +102,7 @@ def stream_score_transactions(
 ) -> DataFrame:
     """Score each accepted arrival with its real trailing hour; appends to ``scoring/decisions``."""
     arrivals = stream_table(spark, data_dir, "live_transactions", pace)
-    baselines, models = load_for_serving(spark, data_dir, registry_dir)
+    baselines, models = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION)
     out = Outputs(spark, out_dir)
     admission, decisions = Admission(out, "scoring"), out.appended("scoring/decisions")
     columns = ["arrival_id", "transaction_id", "risk_score", "risk_level", "action"]

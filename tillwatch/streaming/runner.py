@@ -2,14 +2,15 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.scratch import cached, temporary_steps
-from tillwatch.session import spread
+from tillwatch.session import is_local, spread
 from tillwatch.sources.catalog import Source, locate_table, read_table
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import Outputs
@@ -86,20 +87,27 @@ def for_each_batch(
     _run(stream.writeStream.outputMode("update").foreachBatch(handle_batch), out, name, pace)
 
 
-def _run(writer: DataStreamWriter, out: Outputs, name: str, pace: Pace) -> None:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", out.path(f"checkpoints/{name}"))
-
-    # A stream copies the session's settings when it starts, so they can be put back at once.
-    settings = out.spark.conf
-    unset = [key for key in _STREAM_DEFAULTS if settings.get(key, None) is None]
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back at once."""
+    defaults = dict(_STREAM_DEFAULTS)
+    if is_local(spark):
+        # Partitions of state are never merged, and Spark's default of 200 crawls on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            settings.set(key, _STREAM_DEFAULTS[key])
-        query = writer.start()
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
         for key in unset:
-            settings.unset(key)
+            spark.conf.unset(key)
+
+
+def _run(writer: DataStreamWriter, out: Outputs, name: str, pace: Pace) -> None:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    with _stream_defaults(out.spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=out.path(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:

@@ -2,16 +2,15 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.buckets import RISK_BOUNDS, bucket_counts, bucket_rows
 from tillwatch.functions.risk import HIGH, LOW, MEDIUM
-from tillwatch.models.registry import PRODUCTION, STAGING, Registry, RunModels
+from tillwatch.models.registry import PRODUCTION, STAGING, RunModels
 from tillwatch.operators.features import enrich
-from tillwatch.plans.features import serving_baselines
+from tillwatch.plans.inputs import baselines_and_models
 from tillwatch.schemas import ROLLING_INPUTS
 from tillwatch.session import concurrently, spread
 from tillwatch.sources.catalog import Source, read_table
@@ -30,15 +29,6 @@ __all__ = ["serve_score_requests", "replay_live_files", "stream_model_rollout"]
 _VERDICT = ("transaction_id", "accepted", "reasons", "risk_score", "risk_level", "action")
 
 
-def load_for_serving(
-    spark: SparkSession, data_dir: str, registry_dir: str | None, stages: tuple = (PRODUCTION,)
-) -> list:
-    """The cashier baselines, then the models in each stage. Anything missing stops the job."""
-    registry = Registry(spark, registry_dir or data_dir)
-    loaders = [partial(registry.in_stage, stage) for stage in stages]
-    return concurrently(spark, partial(serving_baselines, spark, data_dir), *loaders)
-
-
 def _responses(decided: DataFrame, *key: str) -> DataFrame:
     """What a caller is told. The score is rounded only now, after the level has been decided."""
     score = F.round("risk_score", 2).alias("risk_score")
@@ -59,7 +49,7 @@ def serve_score_requests(
     ``prediction_counts`` and ``score_histogram``. Returns one row per request.
     """
     requests = parse_requests(stream_texts(spark, data_dir, "score_requests", pace))
-    baselines, models = load_for_serving(spark, data_dir, registry_dir)
+    baselines, models = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION)
     out = Outputs(spark, out_dir)
     responses, quarantine = out.appended("serving/responses"), out.appended("serving/quarantine")
     levels = out.snapshot("serving/prediction_counts")
@@ -103,7 +93,7 @@ def replay_live_files(
     """
     elements = parse_live_files(stream_texts(spark, data_dir, "live_files", pace))
     requests = elements.withColumns({name: F.lit(0.0) for name in ROLLING_INPUTS})
-    baselines, models = load_for_serving(spark, data_dir, registry_dir)
+    baselines, models = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION)
     decided = models.decide(enrich(with_verdict(requests, F.col("is_object")), baselines))
     out = Outputs(spark, out_dir)
     responses, errors = out.appended("replay/responses"), out.appended("replay/errors")
@@ -153,7 +143,7 @@ def stream_model_rollout(
     the new models for the rest. ``rollout/responses`` gets each request once.
     """
     feed = spread(read_table(spark, data_dir, "score_requests"))
-    baselines, old, new = load_for_serving(spark, data_dir, registry_dir, (PRODUCTION, STAGING))
+    baselines, old, new = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION, STAGING)
     out = Outputs(spark, out_dir)
     queue, responses = out.appended("rollout/queue"), out.appended("rollout/responses")
     is_early = F.col("received_at") < F.lit(switch_at.isoformat()).cast("timestamp_ntz")
