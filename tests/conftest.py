@@ -6,17 +6,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from tillwatch.operators.lookups import MAX_BROADCAST_BYTES
-from tillwatch.operators.slices import MIN_SLICE_ROWS
 from tillwatch.scratch import CHECKPOINT_DIR
 from tillwatch.session import build_session
 
+pytest_plugins = ["tests.side_by_side", "tests.stops"]
 pytest.register_assert_rewrite("tests.expected")
 
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.default.parallelism": "3",
-    "spark.driver.memory": "4g",
+    "spark.default.parallelism": "4",
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the time zone, so the tests use one with daylight saving time.
     "spark.sql.session.timeZone": "America/New_York",
@@ -26,7 +25,9 @@ _SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
     # The tables are tiny, so the JVM's optimizing compiler would cost more than it gains.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
 }
 
 
@@ -35,28 +36,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
-        session.conf.set(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the routes of huge ones: groups are cut and lookups are salted."""
-    limits = {MIN_SLICE_ROWS: "10", MAX_BROADCAST_BYTES: "0"}
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
-
-
-@pytest.fixture(params=["small", "huge"])
-def at_either_size(request: pytest.FixtureRequest) -> None:
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
-
-
 @pytest.fixture(scope="session")
 def tiny_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

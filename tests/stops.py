@@ -1,26 +1,33 @@
 """Stopping a job at the worst moment: while it commits one of its tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from tillwatch.sources.folders import Folder
 
 
-@contextmanager
-def stopped_at(table_part: str, committed: bool = False) -> Iterator[None]:
-    """Expect a job to stop just before the folder ``table_part`` appears, or just after."""
-    rename = Folder.rename
+@pytest.fixture(scope="module")
+def stopped_at() -> Iterator[Callable]:
+    """Expects a job to stop just before a folder is committed, or just after."""
+    rename, stops = Folder.rename, {}
 
     def rename_or_stop(folder: Folder, child: str, new_name: str) -> None:
-        is_target = f"{folder.path}/{new_name}".endswith(table_part)
-        if committed or not is_target:
+        target = Path(folder.path, new_name)
+        if stops.get(target, True):
             rename(folder, child, new_name)
-        if is_target:
+        if target in stops:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "rename", rename_or_stop)
+    @contextmanager
+    def expect_stop(target: Path, committed: bool = False) -> Iterator[None]:
+        stops[target] = committed
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+        del stops[target]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "rename", rename_or_stop)
+        yield expect_stop

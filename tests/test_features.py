@@ -8,6 +8,7 @@ import pytest
 from tests import made_up
 from tests.expected import assert_matches_sql, assert_same_rows
 from tests.made_up import sale
+from tests.sizes import at_either_size
 from tillwatch.plans import features
 from tillwatch.schemas import FEATURES
 from tillwatch.sources.tables import Outputs
@@ -46,7 +47,9 @@ def test_rows_worked_out_by_hand(spark, tmp_path):
         assert row[-5:] == pytest.approx(expected[row.transaction_id], abs=1e-6)
 
 
-def test_trailing_hour_equals_pandas_rolling(spark, small_shop, at_either_size):
+@at_either_size
+def test_trailing_hour_equals_pandas_rolling(spark, small_shop, sized):
+    spark = sized(spark)
     table = features.build_feature_store(spark, small_shop).toArrow().to_pandas()
     timed = table.dropna(subset=["cashier_id", "txn_ts"])
     timed = timed.sort_values(["cashier_id", "txn_ts", "transaction_id"])
@@ -91,7 +94,9 @@ def test_legacy_table_is_csv_with_a_header_and_warns_of_its_zscore(spark, tmp_pa
     assert "weight_variance_zscore is absent" in caplog.text
 
 
-def test_past_only_zscores_stay_accurate_far_from_zero(spark, tmp_path, at_either_size):
+@at_either_size
+def test_past_only_zscores_stay_accurate_far_from_zero(spark, tmp_path, sized):
+    spark = sized(spark)
     grams = [1e9 + number % 7 for number in range(100)]
     sales = [sale(f"T{n:03}", minute=n, weight_variance=weight) for n, weight in enumerate(grams)]
     made_up.write_table(tmp_path, "till_transactions", sales)

@@ -4,6 +4,7 @@ import pytest
 
 from tests import made_up
 from tests.expected import assert_matches_sql, sql_of
+from tests.sizes import as_if_huge
 from tillwatch.jobs import JOBS
 
 STATED_JOBS = [job for job in JOBS if sql_of(job)]
@@ -15,7 +16,8 @@ def test_on_sample_tables(spark, tiny_shop, job):
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_odd_rows_with_hot_groups_split(spark, odd_shop, as_if_huge, job):
+def test_on_odd_rows_with_hot_groups_split(spark, odd_shop, job):
+    spark = as_if_huge(spark)
     assert_matches_sql(job, JOBS[job](spark, odd_shop), odd_shop)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.expected import assert_same_rows
+from tests.sizes import as_if_huge
 from tillwatch.jobs import JOBS
 from tillwatch.operators.arrivals import last_arrivals
 from tillwatch.operators.features import feature_table
@@ -47,13 +48,15 @@ def test_resends_are_thinned_before_the_shuffle(spark, tiny_shop, plan_of):
         "scraped_request_rate",
     ],
 )
-def test_no_unpartitioned_window_and_no_cross_join(spark, tiny_shop, as_if_huge, plan_of, job):
+def test_no_unpartitioned_window_and_no_cross_join(spark, tiny_shop, plan_of, job):
+    spark = as_if_huge(spark)
     plan = plan_of(JOBS[job](spark, tiny_shop))
     assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop"))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_too_large_to_broadcast_is_salted(spark, as_if_huge, plan_of, how):
+def test_lookup_too_large_to_broadcast_is_salted(spark, plan_of, how):
+    spark = as_if_huge(spark)
     rows = spark.range(300).withColumn("key", F.when(F.col("id") > 9, F.col("id") % 3))
     table = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("value"))
     joined = Lookup(table, "key").join(rows, how)

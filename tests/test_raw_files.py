@@ -8,6 +8,7 @@ import pytest
 
 from tests import made_up
 from tests.expected import assert_same_rows
+from tests.sizes import as_if_huge
 from tillwatch.plans import datasets, ingest
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.catalog import read_table
@@ -42,14 +43,9 @@ def test_both_outputs_of_the_time_split_are_inputs_again(spark, odd_shop, tmp_pa
         assert_same_rows(rows, split.where(split.destination == destination).drop("destination"))
 
 
-@pytest.fixture
-def small_file_blocks(spark):
+def test_export_lines_are_numbered_across_blocks(spark, tmp_path):
+    spark = as_if_huge(spark)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-def test_export_lines_are_numbered_across_blocks(spark, tmp_path, as_if_huge, small_file_blocks):
     files = {"long.csv": [f"line {n}\r" if n % 9 else "" for n in range(300)], "short.csv": ["x"]}
     (tmp_path / "till_exports").mkdir()
     for name, lines in files.items():

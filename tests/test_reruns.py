@@ -4,7 +4,6 @@ import pytest
 
 from tests import made_up
 from tests.expected import assert_matches_sql, assert_same_rows, run_sql
-from tests.stops import stopped_at
 from tillwatch.jobs import JOBS
 from tillwatch.models.registry import PRODUCTION, Registry
 from tillwatch.operators.trailing_hour import ROLLING_COUNTS
@@ -27,12 +26,12 @@ def test_growing_input_adds_nothing_twice(spark, odd_shop, tmp_path, job, table)
     assert_matches_sql(job, JOBS[job](spark, odd_shop, tmp_path), odd_shop)
 
 
-@pytest.fixture
-def feed_in_parts(tmp_path):
+@pytest.fixture(scope="module")
+def feed_parts(tmp_path_factory):
     """The live feed as deliveries that are out of order, of which one comes twice."""
     feed = made_up.arrivals()
     odd, even = (
-        made_up.write_tables(tmp_path / f"part-{start}", live_transactions=feed[start::2])
+        made_up.write_tables(tmp_path_factory.mktemp("part"), live_transactions=feed[start::2])
         for start in (1, 0)
     )
     return [odd, even, odd]
@@ -45,18 +44,18 @@ def feed_in_parts(tmp_path):
         ("refresh_cashier_baselines", "cashier_baselines/version=1"),
     ],
 )
-def test_feed_in_parts_equals_whole_feed(spark, odd_shop, feed_in_parts, tmp_path, job, stop):
-    with stopped_at(stop):
-        JOBS[job](spark, feed_in_parts[0], tmp_path)
-    for part in feed_in_parts:
+def test_parts_equal_the_whole_feed(spark, stopped_at, odd_shop, feed_parts, tmp_path, job, stop):
+    with stopped_at(tmp_path / stop):
+        JOBS[job](spark, feed_parts[0], tmp_path)
+    for part in feed_parts:
         result = JOBS[job](spark, part, tmp_path)
     assert_matches_sql(job, result, odd_shop)
 
 
-def test_refreshed_rolling_features_equal_a_rebuild(spark, odd_shop, feed_in_parts, tmp_path):
-    with stopped_at("rolling_features/version=1"):
-        refresh.refresh_rolling_features(spark, feed_in_parts[0], tmp_path)
-    for part in feed_in_parts:
+def test_refreshed_hours_equal_a_rebuild(spark, stopped_at, odd_shop, feed_parts, tmp_path):
+    with stopped_at(tmp_path / "rolling_features/version=1"):
+        refresh.refresh_rolling_features(spark, feed_parts[0], tmp_path)
+    for part in feed_parts:
         changes = refresh.refresh_rolling_features(spark, part, tmp_path)
     assert changes.isEmpty()
 

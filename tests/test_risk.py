@@ -59,31 +59,36 @@ def _assert_near_rank(estimate: float, values: list[float], level: float, error:
     assert values[lowest - 1] - 1e-9 <= estimate <= values[highest - 1] + 1e-9
 
 
-@pytest.fixture(params=["small_shop", "odd_shop"])
-def shop(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def shops(small_shop, odd_shop):
+    return {"sample": small_shop, "odd": odd_shop}
 
 
-def test_estimated_integrity_quartiles(spark, shop):
+in_either_shop = pytest.mark.parametrize("shop", ["sample", "odd"])
+
+
+@in_either_shop
+def test_estimated_integrity_quartiles(spark, shops, shop):
     groups = _sorted_groups(
-        shop,
+        shops[shop],
         f"""WITH {INTEGRITY} SELECT run_id, is_fraud, list(integrity_score) FROM integrity
             WHERE is_fraud IN (0, 1) AND integrity_score IS NOT NULL GROUP BY ALL""",
     )
-    rows = evaluation.approx_integrity_quartiles(spark, shop).collect()
+    rows = evaluation.approx_integrity_quartiles(spark, shops[shop]).collect()
     assert sorted(row[:3] for row in rows) == sorted((*k, len(v)) for k, v in groups.items())
     for row in rows:
         for level, estimate in {0.25: row.p25, 0.5: row.p50, 0.75: row.p75}.items():
             _assert_near_rank(estimate, groups[row[:2]], level, 0.001)
 
 
-def test_estimated_contamination_cutoff(spark, shop):
+@in_either_shop
+def test_estimated_contamination_cutoff(spark, shops, shop):
     groups = _sorted_groups(
-        shop,
+        shops[shop],
         """SELECT run_id, list(anomaly_score) FROM holdout_scores
            WHERE isfinite(anomaly_score) GROUP BY ALL""",
     )
-    rows = evaluation.approx_contamination_cutoff(spark, shop).collect()
+    rows = evaluation.approx_contamination_cutoff(spark, shops[shop]).collect()
     assert sorted(row[:2] for row in rows) == sorted((*k, len(v)) for k, v in groups.items())
     for row in rows:
         scores = groups[row[:1]]
@@ -92,13 +97,14 @@ def test_estimated_contamination_cutoff(spark, shop):
         assert row.negative_scores == sum(score < 0 for score in scores)
 
 
-def test_estimated_latency_percentiles(spark, shop):
+@in_either_shop
+def test_estimated_latency_percentiles(spark, shops, shop):
     groups = _sorted_groups(
-        shop,
+        shops[shop],
         f"""WITH {CALLS} SELECT instance_id, date_trunc('hour', called_at), list(latency_ms)
             FROM calls WHERE route = '/v1/predict' AND timed GROUP BY ALL""",
     )
-    rows = monitoring.approx_latency_percentiles(spark, shop).collect()
+    rows = monitoring.approx_latency_percentiles(spark, shops[shop]).collect()
     assert sorted(row[:3] for row in rows) == sorted((*k, len(v)) for k, v in groups.items())
     for row in rows:
         for level, estimate in {0.5: row.p50_ms, 0.95: row.p95_ms, 0.99: row.p99_ms}.items():

@@ -3,27 +3,30 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.expected import assert_same_rows
+from tests.sizes import as_if_huge, at_either_size
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.slices import SLICE, Slices, with_position
 
 
-@pytest.fixture(scope="module")
-def readings(spark):
+def _readings(spark):
     random = Random(0)
     keys = ["hot"] * 5 + [None] * 3 + ["", "a"]
     places = [None, *random.sample(range(-500, 500), 600)]
     rows = [(random.choice(keys), place, random.choice([None, -2, 1, 5])) for place in places]
-    return spark.createDataFrame(rows, "key string, place long, amount int").coalesce(2).cache()
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["key", "place", "amount"]))
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "whole table"])
 @pytest.mark.parametrize("repeats", [False, True], ids=["distinct", "with copies"])
-def test_scan_equals_plain_window(readings, at_either_size, keys, repeats):
+@at_either_size
+def test_scan_equals_plain_window(spark, sized, keys, repeats):
+    readings = _readings(sized(spark))
     rows = readings.union(readings.where("place < 0")) if repeats else readings
     amount, label = F.col("amount"), F.concat_ws("/", "key", "place")
     found = Slices(rows, keys, ["place"]).scan(
@@ -42,7 +45,8 @@ def test_scan_equals_plain_window(readings, at_either_size, keys, repeats):
     assert_same_rows(found, readings.withColumns(plain))
 
 
-def test_hot_group_is_cut_into_even_slices(spark, as_if_huge):
+def test_hot_group_is_cut_into_even_slices(spark):
+    spark = as_if_huge(spark)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     rows = spark.range(30_000).withColumn("key", key)
     slices = Slices(rows, ["key"], ["id"])
@@ -51,13 +55,17 @@ def test_hot_group_is_cut_into_even_slices(spark, as_if_huge):
     assert max(size["count"] for size in sizes) < 2 * 30_000 / slices.count
 
 
-def test_positions_have_no_gaps_when_one_row_has_most_copies(spark, as_if_huge):
+def test_positions_have_no_gaps_when_one_row_has_most_copies(spark):
+    spark = as_if_huge(spark)
     rows = spark.range(900).select(F.greatest("id", F.lit(600)).alias("id"))
     numbered = with_position(rows, ["id"], repeats=True).collect()
     assert sorted(numbered) == [(600 + index, index + 1) for index in range(300)]
 
 
-def test_points_at_finds_the_rows_that_sorting_would(readings, at_either_size):
+@at_either_size
+def test_points_at_finds_the_rows_that_sorting_would(spark, sized):
+    readings = _readings(sized(spark))
+
     def positions(size):
         return [0, size // 2, size // 2, size - 1, size]
 
@@ -70,7 +78,9 @@ def test_points_at_finds_the_rows_that_sorting_would(readings, at_either_size):
 
 
 @pytest.mark.parametrize("value", ["place", "amount"], ids=["distinct values", "many ties"])
-def test_exact_quantiles_interpolate_like_numpy(readings, at_either_size, value):
+@at_either_size
+def test_exact_quantiles_interpolate_like_numpy(spark, sized, value):
+    readings = _readings(sized(spark))
     levels = {"lowest": 0.0, "rare": 0.015, "middle": 0.5, "high": 0.95, "highest": 1.0}
     quantiles = exact_quantiles(readings, ["key"], value, levels)
     found = {row.key: row[1:] for row in quantiles.collect()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.expected import assert_same_rows, run_sql
+from tests.sizes import as_if_huge, at_either_size
 from tillwatch.operators import splits
 from tillwatch.plans import datasets
 from tillwatch.sources.catalog import read_table
@@ -49,17 +50,18 @@ def test_samples_too_small_for_one_sale_stay_empty(spark, tmp_path):
 @pytest.mark.parametrize(
     "job", [datasets.stratified_train_test_split, datasets.disjoint_audit_samples]
 )
-def test_random_choice_depends_on_the_seed_only(spark, odd_shop, tmp_path, request, job):
+def test_random_choice_depends_on_the_seed_only(spark, odd_shop, tmp_path, job):
     chosen = job(spark, odd_shop)
     assert sorted(job(spark, odd_shop, seed=7).collect()) != sorted(chosen.collect())
 
     made_up.write_table(tmp_path, "till_transactions", made_up.history()[::-1])
     made_up.write_table(tmp_path, "till_transactions", made_up.history()[::3])
-    request.getfixturevalue("as_if_huge")
-    assert_same_rows(job(spark, tmp_path), chosen)
+    assert_same_rows(job(as_if_huge(spark), tmp_path), chosen)
 
 
-def test_folds_are_consecutive_and_equal(spark, odd_shop, at_either_size):
+@at_either_size
+def test_folds_are_consecutive_and_equal(spark, odd_shop, sized):
+    spark = sized(spark)
     sales = read_table(spark, odd_shop, "till_transactions").where(F.col("txn_ts").isNotNull())
     folds = sales.select("txn_ts", "transaction_id", splits.fold_number(sales, 5)).distinct()
     numbers = [number for *_, number in sorted(folds.collect())]

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.expected import assert_matches_sql, assert_same_rows, run_sql, sql_of
-from tests.stops import stopped_at
 from tillwatch.errors import MissingModelError, MissingSourceError
 from tillwatch.jobs import JOBS
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming import gauges, serving
 from tillwatch.streaming.runner import Pace
 
+FEED, LOG = "live_transactions", "service_calls"
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
@@ -27,21 +27,21 @@ def _deliver_in_files(folder, table: str, files: int = 3):
 @pytest.mark.parametrize(
     "job, table, stop, committed",
     [
-        ("replay_live_files", "live_files", "errors/batch_id=1", False),
-        ("stream_dedupe_transactions", "live_transactions", "accepted/batch_id=1", True),
-        ("stream_rolling_features", "live_transactions", "features/batch_id=2", False),
-        ("stream_cashier_feature_store", "live_transactions", "cashiers/version=1", True),
-        ("stream_score_transactions", "live_transactions", "decisions/batch_id=1", True),
-        ("stream_route_alerts", "service_calls", "alerts/batch_id=1", False),
-        ("stream_risk_level_counts", "service_calls", "risk_level_counts/version=1", True),
-        ("stream_throughput", "service_calls", "open/version=2", True),
-        ("stream_latency_p95", "service_calls", "open/version=2", False),
-        ("stream_score_heatmap", "service_calls", "windows/batch_id=3", False),
+        ("replay_live_files", "live_files", "replay/errors/batch_id=1", False),
+        ("stream_dedupe_transactions", FEED, "dedupe/accepted/batch_id=1", True),
+        ("stream_rolling_features", FEED, "rolling/features/batch_id=2", False),
+        ("stream_cashier_feature_store", FEED, "feature_store/cashiers/version=1", True),
+        ("stream_score_transactions", FEED, "scoring/decisions/batch_id=1", True),
+        ("stream_route_alerts", LOG, "routed/alerts/batch_id=1", False),
+        ("stream_risk_level_counts", LOG, "risk_level_counts/version=1", True),
+        ("stream_throughput", LOG, "throughput/open/version=2", True),
+        ("stream_latency_p95", LOG, "latency/open/version=2", False),
+        ("stream_score_heatmap", LOG, "heatmap/windows/batch_id=3", False),
     ],
 )
-def test_resumes_after_a_stop(spark, tmp_path, job, table, stop, committed):
+def test_resumes_after_a_stop(spark, stopped_at, tmp_path, job, table, stop, committed):
     data_dir = _deliver_in_files(tmp_path / "in", table, files=4)
-    with stopped_at(stop, committed):
+    with stopped_at(tmp_path / stop, committed):
         JOBS[job](spark, data_dir, tmp_path, pace=FILE_BY_FILE)
     assert_matches_sql(job, JOBS[job](spark, data_dir, tmp_path, pace=FILE_BY_FILE), data_dir)
 
@@ -61,17 +61,17 @@ def test_second_run_takes_only_the_new_files(spark, tmp_path, job, table):
     assert_matches_sql(job, JOBS[job](spark, data_dir, tmp_path), data_dir)
 
 
-@pytest.mark.parametrize("stop", ["responses/batch_id=0", "responses/batch_id=1"])
-def test_rollout_resumes_on_either_side_of_the_switch(spark, odd_shop, tmp_path, stop):
-    with stopped_at(stop):
+@pytest.mark.parametrize("stop", ["rollout/responses/batch_id=0", "rollout/responses/batch_id=1"])
+def test_rollout_resumes_on_either_side_of_the_switch(spark, stopped_at, odd_shop, tmp_path, stop):
+    with stopped_at(tmp_path / stop):
         serving.stream_model_rollout(spark, odd_shop, tmp_path)
     responses = serving.stream_model_rollout(spark, odd_shop, tmp_path)
     assert_matches_sql("stream_model_rollout", responses, odd_shop)
 
 
-def test_service_counts_each_response_once_across_a_stop(spark, tmp_path):
+def test_service_counts_each_response_once_across_a_stop(spark, stopped_at, tmp_path):
     data_dir, out = _deliver_in_files(tmp_path / "in", "score_requests"), Outputs(spark, tmp_path)
-    with stopped_at("responses/batch_id=1"):
+    with stopped_at(tmp_path / "serving/responses/batch_id=1"):
         serving.serve_score_requests(spark, data_dir, tmp_path, pace=FILE_BY_FILE)
     answers = serving.serve_score_requests(spark, data_dir, tmp_path, pace=FILE_BY_FILE)
     assert_matches_sql("serve_score_requests", answers, data_dir)

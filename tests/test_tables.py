@@ -74,5 +74,6 @@ def test_only_the_steps_made_inside_a_block_are_removed(spark):
     kept = step_folder()
     with temporary_steps(spark):
         temporary = [step_folder(), *concurrently(spark, step_folder)]
-    assert kept.is_relative_to(urlparse(spark.conf.get(CHECKPOINT_DIR)).path) and kept.exists()
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    assert kept.is_relative_to(urlparse(shared).path) and kept.exists()
     assert not any(folder.exists() for folder in temporary)

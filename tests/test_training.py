@@ -6,6 +6,7 @@ import pytest
 
 from tests import made_up
 from tests.expected import assert_same_rows, average_precision, run_sql
+from tests.sizes import as_if_huge
 from tillwatch.jobs import JOBS
 from tillwatch.models.boosting import BoostingSettings
 from tillwatch.models.forest import ForestSettings
@@ -173,6 +174,7 @@ def test_tuning_picks_and_saves_the_best_depth(spark, small_shop, tmp_path):
         ("boosting_learning_curve", FEW_TREES, "average_precision"),
     ],
 )
-def test_odd_rows_are_trained_on(spark, odd_shop, as_if_huge, job, settings, always_set):
+def test_odd_rows_are_trained_on(spark, odd_shop, job, settings, always_set):
+    spark = as_if_huge(spark)
     values = _frame(JOBS[job](spark, odd_shop, **settings))[always_set]
     assert len(values) and np.isfinite(values).all()

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.sizes import at_either_size
 from tillwatch.operators.two_orders import sums_of_lower_ranks, totals_in_two_orders
 
 
@@ -20,7 +21,9 @@ def test_sums_of_lower_ranks(ranks):
     assert sums_of_lower_ranks(np.array(ranks), np.array([weights]))[0].tolist() == expected
 
 
-def test_totals_when_the_orders_are_unrelated(spark, at_either_size):
+@at_either_size
+def test_totals_when_the_orders_are_unrelated(spark, sized):
+    spark = sized(spark)
     random = Random(0)
     rows = [
         (random.choice("aaabbc"), first, second, random.randrange(-9, 10))

@@ -1,9 +1,14 @@
 """The whole way from a raw history to decisions: as one job, and step by step from the shell."""
 
+import logging
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.expected import assert_same_rows, average_precision, run_sql
-from tests.stops import stopped_at
 from tillwatch import cli
 from tillwatch.errors import MissingSourceError
 from tillwatch.jobs import JOBS
@@ -31,8 +36,8 @@ def test_models_trained_on_the_past_rank_the_live_frauds_first(spark, small_shop
     assert average_precision(labelled.is_fraud, labelled.risk_score) >= 0.65
 
 
-def test_chain_resumes_at_the_first_unfinished_stage(spark, odd_shop, tmp_path):
-    with stopped_at("model_trees/version=0"):
+def test_chain_resumes_at_the_first_unfinished_stage(spark, stopped_at, odd_shop, tmp_path):
+    with stopped_at(tmp_path / "model_trees/version=0"):
         retrain_and_score_live(spark, odd_shop, tmp_path, **SMALL_MODELS)
     scores = retrain_and_score_live(spark, odd_shop, tmp_path, **SMALL_MODELS)
     assert sorted(row.transaction_id for row in scores.collect()) == _live_ids(odd_shop)
@@ -75,11 +80,26 @@ def test_report_is_stored_and_shown_with_its_options_applied(spark, odd_shop, tm
     assert "sample_no" in capsys.readouterr().out
 
 
-def test_missing_input_ends_the_command_with_one_line(spark, tmp_path):
+def test_missing_input_ends_the_command_with_one_line(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "tillwatch")
     with pytest.raises(SystemExit, match="load_till_exports: Source table till_export_lines is"):
         cli.main(["load_till_exports", str(tmp_path), str(tmp_path)])
 
 
+def test_command_runs_on_a_spark_without_any_configuration(odd_shop, tmp_path):
+    finished = subprocess.run(
+        [sys.executable, "-m", "tillwatch", "integrity_scores", odd_shop, tmp_path],
+        cwd=Path(cli.__file__).parents[1],
+        env=os.environ | {"SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)},
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert finished.returncode == 0, finished.stderr
+    assert list(tmp_path.glob("results/integrity_scores/version=0/*.parquet"))
+    assert list(tmp_path.glob("tillwatch-*")) and not list(tmp_path.rglob("step-*"))
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["--help"])

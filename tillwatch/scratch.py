@@ -24,13 +24,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _default_root(spark: SparkSession) -> str:
-    if root := spark.sparkContext.getCheckpointDir():
-        return root
-    if not is_local(spark):
-        raise JobError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    root = tempfile.mkdtemp(prefix="tillwatch-")
-    spark.conf.set(CHECKPOINT_DIR, root)
-    return root
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not is_local(spark):
+            raise JobError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+    return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
