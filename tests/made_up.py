@@ -30,11 +30,12 @@ def write_table(folder: Path, name: str, rows: list[dict], without: tuple = ())
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    file = table / f"delivery-{number:03}.parquet"
+    hidden = table / ".arriving"
     content = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
-    pq.write_table(content.drop_columns(list(without)), file)
+    pq.write_table(content.drop_columns(list(without)), hidden)
     # Streams take files in the order of their modification times.
-    os.utime(file, (number + 1e9, number + 1e9))
+    os.utime(hidden, (number + 1e9, number + 1e9))
+    hidden.rename(table / f"delivery-{number:03}.parquet")
     return folder
 
 

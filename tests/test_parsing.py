@@ -58,9 +58,9 @@ def test_requests_are_judged_as_python_would(spark):
     bodies += [f"{_BODY}]", _BODY.replace("item", "ITEM"), _BODY.replace("NaN", 'x\\"' * 100_000)]
     bodies += [f'{_BODY[:-1]}, "{name}": {value}}}' for name in REQUEST.names for value in _VALUES]
     bodies += [*_VALUES, *_mutations(_BODY, 3000), *_mutations(_BODY.replace('\\"', ""), 3000)]
-    raw = spark.createDataFrame([(body,) for body in bodies], "request_body string")
+    raw = spark.createDataFrame(list(enumerate(bodies)), "request_id long, request_body string")
     for request in parse_requests(raw).collect():
-        fields = _loads(request.request_body)
+        fields = _loads(bodies[request.request_id])
         if not isinstance(fields, dict):
             assert (request.reasons, request.transaction_id) == (["body"], None), request
             continue

@@ -70,7 +70,7 @@ def test_points_at_finds_the_rows_that_sorting_would(spark, sized):
         return [0, size // 2, size // 2, size - 1, size]
 
     rows = readings.where("place is not null")
-    found = Slices(rows, ["key"], ["place"]).points_at(rows.union(rows), positions)
+    found = Slices(rows, ["key"], ["place"]).points_at(rows.union(rows), positions, repeats=True)
     groups = rows.groupBy("key").agg(F.sort_array(F.collect_list("place"))).collect()
     for key, places in groups:
         expected = [places[position] for position in positions(len(places))[:-1]]

@@ -63,7 +63,8 @@ def test_random_choice_depends_on_the_seed_only(spark, odd_shop, tmp_path, job):
 def test_folds_are_consecutive_and_equal(spark, odd_shop, sized):
     spark = sized(spark)
     sales = read_table(spark, odd_shop, "till_transactions").where(F.col("txn_ts").isNotNull())
-    folds = sales.select("txn_ts", "transaction_id", splits.fold_number(sales, 5)).distinct()
+    fold = splits.fold_number(sales, 5, repeats=True)
+    folds = sales.select("txn_ts", "transaction_id", fold).distinct()
     numbers = [number for *_, number in sorted(folds.collect())]
     assert numbers == [5 * position // len(numbers) for position in range(len(numbers))]
 

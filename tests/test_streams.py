@@ -1,5 +1,8 @@
 """Streams give the same result in many micro-batches, across a stop, as in one."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tests.expected import assert_matches_sql, assert_same_rows, run_sql, sql_of
 from tillwatch.errors import MissingModelError, MissingSourceError
 from tillwatch.jobs import JOBS
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming import gauges, serving
+from tillwatch.streaming import gauges, live, serving
 from tillwatch.streaming.runner import Pace
 
 FEED, LOG = "live_transactions", "service_calls"
@@ -89,6 +92,22 @@ def test_service_counts_each_response_once_across_a_stop(spark, stopped_at, tmp_
     assert all(row.reasons and row.request_body == bodies[row.request_id] for row in quarantined)
 
 
+def test_running_stream_picks_up_new_files(spark, tmp_path):
+    session, feed = spark.newSession(), made_up.arrivals()
+    data_dir = made_up.write_table(tmp_path / "in", FEED, feed[:200])
+    pace = Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live.stream_dedupe_transactions, session, data_dir, tmp_path, pace=pace)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = session.streams.active
+        query.processAllAvailable()
+        made_up.write_table(data_dir, FEED, feed[200:])
+        query.processAllAvailable()
+        query.stop()
+    assert_matches_sql("stream_dedupe_transactions", job.result(), data_dir)
+
+
 def test_only_complete_windows_are_stored(spark, odd_shop, tmp_path):
     calls = made_up.service_calls()
     morning = [call for call in calls if call["logged_at"] < made_up.START + 3.9 * made_up.HOUR]

@@ -103,9 +103,10 @@ class Registry:
     def trees(self) -> DataFrame:
         return read_table(self._spark, self._folder, "model_trees")
 
-    def in_stage(self, stage: str) -> RunModels:
-        """The models of the newest run in a stage."""
-        return self._models(self._newest_run(F.col("stage") == stage, f"in stage {stage}"))
+    def in_stage(self, *stages: str) -> RunModels:
+        """The models of the newest run that is in one of the stages."""
+        description = f"in stage {' or '.join(stages)}"
+        return self._models(self._newest_run(F.col("stage").isin(*stages), description))
 
     def models(self, run_id: int) -> RunModels:
         return self._models(self._run(run_id))

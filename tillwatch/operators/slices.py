@@ -41,6 +41,7 @@ def _slice_count(points: DataFrame, rows: int) -> int:
 
 
 def _as_uncut(rows: DataFrame, name: str = SLICE) -> DataFrame:
+    """Put all rows in slice 0. Spark warns about every window whose only key is a literal."""
     return with_columns_once(rows, {name: F.lit(0)})
 
 
@@ -187,13 +188,16 @@ class Slices:
         per_slice = self.divide(cut_rows).groupBy(*self._keys, SLICE).agg(*aggregates)
         return per_slice.select(SLICE, packed.alias("_summary"))
 
-    def points_at(self, rows: DataFrame, positions: Callable[[int], Iterable[int]]) -> list[Row]:
-        """The keys and order values at some positions of a few groups, copies counting once.
+    def points_at(
+        self, rows: DataFrame, positions: Callable[[int], Iterable[int]], *, repeats: bool = False
+    ) -> list[Row]:
+        """The keys and order values at some positions of each group; there must be few groups.
 
         ``positions`` lists them, from 0, for a group of a given size. Only the slices that hold
         them are sorted. A position that is listed twice is returned twice.
         """
-        points = self.divide(rows.select(*self._point_type.names)).distinct()
+        points = self.divide(rows.select(*self._point_type.names))
+        points = points.distinct() if repeats else points
         sizes = defaultdict(dict)
         for *group, number, size in points.groupBy(*self._keys, SLICE).count().collect():
             sizes[tuple(group)][number] = size

@@ -3,7 +3,8 @@
 Each part is a range of positions in a total order: by time, or by a seeded hash of the transaction
 id for a random choice that no retry, row order or file layout can change. The functions here find
 the first sale of each part and return a column that compares any sale with those, so the table
-itself is neither sorted nor shuffled. Copies of a sale count once and land in the same part.
+itself is neither sorted nor shuffled. With ``repeats``, the sales may hold copies, which count
+once and land in the same part. The sales are read more than once.
 """
 
 import math
@@ -37,12 +38,14 @@ def _part_number(
     sales: DataFrame,
     rank: Column,
     starts: Callable[[int], Iterable[int]],
+    repeats: bool,
     strata: Sequence[str] = (),
 ) -> Column:
     """A sale's part, from 0. ``starts`` says where parts 1, 2, ... begin in a stratum of a size."""
     ranked = sales.withColumn("rank", rank)
+    slices = Slices(ranked, strata, ["rank", "transaction_id"])
     number = F.lit(0)
-    for first in Slices(ranked, strata, ["rank", "transaction_id"]).points_at(ranked, starts):
+    for first in slices.points_at(ranked, starts, repeats=repeats):
         wins_tie = F.col("transaction_id") >= first.transaction_id
         reached = (rank > first.rank) | ((rank == first.rank) & wins_tie)
         for name in strata:
@@ -51,36 +54,41 @@ def _part_number(
     return number
 
 
-def is_live(sales: DataFrame, history_share: Fraction = HISTORY_SHARE) -> Column:
+def is_live(
+    sales: DataFrame, history_share: Fraction = HISTORY_SHARE, *, repeats: bool = False
+) -> Column:
     """False for the earliest ``history_share`` of the sales, rounded down; true for the rest."""
-    return _part_number(sales, time_rank(), lambda n: [math.floor(n * history_share)]) == 1
+    return _part_number(sales, time_rank(), lambda n: [math.floor(n * history_share)], repeats) == 1
 
 
-def fold_number(sales: DataFrame, folds: int) -> Column:
+def fold_number(sales: DataFrame, folds: int, *, repeats: bool = False) -> Column:
     """Divides the sales into consecutive periods of equal size, numbered from 0."""
 
     def starts(size: int) -> list[int]:
         return [math.ceil(size * Fraction(fold, folds)) for fold in range(1, folds)]
 
-    return _part_number(sales, time_rank(), starts)
+    return _part_number(sales, time_rank(), starts, repeats)
 
 
-def is_held_out(sales: DataFrame, share: Fraction = HELD_OUT_SHARE, seed: int = SEED) -> Column:
+def is_held_out(
+    sales: DataFrame, share: Fraction = HELD_OUT_SHARE, seed: int = SEED, *, repeats: bool = False
+) -> Column:
     """True for a random ``share`` of each class of labelled sales, to the nearest whole sale."""
-
-    def starts(size: int) -> list[int]:
-        return [round(size * share)]
-
-    return _part_number(sales.where(is_labelled()), _random_rank(seed), starts, ["is_fraud"]) == 0
+    labelled, rank = sales.where(is_labelled()), _random_rank(seed)
+    return _part_number(labelled, rank, lambda n: [round(n * share)], repeats, ["is_fraud"]) == 0
 
 
 def sample_number(
-    sales: DataFrame, shares: Sequence[Fraction] = AUDIT_SHARES, seed: int = SEED
+    sales: DataFrame,
+    shares: Sequence[Fraction] = AUDIT_SHARES,
+    seed: int = SEED,
+    *,
+    repeats: bool = False,
 ) -> Column:
     """Draws disjoint random ``shares`` of the sales, numbered from 1; null for all other sales."""
 
     def starts(size: int) -> Iterable[int]:
         return accumulate(math.floor(size * share) for share in shares)
 
-    part = _part_number(sales, _random_rank(seed), starts)
+    part = _part_number(sales, _random_rank(seed), starts, repeats)
     return F.when(part < len(shares), part + 1)

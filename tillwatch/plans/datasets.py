@@ -22,6 +22,7 @@ __all__ = [
     "profile_transactions",
     "split_history_and_live",
     "stratified_train_test_split",
+    "preview_split_sizes",
     "disjoint_audit_samples",
     "renumber_transactions",
 ]
@@ -69,7 +70,7 @@ def split_history_and_live(
     seconds only. Returns both as they read back, and reports their sizes.
     """
     sales = with_finite_measures(read_table(spark, data_dir, "till_transactions"))
-    is_live, out = splits.is_live(sales, history_share), Outputs(spark, out_dir)
+    is_live, out = splits.is_live(sales, history_share, repeats=True), Outputs(spark, out_dir)
     written = {"history": Observation(), "live": Observation()}
 
     def export(rows: DataFrame, destination: str, file_format: FileFormat) -> DataFrame:
@@ -102,14 +103,36 @@ def stratified_train_test_split(
     Replaces ``train_test_split`` and reports the size of each side by class.
     """
     labelled = read_table(spark, data_dir, "till_transactions").where(is_labelled())
-    side = F.when(splits.is_held_out(labelled, test_share, seed), "test").otherwise("train")
-    sides = labelled.select("transaction_id", "is_fraud").distinct().withColumn("split_side", side)
+    labels = materialize(labelled.select("transaction_id", "is_fraud").distinct())
+    side = F.when(splits.is_held_out(labels, test_share, seed), "test").otherwise("train")
     out = Outputs(spark, out_dir)
-    stored = out.snapshot("train_test_split").replace(sides)
+    stored = out.snapshot("train_test_split").replace(labels.withColumn("split_side", side))
     out.report("split_sizes", stored.groupBy("split_side", "is_fraud").count())
     return stored
 
 
+def preview_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each part will hold after both splits, to see if there are enough frauds to train.
+
+    The parts are 'live', and the history's 'train', 'test' and 'unlabelled' sales. The imbalance
+    ratio of 'train' is the weight that training will give to each fraud.
+    """
+    history = read_table(spark, data_dir, "till_transactions")
+    sales = materialize(history.select("transaction_id", "txn_ts", "is_fraud").distinct())
+    is_live = splits.is_live(sales)
+    side = F.when(splits.is_held_out(sales.where(~is_live)), "test").otherwise("train")
+    part = F.when(is_live, "live").when(is_labelled(), side).otherwise("unlabelled")
+    return (
+        sales.groupBy(part.alias("part"))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+            F.count_if(F.col("is_fraud") == 0).alias("legitimate"),
+        )
+        .withColumn("imbalance_ratio", F.try_divide("legitimate", "frauds"))
+    )
+
+
 def disjoint_audit_samples(
     spark: SparkSession,
     data_dir: str,
@@ -120,7 +143,7 @@ def disjoint_audit_samples(
     """Draw audit samples of 1%, 0.5% and 0.5% of the sales that share no transaction."""
     sales = read_table(spark, data_dir, "till_transactions")
     return (
-        sales.withColumn("sample_no", splits.sample_number(sales, shares, seed))
+        sales.withColumn("sample_no", splits.sample_number(sales, shares, seed, repeats=True))
         .where(F.col("sample_no").isNotNull())
         .select("transaction_id", "sample_no", "cashier_id", "txn_ts")
         .distinct()

@@ -26,6 +26,21 @@ SELECT * REPLACE (if(destination = 'live', date_trunc('second', txn_ts), txn_ts)
 FROM routed
 """
 
+PREVIEW_SPLIT_SIZES = f"""
+WITH parts AS (
+    SELECT is_fraud,
+           CASE WHEN destination = 'live' THEN 'live'
+                WHEN (is_fraud IN (0, 1)) IS NOT TRUE THEN 'unlabelled'
+                WHEN row_number() OVER class <= round(count(*) OVER class / 5) THEN 'test'
+                ELSE 'train' END AS part
+    FROM ({SPLIT_HISTORY_AND_LIVE})
+    WINDOW class AS (PARTITION BY destination, is_fraud))
+SELECT part, count(*) AS transactions, count(*) FILTER (is_fraud = 1) AS frauds,
+       count(*) FILTER (is_fraud = 0) AS legitimate,
+       legitimate / nullif(frauds, 0) AS imbalance_ratio
+FROM parts GROUP BY part
+"""
+
 RENUMBER_TRANSACTIONS = f"""
 WITH {sql.SALES}
 SELECT transaction_id, txn_ts,

@@ -79,10 +79,8 @@ def walk_forward_backtest(
     Replaces ``backtest_scores`` and reports the average precision of each period.
     """
     timed = read_table(spark, data_dir, "till_transactions").where(F.col("txn_ts").isNotNull())
-    rolled, fold_no = concurrently(
-        spark, partial(with_trailing_hour, timed), partial(splits.fold_number, timed, folds)
-    )
-    sales, fold = materialize(rolled.withColumn("fold_no", fold_no)), F.col("fold_no")
+    rolled = materialize(with_trailing_hour(timed))
+    sales, fold = rolled.withColumn("fold_no", splits.fold_number(rolled, folds)), F.col("fold_no")
 
     def score_fold(number: int) -> DataFrame:
         past = sales.where(fold < number)

@@ -33,13 +33,8 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled feature rows to train on, and the fifth of each class that is held out."""
-    labels = "features" if find_table(spark, data_dir, "features") else "till_transactions"
-    features, held_out = concurrently(
-        spark,
-        partial(training_features, spark, data_dir),
-        partial(is_held_out, read_table(spark, data_dir, labels)),
-    )
-    rows = features.where(is_labelled()).withColumn("held_out", held_out)
+    features = training_features(spark, data_dir)
+    rows = features.where(is_labelled()).withColumn("held_out", is_held_out(features))
     return rows.where(~F.col("held_out")), rows.where("held_out")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import buckets, calls
+from tillwatch.functions import buckets, calls, risk
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.times import HOUR, MINUTE, floor_to, from_micros, per_second, to_micros
 from tillwatch.operators import counters
@@ -21,6 +21,7 @@ __all__ = [
     "scraped_latency_p95",
     "scraped_risk_level_totals",
     "scraped_score_heatmap",
+    "scoring_outcome_totals",
     "risk_score_histogram",
     "approx_latency_percentiles",
     "latency_breach_periods",
@@ -123,6 +124,21 @@ def scraped_score_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scoring_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each day's scoring calls: successes by risk level and action, errors by status."""
+    succeeded = F.col("http_status").eqNullSafe(calls.HTTP_OK)
+    keys = ["call_day", "succeeded", "http_status", "risk_level", "action"]
+    return (
+        read_table(spark, data_dir, "service_calls")
+        .where(F.col("route") == calls.SCORING_ROUTE)
+        .withColumn("risk_score", calls.logged_risk_score())
+        .withColumns({"call_day": F.col("called_at").cast("date"), "succeeded": succeeded})
+        .withColumns(risk.decision())
+        .groupBy(*keys)
+        .agg(F.count_distinct("call_id").alias("calls"))
+    )
+
+
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the logged risk scores in the monitoring buckets, cumulatively and per band."""
     return (

@@ -84,6 +84,16 @@ FROM (SELECT window_end, series_label, bound, sum(increase) / 300 AS cumulative_
 WINDOW upwards AS (PARTITION BY window_end ORDER BY bound, series_label)
 """
 
+SCORING_OUTCOME_TOTALS = f"""
+WITH {sql.CALLS}
+SELECT called_at::DATE AS call_day, (http_status = 200) IS TRUE AS succeeded, http_status,
+       CASE WHEN risk_score IS NOT NULL THEN {sql.level_of("risk_score")} END AS risk_level,
+       CASE WHEN risk_score IS NOT NULL THEN {sql.action_of("risk_score")} END AS action,
+       count(*) AS calls
+FROM calls WHERE route = '/v1/predict'
+GROUP BY ALL
+"""
+
 RISK_SCORE_HISTOGRAM = f"""
 WITH {sql.CALLS}
 SELECT upper_bound, cumulative_count,

@@ -11,7 +11,7 @@ from tillwatch.errors import JobError
 from tillwatch.models.boosting import BoostingSettings
 from tillwatch.models.forest import ForestSettings
 from tillwatch.models.ledger import record_runs
-from tillwatch.models.registry import STAGING, Registry
+from tillwatch.models.registry import PRODUCTION, STAGING, Registry
 from tillwatch.operators import splits
 from tillwatch.operators.baselines import cashier_baselines
 from tillwatch.operators.features import enrich, is_labelled
@@ -52,7 +52,8 @@ class _Chain:
 
     def split(self) -> DataFrame:
         sales = read_table(self.spark, self.data_dir, "till_transactions")
-        return self._store_both(sales.distinct(), splits.is_live(sales), "history", "live")
+        is_live = splits.is_live(sales, repeats=True)
+        return self._store_both(sales.distinct(), is_live, "history", "live")
 
     def features(self) -> DataFrame:
         history, live = (
@@ -81,7 +82,7 @@ class _Chain:
     def score(self) -> DataFrame:
         live = self.out.snapshot("live_features")
         feed = stream_source(self.spark, Source(live.location(), FEATURES), Pace())
-        models = Registry(self.spark, self.out.root).in_stage(STAGING)
+        models = Registry(self.spark, self.out.root).in_stage(STAGING, PRODUCTION)
         decisions = models.decide(feed).select(
             "transaction_id", "is_fraud", "fraud_prob", "anomaly_score", "risk_score", "risk_level"
         )

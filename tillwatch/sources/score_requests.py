@@ -19,6 +19,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Add the typed request fields and the verdict to a batch or stream of ``request_body`` rows.
 
     A field that does not fit its type is null. The rolling fields are optional and default to 0.
+    Only rejected requests keep their body.
     """
     marked = with_columns_once(requests, {"_marked": json_text.mark(F.col("request_body"))})
     parsed = with_columns_once(
@@ -28,8 +29,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     values = {f.name: json_text.field_value(body, f.name, f.dataType) for f in REQUEST}
     for name in ROLLING_INPUTS:
         values[name] = F.when(json_text.has_field(body, name), values[name]).otherwise(0.0)
-    typed = with_columns_once(parsed, values)
-    return with_verdict(typed, body.isNotNull()).drop("_marked", "_body")
+    judged = with_verdict(with_columns_once(parsed, values), body.isNotNull())
+    rejected_body = F.when(~F.col("accepted"), F.col("request_body"))
+    return judged.withColumn("request_body", rejected_body).drop("_marked", "_body")
 
 
 def accepted_requests(parsed: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, with its typed values and its ``reasons`` to fail.
 
     The reason is ``shape`` if the line cannot be matched to its file's header; otherwise the
-    offending columns are listed under their header names. A loadable line has no reasons.
+    offending columns are listed under their header names. A loadable line has no reasons, and
+    its ``line_text`` is not kept.
     """
     lines = lines.where(~F.col("line_text").isin("", "\r"))
     body = Lookup(_headers(lines), "file_name").join(spread(lines.where(F.col("line_no") != 1)))
@@ -59,8 +60,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
     fits_header = F.array_size("_fields") == F.col("_width")
     reasons = F.when(fits_header, names_where(offends)).otherwise(F.array(F.lit("shape")))
-    return with_columns_once(split.withColumns(texts), values).select(
-        "file_name", "line_no", "line_text", *TRANSACTIONS.names, reasons.alias("reasons")
+    return (
+        with_columns_once(split.withColumns(texts), values)
+        .withColumn("reasons", reasons)
+        .withColumn("line_text", F.when(F.size("reasons") > 0, F.col("line_text")))
+        .select("file_name", "line_no", "line_text", *TRANSACTIONS.names, "reasons")
     )
 
 

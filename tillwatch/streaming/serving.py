@@ -68,11 +68,9 @@ def serve_score_requests(
             lambda: bands.add_counts(histogram, ["upper_bound"], batch_id),
         )
 
-    rejected_body = F.when(~F.col("accepted"), F.col("request_body")).alias("request_body")
-    decided = models.decide(enrich(requests, baselines)).select(
-        "request_id", "received_at", rejected_body, *_VERDICT
-    )
-    for_each_batch(decided, store, out, "serving", pace)
+    decided = models.decide(enrich(requests, baselines))
+    verdicts = decided.select("request_id", "received_at", "request_body", *_VERDICT)
+    for_each_batch(verdicts, store, out, "serving", pace)
     answers = responses.read().withColumn("accepted", F.lit(True))
     refusals = quarantine.read().select("request_id", F.lit(False).alias("accepted"))
     return refusals.unionByName(answers, allowMissingColumns=True)
