@@ -11,7 +11,6 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -64,8 +63,8 @@ class Slices:
         rows = points.count()
         self.count = _slice_count(points, rows)
         self._cuts = self._choose_cuts(points, rows) if self.count > 1 else []
-        self._cut_groups = {cut[: len(keys)] for cut in self._cuts}
-        self._starts = sorted([*self._cut_groups, *self._cuts], key=_nulls_first)
+        group_starts = {cut[: len(keys)] for cut in self._cuts}
+        self._starts = sorted([*group_starts, *self._cuts], key=_nulls_first)
 
     def _choose_cuts(self, points: DataFrame, rows: int) -> list[Row]:
         fraction = min(1.0, self.count * _SAMPLED_ROWS_PER_SLICE / rows)
@@ -82,17 +81,6 @@ class Slices:
     def has_cuts(self) -> bool:
         return bool(self._cuts)
 
-    @cached_property
-    def _in_cut_group(self) -> Column:
-        if not self._keys:
-            return F.lit(True)
-        fields = [self._point_type[key] for key in self._keys]
-        literals = [
-            F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(group, fields)))
-            for group in self._cut_groups
-        ]
-        return F.struct(*self._keys).isin(literals)
-
     def with_number(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
         """Add a row's slice as ``name``, or the one it would be in with other ``order`` values.
 
@@ -102,12 +90,17 @@ class Slices:
         if not self.has_cuts:
             return _as_uncut(rows, name)
         point = F.struct(*self._keys, *(order or self._order)).cast(self._point_type)
-        search = rows.withColumns({"_point": F.when(self._in_cut_group, point), "_node": F.lit(0)})
+        search = rows.withColumns({"_point": point, "_node": F.lit(0)})
         for level in reversed(range(len(self._starts).bit_length())):
             pivots = self._as_array(self._starts[2**level - 1 :: 2 ** (level + 1)])
             reached = F.when(F.get(pivots, "_node") <= F.col("_point"), 1).otherwise(0)
             search = search.withColumn("_node", 2 * F.col("_node") + reached)
-        return with_columns_once(search, {name: F.col("_node")}).drop("_point", "_node")
+
+        # A row of an uncut group ends up behind a start that belongs to another group.
+        number, start = F.col("_node"), F.get(self._as_array(self._starts), F.col("_node") - 1)
+        for key in self._keys:
+            number = F.when(start[key].eqNullSafe(F.col(key)), number).otherwise(0)
+        return with_columns_once(search, {name: number}).drop("_point", "_node")
 
     def _as_array(self, points: Sequence[tuple]) -> Column:
         records = [dict(zip(self._point_type.names, point)) for point in points]
@@ -136,9 +129,9 @@ class Slices:
         return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
     def cut_rows(self, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
-        """The rows of the cut groups, without copies if there are ``repeats``."""
-        rows = rows.where(self._in_cut_group)
-        return rows.dropDuplicates(self._point_type.names) if repeats else rows
+        """The rows of the cut groups with their slice, without copies if there are ``repeats``."""
+        rows = self.divide(rows).where(F.col(SLICE) > 0)
+        return rows.dropDuplicates([SLICE, *self._point_type.names]) if repeats else rows
 
     def scan(
         self,
@@ -185,7 +178,7 @@ class Slices:
         slices_of_group = Window.partitionBy(*self._keys, F.col(SLICE) > 0).orderBy(SLICE)
         handed_on = _window_columns(slices_of_group, -1, *subtotals)
         packed = F.struct(*(value.alias(name) for name, value in handed_on.items()))
-        per_slice = self.divide(cut_rows).groupBy(*self._keys, SLICE).agg(*aggregates)
+        per_slice = cut_rows.groupBy(*self._keys, SLICE).agg(*aggregates)
         return per_slice.select(SLICE, packed.alias("_summary"))
 
     def points_at(

@@ -97,7 +97,7 @@ def _visitors(timed: DataFrame, slices: Slices, all_peers: bool) -> DataFrame:
     it counts for every row, so there one subtotal stands in for all sales with the same reach.
     """
     sold, before_any_id = F.col(_SOLD), F.lit(None)
-    sales = slices.with_number(slices.cut_rows(timed.where(has_hour())), "home")
+    sales = slices.cut_rows(timed.where(has_hour())).withColumnRenamed(SLICE, "home")
     sales = slices.with_number(sales, "last", sold + HOUR, before_any_id)
     if all_peers:
         sales = slices.with_number(sales, "first", sold, before_any_id)

@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.slices import Slices
 
 _FIRST, _SECOND = "_first_slice", "_second_slice"
@@ -32,30 +31,29 @@ def totals_in_two_orders(
     """
     by_first = Slices(rows, [key], first)
     tasks = max(by_first.count, rows.sparkSession.sparkContext.defaultParallelism)
-    if not by_first.has_cuts:
-        return _solve_segments(rows, [key], first, second, amounts, tasks, with_own=True)
-
-    sliced = by_first.with_number(rows, _FIRST)
-    nearby = _solve_segments(sliced, [key, _FIRST], first, second, amounts, tasks, with_own=True)
-
-    cut_rows = by_first.cut_rows(sliced).select(key, _FIRST, *second, *amounts)
-    cut_rows = Slices(rows, [key], second).with_number(cut_rows, _SECOND)
-    distant = _solve_segments(
-        cut_rows.unionByName(_subtotals(cut_rows, key, amounts), allowMissingColumns=True),
-        [key, _SECOND],
-        [_FIRST],
-        second,
-        amounts,
-        tasks,
-        with_own=False,
-    ).select(key, *second, F.struct(*amounts).alias("_distant"))
+    sliced = by_first.with_number(rows, _FIRST).withColumns(
+        {_preceding(name): F.lit(0).cast("long") for name in amounts}
+    )
+    if by_first.has_cuts:
+        is_cut = F.col(_FIRST) > 0
+        cut_rows = Slices(rows, [key], second).with_number(sliced.where(is_cut), _SECOND)
+        stand_ins = _subtotals(cut_rows, key, amounts)
+        together = cut_rows.unionByName(stand_ins, allowMissingColumns=True)
+        solved = _add_preceding(together, [key, _SECOND], [_FIRST], second, amounts, tasks)
+        real_rows = solved.where(F.col(second[0]).isNotNull()).drop(_SECOND)
+        sliced = sliced.where(~is_cut).unionByName(real_rows)
     return (
-        nearby.join(distant, [key, *second], "left")
-        .withColumns({name: F.col(name) + or_zero(f"_distant.{name}") for name in amounts})
+        _add_preceding(sliced, [key, _FIRST], first, second, amounts, tasks)
+        .withColumns({name: F.col(name) + F.col(_preceding(name)) for name in amounts})
         .select(*rows.columns)
     )
 
 
+def _preceding(amount: str) -> str:
+    """The column that gathers what the rows before a row hold of an amount."""
+    return f"_preceding_{amount}"
+
+
 def _subtotals(rows: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
     """For each slice of the second order, what the ones before it hold of each first slice."""
     cells = rows.groupBy(key, _FIRST, _SECOND).agg(*(F.sum(name).alias(name) for name in amounts))
@@ -73,16 +71,15 @@ def _subtotals(rows: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
     )
 
 
-def _solve_segments(
+def _add_preceding(
     rows: DataFrame,
     segment: Sequence[str],
     first: Sequence[str],
     second: Sequence[str],
     amounts: Sequence[str],
     tasks: int,
-    with_own: bool,
 ) -> DataFrame:
-    """Solve every segment on its own. Rows that tie in ``first`` do not precede each other."""
+    """Add what precedes a row within its segment. Of rows that tie in ``first``, none precedes."""
 
     def solve(table: pa.Table) -> pa.Table:
         # Segments descend in one order and ascend in the other, so none precedes another.
@@ -92,8 +89,9 @@ def _solve_segments(
         table = latest_first.take(by_first)
         weights = np.stack([table[name].to_numpy() for name in amounts])
         sums = sums_of_lower_ranks(len(table) - 1 - by_first, weights)
-        for name, column in zip(amounts, sums + weights if with_own else sums):
-            table = table.set_column(table.schema.get_field_index(name), name, pa.array(column))
+        for name, more in zip(map(_preceding, amounts), sums):
+            place = table.schema.get_field_index(name)
+            table = table.set_column(place, name, pc.add(table[name], more))
         return table.drop_columns("_bundle")
 
     # Most segments are tiny, so they go to Python in bundles.

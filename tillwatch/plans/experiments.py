@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import JobError
 from tillwatch.functions.numbers import or_zero
 from tillwatch.models.boosting import BoostingSettings, TrainingSet, fit_classifier
 from tillwatch.models.ledger import record_runs
@@ -78,6 +79,8 @@ def walk_forward_backtest(
 
     Replaces ``backtest_scores`` and reports the average precision of each period.
     """
+    if folds < 2:
+        raise JobError("A backtest needs at least two folds")
     timed = read_table(spark, data_dir, "till_transactions").where(F.col("txn_ts").isNotNull())
     rolled = materialize(with_trailing_hour(timed))
     sales, fold = rolled.withColumn("fold_no", splits.fold_number(rolled, folds)), F.col("fold_no")

@@ -110,7 +110,8 @@ def retrain_and_score_live(
     """Split by time, build features, train both models on the history, then score the live sales.
 
     Runs from the first stage that has not finished in the output folder, or only the named
-    ``stage``: split, features, train or score. Returns the main table of the last stage run.
+    ``stage``: split, features, train or score. Returns the main table of the last stage run. To
+    retrain on newer data, give the chain a new output folder.
     """
     if stage is not None and stage not in STAGE_TABLES:
         raise JobError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGE_TABLES)}")
