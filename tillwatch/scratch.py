@@ -32,12 +32,12 @@ def _default_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and continue from that table, in ``spark``.
 
     The result outlives any executor, and later passes read only the columns they need.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
     _steps_to_remove.get([]).append(path)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.scratch import cached, temporary_steps
+from tillwatch.scratch import materialize, temporary_steps
 from tillwatch.session import is_local, spread
 from tillwatch.sources.catalog import Source, locate_table, read_table
 from tillwatch.sources.folders import Folder
@@ -74,15 +74,16 @@ def append_to_table(stream: DataFrame, out: Outputs, name: str, pace: Pace) -> D
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], out: Outputs, name: str, pace: Pace
 ) -> None:
-    """Hand each micro-batch's new or updated rows, cached, to ``handle``, with the batch's id.
+    """Hand each micro-batch's new or updated rows to ``handle``, with the batch's id.
 
-    After a stop the unfinished batch comes again with the same id and rows. Handlers pass that id
-    to the tables they write, which skip what they already hold.
+    The rows are computed once and read back in the job's own session, where adaptive execution is
+    not switched off. After a stop the unfinished batch comes again with the same id and rows.
+    Handlers pass that id to the tables they write, which skip what they already hold.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_steps(out.spark), cached(batch):
-            handle(batch, batch_id)
+        with temporary_steps(out.spark):
+            handle(materialize(batch, out.spark), batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(handle_batch), out, name, pace)
 
