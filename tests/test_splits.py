@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.expected import assert_same_rows, run_sql
 from tests.sizes import as_if_huge, at_either_size
+from tillwatch.errors import JobError
 from tillwatch.operators import splits
 from tillwatch.plans import datasets
 from tillwatch.sources.catalog import read_table
@@ -79,3 +80,8 @@ def test_time_split_writes_live_records_in_order_and_reports_sizes(spark, tiny_s
     total = len(_distinct_sales(tiny_shop))
     sizes = Outputs(spark, tmp_path).snapshot("reports/time_split_sizes").read().collect()
     assert sizes == [(total, total * 4 // 5, len(records))]
+
+
+def test_time_split_refuses_to_write_beside_its_input(spark, odd_shop):
+    with pytest.raises(JobError, match="own folder"):
+        datasets.split_history_and_live(spark, odd_shop, f"{odd_shop}/")

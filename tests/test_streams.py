@@ -1,5 +1,6 @@
 """Streams give the same result in many micro-batches, across a stop, as in one."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -92,6 +93,13 @@ def test_service_counts_each_response_once_across_a_stop(spark, stopped_at, tmp_
     assert all(row.reasons and row.request_body == bodies[row.request_id] for row in quarantined)
 
 
+def test_file_too_large_for_one_task_is_replayed_whole(spark, tmp_path):
+    record = made_up.file_record(made_up.sale("T")) | {"note": "x" * 10_000}
+    large = {"file_name": "large", "file_text": json.dumps([record] * 500)}
+    made_up.write_tables(tmp_path, live_files=[large, *made_up.live_files()])
+    assert_matches_sql("replay_live_files", serving.replay_live_files(spark, tmp_path), tmp_path)
+
+
 def test_running_stream_picks_up_new_files(spark, tmp_path):
     session, feed = spark.newSession(), made_up.arrivals()
     data_dir = made_up.write_table(tmp_path / "in", FEED, feed[:200])

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import JobError
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators import splits
 from tillwatch.operators.features import is_labelled, with_finite_measures
@@ -69,8 +70,11 @@ def split_history_and_live(
     Replaces ``history_csv`` and ``live_json``, whose records are in time order and keep whole
     seconds only. Returns both as they read back, and reports their sizes.
     """
+    out = Outputs(spark, out_dir)
+    if out.root == str(data_dir).rstrip("/"):
+        raise JobError("Write the split to its own folder, or later jobs would find two histories")
     sales = with_finite_measures(read_table(spark, data_dir, "till_transactions"))
-    is_live, out = splits.is_live(sales, history_share, repeats=True), Outputs(spark, out_dir)
+    is_live = splits.is_live(sales, history_share, repeats=True)
     written = {"history": Observation(), "live": Observation()}
 
     def export(rows: DataFrame, destination: str, file_format: FileFormat) -> DataFrame:

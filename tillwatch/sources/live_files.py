@@ -5,8 +5,20 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import json_text
 from tillwatch.functions.columns import with_columns_once
+from tillwatch.functions.numbers import or_zero
 from tillwatch.schemas import FILE_FIELDS, TRANSACTIONS
 
+# One task must cut a file into elements. Those of a larger file are then shared among all tasks.
+_MAX_BYTES_PER_TASK = 4 << 20
+
+
+def _elements(files: DataFrame) -> DataFrame:
+    marked = with_columns_once(files, {"_marked": json_text.mark(F.col("file_text"))})
+    opened = with_columns_once(marked, {"_elements": json_text.whole_array(F.col("_marked"))})
+    return opened.withColumn("readable", F.col("_elements").isNotNull()).select(
+        "file_name", "readable", F.posexplode_outer("_elements").alias("element_no", "_text")
+    )
+
 
 def parse_live_files(files: DataFrame) -> DataFrame:
     """One row per array element of a batch or stream of files, with the transaction columns.
@@ -15,11 +27,9 @@ def parse_live_files(files: DataFrame) -> DataFrame:
     the element was an object at all. A file without elements gives one row with a null
     ``element_no``, in which ``readable`` tells an empty array from a damaged text.
     """
-    marked = with_columns_once(files, {"_marked": json_text.mark(F.col("file_text"))})
-    opened = with_columns_once(marked, {"_elements": json_text.whole_array(F.col("_marked"))})
-    elements = opened.select(
-        "file_name", F.col("_elements").isNotNull().alias("readable"), "_elements"
-    ).select("file_name", "readable", F.posexplode_outer("_elements").alias("element_no", "_text"))
+    is_large = or_zero(F.octet_length("file_text")) > _MAX_BYTES_PER_TASK
+    dealt_out = _elements(files.where(is_large)).repartition("file_name", "element_no")
+    elements = _elements(files.where(~is_large)).union(dealt_out)
     parsed = with_columns_once(
         elements, {"_sale": json_text.element_object(F.col("_text"), FILE_FIELDS.values())}
     )

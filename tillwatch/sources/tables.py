@@ -19,13 +19,14 @@ from tillwatch.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
-_LOGGED_REPORT_ROWS = 40
+_LOGGED_REPORT_ROWS = 20
 
 
 def _commit(rows: DataFrame, folder: Folder, name: str, file_format: FileFormat) -> None:
     hidden = f".writing-{uuid.uuid4().hex}"
     file_format.write(rows, f"{folder.path}/{hidden}")
     folder.rename(hidden, name)
+    log.info("Wrote %s/%s", folder.path, name)
 
 
 def _next_number(folder: Folder, prefix: str) -> int:
@@ -154,8 +155,8 @@ class Outputs:
         """Store a summary as ``reports/<name>`` and show its first rows in the log."""
         stored = self.snapshot(f"reports/{name}").replace(rows)
         if log.isEnabledFor(logging.INFO):
-            for row in stored.take(_LOGGED_REPORT_ROWS):
-                log.info("%s: %s", name, row.asDict())
+            first_rows = stored.limit(_LOGGED_REPORT_ROWS).toPandas()
+            log.info("%s:\n%s", name, first_rows.to_string(index=False))
         return stored
 
     def report_counts(self, name: str, counts: Mapping[str, int]) -> None:
