@@ -24,9 +24,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
-    # The tables are tiny, so the JVM's optimizing compiler would cost more than it gains.
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
 }
 

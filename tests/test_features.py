@@ -8,9 +8,12 @@ import pytest
 from tests import made_up
 from tests.expected import assert_matches_sql, assert_same_rows
 from tests.made_up import sale
-from tests.sizes import at_either_size
+from tests.sizes import as_if_huge, at_either_size
+from tillwatch.operators import trailing_hour
+from tillwatch.operators.slices import SLICE
 from tillwatch.plans import features
 from tillwatch.schemas import FEATURES
+from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
 
@@ -60,6 +63,19 @@ def test_trailing_hour_equals_pandas_rolling(spark, small_shop, sized):
         )
 
 
+@pytest.mark.parametrize("all_peers", [False, True])
+def test_visitors_from_one_busy_instant_are_spread_over_slices(spark, tmp_path, all_peers):
+    made_up.write_table(tmp_path, "till_transactions", [sale(f"T{n}") for n in range(3000)])
+    rush = read_table(as_if_huge(spark), tmp_path, "till_transactions")
+    timed, slices = trailing_hour._timed_and_sliced(rush, all_peers)
+    work = slices.divide(timed, visitors=trailing_hour._visitors(timed, slices, all_peers))
+    assert max(size for _, size in work.groupBy(SLICE).count().collect()) < 3000 / 2.5
+
+    rolled = trailing_hour.with_trailing_hour(rush, all_peers=all_peers).collect()
+    counts = sorted(row.rolling_txn_count for row in rolled)
+    assert counts == ([3000] * 3000 if all_peers else list(range(1, 3001)))
+
+
 def test_feature_table_and_baselines_are_replaced(spark, odd_shop, tiny_shop, tmp_path):
     features.build_feature_store(spark, tiny_shop, tmp_path)
     features.build_feature_store(spark, odd_shop, tmp_path)

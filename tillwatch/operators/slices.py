@@ -25,7 +25,7 @@ SLICE = "_slice"
 
 _DEFAULT_MIN_SLICE_ROWS = 100_000
 _MAX_SLICE_ROWS = 5_000_000
-_SLICES_PER_PARTITION = 3
+_SLICES_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_SLICE = 40
 
 # Bounds the cut points and the summaries, the only things that are collected or broadcast here.

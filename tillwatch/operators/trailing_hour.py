@@ -20,7 +20,10 @@ ROLLING_COLUMNS = (*ROLLING_COUNTS, "rolling_no_sale_rate")
 # All that the rolling columns depend on.
 HOUR_INPUTS = ("transaction_id", "cashier_id", "txn_ts", "void_count", "no_sale_count")
 
-_SOLD = "_sold"
+_SOLD, _TURN = "_sold", "_turn"
+
+# At one instant, the edges of the spans in which sales are seen come before the sales themselves.
+_EDGE, _SALE = 0, 1
 
 
 def has_hour() -> Column:
@@ -63,8 +66,7 @@ def with_trailing_hour(
     add in the same shuffle.
     """
     per_cashier = per_cashier or {}
-    timed = sales.withColumn(_SOLD, to_micros("txn_ts"))
-    slices = Slices(timed, ["cashier_id"], [_SOLD, "transaction_id"])
+    timed, slices = _timed_and_sliced(sales, all_peers)
     amounts, visitors = hour_amounts(), None
     if slices.has_cuts:
         visitors = _visitors(timed, slices, all_peers)
@@ -90,25 +92,35 @@ def with_trailing_hour(
     return rolled.select(*sales.columns, *ROLLING_COLUMNS, *per_cashier)
 
 
+def _timed_and_sliced(sales: DataFrame, all_peers: bool) -> tuple[DataFrame, Slices]:
+    """Cut by the edges as well as the sales: the hour after a rush gets a rush of visitors."""
+    timed = sales.withColumns({_SOLD: to_micros("txn_ts"), _TURN: F.lit(_SALE)})
+    places = [(0, _SALE), (HOUR, _EDGE), *([(0, _EDGE)] if all_peers else [])]
+    listed = [F.struct(F.lit(gap).alias("gap"), F.lit(turn).alias(_TURN)) for gap, turn in places]
+    load = timed.select("cashier_id", "transaction_id", _SOLD, F.inline(F.array(*listed)))
+    load = load.withColumn(_SOLD, F.col(_SOLD) + F.col("gap"))
+    return timed, Slices(load, ["cashier_id"], [_SOLD, _TURN, "transaction_id"])
+
+
 def _visitors(timed: DataFrame, slices: Slices, all_peers: bool) -> DataFrame:
     """Stand-ins for the sales whose hour reaches beyond their ``home`` slice.
 
     A sale is copied only to the ``first`` and ``last`` slice that can see it. In the slices between
     it counts for every row, so there one subtotal stands in for all sales with the same reach.
     """
-    sold, before_any_id = F.col(_SOLD), F.lit(None)
+    sold, edge = F.col(_SOLD), (F.lit(_EDGE), F.col("transaction_id"))
     sales = slices.cut_rows(timed.where(has_hour())).withColumnRenamed(SLICE, "home")
-    sales = slices.with_number(sales, "last", sold + HOUR, before_any_id)
+    sales = slices.with_number(sales, "last", sold + HOUR, *edge)
     if all_peers:
-        sales = slices.with_number(sales, "first", sold, before_any_id)
+        sales = slices.with_number(sales, "first", sold, *edge)
     else:
         sales = sales.withColumn("first", F.col("home"))
 
     reach, amounts = ["first", "home", "last"], hour_amounts()
     crossing = (
         sales.where(F.col("first") < F.col("last"))
-        .withColumns(amounts)
-        .select("cashier_id", F.struct(_SOLD, "transaction_id").alias("sale"), *reach, *amounts)
+        .withColumns({"sale": F.struct(_SOLD, _TURN, "transaction_id"), **amounts})
+        .select("cashier_id", "sale", *reach, *amounts)
         .distinct()
     )
     at_ends = crossing.withColumn(SLICE, F.explode(F.array("first", "last")))
