@@ -28,8 +28,11 @@ from tillwatch.models.trees import LEAF, Tree, leaf_sum
 from tillwatch.operators.features import is_labelled, model_inputs
 from tillwatch.schemas import MODEL_INPUTS
 
+# Trees split at quantiles of either class; the number of an input's bins must fit a byte.
 _EDGES_PER_CLASS = 47
 _MIN_GAIN = 1e-6
+
+# How the work of a pass is divided. These change its speed, not its result.
 _BLOCK_ROWS = 30_000
 _MIN_TASK_ROWS = 60_000
 _MAX_TASK_ROWS = 20_000_000
@@ -101,17 +104,18 @@ class TrainingSet:
         bin_counts = [len(edges) + 1 for edges in self._edges]
         finished: list[Tree] = []
         growing: list[Tree] = []
-        measure = partial(_histograms, growing, bin_counts, self.imbalance_ratio)
         with closing(_ScoredBlocks(self._blocks)) as blocks:
             for step in range(1, settings.tree_count + settings.max_depth):
                 if step <= settings.tree_count:
                     growing.append(Tree.single_leaf())
+                measure = partial(_histograms, growing, bin_counts, self.imbalance_ratio)
                 _deepen(growing, blocks.total(finished, measure), bin_counts, settings)
                 if step >= settings.max_depth:
                     finished.append(growing.pop(0))
         return Classifier([self._with_real_thresholds(tree) for tree in finished])
 
     def _with_real_thresholds(self, tree: Tree) -> Tree:
+        """While a tree grows, its thresholds are bin numbers."""
         thresholds = [
             0.0 if feature == LEAF else float(self._edges[feature][first_right_bin - 1])
             for feature, first_right_bin in zip(tree.feature, tree.threshold)

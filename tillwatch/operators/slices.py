@@ -24,10 +24,12 @@ MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
 SLICE = "_slice"
 
 _DEFAULT_MIN_SLICE_ROWS = 100_000
-_MAX_SLICE_ROWS = 5_000_000
-_SLICES_PER_PARTITION = 8
+_MAX_SLICE_ROWS = 2_000_000
 _SAMPLED_ROWS_PER_SLICE = 40
 
+# Slices are hashed to partitions, so it takes several for each to load them evenly.
+_SLICES_PER_PARTITION = 8
+
 # Bounds the cut points and the summaries, the only things that are collected or broadcast here.
 _MAX_SLICES = 100_000
 

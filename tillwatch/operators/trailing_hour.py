@@ -3,6 +3,9 @@
 A sliding window adds up its whole frame again for every row. Here an hour is the difference of two
 running totals, everything so far minus everything at least an hour old, so its cost does not
 depend on how busy the hour was. Removing repeated rows and both totals take one shuffle together.
+
+A cashier with too many sales for one task is cut into slices of time. Each slice then also gets
+*visitors*, stand-ins for the sales of other slices that its own sales can see.
 """
 
 from collections.abc import Mapping
@@ -21,6 +24,7 @@ ROLLING_COLUMNS = (*ROLLING_COUNTS, "rolling_no_sale_rate")
 HOUR_INPUTS = ("transaction_id", "cashier_id", "txn_ts", "void_count", "no_sale_count")
 
 _SOLD, _TURN = "_sold", "_turn"
+_ORDER = (_SOLD, _TURN, "transaction_id")
 
 # At one instant, the edges of the spans in which sales are seen come before the sales themselves.
 _EDGE, _SALE = 0, 1
@@ -99,7 +103,7 @@ def _timed_and_sliced(sales: DataFrame, all_peers: bool) -> tuple[DataFrame, Sli
     listed = [F.struct(F.lit(gap).alias("gap"), F.lit(turn).alias(_TURN)) for gap, turn in places]
     load = timed.select("cashier_id", "transaction_id", _SOLD, F.inline(F.array(*listed)))
     load = load.withColumn(_SOLD, F.col(_SOLD) + F.col("gap"))
-    return timed, Slices(load, ["cashier_id"], [_SOLD, _TURN, "transaction_id"])
+    return timed, Slices(load, ["cashier_id"], _ORDER)
 
 
 def _visitors(timed: DataFrame, slices: Slices, all_peers: bool) -> DataFrame:
@@ -119,21 +123,23 @@ def _visitors(timed: DataFrame, slices: Slices, all_peers: bool) -> DataFrame:
     reach, amounts = ["first", "home", "last"], hour_amounts()
     crossing = (
         sales.where(F.col("first") < F.col("last"))
-        .withColumns({"sale": F.struct(_SOLD, _TURN, "transaction_id"), **amounts})
-        .select("cashier_id", "sale", *reach, *amounts)
+        .withColumns(amounts)
+        .select("cashier_id", *_ORDER, *reach, *amounts)
         .distinct()
     )
     at_ends = crossing.withColumn(SLICE, F.explode(F.array("first", "last")))
     between = (
         crossing.groupBy("cashier_id", *reach)
-        .agg(F.min("sale").alias("sale"), *(F.sum(name).alias(name) for name in amounts))
+        .agg(F.min(_SOLD).alias(_SOLD), *(F.sum(name).alias(name) for name in amounts))
+        # A subtotal needs a place of its own in the order, or it would pass for a repeated row.
+        .withColumns({_TURN: F.lit(_EDGE), "transaction_id": F.concat_ws("-", *reach)})
         .withColumn(SLICE, F.explode(F.sequence("first", "last")))
         .where(~F.col(SLICE).isin(F.col("first"), F.col("last")))
     )
     return (
         at_ends.unionByName(between)
         .where(F.col(SLICE) != F.col("home"))
-        .select("cashier_id", SLICE, "sale.*", F.struct(*amounts).alias("_visit"))
+        .select("cashier_id", SLICE, *_ORDER, F.struct(*amounts).alias("_visit"))
     )
 
 

@@ -40,8 +40,8 @@ def totals_in_two_orders(
         stand_ins = _subtotals(cut_rows, key, amounts)
         together = cut_rows.unionByName(stand_ins, allowMissingColumns=True)
         solved = _add_preceding(together, [key, _SECOND], [_FIRST], second, amounts, tasks)
-        real_rows = solved.where(F.col(second[0]).isNotNull()).drop(_SECOND)
-        sliced = sliced.where(~is_cut).unionByName(real_rows)
+        is_stand_in = F.col(second[0]).isNull()
+        sliced = sliced.where(~is_cut).unionByName(solved.where(~is_stand_in).drop(_SECOND))
     return (
         _add_preceding(sliced, [key, _FIRST], first, second, amounts, tasks)
         .withColumns({name: F.col(name) + F.col(_preceding(name)) for name in amounts})

@@ -29,9 +29,8 @@ def promote_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     registry = Registry(spark, data_dir)
     kind = F.col("model_kind")
-    stored_models = registry.trees().groupBy("run_id").agg(
-        (F.bool_or(kind == BOOSTED) & F.bool_or(kind == FOREST)).alias("complete")
-    )
+    has_both = F.bool_or(kind == BOOSTED) & F.bool_or(kind == FOREST)
+    stored_models = registry.trees().groupBy("run_id").agg(has_both.alias("complete"))
     precisions = average_precisions(read_table(spark, data_dir, "holdout_scores"), ["run_id"])
     eligible = F.col("average_precision").isNotNull() & F.coalesce("complete", F.lit(False))
     judged = materialize(

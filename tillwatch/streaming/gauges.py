@@ -56,7 +56,10 @@ def stream_route_alerts(
         concurrently(spark, *writes)
 
     for_each_batch(decided, route, out, "routed", pace)
-    routed = [t.read().withColumn("destination", F.lit(k.destination)) for k, t in tables.items()]
+    routed = [
+        table.read().withColumn("destination", F.lit(tier.destination))
+        for tier, table in tables.items()
+    ]
     return reduce(DataFrame.union, routed)
 
 
@@ -66,9 +69,8 @@ def stream_risk_level_counts(
     """Keep the running totals of predictions in ``risk_level_counts``; returns them with shares."""
     out = Outputs(spark, out_dir)
     table, tier = out.snapshot("risk_level_counts"), ["risk_level", "action"]
-    totals = _decided_calls(spark, data_dir, pace).groupBy(*tier).agg(
-        F.count("*").alias("predictions")
-    )
+    decided = _decided_calls(spark, data_dir, pace)
+    totals = decided.groupBy(*tier).agg(F.count("*").alias("predictions"))
     for_each_batch(totals, lambda rows, _: table.upsert(rows, tier), out, "risk_level_counts", pace)
     return with_level_share(table.read(totals.schema))
 
