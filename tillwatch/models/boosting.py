@@ -203,7 +203,8 @@ def _binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], row_count: int)
     tasks = max(
         min(cores, math.ceil(row_count / _MIN_TASK_ROWS)), math.ceil(row_count / _MAX_TASK_ROWS)
     )
-    return rows.coalesce(tasks).mapInArrow(pack, "block binary").rdd.mapPartitions(regroup)
+    # Every pass waits for its largest task, so one shuffle that evens them out soon pays.
+    return rows.repartition(tasks).mapInArrow(pack, "block binary").rdd.mapPartitions(regroup)
 
 
 def _add_trees(trees: Sequence[Tree], block: Block) -> Block:
