@@ -16,7 +16,7 @@ import numpy as np
 
 SEPARATOR = 0xFF
 
-_TOKEN = re.compile(r"\(\?i?:|\[(?:\\.|[^]\\])+]|\{\d+(?:,\d*)?}|\\x[0-9A-Fa-f]{2}|\\.|.", re.DOTALL)
+_TOKEN = re.compile(r"\(\?i?:|\[(?:\\.|[^]\\])+]|\{\d+(?:,\d*)?}|\\x[0-9A-Fa-f]{2}|\\.|.", re.S)
 _REPEATS = {"?": (0, 1), "*": (0, None), "+": (1, None)}
 
 # Some patterns need exponentially many states; this stops them before they use up the memory.
@@ -82,10 +82,8 @@ class _Positions:
             self.byte_sets.append(atom)
             self.follow.append(0)
             return _Part(False, position, position)
-        parts = [
-            reduce(self._then, (self._repeat(*item) for item in branch[:: self._direction]), _Part())
-            for branch in atom
-        ]
+        branches = [[self._repeat(*item) for item in branch[:: self._direction]] for branch in atom]
+        parts = [reduce(self._then, branch, _Part()) for branch in branches]
         return _Part(*(reduce(or_, values) for values in zip(*parts)))
 
     def _repeat(self, atom: frozenset[int] | _Branches, least: int, most: int | None) -> _Part:

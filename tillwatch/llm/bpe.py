@@ -2,7 +2,7 @@
 
 The parts of a pre-token form a linked list. Each pair of neighbours that could merge waits in the
 bucket of its rank, and a hierarchical bitmap names the lowest bucket in three steps. A merge only
-touches its two neighbours, so a pre-token of a million bytes costs hardly more per byte than a word.
+touches its two neighbours, so a very long pre-token costs hardly more per byte than a word.
 """
 
 import base64
@@ -129,8 +129,8 @@ class Merger:
         queue = RankQueue(self._highest_rank)
 
         def offer(left: int, right: int) -> None:
-            rank = _NO_RANK if is_border[right] else rank_of(data[left : following[right]], _NO_RANK)
-            pair_rank[left] = rank
+            pair = None if is_border[right] else data[left : following[right]]
+            rank = pair_rank[left] = rank_of(pair, _NO_RANK)
             if rank != _NO_RANK:
                 queue.push(rank, left)
 

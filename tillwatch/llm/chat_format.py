@@ -32,8 +32,8 @@ class ChatTemplate:
 
     A turn reads ``turn_start`` role ``text_start`` text ``turn_end``. The first and the last of
     these markers, without white space around them, and the ``reserved`` strings are the control
-    strings. In a text they get a backslash after their first character, and backslashes are doubled.
-    Roles are percent-encoded.
+    strings. In a text they get a backslash after their first character, and backslashes are
+    doubled. Roles are percent-encoded.
     """
 
     turn_start: str = "<turn "

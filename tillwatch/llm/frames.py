@@ -2,12 +2,13 @@
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.scratch import materialize
+from tillwatch.scratch import materialize, temporary_steps
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +27,13 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``steps`` returns, and then remove the tables that it stored on the way."""
+    outside = copy_context()
+    with temporary_steps(spark):
+        return outside.run(store, steps())
+
+
 def unused_name() -> str:
     """A name for a working column that no input column has."""
     return f"_{uuid.uuid4().hex}"

@@ -3,18 +3,34 @@
 Bulky outputs are reduced to counts and digests, which is enough to compare two runs.
 """
 
+import string
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import MissingSourceError
-from tillwatch.llm import bpe, chat_format, packing, secret_scan, url_filter
+from tillwatch.llm import (
+    bpe,
+    chat_format,
+    embedding_dedup,
+    jaccard_join,
+    line_quality,
+    packing,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    url_filter,
+)
+from tillwatch.llm.frames import store
+from tillwatch.llm.learning import is_held_out
 from tillwatch.llm.token_cache import vocabulary_file
 from tillwatch.sources.folders import Folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+LOWEST_GOOD_QUALITY = 0.3
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -24,6 +40,21 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# What url_verdicts returns, in DuckDB SQL that tries every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules(action, suffix, prefix) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, suffix || prefix AS rule, coalesce(action, 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder that Spark can read."""
@@ -37,6 +68,21 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that have a cosine of 0.98 or more."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_dedup.embedding_groups(vectors, threshold=0.98, label_column="label")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read their turns and their learned text back from the result."""
     formatted = chat_format.format_conversations(turns).withColumns(
@@ -59,6 +105,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the documents that are not held out, and from the folder's labels."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_from_audit(docs.where(~is_held_out()), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    return _predictions(scored, "toxicity", toxicity.THRESHOLD)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -73,6 +132,19 @@ def bpe_round_trip(
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.jaccard_groups(docs, jaccard_join.Similarity(words=3, threshold=0.9))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learned from those that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = line_quality.train_line_model(docs.where(~is_held_out()), labels)
+    return _predictions(line_quality.score_quality(docs, model), "quality", LOWEST_GOOD_QUALITY)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every document, and count those of the base kinds."""
     found = secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents"))
@@ -93,6 +165,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it against the others of its language and source."""
+    measured = quality_rules.measure_texts(read_corpus_table(spark, data_dir, "documents"))
+    return quality_rules.judge_outliers(store(measured.drop("text"))).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL; a page that no rule fits is allowed."""
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["action", "host", "path"]))
@@ -112,4 +194,5 @@ def packed_pieces(
 ) -> DataFrame:
     """Place every document's tokens in sequences of 2,048."""
     pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    return packing.pack_pieces(pieces)

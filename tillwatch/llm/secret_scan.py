@@ -114,7 +114,8 @@ class Scanner:
 
         by_row = defaultdict(list)
         for rule in range(len(self._rules)):
-            for start, secret_start, end in self._leftmost(data, rule, starts[bits >> rule & 1 > 0]):
+            own_starts = starts[(bits >> rule & 1) == 1]
+            for start, secret_start, end in self._leftmost(data, rule, own_starts):
                 row = int(np.searchsorted(batch.offsets, start, "right")) - 1
                 base = int(batch.offsets[row])
                 by_row[row].append(_Match(start - base, rule, secret_start - base, end - base))

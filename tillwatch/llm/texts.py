@@ -22,6 +22,7 @@ from tillwatch.llm.arrays import (
 )
 
 WHITE_SPACE = b" \t\n\v\f\r"
+SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -39,7 +40,7 @@ def per_text(
     result_type: str,
     slice_bytes: int = 1 << 20,
 ) -> Column:
-    """A column that ``compute`` derives from Arrow arrays of whole texts, as :func:`utf8` gives them.
+    """A column that ``compute`` derives from Arrow arrays of whole texts; see :func:`utf8`.
 
     Batches are cut to about ``slice_bytes``, so working memory follows the longest single text
     and not the number of rows that Spark sends at once.
@@ -110,7 +111,7 @@ class Texts:
 
 
 def window_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """For each word hash, a hash of the ``width`` words from it on, or of those its text has left."""
+    """For each word hash, a hash of the ``width`` words from it on, or of those that are left."""
     places = np.arange(len(words)) + (width - 1) * owners_of(offsets)
     length = len(words) + (width - 1) * len(offsets)
     spaced = np.zeros(length + width, np.uint64)

@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs by host and path rules, with an equi-join however many rules there are.
+"""Allowing and blocking URLs by host and path rules, with one equi-join for any number of rules.
 
 A URL is expanded into the host suffixes and path prefixes that a rule could name. These meet the
 rules on the first four bytes of their SHA-256 digest, and the whole digest confirms a hit.
