@@ -11,6 +11,7 @@ from tillwatch.errors import MissingSourceError
 from tillwatch.scratch import CHECKPOINT_DIR, materialize, temporary_steps
 from tillwatch.session import concurrently
 from tillwatch.sources.catalog import find_table, read_table
+from tillwatch.sources.partitioned import PartitionedTable
 from tillwatch.sources.tables import AppendTable, SnapshotTable
 
 
@@ -62,6 +63,29 @@ def test_counts_of_a_repeated_batch_are_added_once(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 20), (1, 11)]
 
 
+def test_appended_parts_stay_few_and_take_each_batch_once(spark, tmp_path):
+    for batch_id in (0, 1, 1, *range(2, 7)):
+        table = PartitionedTable(spark, tmp_path, F.nullif(-(F.col("id") % 2), F.lit(0)))
+        table.append(spark.range(2 * batch_id, 2 * batch_id + 2), batch_id)
+    assert _ids(table.read()) == list(range(14)) and _ids(
+        table.read([-1, 5])
+    ) == list(range(1, 14, 2))
+    assert len(table.locations()) == 2 * (7).bit_count()
+
+
+def test_failed_change_of_a_part_leaves_the_table_as_it_was(spark, tmp_path):
+    table = PartitionedTable(spark, tmp_path, F.col("id") % 2)
+    table.replace(spark.range(4))
+    with pytest.raises(PySparkException):
+        table.replace(_failing_halfway(spark), [0, 1])
+    assert _ids(PartitionedTable(spark, tmp_path).read()) == [0, 1, 2, 3]
+
+    table.replace(spark.range(0), [1])
+    assert (
+        _ids(table.read()), _ids(table.read([1])), table.parts_changed_since(0)
+    ) == ([0, 2], [], [1])
+
+
 def test_missing_source_is_named(spark, tmp_path):
     with pytest.raises(MissingSourceError, match=f"till_transactions is missing: {tmp_path}"):
         read_table(spark, tmp_path, "till_transactions")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 # A sale or a call that is reported later than this after it happened is late.
 ALLOWED_DELAY = HOUR
@@ -35,6 +36,16 @@ def ceil_to(micros: Column, step: int) -> Column:
     return micros + F.pmod(-micros, F.lit(step))
 
 
+def period_of(micros: Column, span: int) -> Column:
+    """The number of the hour, day or other ``span`` since 1970 in which ``micros`` lies."""
+    return F.call_function("div", floor_to(micros, span), F.lit(span))
+
+
+def day_of(time: str) -> Column:
+    """The number of the day of the ``timestamp_ntz`` column named ``time``."""
+    return period_of(to_micros(time), DAY)
+
+
 def per_second(count: str, span: Column | int) -> Column:
     """The rate of the column ``count``, which was gathered over ``span`` microseconds."""
     return F.col(count) / (span / SECOND)

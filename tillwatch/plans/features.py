@@ -11,13 +11,12 @@ from tillwatch.operators import features, live_hour, trailing_hour
 from tillwatch.operators.arrivals import ARRIVAL_ORDER, first_arrivals
 from tillwatch.operators.baselines import cashier_baselines, history_baselines, past_only_zscores
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COLUMNS, ROLLING_COUNTS, has_hour
-from tillwatch.plans.inputs import serving_baselines
+from tillwatch.plans.inputs import history_version, serving_baselines, well_formed_requests
 from tillwatch.schemas import FEATURES, FILE_FIELDS, MEASURES
 from tillwatch.scratch import materialize
-from tillwatch.session import concurrently, spread
+from tillwatch.session import concurrently
 from tillwatch.sources.catalog import locate_table, read_table
 from tillwatch.sources.formats import CSV
-from tillwatch.sources.score_requests import accepted_requests, parse_requests
 from tillwatch.sources.tables import Outputs
 
 __all__ = [
@@ -39,10 +38,6 @@ def _history_with_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fill_absent(history.read(spark.read).drop(*absent), MEASURES)
 
 
-def _well_formed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_requests(parse_requests(spread(read_table(spark, data_dir, "score_requests"))))
-
-
 def build_feature_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -51,9 +46,10 @@ def build_feature_store(
     Replaces ``features`` and ``cashier_baselines``. A measure that the history lacks altogether
     is filled with 0, with a warning.
     """
+    origin = history_version(spark, data_dir)
     history, out = _history_with_all_measures(spark, data_dir), Outputs(spark, out_dir)
-    stored = out.snapshot("features").replace(features.feature_table(history))
-    out.snapshot("cashier_baselines").replace(cashier_baselines(stored))
+    stored = out.snapshot("features").replace(features.feature_table(history), origin=origin)
+    out.snapshot("cashier_baselines").replace(cashier_baselines(stored), origin=origin)
     return stored
 
 
@@ -73,8 +69,9 @@ def cashier_weight_baselines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each cashier's mean and deviation of weight variance as ``cashier_baselines``."""
+    origin = history_version(spark, data_dir)
     baselines = history_baselines(read_table(spark, data_dir, "till_transactions"))
-    return Outputs(spark, out_dir).snapshot("cashier_baselines").replace(baselines)
+    return Outputs(spark, out_dir).snapshot("cashier_baselines").replace(baselines, origin=origin)
 
 
 def rolling_hour_all_peers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +111,7 @@ def weighted_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each well-formed request the inputs that the models will see, in their order."""
-    requests = _well_formed_requests(spark, data_dir)
+    requests = well_formed_requests(spark, data_dir)
     return features.enrich(requests, serving_baselines(spark, data_dir)).select(
         "request_id",
         "transaction_id",
@@ -130,7 +127,7 @@ def _first_timed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each well-formed request the rolling features that were knowable when it came in."""
-    parsed = _well_formed_requests(spark, data_dir)
+    parsed = well_formed_requests(spark, data_dir)
     requests, arrivals = concurrently(
         spark,
         lambda: materialize(parsed.select("request_id", "received_at", "cashier_id")),

@@ -1,5 +1,6 @@
-"""What several jobs start from. A table that an earlier job stored in the folder is not rebuilt."""
+"""What several jobs start from. A stored table is reused as long as its history is unchanged."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from typing import Any
@@ -13,24 +14,49 @@ from tillwatch.operators.features import feature_table, is_labelled
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.splits import is_held_out
 from tillwatch.scratch import materialize
-from tillwatch.session import concurrently
-from tillwatch.sources.catalog import find_table, read_table
+from tillwatch.session import concurrently, spread
+from tillwatch.sources.catalog import find_table, read_table, table_version
+from tillwatch.sources.score_requests import accepted_requests, parse_requests
+from tillwatch.sources.tables import Outputs
+
+log = logging.getLogger(__name__)
+
+
+def history_version(spark: SparkSession, data_dir: str) -> str | None:
+    """The origin to record with whatever is derived from the folder's history."""
+    return table_version(spark, data_dir, "till_transactions")
+
+
+def _still_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A stored table, unless the folder has a history that it was not derived from."""
+    if not (stored := find_table(spark, data_dir, name)):
+        return None
+    if history_version(spark, data_dir) in (None, Outputs(spark, data_dir).snapshot(name).origin()):
+        return stored.read(spark.read)
+    log.warning("%s is not from the current history and is computed anew", stored.location)
+    return None
 
 
 def serving_baselines(spark: SparkSession, data_dir: str) -> Lookup:
-    """The baselines to score against: those stored in the folder, else those of its history."""
-    if stored := find_table(spark, data_dir, "cashier_baselines"):
-        return Lookup(stored.read(spark.read), "cashier_id")
-    return Lookup(history_baselines(read_table(spark, data_dir, "till_transactions")), "cashier_id")
+    """The baselines to score against: the stored ones if current, else those of the history."""
+    baselines = _still_current(spark, data_dir, "cashier_baselines")
+    if baselines is None:
+        baselines = history_baselines(read_table(spark, data_dir, "till_transactions"))
+    return Lookup(baselines, "cashier_id")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table stored in the folder, else that of its history; cheap to read again."""
-    if stored := find_table(spark, data_dir, "features"):
-        return stored.read(spark.read)
+    """The stored feature table if current, else that of the history; cheap to read again."""
+    if (stored := _still_current(spark, data_dir, "features")) is not None:
+        return stored
     return materialize(feature_table(read_table(spark, data_dir, "till_transactions")))
 
 
+def well_formed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring requests that can be answered, typed."""
+    return accepted_requests(parse_requests(spread(read_table(spark, data_dir, "score_requests"))))
+
+
 def training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled feature rows to train on, and the fifth of each class that is held out."""
     features = training_features(spark, data_dir)

@@ -1,7 +1,7 @@
 """Finding the input tables in a folder and reading them against their declared schemas."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
@@ -10,11 +10,13 @@ from tillwatch.errors import MissingSourceError
 from tillwatch.schemas import TABLES
 from tillwatch.sources import raw_files
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.partitioned import PartitionedTable
 from tillwatch.sources.tables import SnapshotTable
 
 # The files and folders that can stand in for a Parquet table, in order of preference.
 _RAW_FORMS = {
     "till_transactions": {
+        "merged_history": None,
         "history_csv": raw_files.read_history_csv,
         "till_transactions.csv": raw_files.read_history_csv,
     },
@@ -25,6 +27,9 @@ _RAW_FORMS = {
     },
 }
 
+# What jobs add to these tables is read together with what was delivered.
+_GROWING = ("holdout_scores", "metric_samples")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -33,12 +38,16 @@ class Source:
     location: str
     schema: StructType
     read_raw: Callable[[raw_files.Reader, str], DataFrame] | None = None
+    more_locations: tuple[str, ...] = ()
+    delivered: "Source | None" = None
 
     def read(self, reader: raw_files.Reader) -> DataFrame:
         """The table with exactly its declared columns; one that the files lack is null."""
         if self.read_raw:
             return self.read_raw(reader, self.location).to(self.schema)
-        return reader.schema(self.schema).parquet(self.location).selectExpr(*self.schema.names)
+        rows = reader.schema(self.schema).parquet(self.location, *self.more_locations)
+        rows = rows.selectExpr(*self.schema.names)
+        return rows.union(self.delivered.read(reader)) if self.delivered else rows
 
     def stored_columns(self, spark: SparkSession) -> list[str]:
         """The columns that the files really have."""
@@ -49,23 +58,62 @@ def _forms(name: str) -> dict[str, Callable | None]:
     return {name: None, f"{name}.parquet": None, **_RAW_FORMS.get(name, {})}
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> Source | None:
-    """Look for what a job wrote as ``<name>``, then for ``<name>.parquet``, then for raw files."""
+def _present_forms(spark: SparkSession, data_dir: str, name: str) -> Iterator[tuple[str, Source]]:
     folder = Folder(spark, data_dir)
     for entry, read_raw in _forms(name).items():
         if not folder.has(entry):
             continue
         path = f"{folder.path}/{entry}"
         if (versions := SnapshotTable(spark, path)).exists():
-            return Source(versions.location(), TABLES[name], read_raw)
-        if Folder(spark, path).has_data():
-            return Source(path, TABLES[name], read_raw)
-    return None
-
-
-def locate_table(spark: SparkSession, data_dir: str, name: str) -> Source:
+            locations = [versions.location()]
+        elif (parts := PartitionedTable(spark, path)).exists():
+            locations = parts.locations()
+        else:
+            locations = [path] if Folder(spark, path).has_data() else []
+        if locations:
+            yield path, Source(locations[0], TABLES[name], read_raw, tuple(locations[1:]))
+
+
+def _current_form(
+    spark: SparkSession, data_dir: str, name: str, besides: str | None = None
+) -> tuple[str, Source] | None:
+    found = dict(_present_forms(spark, data_dir, name))
+    if len(found) > 1:
+        found.pop(besides, None)
+    if len(found) > 1 and name == "till_transactions":
+        return max(found.items(), key=lambda form: Folder(spark, form[0]).changed_at())
+    if len(found) > 1 and name in _GROWING:
+        (path, added), (_, delivered) = found.items()
+        return path, replace(added, delivered=delivered)
+    return next(iter(found.items()), None)
+
+
+def find_table(
+    spark: SparkSession, data_dir: str, name: str, besides: str | None = None
+) -> Source | None:
+    """Look for what a job wrote as ``<name>``, then for ``<name>.parquet``, then for raw files.
+
+    Of several histories the one written last counts. The path ``besides`` is the last resort.
+    """
+    form = _current_form(spark, data_dir, name, besides)
+    return form[1] if form else None
+
+
+def table_version(
+    spark: SparkSession, data_dir: str, name: str, besides: str | None = None
+) -> str | None:
+    """A text that changes whenever the table does; derived tables record it as their origin."""
+    if not (form := _current_form(spark, data_dir, name, besides)):
+        return None
+    files = Folder(spark, form[0])
+    return f"{form[0].rpartition('/')[2]}: {files.size()} bytes at {files.changed_at()}"
+
+
+def locate_table(
+    spark: SparkSession, data_dir: str, name: str, besides: str | None = None
+) -> Source:
     """Like :func:`find_table`, but a missing table stops the job."""
-    source = find_table(spark, data_dir, name)
+    source = find_table(spark, data_dir, name, besides)
     if source is None:
         sought = ", ".join(_forms(name))
         raise MissingSourceError(f"Source table {name} is missing: {data_dir} has none of {sought}")

@@ -4,10 +4,16 @@ They go through Hadoop, so every location that Spark can read works here too.
 """
 
 import re
+from contextlib import closing
+from itertools import count
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A file that names a recent numbered child. It only saves a listing, so it may lag behind.
+LATEST_HINT = "_latest"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the ``Path`` itself."""
@@ -44,7 +50,36 @@ class Folder:
         # One string for all: a stream leaves thousands of children, and each call costs a trip.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(map(int, re.findall(rf"/{prefix}(\d+)[,}}]", listing)))
+        return sorted(map(int, re.findall(rf"/{prefix}(-?\d+)[,}}]", listing)))
+
+    def last_numbered(self, prefix: str) -> int | None:
+        """The highest of consecutively numbered children, without a listing if a hint was left."""
+        try:
+            hint = self.read_text(LATEST_HINT) or ""
+        except Py4JJavaError:
+            hint = ""  # A writer is just replacing it.
+        if not (hint.isdigit() and self.has(prefix + hint)):
+            return max(self.numbered(prefix), default=None)
+        return next(number for number in count(int(hint)) if not self.has(f"{prefix}{number + 1}"))
+
+    def changed_at(self) -> int:
+        """When the file was last written, or the folder last got a child, in milliseconds."""
+        return self._files.getFileStatus(self._location).getModificationTime()
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def read_text(self, child: str) -> str | None:
+        """The content of a small file, or None if it does not exist."""
+        if not self.has(child):
+            return None
+        with closing(self._files.open(self._child(child))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, child: str, text: str) -> None:
+        with closing(self._files.create(self._child(child))) as stream:
+            stream.write(text.encode())
 
     def rename(self, child: str, new_name: str) -> None:
         """Give a child an unused name, in one step where the file system can."""

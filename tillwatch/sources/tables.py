@@ -1,38 +1,40 @@
 """Output tables that a stopped job cannot leave half written.
 
-Spark writes into a hidden folder, which gets its real name only when it is complete. Nothing is
+Spark writes into a hidden folder, which gets its real name only when it is complete. No data is
 ever overwritten or deleted; superseded versions are left to the storage's retention rules.
 """
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.errors import MissingSourceError
 from tillwatch.scratch import scratch_path
-from tillwatch.sources.folders import Folder
+from tillwatch.sources.folders import LATEST_HINT, Folder
 from tillwatch.sources.formats import PARQUET, FileFormat
+from tillwatch.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 _LOGGED_REPORT_ROWS = 20
+_ORIGIN = "_origin"
 
 
-def _commit(rows: DataFrame, folder: Folder, name: str, file_format: FileFormat) -> None:
+def _commit(
+    rows: DataFrame, folder: Folder, name: str, file_format: FileFormat, origin: str | None = None
+) -> None:
     hidden = f".writing-{uuid.uuid4().hex}"
     file_format.write(rows, f"{folder.path}/{hidden}")
+    if origin:
+        folder.write_text(f"{hidden}/{_ORIGIN}", origin)
     folder.rename(hidden, name)
     log.info("Wrote %s/%s", folder.path, name)
 
 
-def _next_number(folder: Folder, prefix: str) -> int:
-    return max(folder.numbered(prefix), default=-1) + 1
-
-
 class SnapshotTable:
     """A table that is replaced as a whole. Its content is the highest ``version=<n>`` folder."""
 
@@ -41,7 +43,7 @@ class SnapshotTable:
 
     def version(self) -> int | None:
         """The number of the current version, if there is one."""
-        return max(self._folder.numbered("version="), default=None)
+        return self._folder.last_numbered("version=")
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -57,27 +59,28 @@ class SnapshotTable:
         """The current version; the DataFrame stays valid when a newer one is written."""
         return self._format.read(self._spark, self.location(), schema)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def origin(self) -> str | None:
+        """What the current version was derived from, if there is one and its writer said so."""
+        return self._folder.read_text(f"version={self.version()}/{_ORIGIN}")
+
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, *, origin: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the table's content and return it as stored.
 
         A stream that gives each version its ``batch_id`` can ask :meth:`has_batch` after a stop.
         """
-        version = _next_number(self._folder, "version=") if batch_id is None else batch_id
-        _commit(rows, self._folder, f"version={version}", self._format)
-        return self.read(rows.schema)
+        version = batch_id
+        if version is None:
+            version = 0 if (current := self.version()) is None else current + 1
+        _commit(rows, self._folder, name := f"version={version}", self._format, origin)
+        if version:
+            self._folder.write_text(LATEST_HINT, str(version))
+        return self._format.read(self._spark, f"{self._folder.path}/{name}", rows.schema)
 
     def has_batch(self, batch_id: int) -> bool:
         return self._folder.has(f"version={batch_id}")
 
-    def merged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``rows``, and the stored rows that share their non-null ``keys`` with none of them."""
-        if not self.exists():
-            return rows
-        return rows.unionByName(self.read(rows.schema).join(rows, list(keys), "left_anti"))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return self.replace(self.merged(rows, keys))
-
     def add_counts(self, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
         """Add a micro-batch's counts to the stored ones, unless that batch is already in them."""
         if self.has_batch(batch_id):
@@ -120,7 +123,7 @@ class AppendTable:
         """Add ``rows``. A ``batch_id`` that is already stored, as after a restart, is skipped."""
         self._schema = rows.schema
         if batch_id is None:
-            batch_id = _next_number(self._folder, "batch_id=")
+            batch_id = max(self.batch_ids(), default=-1) + 1
         if not self._folder.has(name := f"batch_id={batch_id}"):
             _commit(rows, self._folder, name, PARQUET)
 
@@ -151,6 +154,11 @@ class Outputs:
     def appended(self, name: str) -> AppendTable:
         return AppendTable(self.spark, self.path(name))
 
+    def partitioned(
+        self, name: str, part: Column | None = None, combine: Callable | None = None
+    ) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), part, combine)
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a summary as ``reports/<name>`` and show its first rows in the log."""
         stored = self.snapshot(f"reports/{name}").replace(rows)
