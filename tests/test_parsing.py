@@ -91,6 +91,36 @@ def test_replay_files_are_read_as_python_would(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_what_exceeds_the_parsers_limits_affects_only_its_own_field(spark):
+    # For each addition to a sale with three items, the count that it then has, if not broken.
+    deep = '[{"a":' * 30_000 + "1" + "}]" * 30_000
+    counts = {
+        f'"item_count": {"1" * 1100}': None,
+        f'"item_count": 4.{"0" * 1100}': 4,
+        f'"item_count": {"[" * 1100}{"]" * 1100}': None,
+        f'"note": {deep}': 3,
+        f'"{"n" * 60_000}": 1': 3,
+        '"item_count": 3.0000000000000000001': None,
+        '"item_count": 2.99999999999999999999': None,
+        '"total_amount": 1.50000000000000000001, "weight_variance": 2.0000000000000000001': 3,
+        f'"note": {deep.replace("1", "1,")}': "broken",
+        f'"{"n" * 60_000}\\x": 1': "broken",
+        f'"note": 0{"1" * 1100}': "broken",
+    }
+    bodies = [(str(n), f"{_BODY[:-1]}, {addition}}}") for n, addition in enumerate(counts)]
+    raw = spark.createDataFrame(bodies, "file_name string, request_body string")
+    requests = {row.file_name: row for row in parse_requests(raw).collect()}
+    text = F.concat(F.lit(f"[{_BODY},"), "request_body", F.lit("]"))
+    elements = parse_live_files(raw.withColumn("file_text", text)).collect()
+    for (name, _), count in zip(bodies, counts.values()):
+        found = [(e.item_count, e.total_amount) for e in sorted(elements) if e.file_name == name]
+        if count == "broken":
+            assert (found, requests[name].reasons) == ([(None, None)], ["body"])
+        else:
+            assert found == [(3, 1.5), (count, 1.5)]
+            assert requests[name].reasons == ([] if count else ["item_count"])
+
+
 def test_csv_fields_are_split_as_python_would(spark):
     random = Random(0)
     lines = ["".join(random.choices('ab ,,"', k=random.randrange(1, 12))) for _ in range(3000)]

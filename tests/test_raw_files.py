@@ -56,6 +56,29 @@ def test_export_lines_are_numbered_across_blocks(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("cashier, is_split", [("a,b", True), ("a\nb", False)])
+def test_large_history_csv_is_split_unless_a_field_spans_lines(spark, tmp_path, cashier, is_split):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    lines = ["transaction_id,cashier_id", *(f'T{number:03},"{cashier}"' for number in range(300))]
+    (tmp_path / "till_transactions.csv").write_text("\n".join(lines))
+    sales = read_table(spark, tmp_path, "till_transactions").select("transaction_id", "cashier_id")
+    assert (sales.rdd.getNumPartitions() > 1) == is_split
+    assert sorted(sales.collect()) == [(f"T{number:03}", cashier) for number in range(300)]
+
+
+def test_long_json_lines_file_is_read_in_pieces(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+    (tmp_path / "live_json").mkdir()
+    lines = (json.dumps({"transaction_id": f"T{number}"}) + "\n" for number in range(10_002))
+    (tmp_path / "live_json" / "day").write_text("".join(lines))
+    loaded = ingest.load_live_files(spark, tmp_path).collect()
+    assert sorted((PurePath(row[0]).name, *row[1:3]) for row in loaded) == [
+        ("day#10001" if n >= 10_000 else "day", n % 10_000, f"T{n}") for n in range(10_002)
+    ]
+
+
 def test_replay_files_are_loaded_from_a_folder(spark, tmp_path):
     records = [made_up.file_record(made_up.sale(f"T{number}")) for number in range(3)]
     (tmp_path / "replay_files").mkdir()

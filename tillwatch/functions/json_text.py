@@ -7,15 +7,21 @@ an absent one, and ignores whatever follows the first value. So the text is prep
   ``Infinity`` into ``false``, a value that is present but fits no field;
 * :func:`whole_object` and :func:`whole_array` append an end marker that the parser reaches only
   if the text was exactly one value. The marker lacks the space, so no input can imitate it.
+
+The parser also refuses very long numbers and names and very deep nesting, and rounds numbers. The
+rare texts for which that may matter are parsed again after :func:`json_limits.tame`.
 """
 
 from collections.abc import Callable, Iterable
 from operator import itemgetter
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.functions import json_limits
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.text_values import from_text
 
@@ -31,6 +37,7 @@ _STRICT = {
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NO_VALUE = r"null|NaN|-?Infinity"
 _UP_TO_NO_VALUE = rf'\G((?:"{_STRING_BODY}"|[^"nNI-]++|(?!{_NO_VALUE})[^"])*+)(?:{_NO_VALUE})'
+_NEARLY_WHOLE = r"\.(?:0{6,}+[1-9]|9{6})\d*+\s*+[,}eE]"
 
 
 def mark(text: Column) -> Column:
@@ -75,6 +82,27 @@ def whole_array(marked: Column) -> Column:
     return _sole_value(marked, T.ArrayType(T.StringType()), f'["{_END}"]', lambda a: F.get(a, 0))
 
 
+def _tame_all(texts: pa.Array) -> pa.Array:
+    raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    tamed = [text and json_limits.tame(text.decode(errors="replace")) for text in raw]
+    return pa.array(tamed, pa.string())
+
+
+def with_parsed(
+    rows: DataFrame, name: str, text: str, parse: Callable[[Column], Column]
+) -> DataFrame:
+    """Add as ``name`` what ``parse`` makes of the marked column ``text``, whatever its size."""
+    marked, tamed = F.col("_marked"), F.col("_tamed")
+    first = with_columns_once(rows, {"_marked": mark(F.col(text))})
+    first = with_columns_once(first, {"_first": parse(marked)})
+    refused = F.col("_first").isNull() & (F.octet_length(text) > json_limits.LONGEST_TOKEN)
+    hinted = marked.contains(".000000") | marked.contains(".999999")
+    doubtful = F.when(refused | (hinted & marked.rlike(_NEARLY_WHOLE)), marked)
+    second = with_columns_once(first, {"_tamed": F.arrow_udf(_tame_all, "string")(doubtful)})
+    value = F.when(tamed.isNull(), F.col("_first")).otherwise(parse(tamed))
+    return with_columns_once(second, {name: value}).drop("_marked", "_first", "_tamed")
+
+
 def element_object(element: Column, fields: Iterable[str]) -> Column:
     """The named fields of an element from :func:`whole_array`; null if it is no object."""
     return F.when(element.startswith("{"), F.from_json(element, _object_type(fields)))
@@ -97,5 +125,6 @@ def field_value(parsed: Column, name: str, kind: T.DataType) -> Column:
         case T.DoubleType():
             return value.otherwise(finite(number))
         case T.IntegerType():
-            return value.when(number == F.rint(number), number.try_cast("int"))
+            is_whole = (number == F.rint(number)) & ~raw.endswith(json_limits.ROUNDED_MARK)
+            return value.when(is_whole, number.try_cast("int"))
     return value

@@ -52,7 +52,7 @@ JSON_LINES = FileFormat(
     write_options={
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
         "ignoreNullFields": "false",
-        # A replay takes each file as one text.
+        # A replay is paced file by file.
         "maxRecordsPerFile": "100000",
     },
 )

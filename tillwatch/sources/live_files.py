@@ -13,8 +13,7 @@ _MAX_BYTES_PER_TASK = 4 << 20
 
 
 def _elements(files: DataFrame) -> DataFrame:
-    marked = with_columns_once(files, {"_marked": json_text.mark(F.col("file_text"))})
-    opened = with_columns_once(marked, {"_elements": json_text.whole_array(F.col("_marked"))})
+    opened = json_text.with_parsed(files, "_elements", "file_text", json_text.whole_array)
     return opened.withColumn("readable", F.col("_elements").isNotNull()).select(
         "file_name", "readable", F.posexplode_outer("_elements").alias("element_no", "_text")
     )

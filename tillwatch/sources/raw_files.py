@@ -1,6 +1,7 @@
 """Input tables that are delivered as CSV or JSON files rather than as Parquet.
 
-Each function takes ``spark.read`` and a file or folder; the JSON ones also ``spark.readStream``.
+Each function takes ``spark.read`` and a file or folder; the one for JSON arrays also takes
+``spark.readStream``. Large files are read by many tasks wherever their format allows it.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
@@ -15,10 +16,17 @@ from tillwatch.sources.formats import CSV
 
 Reader = DataFrameReader | DataStreamReader
 
+_RECORDS_PER_PIECE = 10_000
+
 
 def read_history_csv(reader: DataFrameReader, location: str) -> DataFrame:
     """The transaction columns that the header names, typed. A damaged line stops the job."""
+    lines = reader.text(location)
     reader = reader.options(**CSV.read_options)
+    if lines.rdd.getNumPartitions() > 2 * len(lines.inputFiles()):
+        # A file can be split unless a quoted field spans lines, which leaves some quotes unpaired.
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        reader = reader.option("multiLine", lines.where(quotes % 2 == 1).count() > 0)
     types = {FILE_FIELDS[column.name]: column.dataType for column in TRANSACTIONS}
     # Many tools write the counts of a column with gaps as "3.0".
     widened = {name: T.DoubleType() for name, kind in types.items() if kind == T.IntegerType()}
@@ -29,12 +37,12 @@ def read_history_csv(reader: DataFrameReader, location: str) -> DataFrame:
     return records.select(*(F.col(f).cast(types[f]).alias(name) for name, f in present.items()))
 
 
-def read_export_lines(reader: DataFrameReader, location: str) -> DataFrame:
-    """The lines of the tills' CSV exports, numbered within their files, however large those are.
+def read_export_lines(reader: DataFrameReader, location: str | list[str]) -> DataFrame:
+    """The lines of text files, numbered from 1 within their files, however large those are.
 
     A block of a file is read in order, so its lines' numbers follow from the blocks' sizes.
     """
-    block = F.struct(_file_name(), F.col("_metadata.file_block_start").alias("start"))
+    block = F.struct(_file_name(), _landed_at(), F.col("_metadata.file_block_start").alias("start"))
     lines = materialize(
         reader.text(location, lineSep="\n").select(
             block.alias("block"),
@@ -49,24 +57,31 @@ def read_export_lines(reader: DataFrameReader, location: str) -> DataFrame:
         .select("block", (last_line_no - F.col("last_read_no")).alias("shift"))
     )
     line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
-    return Lookup(shifts, "block").join(lines).select("block.file_name", line_no, "line_text")
+    numbered = Lookup(shifts, "block").join(lines)
+    return numbered.select("block.file_name", "block.landed_at", line_no, "line_text")
 
 
 def read_json_arrays(reader: Reader, location: str) -> DataFrame:
     """One row per replay file, with its whole text."""
-    return reader.text(location, wholetext=True).select(
-        _file_name(),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("file_text"),
-    )
+    texts = reader.text(location, wholetext=True)
+    return texts.select(_file_name(), _landed_at(), F.col("value").alias("file_text"))
+
 
+def read_json_lines(reader: DataFrameReader, location: str | list[str]) -> DataFrame:
+    """Like :func:`read_json_arrays`, for files that hold one record per line.
 
-def read_json_lines(reader: Reader, location: str) -> DataFrame:
-    """Like :func:`read_json_arrays`, for files that hold one record per line."""
-    records = F.regexp_replace("file_text", r"\n(?!\z)", ",")
-    array = F.concat(F.lit("["), records, F.lit("]"))
-    return read_json_arrays(reader, location).withColumn("file_text", array)
+    Every 10,000 lines count as a file of their own; ``NAME#20001`` starts at that line of ``NAME``.
+    """
+    first_line = F.col("line_no") - (F.col("line_no") - 1) % _RECORDS_PER_PIECE
+    name = F.concat_ws("#", "file_name", F.nullif(first_line, F.lit(1))).alias("file_name")
+    records = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    array = F.concat(F.lit("["), F.array_join(records, ","), F.lit("]")).alias("file_text")
+    return read_export_lines(reader, location).groupBy(name, "landed_at").agg(array)
 
 
 def _file_name() -> Column:
     return F.col("_metadata.file_path").alias("file_name")
+
+
+def _landed_at() -> Column:
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")

@@ -21,9 +21,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A field that does not fit its type is null. The rolling fields are optional and default to 0.
     Only rejected requests keep their body.
     """
-    marked = with_columns_once(requests, {"_marked": json_text.mark(F.col("request_body"))})
-    parsed = with_columns_once(
-        marked, {"_body": json_text.whole_object(F.col("_marked"), REQUEST.names)}
+    parsed = json_text.with_parsed(
+        requests, "_body", "request_body", lambda text: json_text.whole_object(text, REQUEST.names)
     )
     body = F.col("_body")
     values = {f.name: json_text.field_value(body, f.name, f.dataType) for f in REQUEST}
@@ -31,7 +30,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         values[name] = F.when(json_text.has_field(body, name), values[name]).otherwise(0.0)
     judged = with_verdict(with_columns_once(parsed, values), body.isNotNull())
     rejected_body = F.when(~F.col("accepted"), F.col("request_body"))
-    return judged.withColumn("request_body", rejected_body).drop("_marked", "_body")
+    return judged.withColumn("request_body", rejected_body).drop("_body")
 
 
 def accepted_requests(parsed: DataFrame) -> DataFrame:
