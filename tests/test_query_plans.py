@@ -1,5 +1,7 @@
 """The physical plans have the shapes that keep the jobs fast on large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillwatch.jobs import JOBS
 from tillwatch.operators.arrivals import last_arrivals
 from tillwatch.operators.features import feature_table
 from tillwatch.operators.lookups import Lookup
+from tillwatch.plans import monitoring
+from tillwatch.scratch import materialize
 from tillwatch.sources.catalog import read_table
 
 
@@ -55,11 +59,34 @@ def test_no_unpartitioned_window_and_no_cross_join(spark, tiny_shop, plan_of, jo
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_too_large_to_broadcast_is_salted(spark, plan_of, how):
+def test_lookup_too_large_to_broadcast_copies_only_its_hot_keys(spark, plan_of, how):
     spark = as_if_huge(spark)
-    rows = spark.range(300).withColumn("key", F.when(F.col("id") > 9, F.col("id") % 3))
-    table = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("value"))
-    joined = Lookup(table, "key").join(rows, how)
-    plan = plan_of(joined)
-    assert "_salt" in plan and "Broadcast" not in plan
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(300).withColumn("key", key)
+    table = spark.range(200).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    lookup = Lookup(table, "key")
+    joined = lookup.join(rows, how)
+    assert re.search(r"SortMergeJoin \[key#\d+L, _salt", plan_of(joined))
+    assert dict(lookup._hot_keys(rows).collect()) == {7: 6, None: 6}
     assert_same_rows(joined, rows.join(table, "key", how))
+
+
+def test_cut_feature_table_scans_all_of_the_history_once(spark, tiny_shop, plan_of):
+    history = read_table(as_if_huge(spark), tiny_shop, "till_transactions")
+    plan = plan_of(feature_table(history), "formatted")
+    scans = [step for step in plan.split("\n\n") if "ReadSchema" in step]
+    assert len(scans) > 1 and sum("In(cashier_id" not in scan for scan in scans) == 1
+
+
+def test_dashboard_bounds_its_scans_by_time(spark, tiny_shop, plan_of, monkeypatch):
+    plans = []
+
+    def watching(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows)
+
+    monkeypatch.setattr(monitoring, "materialize", watching)
+    monitoring.refresh_dashboard(spark, tiny_shop)
+    recent, *older = (s for plan in plans for s in plan.split("\n\n") if "metric_samples" in s)
+    assert "GreaterThan(scraped_at,2025" in recent
+    assert all(re.search(r"(In|EqualTo)\(instance_id", scan) for scan in older)

@@ -34,6 +34,7 @@ def test_scan_equals_plain_window(spark, sized, keys, repeats):
         running={"so_far": amount},
         previous={"before": label},
         totals={"total": amount},
+        highest={"peak": label},
         repeats=repeats,
     )
     group = Window.partitionBy(*keys)
@@ -41,6 +42,7 @@ def test_scan_equals_plain_window(spark, sized, keys, repeats):
         "so_far": F.coalesce(F.sum(amount).over(group.orderBy("place")), F.lit(0)),
         "before": F.lag(label).over(group.orderBy("place")),
         "total": F.sum(amount).over(group),
+        "peak": F.max(label).over(group.orderBy("place")),
     }
     assert_same_rows(found, readings.withColumns(plain))
 

@@ -34,3 +34,21 @@ def apply_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     only to later arrivals, so applying batches in any order, or twice, gives the same table.
     """
     return last_arrivals(stored.unionByName(arrivals, allowMissingColumns=True))
+
+
+def not_yet_applied(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each transaction's last arrival, unless its ``stored`` row is from that or a later one."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    applied = stored.where(F.col("arrival_id").isNotNull())
+    return (
+        last_arrivals(arrivals)
+        .join(applied.select("transaction_id", arrival.alias("_applied")), "transaction_id", "left")
+        .where(F.col("_applied").isNull() | (arrival > F.col("_applied")))
+        .drop("_applied")
+    )
+
+
+def never_arrived(sales: DataFrame) -> DataFrame:
+    """Sales of the history, with the null ``arrived_at`` and ``arrival_id`` of a stored table."""
+    nulls = (F.lit(None).cast(kind) for kind in ("timestamp_ntz", "long"))
+    return sales.withColumns(dict(zip(ARRIVAL_ORDER, nulls)))

@@ -1,10 +1,10 @@
 """What is a normal weight variance for a cashier, and how far a sale lies from it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, is_finite, or_zero
-from tillwatch.functions.times import to_micros
+from tillwatch.functions.times import day_of, to_micros
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.timelines import Event, totals_on_timeline
 from tillwatch.operators.trailing_hour import has_hour
@@ -50,6 +50,32 @@ def history_baselines(history: DataFrame) -> DataFrame:
     return cashier_baselines(history.select(*BASELINE_INPUTS).distinct())
 
 
+def daily_moments(sales: DataFrame) -> DataFrame:
+    """Per cashier and ``day`` of distinct ``sales``, all that their baseline needs of that day."""
+    aggregates = [value.alias(name) for name, value in weight_aggregates().items()]
+    named = sales.where(F.col("cashier_id").isNotNull())
+    return named.groupBy("cashier_id", day_of("txn_ts").alias("day")).agg(*aggregates)
+
+
+def baselines_from_moments(moments: DataFrame) -> DataFrame:
+    """Merge :func:`daily_moments`: the spread within the days plus that of their means."""
+    count, days = F.col("weight_count"), Window.partitionBy("cashier_id")
+    mean = F.try_divide(F.sum(count * F.col(MEAN)).over(days), F.sum(count).over(days))
+    squares = or_zero((count - 1) * F.col(DEVIATION) ** 2) + count * F.col("_shift") ** 2
+    merged = (
+        moments.withColumns({"_mean": mean, "_shift": F.col(MEAN) - mean})
+        .groupBy("cashier_id")
+        .agg(
+            F.sum(count).alias("weight_count"),
+            F.first("_mean").alias(MEAN),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(count) - 1)).alias(DEVIATION),
+            F.min("_lightest").alias("_lightest"),
+            F.max("_heaviest").alias("_heaviest"),
+        )
+    )
+    return settle_baselines(merged)
+
+
 def zscore(distance: Column, deviation: Column) -> Column:
     """``distance`` in deviations. A deviation of 0 counts as 1; anything missing gives 0."""
     return or_zero(finite(distance / F.when(deviation == 0, 1.0).otherwise(deviation)))

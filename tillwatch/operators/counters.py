@@ -25,6 +25,9 @@ THROUGHPUT_SPAN = MINUTE
 HISTOGRAM_SPAN = 5 * MINUTE
 DASHBOARD_SPAN = 15 * MINUTE
 
+# Fewer instances than this are named in a filter that reaches the scan; more are only joined.
+_MAX_NAMED_INSTANCES = 1_000
+
 
 def readings(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The finite samples of some metrics, with the time of the scrape in microseconds as ``at``."""
@@ -95,18 +98,25 @@ def histogram_quantiles(increases: DataFrame, keys: Sequence[str], level: float)
     )
 
 
-def increases_since(rows: DataFrame, start: Column) -> DataFrame:
-    """Per metric and label, the ``increase`` of the readings after microsecond ``start``.
+def increases_since(recent: DataFrame, older: DataFrame, start: Column) -> DataFrame:
+    """Per metric and label, the ``increase`` of ``recent`` readings after microsecond ``start``.
 
-    Of the older readings only each series' last one matters, and only that one is shuffled.
+    ``older`` readings are searched, however far back, only for the series that have no recent one
+    up to ``start``. If there are none of those, they are not read at all.
     """
-    recent = rows.groupBy(*SERIES, F.greatest("at", start).alias("from_start")).agg(
-        F.max_by("counter_value", "at").alias("counter_value")
+    firsts = recent.groupBy(*SERIES).agg(F.min("at").alias("first_at"))
+    unanchored = firsts.where(F.col("first_at") > start).select(*SERIES)
+    instances = unanchored.select("instance_id").distinct().limit(_MAX_NAMED_INSTANCES).collect()
+    if len(instances) < _MAX_NAMED_INSTANCES:
+        older = older.where(F.col("instance_id").isin([row.instance_id for row in instances]))
+    anchors = (
+        older.groupBy(*SERIES)
+        .agg(F.max("at").alias("at"), F.max_by("counter_value", "at").alias("counter_value"))
+        .join(unanchored, list(SERIES), "left_semi")
     )
-    is_recent = F.col("at") > start
     return (
-        with_increases(recent.withColumnRenamed("from_start", "at"), like=rows.where(is_recent))
-        .where(is_recent)
+        with_increases(recent.unionByName(anchors), like=recent)
+        .where(F.col("at") > start)
         .groupBy("metric_name", "series_label")
         .agg(F.sum("increase").alias("increase"))
     )

@@ -3,12 +3,12 @@
 All functions take arrivals of distinct transactions and read them more than once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.times import HOUR, to_micros
-from tillwatch.operators.lookups import Lookup
+from tillwatch.operators.slices import Slices
 from tillwatch.operators.timelines import AT, READS, TURN, Event, totals_on_timeline, unfold
 from tillwatch.operators.trailing_hour import (
     ROLLING_COLUMNS,
@@ -17,13 +17,15 @@ from tillwatch.operators.trailing_hour import (
     hour_amounts,
 )
 from tillwatch.operators.two_orders import totals_in_two_orders
+from tillwatch.scratch import materialize
 
 
-def with_online_hour(arrivals: DataFrame) -> DataFrame:
-    """Add to each arrival the rolling columns over itself and the arrivals before it."""
+def _hour_ending(timed: DataFrame, end: Column | None = None) -> DataFrame:
+    """The rolling columns over each arrival and those before it, up to ``end`` or its own time."""
     amounts, sold = hour_amounts(), to_micros("txn_ts")
-    events = [Event(sold + HOUR, sign=-1), Event(sold, sign=1, reads=True)]
-    timed = arrivals.where(has_hour()).withColumn("_arrived", to_micros("arrived_at"))
+    events = [Event(sold + HOUR, sign=-1), Event(sold, sign=1, reads=end is None)]
+    if end is not None:
+        events.append(Event(end, reads=True))
     totals = totals_in_two_orders(
         unfold(timed, events, amounts, ["cashier_id", "_arrived", "arrival_id"]),
         "cashier_id",
@@ -31,7 +33,16 @@ def with_online_hour(arrivals: DataFrame) -> DataFrame:
         second=["_arrived", "arrival_id", TURN],
         amounts=list(amounts),
     )
-    rolled = as_rolling_columns(totals.where(READS).drop(AT, TURN, READS, "_arrived"))
+    return as_rolling_columns(totals.where(READS).drop(AT, TURN, READS, "_arrived"))
+
+
+def _timed(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(has_hour()).withColumn("_arrived", to_micros("arrived_at"))
+
+
+def with_online_hour(arrivals: DataFrame) -> DataFrame:
+    """Add to each arrival the rolling columns over itself and the arrivals before it."""
+    rolled = _hour_ending(_timed(arrivals))
     return rolled.unionByName(arrivals.where(~has_hour()), allowMissingColumns=True)
 
 
@@ -60,18 +71,13 @@ def hour_known_at_request(requests: DataFrame, arrivals: DataFrame) -> DataFrame
     return as_rolling_columns(totals).select(F.col("row_id").alias("request_id"), *ROLLING_COLUMNS)
 
 
-def latest_hour_per_cashier(arrivals: DataFrame) -> DataFrame:
-    """Each cashier's activity in the hour that ends with their latest sale, ``as_of_ts``."""
-    sales = arrivals.where(has_hour())
-    latest = sales.groupBy("cashier_id").agg(F.max("txn_ts").alias("as_of_ts"))
-    return (
-        Lookup(latest, "cashier_id")
-        .join(sales, "inner")
-        .where(to_micros("txn_ts") > to_micros("as_of_ts") - HOUR)
-        .groupBy("cashier_id", "as_of_ts")
-        .agg(
-            F.count("*").alias("rolling_txn_count"),
-            or_zero(F.sum("void_count")).alias("rolling_void_count"),
-            (or_zero(F.sum("no_sale_count")) / F.count("*")).alias("rolling_no_sale_rate"),
-        )
-    )
+def with_latest_hour(arrivals: DataFrame) -> DataFrame:
+    """Each arrival that has an hour, with its cashier's activity as it stands once it is in.
+
+    That is the hour which ends with the cashier's latest sale so far, ``as_of_ts``.
+    """
+    timed = _timed(arrivals)
+    slices = Slices(timed, ["cashier_id"], ["_arrived", "arrival_id"])
+    latest = materialize(slices.scan(timed, highest={"as_of_ts": F.col("txn_ts")}))
+    rolled = _hour_ending(latest, to_micros("as_of_ts"))
+    return rolled.withColumns({name: or_zero(name) for name in ROLLING_COLUMNS})

@@ -1,6 +1,6 @@
 """Many-to-one joins in which a single key may hold a large part of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.scratch import materialize
@@ -8,15 +8,17 @@ from tillwatch.scratch import materialize
 MAX_BROADCAST_BYTES = "spark.tillwatch.maxBroadcastBytes"
 
 _DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
-_SALTS = 32
+
+# A key is dealt out in portions, of which this many make up an even partition.
+_PORTIONS_PER_PARTITION = 4
 
 
 class Lookup:
     """A table with one row per ``key``, computed and measured once.
 
     It is broadcast if, written out as JSON, it takes at most ``spark.tillwatch.maxBroadcastBytes``.
-    A larger one is joined by a shuffle that spreads each key's rows over many tasks, which adaptive
-    execution splits further if they are still too large.
+    A larger one is joined by a shuffle. Only the few keys with too many rows for one task are
+    salted, each by as much as it needs, so hardly any of the table's rows are copied.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -26,9 +28,24 @@ class Lookup:
         self._fits = size <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join a batch or streaming DataFrame with the table: left, inner, semi or anti."""
+        """Join a table or a micro-batch with the lookup: left, inner, semi or anti."""
         if self._fits:
             return rows.join(F.broadcast(self._table), self._key, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        hot = F.broadcast(self._hot_keys(rows))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot, F.col(self._key).eqNullSafe(F.col("_hot_key")), "left")
+            return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+        salts = F.coalesce("_salts", F.lit(1))
+        salted = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
+        copies = with_salt(self._table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys that fill more than one portion, so there are fewer of them than portions."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.groupBy(F.col(self._key).alias("_hot_key")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        salts = F.ceil(share * partitions * _PORTIONS_PER_PARTITION).alias("_salts")
+        return materialize(counts.select("_hot_key", salts).where("_salts > 1"))

@@ -33,6 +33,9 @@ _SLICES_PER_PARTITION = 8
 # Bounds the cut points and the summaries, the only things that are collected or broadcast here.
 _MAX_SLICES = 100_000
 
+# Up to this many cut groups are named in a filter that reaches the scan, ahead of the search.
+_MAX_PUSHED_KEYS = 2_000
+
 
 def _slice_count(points: DataFrame, rows: int) -> int:
     settings = points.sparkSession.conf
@@ -132,6 +135,11 @@ class Slices:
 
     def cut_rows(self, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
         """The rows of the cut groups with their slice, without copies if there are ``repeats``."""
+        for number, key in enumerate(self._keys):
+            values = {cut[number] for cut in self._cuts}
+            if len(values) <= _MAX_PUSHED_KEYS:
+                is_listed = F.col(key).isin(sorted(values - {None}))
+                rows = rows.where(is_listed | F.col(key).isNull() if None in values else is_listed)
         rows = self.divide(rows).where(F.col(SLICE) > 0)
         return rows.dropDuplicates([SLICE, *self._point_type.names]) if repeats else rows
 
@@ -142,22 +150,27 @@ class Slices:
         running: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
+        highest: Mapping[str, Column] | None = None,
         repeats: bool = False,
     ) -> DataFrame:
         """Add window columns to ``rows``, whose order is unique in a group but for ``repeats``.
 
         ``running`` names values to sum from the start of the group through the row, ``previous``
-        non-null values to take from the row before, ``totals`` values to sum over the whole group.
+        non-null values to take from the row before, ``totals`` values to sum over the whole group,
+        and ``highest`` values of which to take the greatest from the start through the row.
         """
-        running, previous, totals = running or {}, previous or {}, totals or {}
-        within_slice = _window_columns(self.window(), Window.currentRow, running, previous, totals)
+        kinds = running, previous, totals, highest = [
+            kind or {} for kind in (running, previous, totals, highest)
+        ]
+        within_slice = _window_columns(self.window(), Window.currentRow, *kinds)
         result = self.divide(rows, repeats=repeats).withColumns(within_slice)
         if self.has_cuts:
-            summary = self._summary(self.cut_rows(rows, repeats=repeats), running, previous, totals)
+            summary = self._summary(self.cut_rows(rows, repeats=repeats), *kinds)
             result = result.join(F.broadcast(summary), SLICE, "left").withColumns(
                 {name: F.col(name) + or_zero(f"_summary.{name}") for name in running}
                 | {name: F.coalesce(name, f"_summary.{name}") for name in previous}
                 | {name: F.coalesce(f"_summary.{name}", name) for name in totals}
+                | {name: F.greatest(name, f"_summary.{name}") for name in highest}
             )
         return result.drop(SLICE, "_summary")
 
@@ -167,14 +180,17 @@ class Slices:
         running: Mapping[str, Column],
         previous: Mapping[str, Column],
         totals: Mapping[str, Column],
+        highest: Mapping[str, Column],
     ) -> DataFrame:
         """One row per slice, with what the other slices of its group contribute."""
         place = F.struct(*self._order)
         aggregates = [
             *(F.sum(value).alias(name) for name, value in {**running, **totals}.items()),
             *(F.max_by(value, place).alias(name) for name, value in previous.items()),
+            *(F.max(value).alias(name) for name, value in highest.items()),
         ]
-        subtotals = ({name: F.col(name) for name in kind} for kind in (running, previous, totals))
+        kinds = running, previous, totals, highest
+        subtotals = ({name: F.col(name) for name in kind} for kind in kinds)
         # A group's subtotals fit one task. The extra key is constant; it only keeps Spark from
         # warning about a window without partitions when the whole table is one group.
         slices_of_group = Window.partitionBy(*self._keys, F.col(SLICE) > 0).orderBy(SLICE)
@@ -222,6 +238,7 @@ def _window_columns(
     running: Mapping[str, Column],
     previous: Mapping[str, Column],
     totals: Mapping[str, Column],
+    highest: Mapping[str, Column],
 ) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, running_through)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -229,6 +246,7 @@ def _window_columns(
         {name: F.sum(or_zero(value)).over(so_far) for name, value in running.items()}
         | {name: F.lag(value).over(window) for name, value in previous.items()}
         | {name: F.sum(value).over(whole) for name, value in totals.items()}
+        | {name: F.max(value).over(so_far) for name, value in highest.items()}
     )
 
 
@@ -237,8 +255,3 @@ def with_position(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1. ``rows`` is read more than once."""
     return Slices(rows, keys, order).scan(rows, running={"position": F.lit(1)}, repeats=repeats)
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample shows a group with more rows than one task should get."""
-    return Slices(rows.withColumn("_any_order", F.lit(0)), keys, ["_any_order"]).has_cuts

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.arrivals import ARRIVAL_ORDER, last_arrivals, without_copies
+from tillwatch.functions.times import day_of
+from tillwatch.operators.arrivals import (
+    ARRIVAL_ORDER,
+    last_arrivals,
+    not_yet_applied,
+    without_copies,
+)
 from tillwatch.schemas import TRANSACTIONS
-from tillwatch.scratch import cached
+from tillwatch.scratch import cached, materialize
 from tillwatch.session import concurrently, spread
-from tillwatch.sources.catalog import read_table
+from tillwatch.sources.catalog import locate_table, read_table, table_version
 from tillwatch.sources.live_files import parse_live_files
 from tillwatch.sources.score_requests import accepted_requests, parse_requests, rejected_requests
 from tillwatch.sources.tables import Outputs
@@ -110,16 +116,28 @@ def upsert_live_into_history(
 ) -> DataFrame:
     """Merge the live feed into the history; a transaction's last arrival replaces its whole row.
 
-    Replaces ``merged_history``, which remembers the arrivals merged before, so the feed may come
-    in batches or twice. ``merge_result`` compares each row with the delivered history.
+    ``merged_history`` is kept by day, and only the days that change are rewritten. It remembers the
+    arrivals merged before, so the feed may come in batches or twice, and later jobs read it as the
+    folder's history. ``merge_result`` compares each row with the delivered history.
     """
-    history = without_copies(read_table(spark, data_dir, "till_transactions"))
+    out = Outputs(spark, out_dir)
+    delivered = spark, data_dir, "till_transactions", out.path("merged_history")
+    origin, history = table_version(*delivered), locate_table(*delivered).read(spark.read)
     arrivals = read_table(spark, data_dir, "live_transactions")
-    table = Outputs(spark, out_dir).snapshot("merged_history")
-    if table.exists():
-        merged_before = table.read().where(F.col("arrival_id").isNotNull())
-        arrivals = arrivals.unionByName(merged_before.drop("merge_result"))
-
+    table = out.partitioned("merged_history", day_of("txn_ts"))
+    if table.origin() == origin:
+        news = materialize(not_yet_applied(arrivals, table.read()))
+        originals = history.join(news.select("transaction_id"), "transaction_id", "left_semi")
+        table.upsert(materialize(_merged(originals, news)), "transaction_id")
+    else:
+        if table.exists():
+            merged_before = table.read().where(F.col("arrival_id").isNotNull())
+            arrivals = arrivals.unionByName(merged_before.drop("merge_result"))
+        table.replace(_merged(history, arrivals), origin=origin)
+    return table.read().drop(*ARRIVAL_ORDER)
+
+
+def _merged(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     values = [name for name in TRANSACTIONS.names if name != "transaction_id"]
     old, new = F.col("old"), F.col("new")
     outcome = (
@@ -130,10 +148,10 @@ def upsert_live_into_history(
     latest = last_arrivals(arrivals).select(
         "transaction_id", F.struct(*values).alias("new"), *ARRIVAL_ORDER
     )
-    merged = (
-        history.select("transaction_id", F.struct(*values).alias("old"))
+    return (
+        without_copies(history)
+        .select("transaction_id", F.struct(*values).alias("old"))
         .join(latest, "transaction_id", "full")
         .withColumns({"current": F.coalesce(new, old), "merge_result": outcome})
         .select("transaction_id", "current.*", "merge_result", *ARRIVAL_ORDER)
     )
-    return table.replace(merged).drop(*ARRIVAL_ORDER)

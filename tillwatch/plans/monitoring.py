@@ -50,7 +50,13 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     rated = [counters.REQUESTS, counters.SCORE_BUCKETS, counters.LATENCY_BUCKETS]
     span = F.when(metric == counters.REQUESTS, THROUGHPUT_SPAN).otherwise(HISTOGRAM_SPAN)
-    increases = materialize(counters.increases_since(counters.readings(samples, rated), now - span))
+    is_recent = F.col("scraped_at") > from_micros(now - DASHBOARD_SPAN)
+    recent = materialize(
+        counters.readings(samples.where(is_recent), [*rated, counters.PREDICTIONS])
+    )
+    older = counters.readings(samples.where(~is_recent), rated)
+    increases = counters.increases_since(recent.where(metric.isin(rated)), older, now - span)
+    increases = materialize(increases)
 
     rates = increases.where(metric != counters.LATENCY_BUCKETS).select(
         F.when(metric == counters.REQUESTS, "throughput").otherwise("score_heatmap").alias("panel"),
@@ -61,8 +67,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
         increases.where(metric == counters.LATENCY_BUCKETS), [], 0.95
     ).select(F.lit("latency_p95"), F.lit("all"), "quantile")
     levels = (
-        counters.readings(samples, [counters.PREDICTIONS])
-        .where(at > now - DASHBOARD_SPAN)
+        recent.where(metric == counters.PREDICTIONS)
         .groupBy("instance_id", "series_label")
         .agg(F.max_by("counter_value", at).alias("last_value"))
         .groupBy(F.lit("risk_levels"), "series_label")

@@ -1,76 +1,94 @@
 """Jobs that bring stored features up to date with the live feed, recomputing only what it touches.
 
-On their first run in an output folder they store the features of the history as a starting point.
-They remember which arrivals they have applied, so the feed may come in batches or twice.
+On their first run in an output folder, and whenever the history is replaced, they store what they
+need of it as a starting point. Their tables are kept by day, and only the days that change are
+rewritten. They remember which arrivals they have applied, so the feed may come in batches or twice.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import HOUR, floor_to, to_micros
+from tillwatch.functions.times import HOUR, day_of, floor_to, to_micros
 from tillwatch.operators.arrivals import (
     ARRIVAL_ORDER,
     apply_arrivals,
-    last_arrivals,
+    never_arrived,
+    not_yet_applied,
     without_copies,
 )
-from tillwatch.operators.baselines import BASELINE_INPUTS, cashier_baselines, history_baselines
+from tillwatch.operators.baselines import BASELINE_INPUTS, baselines_from_moments, daily_moments
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COUNTS, with_trailing_hour
+from tillwatch.plans.inputs import history_version
 from tillwatch.scratch import materialize
-from tillwatch.session import concurrently
 from tillwatch.sources.catalog import read_table
+from tillwatch.sources.partitioned import PartitionedTable
 from tillwatch.sources.tables import Outputs
 
 __all__ = ["refresh_cashier_baselines", "refresh_rolling_features"]
 
 
+def _news_for(
+    table: PartitionedTable,
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The arrivals that the table lacks, once it holds what ``derive`` makes of the history."""
+    origin = history_version(spark, data_dir)
+    sales = never_arrived(read_table(spark, data_dir, "till_transactions").select(*columns))
+    feed = read_table(spark, data_dir, "live_transactions").select(*sales.columns)
+    if table.origin() != origin:
+        if table.exists():
+            applied = table.read().where(F.col("arrival_id").isNotNull()).select(*sales.columns)
+            sales = materialize(apply_arrivals(sales, applied))
+        table.replace(derive(sales), origin=origin)
+    return materialize(not_yet_applied(feed, table.read()))
+
+
 def refresh_cashier_baselines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Update ``cashier_baselines`` for the cashiers who gained or lost a sale in the live feed.
 
-    Their baselines are recomputed from their sales, because subtracting a withdrawn value from
-    stored moments loses precision. A cashier left without sales is removed.
+    Baselines are merged from moments per cashier and day. Those of a touched day are recomputed
+    from its sales, because subtracting a withdrawn value loses precision. A cashier left without
+    sales is removed.
     """
-    history = read_table(spark, data_dir, "till_transactions").select(*BASELINE_INPUTS)
-    feed = read_table(spark, data_dir, "live_transactions").select(*ARRIVAL_ORDER, *BASELINE_INPUTS)
-    out = Outputs(spark, out_dir)
-    table, applied = out.snapshot("cashier_baselines"), out.appended("baseline_arrivals")
-    stored, _ = concurrently(
-        spark,
-        lambda: table.read() if table.exists() else table.replace(history_baselines(history)),
-        lambda: applied.append_new(feed, ARRIVAL_ORDER),
-    )
-    arrivals = applied.read()
-    versions = history.union(arrivals.select(*BASELINE_INPUTS))
-    touched = versions.join(feed.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    affected = Lookup(touched.select("cashier_id").dropna().distinct(), "cashier_id")
-
-    latest = last_arrivals(arrivals).select(*BASELINE_INPUTS)
-    their_history = without_copies(affected.join(history, "left_semi"))
-    standing = their_history.join(latest, "transaction_id", "left_anti")
-    recomputed = cashier_baselines(standing.unionByName(affected.join(latest, "left_semi")))
-    refreshed = table.replace(affected.join(stored, "left_anti").unionByName(recomputed))
-
-    known = history.select("cashier_id", F.lit(False).alias("is_new")).distinct()
-    return refreshed.join(known, "cashier_id", "left").fillna({"is_new": True})
-
-
-def _with_hour_key(sales: DataFrame, hours_later: Column | int = 0) -> DataFrame:
+    out, origin = Outputs(spark, out_dir), history_version(spark, data_dir)
+    sales = out.partitioned("baseline_state/sales", day_of("txn_ts"))
+    moments = out.partitioned("baseline_state/moments", F.col("day"))
+    known, baselines = out.snapshot("baseline_state/known"), out.snapshot("cashier_baselines")
+
+    news = _news_for(sales, spark, data_dir, [*BASELINE_INPUTS, "txn_ts"], without_copies)
+    sales.upsert(news, "transaction_id")
+    if moments.origin() != str(sales.version):
+        days = sales.parts_changed_since(moments.origin())
+        moments.replace(daily_moments(sales.read(days)), days, origin=str(sales.version))
+    if known.origin() != origin:
+        cashiers = read_table(spark, data_dir, "till_transactions").select("cashier_id").distinct()
+        known.replace(cashiers.withColumn("is_new", F.lit(False)), origin=origin)
+    refreshed = baselines.replace(baselines_from_moments(moments.read()), origin=origin)
+    return refreshed.join(known.read(), "cashier_id", "left").fillna({"is_new": True})
+
+
+def with_hour_key(sales: DataFrame, hours_later: Column | int = 0) -> DataFrame:
     """Name each sale's clock hour and cashier in one column, ``hour_key``."""
     hour = floor_to(to_micros("txn_ts"), HOUR) + hours_later * F.lit(HOUR)
     return sales.withColumn("hour_key", F.struct(hour.alias("hour"), "cashier_id"))
 
 
-def _hours_around(changed: DataFrame) -> Lookup:
+def hours_around(changed: DataFrame) -> Lookup:
     """The clock hours needed to recompute the sales that can see a ``changed`` one.
 
     A sale is seen from its own clock hour and the next, which are ``stale``; recomputing the first
     of them takes the hour before it too.
     """
     around = changed.withColumn("later", F.explode(F.lit([-1, 0, 1])))
-    hours = _with_hour_key(around, F.col("later")).groupBy("hour_key")
+    hours = with_hour_key(around, F.col("later")).groupBy("hour_key")
     return Lookup(hours.agg(F.bool_or(F.col("later") >= 0).alias("stale")), "hour_key")
 
 
@@ -81,25 +99,19 @@ def refresh_rolling_features(
 
     Returns the new sales and those whose counts changed, untouched neighbours included.
     """
-    history = read_table(spark, data_dir, "till_transactions").select(*HOUR_INPUTS)
-    feed = read_table(spark, data_dir, "live_transactions").select(*HOUR_INPUTS, *ARRIVAL_ORDER)
-    table = Outputs(spark, out_dir).snapshot("rolling_features")
-
-    def stored_features() -> DataFrame:
-        if table.exists():
-            return table.read()
-        no_arrival = {name: F.lit(None).cast(feed.schema[name].dataType) for name in ARRIVAL_ORDER}
-        return table.replace(with_trailing_hour(history).withColumns(no_arrival))
-
-    stored, arrivals = concurrently(
-        spark, stored_features, lambda: materialize(last_arrivals(feed))
-    )
+    table = Outputs(spark, out_dir).partitioned("rolling_features", day_of("txn_ts"))
+    arrivals = _news_for(table, spark, data_dir, HOUR_INPUTS, with_trailing_hour)
+    stored = table.read()
     superseded = stored.join(arrivals, "transaction_id", "left_semi").select(*arrivals.columns)
-    hours = _hours_around(superseded.union(arrivals))
+    changed = materialize(superseded.union(arrivals))
+    hours = hours_around(changed)
+    # Those hours end less than two hours from a changed sale, so only these days are read.
+    reach = F.explode(F.array(*(F.expr(f"txn_ts + INTERVAL {n} HOURS") for n in (-2, 2))))
+    nearby = table.read(table.parts_of(changed.select(reach.alias("txn_ts"))))
 
-    before = hours.join(_with_hour_key(stored), "left_semi")
+    before = hours.join(with_hour_key(nearby), "left_semi")
     after = materialize(apply_arrivals(before.select(*arrivals.columns), arrivals))
-    recomputed = hours.join(_with_hour_key(with_trailing_hour(after)), "inner").where("stale")
+    recomputed = hours.join(with_hour_key(with_trailing_hour(after)), "inner").where("stale")
 
     counts, arrival = F.struct(*ROLLING_COUNTS), F.struct(*ARRIVAL_ORDER)
     old = before.select("transaction_id", counts.alias("old_counts"), arrival.alias("old_arrival"))
@@ -112,5 +124,5 @@ def refresh_rolling_features(
         .where(reported | (F.col("old_arrival") != arrival))
         .select(*stored.columns, "change_kind")
     )
-    table.upsert(rewritten.drop("change_kind"), ["transaction_id"])
+    table.upsert(rewritten.drop("change_kind"), "transaction_id")
     return rewritten.where(reported).select("transaction_id", "change_kind", *ROLLING_COUNTS)
