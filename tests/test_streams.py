@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.expected import assert_matches_sql, assert_same_rows, run_sql, sql_of
+from tests.expected import assert_matches_sql, assert_same_rows
 from tillwatch.errors import MissingModelError, MissingSourceError
 from tillwatch.jobs import JOBS
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming import gauges, live, serving
-from tillwatch.streaming.runner import Pace
+from tillwatch.streaming.admission import Admission
+from tillwatch.streaming.runner import Pace, stream_table
 
 FEED, LOG = "live_transactions", "service_calls"
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -34,13 +36,17 @@ def _deliver_in_files(folder, table: str, files: int = 3):
         ("replay_live_files", "live_files", "replay/errors/batch_id=1", False),
         ("stream_dedupe_transactions", FEED, "dedupe/accepted/batch_id=1", True),
         ("stream_rolling_features", FEED, "rolling/features/batch_id=2", False),
-        ("stream_cashier_feature_store", FEED, "feature_store/cashiers/version=1", True),
+        ("stream_cashier_feature_store", FEED, "feature_store/cashiers/manifest=1", True),
+        ("serve_from_feature_store", FEED, "feature_store/changes/manifest=2", True),
+        ("feed_dashboard_from_scoring", "score_requests", "metric_samples/manifest=1", False),
+        ("stream_model_rollout", "score_requests", "rollout/responses/batch_id=0", False),
+        ("stream_model_rollout", "score_requests", "rollout/responses/batch_id=3", True),
         ("stream_score_transactions", FEED, "scoring/decisions/batch_id=1", True),
         ("stream_route_alerts", LOG, "routed/alerts/batch_id=1", False),
         ("stream_risk_level_counts", LOG, "risk_level_counts/version=1", True),
-        ("stream_throughput", LOG, "throughput/open/version=2", True),
-        ("stream_latency_p95", LOG, "latency/open/version=2", False),
-        ("stream_score_heatmap", LOG, "heatmap/windows/batch_id=3", False),
+        ("stream_throughput", LOG, "throughput/steps/manifest=2", True),
+        ("stream_latency_p95", LOG, "latency/seen_calls/manifest=2", False),
+        ("stream_score_heatmap", LOG, "heatmap/windows/manifest=3", False),
     ],
 )
 def test_resumes_after_a_stop(spark, stopped_at, tmp_path, job, table, stop, committed):
@@ -65,12 +71,40 @@ def test_second_run_takes_only_the_new_files(spark, tmp_path, job, table):
     assert_matches_sql(job, JOBS[job](spark, data_dir, tmp_path), data_dir)
 
 
-@pytest.mark.parametrize("stop", ["rollout/responses/batch_id=0", "rollout/responses/batch_id=1"])
-def test_rollout_resumes_on_either_side_of_the_switch(spark, stopped_at, odd_shop, tmp_path, stop):
+@pytest.mark.parametrize(
+    "job, table, stop",
+    [
+        ("stream_route_alerts", LOG, "routed/seen_calls/manifest=1"),
+        ("stream_risk_level_counts", LOG, "risk_levels/seen_calls/manifest=1"),
+        ("stream_throughput", LOG, "throughput/windows/manifest=1"),
+        ("stream_latency_p95", LOG, "latency/steps/manifest=2"),
+        ("stream_score_heatmap", LOG, "heatmap/seen_calls/manifest=2"),
+        ("feed_dashboard_from_scoring", "score_requests", "panels/manifest=1"),
+        ("serve_from_feature_store", "score_requests", "store_serving/quarantine/batch_id=1"),
+    ],
+)
+def test_overlapping_files_in_any_order_lose_nothing(spark, stopped_at, tmp_path, job, table, stop):
+    rows = made_up.BUILDERS[table]()
+    early, late = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    resent = rows[::7] if table == LOG else []
+    data_dir = made_up.write_tables(tmp_path / "in", **{table: late[::2]})
+    for part in (early[::2], late[1::2] + early[1::2] + resent):
+        made_up.write_table(data_dir, table, part)
     with stopped_at(tmp_path / stop):
-        serving.stream_model_rollout(spark, odd_shop, tmp_path)
-    responses = serving.stream_model_rollout(spark, odd_shop, tmp_path)
+        JOBS[job](spark, data_dir, tmp_path, pace=FILE_BY_FILE)
+    assert_matches_sql(job, JOBS[job](spark, data_dir, tmp_path, pace=FILE_BY_FILE), data_dir)
+
+
+def test_rollout_resumes_with_the_new_run_and_revises_nothing(spark, odd_shop, tmp_path):
+    requests = made_up.requests()
+    nothing_staged = [run for run in made_up.training_runs() if run["stage"] != "Staging"]
+    tables = {"score_requests": requests[:100], "training_runs": nothing_staged}
+    data_dir = made_up.write_tables(tmp_path / "in", **tables)
+    before = serving.stream_model_rollout(spark, data_dir, tmp_path, switch_at=None).collect()
+    made_up.write_table(data_dir, "score_requests", requests[100:])
+    responses = serving.stream_model_rollout(spark, data_dir, tmp_path, registry_dir=odd_shop)
     assert_matches_sql("stream_model_rollout", responses, odd_shop)
+    assert before and set(before) < set(responses.collect())
 
 
 def test_service_counts_each_response_once_across_a_stop(spark, stopped_at, tmp_path):
@@ -116,23 +150,46 @@ def test_running_stream_picks_up_new_files(spark, tmp_path):
     assert_matches_sql("stream_dedupe_transactions", job.result(), data_dir)
 
 
-def test_only_complete_windows_are_stored(spark, odd_shop, tmp_path):
-    calls = made_up.service_calls()
-    morning = [call for call in calls if call["logged_at"] < made_up.START + 3.9 * made_up.HOUR]
-    data_dir = made_up.write_table(tmp_path / "in", "service_calls", morning)
-    so_far = gauges.stream_throughput(spark, data_dir, tmp_path)
-    stored = Outputs(spark, tmp_path).appended("throughput/windows").read()
-    assert 0 < stored.count() < so_far.count()
-    whole_day = run_sql(odd_shop, sql_of("stream_throughput")).to_pylist()
-    assert all(window.asDict() in whole_day for window in stored.collect())
-
-
-def test_lines_far_out_of_order_are_reported(spark, tmp_path, caplog):
-    calls = made_up.service_calls()
-    for call in (calls[-1], calls[-2], calls[0]):
-        made_up.write_table(tmp_path, "service_calls", [call])
-    gauges.stream_throughput(spark, tmp_path, pace=FILE_BY_FILE)
-    assert "throughput: 1 rows came too far out of order" in caplog.text
+def test_running_stream_has_stored_its_newest_window_after_one_batch(spark, tmp_path):
+    session = spark.newSession()
+    prompt = [c for c in made_up.service_calls() if c["logged_at"] - c["called_at"] == made_up.TICK]
+    data_dir, pace = made_up.write_table(tmp_path / "in", LOG, prompt), Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(gauges.stream_throughput, session, data_dir, tmp_path, pace=pace)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = session.streams.active
+        query.processAllAvailable()
+        stored = Outputs(spark, tmp_path).partitioned("throughput/windows").read()
+        query.stop()
+    assert_matches_sql("stream_throughput", stored, data_dir)
+
+
+def test_files_read_and_listed_per_batch_do_not_grow_with_the_past(spark, tmp_path, monkeypatch):
+    files_read, children_listed, numbered = [], [], Folder.numbered
+
+    def counting(folder: Folder, prefix: str) -> list[int]:
+        children_listed.append(len(children := numbered(folder, prefix)))
+        return children
+
+    def inspect(activity, batch_id: int) -> None:
+        # A sale every twenty minutes shares its hour with the two before it.
+        assert activity.count() == min(batch_id + 1, 3)
+        files_read.append(sum("/job/" in name for name in activity.inputFiles()))
+
+    monkeypatch.setattr(Folder, "numbered", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for numbers in (range(18), range(18, 21)):
+        for number in numbers:
+            sale = made_up.sale(f"T{number}", minute=20 * number)
+            arrival = sale | {"arrival_id": number, "arrived_at": sale["txn_ts"]}
+            made_up.write_table(tmp_path, FEED, [arrival])
+        feed = stream_table(session, tmp_path, FEED, FILE_BY_FILE)
+        Admission(Outputs(session, tmp_path), "job").run(feed, FILE_BY_FILE, inspect)
+    # From the second whole hour on, every hour repeats the one before, also after the restart.
+    assert files_read[6:] == 5 * files_read[6:9]
+    assert max(children_listed) <= 1
 
 
 def test_late_calls_are_counted(spark, odd_shop, tmp_path):

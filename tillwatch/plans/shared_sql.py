@@ -9,7 +9,7 @@ _CLOCK_TIME = r"'[0-9]{4}(-[0-9]{2}){2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-
 
 MEASURE_COLUMNS = "item_count, total_amount, void_count, no_sale_count, weight_variance"
 SALE_COLUMNS = f"transaction_id, cashier_id, txn_ts, {MEASURE_COLUMNS}, is_fraud"
-_INPUT_NAMES = [
+INPUT_NAMES = [
     *MEASURE_COLUMNS.split(", "),
     "rolling_void_count",
     "rolling_no_sale_rate",
@@ -51,17 +51,17 @@ def action_of(score: str) -> str:
 ANOMALY_RISK = "least(1, greatest(0, 0.5 - anomaly_score))"
 RISK_SCORE = f"(100 * (0.7 * fraud_prob + 0.3 * {ANOMALY_RISK}))"
 
-_FINITE_MEASURES = f"""REPLACE ({finite("total_amount")} AS total_amount,
+FINITE_MEASURES = f"""REPLACE ({finite("total_amount")} AS total_amount,
                                 {finite("weight_variance")} AS weight_variance)"""
 
-SALES = f"sales AS (SELECT DISTINCT * {_FINITE_MEASURES} FROM till_transactions)"
+SALES = f"sales AS (SELECT DISTINCT * {FINITE_MEASURES} FROM till_transactions)"
 
 FIRST_ARRIVALS = """first_arrivals AS (
     SELECT * FROM live_transactions
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, arrival_id) = 1)"""
 
 KEPT_ARRIVALS = f"""kept AS (
-    SELECT * {_FINITE_MEASURES} FROM live_transactions
+    SELECT * {FINITE_MEASURES} FROM live_transactions
     WHERE txn_ts >= arrived_at - INTERVAL 1 HOUR
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, arrival_id) = 1)"""
 
@@ -118,7 +118,7 @@ def enriched(rows: str) -> str:
         FROM {rows} LEFT JOIN {baselines_of("sales")} USING (cashier_id))"""
 
 
-MODEL_INPUTS = "[" + ", ".join(f"coalesce({name}, 0)::DOUBLE" for name in _INPUT_NAMES) + "]"
+MODEL_INPUTS = "[" + ", ".join(f"coalesce({name}, 0)::DOUBLE" for name in INPUT_NAMES) + "]"
 
 
 def _typical_path(size: str) -> str:
@@ -126,13 +126,13 @@ def _typical_path(size: str) -> str:
                ELSE 2 * (ln({size} - 1) + 0.5772156649015329) - 2 * ({size} - 1) / {size} END"""
 
 
-def scored(features: str, key: str, stage: str = "Production") -> str:
-    """The rows of the CTE ``features``, each walked through all trees of a stage's newest run."""
+def scored(features: str, key: str, stage: str = "Production", order: str = "DESC") -> str:
+    """The rows of the CTE ``features``, walked through the trees of a stage's first run by id."""
     return f"""(
         WITH RECURSIVE run AS (
-            SELECT * FROM training_runs WHERE stage = '{stage}' ORDER BY run_id DESC LIMIT 1),
+            SELECT * FROM training_runs WHERE stage = '{stage}' ORDER BY run_id {order} LIMIT 1),
         node AS (
-            SELECT *, list_position({_INPUT_NAMES}, feature) AS input_no
+            SELECT *, list_position({INPUT_NAMES}, feature) AS input_no
             FROM (SELECT tree_id, model_kind, generate_subscripts(nodes, 1) - 1 AS node_no,
                          unnest(nodes, recursive := true)
                   FROM model_trees JOIN run USING (run_id))),
@@ -195,7 +195,7 @@ def _optional(name: str) -> str:
 REQUEST_FAULTS = "list_sort(list_distinct([{}]))".format(
     ", ".join(
         f"CASE WHEN {name} IS NULL THEN '{name}' END"
-        for name in ["transaction_id", "cashier_id", *_INPUT_NAMES[:-2]]
+        for name in ["transaction_id", "cashier_id", *INPUT_NAMES[:-2]]
     )
 )
 

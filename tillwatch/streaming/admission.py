@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import HOUR, is_late, to_micros
+from tillwatch.functions.times import HOUR, is_late, period_of, to_micros
 from tillwatch.operators.arrivals import ARRIVAL_ORDER
 from tillwatch.operators.lookups import Lookup
+from tillwatch.operators.trailing_hour import HOUR_INPUTS, has_hour
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.runner import Pace, for_each_batch
@@ -48,16 +49,19 @@ class Admission:
         self._out, self._job = out, job
         self.accepted = out.appended(f"{job}/accepted")
         self.set_aside = out.appended(f"{job}/set_aside")
-        self._examined_through = -1
-        self._last_sale_of_batch: dict[int, int] = {}
+        self._activity = out.partitioned(f"{job}/activity", period_of(to_micros("txn_ts"), HOUR))
 
     def run(
         self,
         arrivals: DataFrame,
         pace: Pace,
-        then: Callable[[DataFrame, int], None] = lambda accepted, batch_id: None,
+        then: Callable[[DataFrame, int], None] | None = None,
     ) -> None:
-        """Run the stream, handing each micro-batch's accepted arrivals and id to ``then``."""
+        """Run the stream, handing each micro-batch's activity and id to ``then``.
+
+        The activity is the accepted arrivals, marked ``is_new``, and the earlier ones that can
+        share an hour with them.
+        """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             outcome = (
@@ -71,40 +75,35 @@ class Admission:
 
             def accept() -> None:
                 self.accepted.append(arrived.join(winners, "arrival_id", "left_semi"), batch_id)
-                then(self.accepted.read_batches([batch_id]), batch_id)
+                if then:
+                    self._pass_on(then, batch_id)
 
             concurrently(self._out.spark, accept, lambda: self.set_aside.append(others, batch_id))
 
         for_each_batch(_with_winners(arrivals), handle, self._out, self._job, pace)
 
-    def with_recent_activity(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """A micro-batch's accepted arrivals, plus earlier ones that can share an hour with them.
+    def _pass_on(self, then: Callable[[DataFrame, int], None], batch_id: int) -> None:
+        accepted = self.accepted.read_batches([batch_id]).drop("batch_id")
+        timed = accepted.where(has_hour()).select(*ARRIVAL_ORDER, *HOUR_INPUTS)
+        activity = accepted.withColumn("is_new", F.lit(True))
+        if self._activity.exists():
+            earlier = self._sharing_an_hour(timed).where(F.col("batch_id") < batch_id)
+            earlier = earlier.select(*timed.columns, F.lit(False).alias("is_new"))
+            activity = activity.unionByName(earlier, allowMissingColumns=True)
+        concurrently(
+            self._out.spark,
+            lambda: then(activity, batch_id),
+            lambda: self._activity.append(timed.withColumn("batch_id", F.lit(batch_id)), batch_id),
+        )
 
-        Recent activity is read back from the table of accepted arrivals rather than kept as state
-        per cashier, where the busiest login's last two hours would be a single value in one task.
+    def _sharing_an_hour(self, sales: DataFrame) -> DataFrame:
+        """The stored sales of these cashiers, from an hour before each one's earliest here.
+
+        They are kept in a table by hour of sale rather than as state per cashier, where the busiest
+        login's last two hours would be a single value in one task.
         """
-        if batch_id == 0:
-            return accepted
-        # An accepted sale is at most an hour old, and its own hour reaches back one more.
-        horizon = accepted.agg(F.min(to_micros("arrived_at")) - 2 * HOUR).first()[0]
-        batch_ids = [] if horizon is None else self._batches_selling_after(horizon, batch_id)
-        if not batch_ids:
-            return accepted
-        recent = self.accepted.read_batches(batch_ids).where(to_micros("txn_ts") > horizon)
-        active = Lookup(accepted.select("cashier_id").distinct(), "cashier_id")
-        return accepted.unionByName(active.join(recent, "left_semi"))
-
-    def _batches_selling_after(self, horizon: int, batch_id: int) -> list[int]:
-        """The earlier batches that still matter. A running stream looks through each only once."""
-        unexamined = range(self._examined_through + 1, batch_id)
-        last_sales = (
-            self.accepted.read_batches(unexamined)
-            .groupBy("batch_id")
-            .agg(F.max(to_micros("txn_ts")).alias("last_sale"))
-            .where(F.col("last_sale") > horizon)
-            .collect()
-        )
-        known = self._last_sale_of_batch | dict(last_sales)
-        self._last_sale_of_batch = {batch: last for batch, last in known.items() if last > horizon}
-        self._examined_through = batch_id - 1
-        return sorted(self._last_sale_of_batch)
+        sold = to_micros("txn_ts")
+        reach = sales.groupBy("cashier_id").agg((F.min(sold) - HOUR).alias("horizon"))
+        first_hour = reach.agg(period_of(F.min("horizon"), HOUR)).first()[0]
+        recent = self._activity.read(self._activity.parts_from(first_hour))
+        return Lookup(reach, "cashier_id").join(recent, "inner").where(sold > F.col("horizon"))

@@ -1,56 +1,54 @@
 """Exact counts per window of time over the stream of the scoring service's access log."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import or_zero
-from tillwatch.functions.times import ALLOWED_DELAY, HOUR, floor_to, from_micros, is_late, to_micros
-from tillwatch.operators.slices import has_hot_group
-from tillwatch.scratch import cached
+from tillwatch.functions.times import (
+    DAY,
+    HOUR,
+    day_of,
+    floor_to,
+    from_micros,
+    is_late,
+    period_of,
+    to_micros,
+)
 from tillwatch.session import concurrently
-from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.runner import Pace, for_each_batch, stream_table
+from tillwatch.streaming.runner import Pace, for_each_batch
 
-# How far a line's ``logged_at`` may lie behind the newest one of earlier micro-batches.
-_LOG_DISORDER = HOUR
 
-_SUBTOTAL_KEYS = ("log_hour", "step", "is_late")
+def for_new_calls(
+    log: DataFrame, handle: Callable[[DataFrame, int], None], out: Outputs, name: str, pace: Pace
+) -> None:
+    """Hand each call of the access log to ``handle`` once, however late or often it comes.
 
-
-def stream_calls(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The access log with each call once, and a watermark on ``log_time`` that lets state expire.
-
-    The watermark follows the log's clock, by which the stream is ordered. On the instances' clocks,
-    one that ran ahead would move it past calls that are still on time.
+    Copies of a call have the same ``logged_at``. So the ids seen so far are kept by hour of logging
+    in ``<name>/seen_calls``, and a micro-batch reads only its own hours. No watermark is needed.
     """
-    log = stream_table(spark, data_dir, "service_calls", pace)
-    # A stream sends all copies of a call to one task, so a flood of them is thinned out first.
-    if has_hot_group(read_table(spark, data_dir, "service_calls"), ["call_id"]):
-        log = log.mapInArrow(_without_nearby_copies, log.schema)
-    return (
-        log.withColumn("log_time", F.timestamp_micros(to_micros("logged_at")))
-        .withWatermark("log_time", f"{_LOG_DISORDER} microseconds")
-        .dropDuplicatesWithinWatermark(["call_id"])
-    )
+    seen = out.partitioned(f"{name}/seen_calls", period_of(to_micros("logged_at"), HOUR))
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        calls = batch.dropDuplicates(["call_id"])
+        if not seen.exists():
+            return calls
+        return calls.join(seen.read(seen.parts_of(batch)), "call_id", "left_anti")
 
+    def handle_and_remember(calls: DataFrame, batch_id: int) -> None:
+        if not seen.has_batch(batch_id):
+            handle(calls, batch_id)
+            seen.append(calls.select("call_id", "logged_at"), batch_id)
 
-def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first_rows = np.unique(batch["call_id"], return_index=True)
-        yield batch.take(first_rows)
+    for_each_batch(log, handle_and_remember, out, name, pace, unseen)
 
 
 class CallWindows:
     """Windows of ``called_at`` that last ``span`` microseconds and start every ``step``.
 
     ``counters`` are sums to keep beside ``calls``, and ``present`` turns their totals per
-    ``window_start`` into the published rows. The stream's state holds subtotals per step and hour
-    of logging and expires with the watermark; ``<name>/open`` has those that are still needed.
+    ``window_start`` into the published rows. Sums per step are kept in ``<name>/steps``.
     """
 
     def __init__(
@@ -64,58 +62,43 @@ class CallWindows:
     ):
         self._out, self._name, self._counters, self._present = out, name, counters, present
         self._span, self._step = span, step or span
-        self._final, self._open = out.appended(f"{name}/windows"), out.snapshot(f"{name}/open")
+        self._steps = out.partitioned(f"{name}/steps", period_of(F.col("step"), DAY))
+        self._windows = out.partitioned(f"{name}/windows", day_of("window_start"))
 
-    def track(self, calls: DataFrame, pace: Pace) -> DataFrame:
-        """Count :func:`stream_calls` and return all windows, also the last ones, still open.
+    def track(self, log: DataFrame, pace: Pace) -> DataFrame:
+        """Count the stream of the access log and return ``<name>/windows``.
 
-        A window is appended to ``<name>/windows`` once no call that is on time can fall into it any
-        more. Late calls are only counted, in ``reports/<name>_late_calls``.
+        After every micro-batch that table has each window once, with all calls so far, the newest
+        included. Late calls are only counted, in ``reports/<name>_late_calls``.
         """
+        for_new_calls(log, self._count, self._out, self._name, pace)
+        return self._windows.read()
+
+    def _count(self, calls: DataFrame, batch_id: int) -> None:
         late = is_late("called_at", "logged_at")
-        step = F.when(late, 0).otherwise(floor_to(to_micros("called_at"), self._step))
-        subtotals = (
-            calls.withColumns({"step": step, "is_late": late})
-            .groupBy(F.window("log_time", "1 hour").alias("log_hour"), "step", "is_late")
-            .agg(F.count("*").alias("calls"), *self._counters)
-            .withColumn("log_hour", F.unix_micros("log_hour.start"))
+        late_calls = self._out.snapshot(f"reports/{self._name}_late_calls")
+        late_count = calls.agg(F.count_if(late).alias("late_calls"))
+        step = floor_to(to_micros("called_at"), self._step).alias("step")
+        sums = calls.where(~late).groupBy(step).agg(F.count("*").alias("calls"), *self._counters)
+        concurrently(
+            self._out.spark,
+            lambda: self._publish(sums, batch_id),
+            lambda: late_calls.add_counts(late_count, [], batch_id),
         )
-        for_each_batch(subtotals, self._store, self._out, self._name, pace)
-        still_open = self._open.read(subtotals.schema)
-        return self._final.read().union(self._windows(still_open, ~self._is_final(still_open)))
 
-    def _store(self, updated: DataFrame, batch_id: int) -> None:
-        if self._open.has_batch(batch_id):
+    def _publish(self, sums: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's sums, and compute the windows of the days that they touch anew."""
+        self._steps.append(sums, batch_id)
+        if self._windows.has_batch(batch_id):
             return
-        before = self._open.read(updated.schema) if self._open.exists() else None
-        was_final = F.lit(False) if before is None else self._is_final(before)
-        with cached(self._open.merged(updated, _SUBTOTAL_KEYS)) as subtotals:
-            is_final = self._is_final(subtotals)
-            closed = self._windows(subtotals, is_final & ~was_final)
-            late = subtotals.where("is_late").agg(or_zero(F.sum("calls")).alias("late_calls"))
-            concurrently(
-                self._out.spark,
-                lambda: self._final.append(closed, batch_id),
-                lambda: self._out.report(f"{self._name}_late_calls", late),
-            )
-            self._open.replace(subtotals.where(F.col("is_late") | ~is_final), batch_id)
-
-    def _is_final(self, subtotals: DataFrame) -> Column:
-        """Whether the window that starts at ``step`` is complete, as far as the log has come."""
-        log_clock = subtotals.agg(F.max("log_hour")).first()[0]
-        if log_clock is None:
-            return F.lit(False)
-        return F.col("step") + self._span <= log_clock - _LOG_DISORDER - ALLOWED_DELAY
-
-    def _windows(self, subtotals: DataFrame, wanted: Column) -> DataFrame:
-        """The published rows of the windows whose first ``step`` is ``wanted``."""
+        days = self._windows.parts_of(self._in_windows(sums))
+        steps = self._steps.read({*days, *(day + 1 for day in days)})
+        totals = [F.sum(name).alias(name) for name in sums.columns if name != "step"]
+        windows = self._in_windows(steps).where(day_of("window_start").isin(days))
+        self._windows.replace(self._present(windows.groupBy("window_start").agg(*totals)), days)
+
+    def _in_windows(self, steps: DataFrame) -> DataFrame:
         step = F.col("step")
-        first_steps = F.sequence(step - (self._span - self._step), step, F.lit(self._step))
-        sums = [F.sum(name).alias(name) for name in subtotals.columns if name not in _SUBTOTAL_KEYS]
-        return self._present(
-            subtotals.where(~F.col("is_late"))
-            .withColumn("step", F.explode(first_steps))
-            .where(wanted)
-            .groupBy(from_micros(step).alias("window_start"))
-            .agg(*sums)
-        )
+        starts = F.sequence(step - (self._span - self._step), step, F.lit(self._step))
+        copies = steps.withColumn("step", F.explode(starts))
+        return copies.withColumn("window_start", from_micros(step))

@@ -1,4 +1,7 @@
-"""Streams over the scoring service's access log, ``service_calls``: alerts and live gauges."""
+"""Streams over the scoring service's access log, ``service_calls``: alerts and live gauges.
+
+Log files may overlap in time and come in any order; no result depends on that.
+"""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -16,8 +19,8 @@ from tillwatch.operators.counters import (
 )
 from tillwatch.session import concurrently
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.call_windows import CallWindows, stream_calls
-from tillwatch.streaming.runner import Pace, for_each_batch
+from tillwatch.streaming.call_windows import CallWindows, for_new_calls
+from tillwatch.streaming.runner import Pace, stream_table
 
 __all__ = [
     "stream_route_alerts",
@@ -28,8 +31,12 @@ __all__ = [
 ]
 
 
-def _decided_calls(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    scored = stream_calls(spark, data_dir, pace).where(calls.was_scored())
+def _log(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, data_dir, "service_calls", pace)
+
+
+def _decided(new_calls: DataFrame) -> DataFrame:
+    scored = new_calls.where(calls.was_scored())
     return scored.withColumn("risk_score", calls.logged_risk_score()).withColumns(risk.decision())
 
 
@@ -39,23 +46,18 @@ def stream_route_alerts(
     """Append each scored call to ``routed/alerts``, ``routed/dashboard`` or ``routed/log``."""
     out = Outputs(spark, out_dir)
     tables = {tier: out.appended(f"routed/{tier.destination}") for tier in risk.TIERS}
-    decided = _decided_calls(spark, data_dir, pace).select(
-        "call_id",
-        "transaction_id",
-        "cashier_id",
-        F.round("risk_score", 2).alias("risk_score"),
-        "risk_level",
-        "action",
-    )
-
-    def route(batch: DataFrame, batch_id: int) -> None:
+    score = F.round("risk_score", 2).alias("risk_score")
+    columns = ["call_id", "transaction_id", "cashier_id", score, "risk_level", "action"]
+
+    def route(new_calls: DataFrame, batch_id: int) -> None:
+        batch = _decided(new_calls).select(*columns)
         writes = [
             partial(table.append, batch.where(F.col("risk_level") == tier.level), batch_id)
             for tier, table in tables.items()
         ]
         concurrently(spark, *writes)
 
-    for_each_batch(decided, route, out, "routed", pace)
+    for_new_calls(_log(spark, data_dir, pace), route, out, "routed", pace)
     routed = [
         table.read().withColumn("destination", F.lit(tier.destination))
         for tier, table in tables.items()
@@ -69,10 +71,13 @@ def stream_risk_level_counts(
     """Keep the running totals of predictions in ``risk_level_counts``; returns them with shares."""
     out = Outputs(spark, out_dir)
     table, tier = out.snapshot("risk_level_counts"), ["risk_level", "action"]
-    decided = _decided_calls(spark, data_dir, pace)
-    totals = decided.groupBy(*tier).agg(F.count("*").alias("predictions"))
-    for_each_batch(totals, lambda rows, _: table.upsert(rows, tier), out, "risk_level_counts", pace)
-    return with_level_share(table.read(totals.schema))
+
+    def count(new_calls: DataFrame, batch_id: int) -> None:
+        predictions = _decided(new_calls).groupBy(*tier).agg(F.count("*").alias("predictions"))
+        table.add_counts(predictions, tier, batch_id)
+
+    for_new_calls(_log(spark, data_dir, pace), count, out, "risk_levels", pace)
+    return with_level_share(table.read())
 
 
 def stream_throughput(
@@ -83,7 +88,7 @@ def stream_throughput(
     def present(totals: DataFrame) -> DataFrame:
         return totals.withColumn("requests_per_second", per_second("calls", THROUGHPUT_SPAN))
 
-    log, out = stream_calls(spark, data_dir, pace), Outputs(spark, out_dir)
+    log, out = _log(spark, data_dir, pace), Outputs(spark, out_dir)
     errors = F.count_if(~F.col("http_status").eqNullSafe(calls.HTTP_OK)).alias("errors")
     windows = CallWindows(out, "throughput", [errors], present, THROUGHPUT_SPAN, CHART_STEP)
     return windows.track(log, pace)
@@ -106,7 +111,7 @@ def stream_latency_p95(
             "window_start", timed.alias("calls"), p95.alias("p95_ms")
         )
 
-    log, out = stream_calls(spark, data_dir, pace), Outputs(spark, out_dir)
+    log, out = _log(spark, data_dir, pace), Outputs(spark, out_dir)
     counters = buckets.bucket_counts(F.when(calls.has_latency(), F.col("latency_ms")), bounds_ms)
     return CallWindows(out, "latency", counters, present, HISTOGRAM_SPAN).track(log, pace)
 
@@ -124,6 +129,6 @@ def stream_score_heatmap(
             .drop("band_count")
         )
 
-    log, out = stream_calls(spark, data_dir, pace), Outputs(spark, out_dir)
+    log, out = _log(spark, data_dir, pace), Outputs(spark, out_dir)
     counters = buckets.bucket_counts(calls.logged_risk_score(), buckets.RISK_BOUNDS)
     return CallWindows(out, "heatmap", counters, present, HISTOGRAM_SPAN).track(log, pace)

@@ -3,18 +3,21 @@
 Their results do not depend on how the feed is cut into micro-batches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.registry import PRODUCTION
 from tillwatch.operators.baselines import DEVIATION, MEAN
 from tillwatch.operators.features import enrich
-from tillwatch.operators.live_hour import latest_hour_per_cashier, with_online_hour
+from tillwatch.operators.live_hour import with_online_hour
 from tillwatch.operators.trailing_hour import ROLLING_COLUMNS
 from tillwatch.plans.inputs import baselines_and_models, serving_baselines
 from tillwatch.sources.tables import Outputs
 from tillwatch.streaming.admission import Admission
-from tillwatch.streaming.runner import Pace, append_to_table, stream_table
+from tillwatch.streaming.feature_store import FeatureStore
+from tillwatch.streaming.runner import Pace, for_each_batch, stream_table
 
 __all__ = [
     "stream_dedupe_transactions",
@@ -25,11 +28,6 @@ __all__ = [
 ]
 
 
-def _with_hour_so_far(admission: Admission, accepted: DataFrame, batch_id: int) -> DataFrame:
-    activity = admission.with_recent_activity(accepted, batch_id)
-    return with_online_hour(activity).where(F.col("batch_id") == batch_id)
-
-
 def stream_dedupe_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -53,8 +51,11 @@ def stream_enrich_transactions(
     Appends the whole rows to ``enriched_transactions``; returns the added columns.
     """
     arrivals = stream_table(spark, data_dir, "live_transactions", pace)
-    enriched = enrich(arrivals, serving_baselines(spark, data_dir))
-    return append_to_table(enriched, Outputs(spark, out_dir), "enriched_transactions", pace).select(
+    enriched = partial(enrich, baselines=serving_baselines(spark, data_dir))
+    out = Outputs(spark, out_dir)
+    table = out.appended("enriched_transactions")
+    for_each_batch(arrivals, table.append, out, "enriched_transactions", pace, enriched)
+    return table.read().select(
         "arrival_id", "transaction_id", MEAN, DEVIATION, "weight_variance_zscore", "void_item_ratio"
     )
 
@@ -69,8 +70,8 @@ def stream_rolling_features(
     out = Outputs(spark, out_dir)
     admission, features = Admission(out, "rolling"), out.appended("rolling/features")
 
-    def store(accepted: DataFrame, batch_id: int) -> None:
-        rolled = _with_hour_so_far(admission, accepted, batch_id)
+    def store(activity: DataFrame, batch_id: int) -> None:
+        rolled = with_online_hour(activity).where("is_new")
         features.append(rolled.select("arrival_id", "transaction_id", *ROLLING_COLUMNS), batch_id)
 
     admission.run(stream_table(spark, data_dir, "live_transactions", pace), pace, store)
@@ -80,16 +81,10 @@ def stream_rolling_features(
 def stream_cashier_feature_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``feature_store/cashiers`` current with each cashier's latest trailing hour."""
-    out = Outputs(spark, out_dir)
-    admission, cashiers = Admission(out, "feature_store"), out.snapshot("feature_store/cashiers")
-
-    def store(accepted: DataFrame, batch_id: int) -> None:
-        activity = admission.with_recent_activity(accepted, batch_id)
-        cashiers.upsert(latest_hour_per_cashier(activity), ["cashier_id"])
-
-    admission.run(stream_table(spark, data_dir, "live_transactions", pace), pace, store)
-    return cashiers.read()
+    """Keep ``feature_store`` current with each cashier's latest trailing hour, and return those."""
+    store = FeatureStore(Outputs(spark, out_dir))
+    store.follow(stream_table(spark, data_dir, "live_transactions", pace), pace)
+    return store.current()
 
 
 def stream_score_transactions(
@@ -107,8 +102,8 @@ def stream_score_transactions(
     admission, decisions = Admission(out, "scoring"), out.appended("scoring/decisions")
     columns = ["arrival_id", "transaction_id", "risk_score", "risk_level", "action"]
 
-    def store(accepted: DataFrame, batch_id: int) -> None:
-        features = enrich(_with_hour_so_far(admission, accepted, batch_id), baselines)
+    def store(activity: DataFrame, batch_id: int) -> None:
+        features = enrich(with_online_hour(activity).where("is_new"), baselines)
         decisions.append(models.decide(features).select(*columns), batch_id)
 
     admission.run(arrivals, pace, store)

@@ -1,21 +1,21 @@
 """Reading tables as streams, and running streams so that they can be stopped and resumed."""
 
-import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillwatch.scratch import materialize, temporary_steps
 from tillwatch.session import is_local, spread
 from tillwatch.sources.catalog import Source, locate_table, read_table
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.raw_files import read_json_lines
 from tillwatch.sources.tables import Outputs
 
-log = logging.getLogger(__name__)
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # Used for the streams of this package unless the session sets them.
 _STREAM_DEFAULTS = {
@@ -24,8 +24,6 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output waits for the watermark, so expired state can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -41,18 +39,35 @@ class Pace:
     interval: str | None = None
 
 
-def stream_source(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
-    """A table's files as a stream, oldest first.
-
-    Rows may be in any order within a micro-batch, but later files should hold later rows.
-    """
-    if Folder(spark, source.location).is_file():
-        # The file source takes a folder or a glob, so a single file is named by a glob.
-        source = replace(source, location=re.sub(r"(.)\Z", r"[\1]", source.location))
+def _watching(spark: SparkSession, location: str, pace: Pace) -> tuple[DataStreamReader, str]:
     reader = spark.readStream
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return source.read(reader)
+    if Folder(spark, location).is_file():
+        # The file source takes a folder or a glob, so a single file is named by a glob.
+        location = re.sub(r"(.)\Z", r"[\1]", location)
+    return reader, location
+
+
+def stream_source(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
+    """A table's files as a stream, oldest first. Within a micro-batch the order is free."""
+    reader, location = _watching(spark, source.location, pace)
+    return replace(source, location=location).read(reader)
+
+
+def stream_replay_files(
+    spark: SparkSession, data_dir: str, pace: Pace
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream, and a function that turns each of its micro-batches into rows of ``live_files``.
+
+    Of JSON lines only the files' names are streamed, because only a batch can number their lines.
+    """
+    source = locate_table(spark, data_dir, "live_files")
+    if source.read_raw is not read_json_lines:
+        return stream_texts(spark, data_dir, "live_files", pace), lambda batch: batch
+    reader, location = _watching(spark, source.location, pace)
+    names = reader.load(location, "binaryFile", _FILE_LISTING).select("path")
+    return names, lambda batch: read_json_lines(spark.read, [f.path for f in batch.collect()])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
@@ -72,9 +87,14 @@ def append_to_table(stream: DataFrame, out: Outputs, name: str, pace: Pace) -> D
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], out: Outputs, name: str, pace: Pace
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    out: Outputs,
+    name: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
-    """Hand each micro-batch's new or updated rows to ``handle``, with the batch's id.
+    """Hand what ``prepare`` makes of each micro-batch to ``handle``, with the batch's id.
 
     The rows are computed once and read back in the job's own session, where adaptive execution is
     not switched off. After a stop the unfinished batch comes again with the same id and rows.
@@ -83,7 +103,7 @@ def for_each_batch(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(out.spark):
-            handle(materialize(batch, out.spark), batch_id)
+            handle(materialize(prepare(batch), out.spark), batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(handle_batch), out, name, pace)
 
@@ -113,6 +133,3 @@ def _run(writer: DataStreamWriter, out: Outputs, name: str, pace: Pace) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        log.warning("%s: %d rows came too far out of order and were not counted", name, dropped)

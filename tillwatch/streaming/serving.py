@@ -2,18 +2,18 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.buckets import RISK_BOUNDS, bucket_counts, bucket_rows
 from tillwatch.functions.risk import HIGH, LOW, MEDIUM
-from tillwatch.models.registry import PRODUCTION, STAGING, RunModels
+from tillwatch.models.registry import PRODUCTION, STAGING
 from tillwatch.operators.features import enrich
 from tillwatch.plans.inputs import baselines_and_models
 from tillwatch.schemas import ROLLING_INPUTS
-from tillwatch.session import concurrently, spread
-from tillwatch.sources.catalog import Source, read_table
+from tillwatch.session import concurrently
 from tillwatch.sources.live_files import parse_live_files
 from tillwatch.sources.score_requests import (
     accepted_requests,
@@ -22,10 +22,25 @@ from tillwatch.sources.score_requests import (
     with_verdict,
 )
 from tillwatch.sources.tables import Outputs
-from tillwatch.streaming.runner import Pace, for_each_batch, stream_source, stream_texts
+from tillwatch.streaming.feature_store import FeatureStore
+from tillwatch.streaming.panels import Panels
+from tillwatch.streaming.runner import (
+    Pace,
+    for_each_batch,
+    stream_replay_files,
+    stream_table,
+    stream_texts,
+)
 
-__all__ = ["serve_score_requests", "replay_live_files", "stream_model_rollout"]
+__all__ = [
+    "serve_score_requests",
+    "serve_from_feature_store",
+    "feed_dashboard_from_scoring",
+    "replay_live_files",
+    "stream_model_rollout",
+]
 
+_REQUEST_KEY = ("request_id", "received_at")
 _VERDICT = ("transaction_id", "accepted", "reasons", "risk_score", "risk_level", "action")
 
 
@@ -35,6 +50,16 @@ def _responses(decided: DataFrame, *key: str) -> DataFrame:
     return decided.where("accepted").select(*key, "transaction_id", score, "risk_level", "action")
 
 
+def _decider(spark: SparkSession, data_dir: str, registry_dir: str | None) -> Callable:
+    """A function that adds the serving run's decision to typed requests."""
+    baselines, models = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    return lambda requests: models.decide(enrich(requests, baselines))
+
+
+def _verdicts(decide: Callable, raw: DataFrame) -> DataFrame:
+    return decide(parse_requests(raw)).select(*_REQUEST_KEY, "request_body", *_VERDICT)
+
+
 def serve_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -48,8 +73,8 @@ def serve_score_requests(
     Under ``serving`` it appends to ``responses`` and ``quarantine`` and keeps the totals in
     ``prediction_counts`` and ``score_histogram``. Returns one row per request.
     """
-    requests = parse_requests(stream_texts(spark, data_dir, "score_requests", pace))
-    baselines, models = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION)
+    requests = stream_texts(spark, data_dir, "score_requests", pace)
+    judge = partial(_verdicts, _decider(spark, data_dir, registry_dir))
     out = Outputs(spark, out_dir)
     responses, quarantine = out.appended("serving/responses"), out.appended("serving/quarantine")
     levels = out.snapshot("serving/prediction_counts")
@@ -62,20 +87,83 @@ def serve_score_requests(
         histogram = counts.select(bucket_rows(RISK_BOUNDS))
         concurrently(
             spark,
-            lambda: responses.append(_responses(batch, "request_id"), batch_id),
+            lambda: responses.append(_responses(batch, *_REQUEST_KEY), batch_id),
             lambda: quarantine.append(rejected_requests(batch), batch_id),
             lambda: levels.add_counts(predictions, tier, batch_id),
             lambda: bands.add_counts(histogram, ["upper_bound"], batch_id),
         )
 
-    decided = models.decide(enrich(requests, baselines))
-    verdicts = decided.select("request_id", "received_at", "request_body", *_VERDICT)
-    for_each_batch(verdicts, store, out, "serving", pace)
-    answers = responses.read().withColumn("accepted", F.lit(True))
+    for_each_batch(requests, store, out, "serving", pace, judge)
+    answers = responses.read().drop("received_at").withColumn("accepted", F.lit(True))
     refusals = quarantine.read().select("request_id", F.lit(False).alias("accepted"))
     return refusals.unionByName(answers, allowMissingColumns=True)
 
 
+def serve_from_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Score requests with the rolling features that the live feed had stored when they came in.
+
+    Before each micro-batch of requests, ``feature_store`` takes in all of the feed that is there.
+    Under ``store_serving`` it appends to ``responses`` and ``quarantine``.
+    """
+    catching_up = Pace(pace.files_per_batch)
+    arrivals = stream_table(spark, data_dir, "live_transactions", catching_up)
+    requests = stream_texts(spark, data_dir, "score_requests", pace)
+    decide, out = _decider(spark, data_dir, registry_dir), Outputs(spark, out_dir)
+    responses = out.appended("store_serving/responses")
+    store, quarantine = FeatureStore(out), out.appended("store_serving/quarantine")
+    shown = ["request_id", "as_of_ts", "from_store", *ROLLING_INPUTS, "risk_score", "risk_level"]
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        store.follow(arrivals, catching_up)
+        decided = decide(store.fill_in(accepted_requests(batch)))
+        responses.append(
+            decided.select(*shown, "transaction_id", "received_at", "action"), batch_id
+        )
+        quarantine.append(rejected_requests(batch), batch_id)
+
+    store.follow(arrivals, catching_up)
+    for_each_batch(requests, answer, out, "store_serving", pace, parse_requests)
+    return responses.read().select(*shown)
+
+
+def feed_dashboard_from_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Score requests and keep the throughput, risk level and heat map ``panels`` from the answers.
+
+    Under ``charted`` it appends to ``responses`` and ``quarantine``. The counters are published as
+    ``metric_samples``, so the output folder can be the input of any monitoring job.
+    """
+    requests = stream_texts(spark, data_dir, "score_requests", pace)
+    judge = partial(_verdicts, _decider(spark, data_dir, registry_dir))
+    out = Outputs(spark, out_dir)
+    responses, quarantine = out.appended("charted/responses"), out.appended("charted/quarantine")
+    panels = Panels(out)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        concurrently(
+            spark,
+            lambda: responses.append(_responses(batch, *_REQUEST_KEY), batch_id),
+            lambda: quarantine.append(rejected_requests(batch), batch_id),
+            lambda: panels.count(batch, batch_id),
+        )
+
+    for_each_batch(requests, store, out, "charted", pace, judge)
+    return panels.read()
+
+
 def replay_live_files(
     spark: SparkSession,
     data_dir: str,
@@ -89,10 +177,8 @@ def replay_live_files(
     Under ``replay`` it appends to ``responses``, ``errors`` and ``files``, which it returns: the
     outcomes per file. Reports the totals.
     """
-    elements = parse_live_files(stream_texts(spark, data_dir, "live_files", pace))
-    requests = elements.withColumns({name: F.lit(0.0) for name in ROLLING_INPUTS})
-    baselines, models = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION)
-    decided = models.decide(enrich(with_verdict(requests, F.col("is_object")), baselines))
+    landed, texts_of = stream_replay_files(spark, data_dir, pace)
+    decide = _decider(spark, data_dir, registry_dir)
     out = Outputs(spark, out_dir)
     responses, errors = out.appended("replay/responses"), out.appended("replay/errors")
     files = out.appended("replay/files")
@@ -110,6 +196,12 @@ def replay_live_files(
         ),
     ]
 
+    def judge(batch: DataFrame) -> DataFrame:
+        elements = parse_live_files(texts_of(batch))
+        requests = elements.withColumns({name: F.lit(0.0) for name in ROLLING_INPUTS})
+        decided = decide(with_verdict(requests, F.col("is_object")))
+        return decided.select("file_name", "readable", "element_no", *_VERDICT)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         faults = batch.where(failed | ~readable).select("file_name", "element_no", reasons)
         concurrently(
@@ -119,8 +211,7 @@ def replay_live_files(
             lambda: files.append(batch.groupBy("file_name", readable).agg(*outcomes), batch_id),
         )
 
-    verdicts = decided.select("file_name", "readable", "element_no", *_VERDICT)
-    for_each_batch(verdicts, store, out, "replay", pace)
+    for_each_batch(landed, store, out, "replay", pace, judge)
     totals = [F.sum(name).alias(name) for name in ("requests", "successes", "errors")]
     out.report("replay_totals", files.read().agg(*totals))
     return files.read()
@@ -131,40 +222,32 @@ def stream_model_rollout(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    switch_at: datetime = datetime(2025, 4, 5),
+    switch_at: datetime | None = datetime(2025, 4, 5),
     registry_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Move a scoring stream from the serving models to the staged ones at ``switch_at``.
 
-    Well-formed requests reach the stream through the queue ``rollout/queue``. Those from before
-    the switch are let in and answered; the stream stops, and resumes from the same checkpoint with
-    the new models for the rest. ``rollout/responses`` gets each request once.
+    Without that time the stream needs only the serving run. To roll a staged run out, stop it and
+    start it again with the time: it resumes from its checkpoint and picks the run by
+    ``received_at``, for stragglers too. ``rollout/responses`` gets each well-formed request once.
     """
-    feed = spread(read_table(spark, data_dir, "score_requests"))
-    baselines, old, new = baselines_and_models(spark, data_dir, registry_dir, PRODUCTION, STAGING)
+    requests = stream_texts(spark, data_dir, "score_requests", pace)
+    stages = (PRODUCTION, STAGING) if switch_at else (PRODUCTION,)
+    baselines, *runs = baselines_and_models(spark, data_dir, registry_dir, *stages)
     out = Outputs(spark, out_dir)
-    queue, responses = out.appended("rollout/queue"), out.appended("rollout/responses")
-    is_early = F.col("received_at") < F.lit(switch_at.isoformat()).cast("timestamp_ntz")
-
-    def answers(requests: DataFrame, models: RunModels) -> DataFrame:
-        decided = models.decide(enrich(requests, baselines))
-        return decided.select("request_id", "run_id", "risk_score", "risk_level")
-
-    def before_switch(batch: DataFrame, batch_id: int) -> None:
-        responses.append(answers(batch, old), batch_id)
-
-    def after_switch(batch: DataFrame, batch_id: int) -> None:
-        stragglers = answers(batch.where(is_early), old)
-        responses.append(answers(batch.where(~is_early), new).union(stragglers), batch_id)
-
-    def serve(raw: DataFrame, handle: Callable, queue_batch: int | None = None) -> None:
-        requests = accepted_requests(parse_requests(raw))
-        queue.append(requests, queue_batch)
-        queued = stream_source(spark, Source(queue.location(), requests.schema), Pace())
-        for_each_batch(queued, handle, out, "rollout", Pace())
-
-    has_switched = len(queue.batch_ids()) > 1
-    if not has_switched:
-        serve(feed.where(is_early), before_switch, queue_batch=0)
-    serve(queue.unseen(feed, ["request_id"]), after_switch)
+    responses = out.appended("rollout/responses")
+    is_early = F.lit(True)
+    if switch_at:
+        is_early = F.col("received_at") < F.lit(switch_at.isoformat()).cast("timestamp_ntz")
+
+    def features(raw: DataFrame) -> DataFrame:
+        return enrich(accepted_requests(parse_requests(raw)), baselines)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        decided = [run.decide(batch.where(turn)) for run, turn in zip(runs, (is_early, ~is_early))]
+        columns = ["request_id", "run_id", "risk_score", "risk_level"]
+        responses.append(reduce(DataFrame.union, decided).select(*columns), batch_id)
+
+    for_each_batch(requests, answer, out, "rollout", pace, features)
     return responses.read()

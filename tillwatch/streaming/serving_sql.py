@@ -32,3 +32,50 @@ SELECT request_id, run_id, risk_score, risk_level FROM {sql.scored("early", "req
 UNION ALL
 SELECT request_id, run_id, risk_score, risk_level FROM {sql.scored("late", "request_id", "Staging")}
 """
+
+SERVE_FROM_FEATURE_STORE = f"""
+WITH {sql.SALES}, {sql.REQUESTS}, {sql.KEPT_ARRIVALS},
+seen AS (
+    SELECT request_id, k.*, max(txn_ts) OVER (PARTITION BY request_id) AS as_of_ts
+    FROM requests r JOIN kept k ON k.cashier_id = r.cashier_id AND arrived_at <= received_at),
+stored AS (
+    SELECT request_id, as_of_ts, sum(coalesce(void_count, 0))::DOUBLE AS voids,
+           avg(coalesce(no_sale_count, 0)) AS no_sales
+    FROM seen WHERE txn_ts > as_of_ts - INTERVAL 1 HOUR GROUP BY request_id, as_of_ts),
+filled AS (
+    SELECT * REPLACE (if(from_store, voids, rolling_void_count) AS rolling_void_count,
+                      if(from_store, no_sales, rolling_no_sale_rate) AS rolling_no_sale_rate)
+    FROM (SELECT *, coalesce(as_of_ts > received_at - INTERVAL 1 HOUR, false) AS from_store
+          FROM requests LEFT JOIN stored USING (request_id))),
+features AS {sql.enriched("filled")}
+SELECT request_id, as_of_ts, from_store, rolling_void_count, rolling_no_sale_rate, risk_score,
+       risk_level
+FROM {sql.scored("features", "request_id")}
+"""
+
+FEED_DASHBOARD_FROM_SCORING = f"""
+WITH {_FEATURES},
+answered AS (
+    SELECT received_at, round(risk_score, 9) AS score,
+           time_bucket(INTERVAL 5 SECOND, received_at + INTERVAL 4999999 MICROSECOND) AS scraped_at
+    FROM score_requests
+    LEFT JOIN {sql.scored("features", "request_id")} USING (request_id, received_at)),
+series AS (
+    SELECT 'throughput' AS panel, unnest(['2xx', '4xx']) AS series_label, 60 AS seconds
+    UNION ALL SELECT 'risk_levels', unnest(['Low Risk', 'Medium Risk', 'High Risk']), NULL
+    UNION ALL
+    SELECT 'score_heatmap',
+           unnest(list_append(range(0, 101, 10)::DOUBLE[]::VARCHAR[], '+Inf')), 300),
+counted AS (
+    SELECT scraped_at, panel, series_label, seconds, count(*) FILTER (CASE panel
+               WHEN 'throughput' THEN series_label = if(score IS NULL, '4xx', '2xx')
+               WHEN 'risk_levels' THEN score IS NOT NULL AND series_label = {sql.level_of("score")}
+               ELSE score <= {sql.bound_of("series_label")} END) AS n
+    FROM answered, series GROUP BY ALL)
+SELECT scraped_at, panel, series_label, (sum(n) OVER so_far)::BIGINT AS counter_value,
+       CASE seconds
+           WHEN 60 THEN sum(n) OVER (so_far RANGE INTERVAL 59 SECOND PRECEDING) / 60
+           WHEN 300 THEN sum(n) OVER (so_far RANGE INTERVAL 299 SECOND PRECEDING) / 300
+           ELSE counter_value END AS panel_value
+FROM counted WINDOW so_far AS (PARTITION BY panel, series_label ORDER BY scraped_at)
+"""
