@@ -1,11 +1,13 @@
 """The two learners against direct computations in numpy, and their storage in the registry."""
 
+from collections import Counter
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.expected import average_precision
 from tillwatch.errors import JobError, MissingClassError, MissingModelError
 from tillwatch.models import boosting
 from tillwatch.models.boosting import BoostingSettings, fit_classifier, rows_per_node
@@ -13,6 +15,7 @@ from tillwatch.models.forest import ForestSettings, fit_forest, typical_path
 from tillwatch.models.registry import PRODUCTION, STAGING, Registry, TrainedRun, utc_now
 from tillwatch.models.trees import LEAF, Tree
 from tillwatch.operators.features import model_inputs
+from tillwatch.plans.inputs import training_and_held_out
 from tillwatch.schemas import MODEL_INPUTS
 
 BOOSTING = BoostingSettings(tree_count=25, max_depth=3, learning_rate=0.3)
@@ -75,10 +78,54 @@ def test_every_leaf_is_a_newton_step_after_the_trees_before_it(features, classif
 def test_fit_is_the_same_over_many_tasks(features, classifier, monkeypatch):
     monkeypatch.setattr(boosting, "_MAX_TASK_ROWS", 200)
     monkeypatch.setattr(boosting, "_REDUCE_FAN_IN", 3)
-    distributed, _ = fit_classifier(features, BOOSTING)
-    expected = _column(features, classifier.fraud_prob(model_inputs()))
-    found = _column(features, distributed.fraud_prob(model_inputs()))
-    assert found == pytest.approx(expected, abs=1e-4)
+    assert fit_classifier(features, BOOSTING)[0] == classifier
+
+
+def test_fit_is_the_same_in_any_layout_and_as_good_as_tree_by_tree(spark, small_shop):
+    training, held_out = training_and_held_out(spark, small_shop)
+    settings = BoostingSettings(tree_count=40)
+    fitted, ratio = fit_classifier(training, settings)
+    assert training.count() > 20_000
+    assert fit_classifier(training.repartition(7, "total_amount"), settings)[0] == fitted
+
+    # The yardstick grows each tree to its full depth on current gradients, on the same bins.
+    edges = boosting._class_sizes_and_edges(training, settings.bins)[1]
+    bin_counts = [len(cuts) + 1 for cuts in edges]
+
+    def as_block(rows) -> boosting.Block:
+        *inputs, labels = rows.select(*model_inputs(), "is_fraud").toPandas().to_numpy().T
+        bins = [np.searchsorted(cuts, values, "right") for cuts, values in zip(edges, inputs)]
+        return np.array([*bins, labels], np.uint8), np.zeros(len(labels), np.float32)
+
+    block, unseen = as_block(training), as_block(held_out)
+    for _ in range(settings.tree_count):
+        grown = [Tree.single_leaf()]
+        for _ in range(settings.max_depth):
+            [sums] = boosting._histograms(grown, bin_counts, ratio, 2.0**-30, [block])
+            boosting._deepen(grown, sums, bin_counts, settings)
+        block, unseen = boosting._add_trees(grown, block), boosting._add_trees(grown, unseen)
+    scored = held_out.select("is_fraud", fitted.fraud_prob(model_inputs())).collect()
+    assert average_precision(*zip(*scored)) >= average_precision(unseen[0][-1], unseen[1]) - 0.03
+
+
+def test_rows_and_bins_of_a_fit_can_be_bounded(features):
+    settings = BoostingSettings(tree_count=5, max_depth=2, bins=8, max_rows=500)
+    with boosting.TrainingSet(features, settings) as training:
+        splits = {
+            split for t in training.fit(settings).trees for split in zip(t.feature, t.threshold)
+        }
+    assert 400 < training.rows < 600 and max(Counter(f for f, _ in splits).values()) < 8
+
+
+def test_large_run_is_loaded_and_scored_in_groups(
+    spark, tmp_path, features, classifier, forest, monkeypatch
+):
+    registry = Registry(spark, tmp_path)
+    [run_id] = registry.register(TrainedRun(utc_now(), {}, classifier, forest))
+    at_once = _column(features, registry.models(run_id).risk_score(model_inputs()))
+    monkeypatch.setattr("tillwatch.models.trees.GROUP_NODES", 150)
+    in_groups = _column(features, registry.models(run_id).risk_score(model_inputs()))
+    assert in_groups == pytest.approx(at_once, abs=1e-12)
 
 
 def test_fit_survives_the_loss_of_all_cached_blocks(spark, features, classifier, monkeypatch):

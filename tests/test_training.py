@@ -57,6 +57,19 @@ def test_both_models_are_trained_judged_and_registered(spark, small_shop, sales,
     settings = (100, 6, 0.1, 0.015, (trained == 0).sum() / trained.sum())
     assert record[2:] == pytest.approx((*settings, precision, integrity[1], integrity[0]))
 
+    def report(name: str) -> pd.DataFrame:
+        return _frame(Outputs(spark, tmp_path).snapshot(f"reports/run_1/{name}").read())
+
+    sizes = report("split_sizes").set_index(["held_out", "is_fraud"])["count"]
+    assert dict(sizes) == dict(rows.groupby(["held_out", "is_fraud"]).size())
+    recall = report("classification").set_index("report_row").recall_score["1"]
+    assert recall == pytest.approx((judged.query("is_fraud == 1").fraud_prob > 0.5).mean())
+    assert len(report("precision_recall")) == judged.fraud_prob.nunique()
+    assert report("integrity_histogram").row_count.sum() == len(judged)
+    assert sorted(report("lowest_integrity").integrity_score) == sorted(judged.integrity_score)[:5]
+    unexplained = judged.query("is_fraud == 0 and anomaly_risk > 0.8")
+    assert set(report("unexplained_anomalies").transaction_id) == set(unexplained.transaction_id)
+
     features = feature_table(read_table(spark, small_shop, "till_transactions"))
     again = Registry(spark, tmp_path).in_stage(STAGING).predict(features)
     scores = result.where("held_out").select("transaction_id", "fraud_prob", "anomaly_score")

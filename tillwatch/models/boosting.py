@@ -8,6 +8,9 @@ Here a pass serves as many trees as a tree has levels: it completes the oldest a
 others by one level, so 100 trees of depth 6 take 105 passes. Upper splits are thereby chosen on
 gradients that are a few trees old; a tree's last splits and all its leaf values use current ones.
 A pass depends only on the binned rows and the trees so far, so a lost task is simply run again.
+
+The model does not depend on how the rows are partitioned or ordered: bins come from counts on a
+fixed grid, and derivatives are rounded so that their sums are exact.
 """
 
 import math
@@ -20,7 +23,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import JobError, MissingClassError
@@ -28,13 +31,13 @@ from tillwatch.models.trees import LEAF, Tree, leaf_sum
 from tillwatch.operators.features import is_labelled, model_inputs
 from tillwatch.schemas import MODEL_INPUTS
 
-# Trees split at quantiles of either class; the number of an input's bins must fit a byte.
-_EDGES_PER_CLASS = 47
+# Inputs are counted in cells of about 1% of their size, fewer than 200,000 for all doubles.
+_CELLS_PER_UNIT = 128
 _MIN_GAIN = 1e-6
 
 # How the work of a pass is divided. These change its speed, not its result.
 _BLOCK_ROWS = 30_000
-_MIN_TASK_ROWS = 60_000
+_MIN_TASK_ROWS = 30_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 64
 _TREES_PER_CACHE_UPDATE = 10
@@ -45,17 +48,25 @@ Block = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the classifier and how cautiously it learns."""
+    """The size of the classifier and how cautiously it learns.
+
+    Trees split an input at up to ``bins`` - 1 places, half of them quantiles of either class. Of
+    more than ``max_rows`` labelled sales, a random sample of about that size is fitted.
+    """
 
     tree_count: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
+    bins: int = 96
+    max_rows: int = 10**12
 
     def __post_init__(self) -> None:
         if min(astuple(self)) <= 0:
             raise JobError(f"Every setting must be positive: {self}")
+        if not 3 <= self.bins <= 255:
+            raise JobError("The number of bins must be from 3 to 255")
 
     def for_record(self, imbalance_ratio: float) -> dict[str, float]:
         """What the registry and the ledger keep about a fit with these settings."""
@@ -81,15 +92,19 @@ class TrainingSet:
     """The labelled rows of a feature table, binned to a byte per input and cached as blocks.
 
     Use it as a context manager; several classifiers can be fitted on it, also side by side.
-    ``features`` is read twice, so it should be cheap to read.
+    They share the ``bins`` and ``max_rows`` of ``settings``. ``features`` is read twice, so it
+    should be cheap to read.
     """
 
-    def __init__(self, features: DataFrame):
-        rows = features.where(is_labelled()).select(*model_inputs(), "is_fraud")
-        legitimate, frauds = _profile_classes(rows)
-        self.rows = legitimate.rows + frauds.rows
-        self.imbalance_ratio = legitimate.rows / frauds.rows
-        self._edges = [_bin_edges(legitimate[name] + frauds[name]) for name in MODEL_INPUTS]
+    def __init__(self, features: DataFrame, settings: BoostingSettings = BoostingSettings()):
+        labelled = features.where(is_labelled())
+        sizes, self._edges = _class_sizes_and_edges(labelled, settings.bins)
+        if sum(sizes) > settings.max_rows:
+            draw = F.xxhash64("transaction_id", F.lit("fit")) / 2.0**64 + 0.5
+            labelled = labelled.where(draw < settings.max_rows / sum(sizes))
+            sizes, self._edges = _class_sizes_and_edges(labelled, settings.bins)
+        self.rows, self.imbalance_ratio = sum(sizes), sizes[0] / sizes[1]
+        rows = labelled.select(*model_inputs(), "is_fraud")
         self._blocks = _binned_blocks(rows, self._edges, self.rows)
 
     def __enter__(self) -> "TrainingSet":
@@ -102,13 +117,15 @@ class TrainingSet:
     def fit(self, settings: BoostingSettings) -> Classifier:
         """Fit a classifier in which all frauds together weigh as much as all legitimate sales."""
         bin_counts = [len(edges) + 1 for edges in self._edges]
+        # The weights add up to less than twice the rows, so no sum needs more than 53 bits.
+        grid = 2.0 ** (self.rows.bit_length() - 51)
         finished: list[Tree] = []
         growing: list[Tree] = []
         with closing(_ScoredBlocks(self._blocks)) as blocks:
             for step in range(1, settings.tree_count + settings.max_depth):
                 if step <= settings.tree_count:
                     growing.append(Tree.single_leaf())
-                measure = partial(_histograms, growing, bin_counts, self.imbalance_ratio)
+                measure = partial(_histograms, growing, bin_counts, self.imbalance_ratio, grid)
                 _deepen(growing, blocks.total(finished, measure), bin_counts, settings)
                 if step >= settings.max_depth:
                     finished.append(growing.pop(0))
@@ -153,21 +170,33 @@ class _ScoredBlocks:
 
 def fit_classifier(features: DataFrame, settings: BoostingSettings) -> tuple[Classifier, float]:
     """Fit one classifier on a feature table; also returns the weight given to each fraud."""
-    with TrainingSet(features) as training:
+    with TrainingSet(features, settings) as training:
         return training.fit(settings), training.imbalance_ratio
 
 
-def _profile_classes(rows: DataFrame) -> list[Row]:
-    """Size and input quantiles of both classes. Those of all rows would blur the rare frauds."""
-    levels = [i / (_EDGES_PER_CLASS + 1) for i in range(1, _EDGES_PER_CLASS + 1)]
-    listed = F.expr(f"array({', '.join(f'{level}D' for level in levels)})")
-    quantiles = [F.percentile_approx(name, listed, 1000).alias(name) for name in MODEL_INPUTS]
-    profiles = rows.groupBy("is_fraud").agg(F.count("*").alias("rows"), *quantiles).collect()
-    by_label = {profile.is_fraud: profile for profile in profiles}
+def _class_sizes_and_edges(labelled: DataFrame, bins: int) -> tuple[list[int], list[np.ndarray]]:
+    """Edges at quantiles of either class; those of all rows would blur the rare frauds.
+
+    A quantile is the smallest value in the cell of the grid that holds it.
+    """
+    values = labelled.select("is_fraud", F.posexplode(F.array(*model_inputs())))
+    cells = values.groupBy("is_fraud", "pos", F.floor(F.asinh("col") * _CELLS_PER_UNIT)).agg(
+        F.min("col").alias("value"), F.count("*").alias("inside")
+    )
+    of_input, parts = Window.partitionBy("is_fraud", "pos"), (bins + 1) // 2
+    through = F.sum("inside").over(of_input.orderBy("value"))
+    quantiles = (
+        cells.withColumns({"through": through, "size": F.sum("inside").over(of_input)})
+        .withColumn("passed", F.expr(f"(through - inside) * {parts} div size"))
+        .where(f"least(through * {parts} div size, {parts - 1}) > passed")
+        .collect()
+    )
+    sizes = {quantile.is_fraud: quantile.size for quantile in quantiles}
     for label in (0, 1):
-        if label not in by_label:
+        if label not in sizes:
             raise MissingClassError(f"Cannot train: no training row has is_fraud = {label}")
-    return [by_label[0], by_label[1]]
+    by_input = [[q.value for q in quantiles if q.pos == pos] for pos in range(len(MODEL_INPUTS))]
+    return [sizes[0], sizes[1]], [_bin_edges(values) for values in by_input]
 
 
 def _bin_edges(quantiles: Sequence[float]) -> np.ndarray:
@@ -215,25 +244,39 @@ def _add_trees(trees: Sequence[Tree], block: Block) -> Block:
 
 
 def _histograms(
-    growing: Sequence[Tree], bin_counts: Sequence[int], fraud_weight: float, blocks: Iterable[Block]
+    growing: Sequence[Tree],
+    bin_counts: Sequence[int],
+    fraud_weight: float,
+    grid: float,
+    blocks: Iterable[Block],
 ) -> list[np.ndarray]:
     """The loss's derivatives over a partition, with a line per growing leaf and a column per bin.
 
     The first derivative is the real part and the second the imaginary one, so one step adds both.
+    A tree's fullest leaf is never added up: it gets what the others leave of the sum over all rows.
     """
     *first_bins, width = accumulate(bin_counts, initial=0)
     leaves = [tree.leaves() for tree in growing]
-    sums = [np.zeros(len(nodes) * width, complex) for nodes in leaves]
+    sums = [np.zeros((len(nodes), width), complex) for nodes in leaves]
+    whole, fullest = np.zeros(width, complex), {}
     for matrix, log_odds in blocks:
-        columns, labels = matrix[:-1] + np.array(first_bins)[:, None], matrix[-1]
+        columns, labels = matrix[:-1] + np.array(first_bins, np.int16)[:, None], matrix[-1]
         prob, weight = 0.5 + np.tanh(log_odds / 2) / 2, np.where(labels, fraud_weight, 1.0)
         derivatives = weight * (prob - labels + 1j * prob * (1 - prob))
-        for tree, nodes, tree_sums in zip(growing, leaves, sums):
-            line_starts = width * np.searchsorted(nodes, range(len(tree.feature)))
-            line = line_starts.take(tree.reached(matrix))
-            for column in columns:
-                np.add.at(tree_sums, line + column, derivatives)
-    return [np.concatenate(sums).reshape(-1, width)]
+        derivatives = (np.rint(derivatives.view(float) / grid) * grid).view(complex)
+        for column in columns:
+            np.add.at(whole, column.astype(np.intp), derivatives)
+        for number, (tree, nodes) in enumerate(zip(growing, leaves)):
+            line = np.searchsorted(nodes, range(len(tree.feature))).take(tree.reached(matrix))
+            if number not in fullest:
+                fullest[number] = np.bincount(line, minlength=1).argmax()
+            rows = np.flatnonzero(line != fullest[number])
+            starts, values = width * line[rows], derivatives[rows]
+            for column in columns.take(rows, axis=1):
+                np.add.at(sums[number].ravel(), starts + column, values)
+    for number, line in fullest.items():
+        sums[number][line] = whole - sums[number].sum(axis=0)
+    return [np.concatenate(sums)]
 
 
 def _deepen(

@@ -18,18 +18,15 @@ from tillwatch.errors import JobError, MissingModelError
 from tillwatch.functions import risk
 from tillwatch.models.boosting import Classifier
 from tillwatch.models.forest import SAMPLE_SIZE, Forest
-from tillwatch.models.trees import Tree
+from tillwatch.models.trees import Tree, in_groups
 from tillwatch.operators.features import model_inputs
 from tillwatch.schemas import TABLES
 from tillwatch.sources.catalog import find_table, read_table
-from tillwatch.sources.tables import SnapshotTable
+from tillwatch.sources.tables import Outputs
 
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 BOOSTED, FOREST = "boosted", "forest"
 
-# A run's trees go to every task. The default settings give fewer than 64,000 nodes.
-MAX_RUN_NODES = 2_000_000
-
 _LEAF_FIELDS = {BOOSTED: "leaf_value", FOREST: "leaf_size"}
 
 
@@ -96,6 +93,7 @@ class Registry:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, str(folder).rstrip("/")
+        self._out = Outputs(spark, self._folder)
 
     def runs(self) -> DataFrame:
         return read_table(self._spark, self._folder, "training_runs")
@@ -131,14 +129,54 @@ class Registry:
         self._add("training_runs", [{"run_id": i, **run.run_record()} for i, run in by_id.items()])
         return list(by_id)
 
-    def publish(self, runs: DataFrame, trees: DataFrame) -> None:
-        """Make these the registry's content, trees first. An unchanged table is left alone."""
-        for table, rows in (("model_trees", trees), ("training_runs", runs)):
-            if self._has(table):
-                stored = read_table(self._spark, self._folder, table)
-                if stored.exceptAll(rows).union(rows.exceptAll(stored)).isEmpty():
-                    continue
-            SnapshotTable(self._spark, f"{self._folder}/{table}").replace(rows)
+    def adopt(self, other: "Registry") -> "Registry":
+        """Add the other registry's runs that this one lacks, trees first, and return this one."""
+        if other._folder == self._folder:
+            return self
+        runs, trees = other.runs(), other.trees()
+        if self._has("training_runs"):
+            runs = runs.join(self.runs(), ["run_id", "started_at"], "left_anti")
+            if runs.isEmpty():
+                return self
+            if clash := runs.join(self.runs(), "run_id", "left_semi").first():
+                raise JobError(f"{self._folder} already has a different run {clash.run_id}")
+            unused_id = F.col("tree_id") + self._highest("model_trees", "tree_id") + 1
+            trees = trees.join(self.trees(), "run_id", "left_anti").withColumn("tree_id", unused_id)
+            runs, trees = self.runs().unionByName(runs), self.trees().unionByName(trees)
+        self._out.snapshot("model_trees").replace(trees)
+        self._out.snapshot("training_runs").replace(runs)
+        return self
+
+    def promote(self, run_id: int) -> None:
+        """Put a run into Production and archive the others there, all in one step.
+
+        Nothing changes if it already serves alone, or if it is unknown or lacks a model.
+        """
+        self.models(run_id)
+        stage = stage_after_promoting(run_id)
+        if not self.runs().where(~stage.eqNullSafe(F.col("stage"))).isEmpty():
+            earlier = F.array_prepend(F.coalesce("earlier_stages", F.array()), F.col("stage"))
+            self._restage("promotion", stage, earlier)
+
+    def roll_back(self) -> None:
+        """Undo the last promotion that still stands; runs registered since keep their stage."""
+        depth = F.array_size("earlier_stages")
+        if self.runs().where(depth > 0).isEmpty():
+            raise JobError(f"The registry in {self._folder} has no promotion to roll back")
+        stage = F.when(depth > 0, F.get("earlier_stages", 0)).otherwise(F.col("stage"))
+        self._restage("rollback", stage, F.slice("earlier_stages", 2, depth))
+
+    def _restage(self, change: str, stage: Column, earlier_stages: Column) -> None:
+        runs, table = self.runs(), self._out.snapshot("training_runs")
+        table.replace(runs.withColumns({"stage": stage, "earlier_stages": earlier_stages}))
+        record = runs.select(
+            F.lit(table.version()).alias("change_no"),
+            F.lit(change).alias("change"),
+            "run_id",
+            F.col("stage").alias("old_stage"),
+            stage.alias("new_stage"),
+        )
+        self._out.appended("stage_changes").append(record, table.version())
 
     def _has(self, table: str) -> bool:
         return find_table(self._spark, self._folder, table) is not None
@@ -155,7 +193,7 @@ class Registry:
         )
         if self._has(table):
             rows = read_table(self._spark, self._folder, table).unionByName(rows)
-        SnapshotTable(self._spark, f"{self._folder}/{table}").replace(rows.hint("rebalance"))
+        self._out.snapshot(table).replace(rows.hint("rebalance"))
 
     def _run(self, run_id: int) -> Row:
         return self._newest_run(F.col("run_id") == run_id, str(run_id))
@@ -172,19 +210,28 @@ class Registry:
 
     def _load_trees(self, run_id: int, kinds: list[str]) -> dict[str, list[Tree]]:
         stored = self.trees().where((F.col("run_id") == run_id) & F.col("model_kind").isin(kinds))
-        nodes = stored.agg(F.sum(F.size("nodes"))).first()[0] or 0
-        if nodes > MAX_RUN_NODES:
-            raise JobError(f"Run {run_id} has {nodes} nodes; at most {MAX_RUN_NODES} can be served")
+        sizes = dict(sorted(stored.select("tree_id", F.size("nodes")).collect()))
         trees: dict[str, list[Tree]] = {kind: [] for kind in kinds}
-        for tree in stored.toArrow().sort_by("tree_id").to_pylist():
-            kind = tree["model_kind"]
-            trees[kind].append(Tree.from_nodes(tree["nodes"], _LEAF_FIELDS[kind]))
+        for tree_ids in in_groups(list(sizes), list(sizes.values())):
+            group = stored.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
+            for tree in group.toArrow().sort_by("tree_id").to_pylist():
+                kind = tree["model_kind"]
+                trees[kind].append(Tree.from_nodes(tree["nodes"], _LEAF_FIELDS[kind]))
         for kind in kinds:
             if not trees[kind]:
                 raise MissingModelError(f"Run {run_id} in {self._folder} has no {kind} trees")
         return trees
 
 
+def stage_after_promoting(run_id: int | None) -> Column:
+    """The stage of each run once ``run_id`` is promoted; without one, the stage that it has."""
+    stage = F.col("stage")
+    if run_id is None:
+        return stage
+    others = F.when(stage == PRODUCTION, ARCHIVED).otherwise(stage)
+    return F.when(F.col("run_id") == run_id, PRODUCTION).otherwise(others)
+
+
 def _forest(run: Row, trees: list[Tree]) -> Forest:
     if run.forest_offset is None:
         raise MissingModelError(f"Run {run.run_id} has no forest offset")

@@ -1,6 +1,9 @@
 """Decision trees as flat arrays, their stored form, and their evaluation on Spark columns."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import accumulate, groupby
+from operator import add, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +15,9 @@ from tillwatch.schemas import MODEL_INPUTS
 
 LEAF = -1
 
+# Trees are loaded and scored in groups of about this many nodes. The default settings give one.
+GROUP_NODES = 200_000
+
 
 class Tree(NamedTuple):
     """One entry per node. Node 0 is the root, and children come after their parent.
@@ -106,12 +112,22 @@ def _leaf_values(trees: Sequence[Tree], inputs: pa.StructArray):
     return (np.take(tree.value, tree.reached(arrays)) for tree in trees)
 
 
+def in_groups[T](trees: Sequence[T], node_counts: Sequence[int]) -> list[list[T]]:
+    """Consecutive trees in groups of about ``GROUP_NODES`` nodes."""
+    numbers = (before // GROUP_NODES for before in accumulate(node_counts, initial=0))
+    return [[tree for _, tree in group] for _, group in groupby(zip(numbers, trees), itemgetter(0))]
+
+
 def leaf_sum(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
-    """The sum of the values that the trees give a row.
+    """The sum of the values that the trees give a row, added up from those of their groups.
 
     Thousands of nodes are too many for generated code, so Arrow batches are scored with numpy.
     """
+    groups = in_groups(trees, [len(tree.feature) for tree in trees])
+    return reduce(add, (_group_sum(group, inputs) for group in groups))
+
 
+def _group_sum(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
     @F.arrow_udf("double")
     def sum_leaves(batch: pa.Array) -> pa.Array:
         return pa.array(sum(_leaf_values(trees, batch)))

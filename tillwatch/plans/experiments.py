@@ -115,7 +115,7 @@ def tune_boosted_classifier(
     """
     started_at = utc_now()
     training, held_out = training_and_held_out(spark, data_dir)
-    with TrainingSet(training) as rows:
+    with TrainingSet(training, boosting) as rows:
 
         def try_depth(depth: int) -> TrainedRun:
             trial = replace(boosting, max_depth=depth)

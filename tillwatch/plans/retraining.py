@@ -4,22 +4,23 @@ import logging
 from dataclasses import dataclass
 from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import JobError
+from tillwatch.functions.times import HOUR, to_micros
 from tillwatch.models.boosting import BoostingSettings
 from tillwatch.models.forest import ForestSettings
 from tillwatch.models.ledger import record_runs
 from tillwatch.models.registry import PRODUCTION, STAGING, Registry
 from tillwatch.operators import splits
 from tillwatch.operators.baselines import cashier_baselines
-from tillwatch.operators.features import enrich, is_labelled
+from tillwatch.operators.features import enrich, feature_columns, is_labelled
+from tillwatch.operators.integrity import run_metrics
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.trailing_hour import with_trailing_hour
-from tillwatch.plans.training import fit_and_register
+from tillwatch.plans.training import fit_and_register, store_held_out_scores
 from tillwatch.schemas import FEATURES, TRANSACTIONS
-from tillwatch.scratch import materialize
 from tillwatch.session import concurrently
 from tillwatch.sources.catalog import Source, read_table
 from tillwatch.sources.folders import Folder
@@ -53,31 +54,47 @@ class _Chain:
     def split(self) -> DataFrame:
         sales = read_table(self.spark, self.data_dir, "till_transactions")
         is_live = splits.is_live(sales, repeats=True)
-        return self._store_both(sales.distinct(), is_live, "history", "live")
+        return concurrently(
+            self.spark,
+            lambda: self.out.snapshot("history").replace(sales.where(~is_live).distinct()),
+            lambda: self.out.snapshot("live").replace(sales.where(is_live).distinct()),
+        )[0]
 
     def features(self) -> DataFrame:
-        history, live = (
-            self.out.snapshot(name).read(TRANSACTIONS).withColumn("is_live", F.lit(name == "live"))
-            for name in ("history", "live")
-        )
+        history, live = (self.out.snapshot(name).read(TRANSACTIONS) for name in ("history", "live"))
 
         def store_baselines() -> Lookup:
             stored = self.out.snapshot("cashier_baselines").replace(cashier_baselines(history))
             return Lookup(stored, "cashier_id")
 
-        # Live sales are later than all of the history, so they are in no historic sale's hour.
-        sales = history.union(live)
-        rolled, baselines = concurrently(
-            self.spark, lambda: materialize(with_trailing_hour(sales)), store_baselines
+        def roll_live() -> DataFrame:
+            # Live sales are later than all of the history, so they see only its last hour.
+            sold = to_micros("txn_ts")
+            last_hour = history.where(sold > F.lit(live.agg(F.min(sold) - HOUR).first()[0]))
+            sales = live.withColumn("is_live", F.lit(True)).unionByName(last_hour, True)
+            return with_trailing_hour(sales).where("is_live")
+
+        def store(name: str, rolled: DataFrame) -> DataFrame:
+            return self.out.snapshot(name).replace(feature_columns(enrich(rolled, baselines)))
+
+        baselines, past, present = concurrently(
+            self.spark, store_baselines, lambda: with_trailing_hour(history), roll_live
         )
-        table = enrich(rolled, baselines).select(*FEATURES.names, "is_live")
-        return self._store_both(table, F.col("is_live"), "features", "live_features")
+        return concurrently(
+            self.spark, lambda: store("features", past), lambda: store("live_features", present)
+        )[0]
 
     def train(self) -> DataFrame:
-        labelled = self.out.snapshot("features").read(FEATURES).where(is_labelled())
+        """Fit on the history. The labelled live sales, which no model saw, give the metrics."""
+        labelled, held_out = (
+            self.out.snapshot(name).read(FEATURES).where(is_labelled())
+            for name in ("features", "live_features")
+        )
         registry = Registry(self.spark, self.out.root)
         models = fit_and_register(registry, labelled, self.boosting, self.forest)
-        return record_runs(self.out, registry.runs().where(F.col("run_id") == models.run_id))
+        metrics = run_metrics(store_held_out_scores(self.out, models, held_out))
+        run = registry.runs().where(F.col("run_id") == models.run_id)
+        return record_runs(self.out, run, metrics)
 
     def score(self) -> DataFrame:
         live = self.out.snapshot("live_features")
@@ -89,14 +106,6 @@ class _Chain:
         name = f"live_scores/run_{models.run_id}_features_{live.version()}"
         return append_to_table(decisions, self.out, name, Pace())
 
-    def _store_both(self, rows: DataFrame, is_live: Column, history: str, live: str) -> DataFrame:
-        stored, _ = concurrently(
-            self.spark,
-            lambda: self.out.snapshot(history).replace(rows.where(~is_live).drop("is_live")),
-            lambda: self.out.snapshot(live).replace(rows.where(is_live).drop("is_live")),
-        )
-        return stored
-
 
 def retrain_and_score_live(
     spark: SparkSession,

@@ -1,17 +1,40 @@
 """Jobs that keep the record of training runs and decide which one serves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.risk import HIGH
 from tillwatch.models.ledger import record_runs
-from tillwatch.models.registry import ARCHIVED, BOOSTED, FOREST, PRODUCTION, Registry
+from tillwatch.models.registry import (
+    BOOSTED,
+    FOREST,
+    PRODUCTION,
+    STAGING,
+    Registry,
+    stage_after_promoting,
+)
 from tillwatch.operators.evaluation import average_precisions
+from tillwatch.operators.features import enrich
 from tillwatch.operators.integrity import run_metrics
+from tillwatch.plans.inputs import baselines_and_models, well_formed_requests
 from tillwatch.scratch import materialize
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
 
-__all__ = ["append_run_ledger", "promote_best_run"]
+__all__ = [
+    "append_run_ledger",
+    "promote_best_run",
+    "promote_run",
+    "roll_back_promotion",
+    "promote_and_roll_back_run",
+]
+
+
+def _published(spark: SparkSession, data_dir: str, out_dir: str | None) -> Registry:
+    """The output folder as a registry that has all runs of the input folder."""
+    return Registry(spark, Outputs(spark, out_dir).root).adopt(Registry(spark, data_dir))
 
 
 def append_run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,18 +65,71 @@ def promote_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     # Nine decimals keep the order of summation from deciding between equal runs.
     merit = F.struct(F.round("average_precision", 9), "run_id")
-    best = F.lit(judged.where("eligible").agg(F.max_by("run_id", merit)).first()[0])
-    new_stage = (
-        F.when(F.col("run_id") == best, PRODUCTION)
-        .when(best.isNotNull() & (F.col("stage") == PRODUCTION), ARCHIVED)
-        .otherwise(F.col("stage"))
-    )
-    restaged = judged.withColumn("stage", new_stage).select(*registry.runs().columns)
-    Registry(spark, Outputs(spark, out_dir).root).publish(restaged, registry.trees())
+    best = judged.where("eligible").agg(F.max_by("run_id", merit)).first()[0]
+    published = _published(spark, data_dir, out_dir)
+    if best is not None:
+        published.promote(best)
     return judged.select(
         "run_id",
         "average_precision",
         "eligible",
         F.col("stage").alias("old_stage"),
-        new_stage.alias("new_stage"),
+        stage_after_promoting(best).alias("new_stage"),
+    )
+
+
+def promote_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_id: int | None = None
+) -> DataFrame:
+    """Put a run into Production whatever its metrics, by default the newest one in Staging.
+
+    Changes the registry in the output folder and records that in ``stage_changes``.
+    """
+    given = Registry(spark, data_dir)
+    chosen = given.in_stage(STAGING) if run_id is None else given.models(run_id)
+    registry = _published(spark, data_dir, out_dir)
+    registry.promote(chosen.run_id)
+    return registry.runs().select("run_id", "stage")
+
+
+def roll_back_promotion(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every run of the output folder's registry its stage from before the last promotion."""
+    registry = Registry(spark, out_dir or data_dir)
+    registry.roll_back()
+    return registry.runs().select("run_id", "stage")
+
+
+def promote_and_roll_back_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rehearse a release: promote the candidate, undo that, then fall back to the oldest in use.
+
+    After each step all requests are scored with whatever the output folder's registry then serves.
+    Returns every run's stage per step, with the alerts and mean score of the one that serves.
+    """
+    baselines, candidate, _ = baselines_and_models(spark, data_dir, None, STAGING, PRODUCTION)
+    requests = materialize(enrich(well_formed_requests(spark, data_dir), baselines))
+    in_production = Registry(spark, data_dir).runs().where(F.col("stage") == PRODUCTION)
+    oldest = in_production.agg(F.min("run_id")).first()[0]
+    registry = _published(spark, data_dir, out_dir)
+
+    def after(step_no: int, change: Callable[[], None]) -> DataFrame:
+        change()
+        serving = registry.in_stage(PRODUCTION)
+        outcome = serving.decide(requests).agg(
+            F.lit(serving.run_id).alias("run_id"),
+            F.count_if(F.col("risk_level") == HIGH.level).alias("alerts"),
+            F.avg("risk_score").alias("mean_risk_score"),
+        )
+        is_serving = (F.col("run_id") == serving.run_id).alias("is_serving")
+        step = F.lit(step_no).alias("step_no")
+        runs = registry.runs().join(outcome, "run_id", "left")
+        return runs.select(step, "run_id", "stage", is_serving, "alerts", "mean_risk_score")
+
+    return (
+        after(1, lambda: registry.promote(candidate.run_id))
+        .union(after(2, registry.roll_back))
+        .union(after(3, lambda: registry.promote(oldest)))
     )

@@ -29,3 +29,26 @@ SELECT *, CASE WHEN run_id IN (FROM best) THEN 'Production'
                ELSE old_stage END AS new_stage
 FROM judged
 """
+
+
+def _after_step(step_no: int, stage: str, order: str, promoted: bool = True) -> str:
+    chosen = f"""(SELECT run_id FROM training_runs WHERE stage = '{stage}'
+                  ORDER BY run_id {order} LIMIT 1)"""
+    return f"""
+        SELECT {step_no} AS step_no, run_id,
+               CASE WHEN run_id = {chosen} THEN 'Production'
+                    WHEN {promoted} AND stage = 'Production' THEN 'Archived'
+                    ELSE stage END AS stage,
+               run_id = {chosen} AS is_serving, alerts, mean_risk_score
+        FROM training_runs LEFT JOIN (
+            SELECT {chosen} AS run_id, count(*) FILTER (risk_score > 80) AS alerts,
+                   avg(risk_score) AS mean_risk_score
+            FROM {sql.scored("features", "request_id", stage, order)}) USING (run_id)"""
+
+
+PROMOTE_AND_ROLL_BACK_RUN = f"""
+WITH {sql.SALES}, {sql.REQUESTS}, features AS {sql.enriched("requests")}
+{_after_step(1, "Staging", "DESC")}
+UNION ALL {_after_step(2, "Production", "DESC", promoted=False)}
+UNION ALL {_after_step(3, "Production", "ASC")}
+"""

@@ -3,6 +3,7 @@
 Models are saved as runs of the registry in the output folder, from where scoring jobs load them.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,15 @@ __all__ = [
 
 
 def fit_and_register(
-    registry: Registry, features: DataFrame, boosting: BoostingSettings, forest: ForestSettings
+    registry: Registry,
+    features: DataFrame,
+    boosting: BoostingSettings,
+    forest: ForestSettings,
+    started_at: datetime | None = None,
 ) -> RunModels:
     """Fit both models, register them as a staged run, and return them as they load from there."""
-    started_at = utc_now()
-    with TrainingSet(features) as training:
+    started_at = started_at or utc_now()
+    with TrainingSet(features, boosting) as training:
         classifier, detector = concurrently(
             features.sparkSession,
             partial(training.fit, boosting),
@@ -48,6 +53,13 @@ def fit_and_register(
     return registry.models(run_id)
 
 
+def store_held_out_scores(out: Outputs, models: RunModels, held_out: DataFrame) -> DataFrame:
+    """Add a run's scores of held-out features to ``holdout_scores``, once, and return them."""
+    scores = out.appended("holdout_scores")
+    scores.append(models.predict(held_out).select(*TABLES["holdout_scores"].names), models.run_id)
+    return scores.read_batches([models.run_id])
+
+
 def train_and_register_models(
     spark: SparkSession,
     data_dir: str,
@@ -66,9 +78,7 @@ def train_and_register_models(
     registry = Registry(spark, out.root)
     models = fit_and_register(registry, training, boosting, forest)
 
-    scores = out.appended("holdout_scores")
-    scores.append(models.predict(held_out).select(*TABLES["holdout_scores"].names), models.run_id)
-    predicted = scores.read_batches([models.run_id])
+    predicted = store_held_out_scores(out, models, held_out)
     scored = integrity.with_integrity(predicted)
     reports = {
         "split_sizes": lambda: training.union(held_out).groupBy("held_out", "is_fraud").count(),

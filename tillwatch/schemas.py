@@ -127,6 +127,8 @@ TABLES = {
         **_RUN_SETTINGS,
         forest_offset=_DOUBLE,
         forest_sample_size=_INT,
+        # The stages that the run had before each promotion that has not been rolled back.
+        earlier_stages=T.ArrayType(_TEXT),
     ),
     "model_trees": _struct(
         tree_id=_LONG, run_id=_LONG, model_kind=_TEXT, nodes=T.ArrayType(TREE_NODE)
