@@ -33,6 +33,10 @@ def test_on_odd_rows_with_hot_groups_split(spark, odd_shop, job):
         "risk_score_histogram",
         "stream_score_transactions",
         "stream_throughput",
+        "consolidate_sales_history",
+        "feed_dashboard_from_scoring",
+        "serve_from_feature_store",
+        "refresh_cashier_baselines",
     ],
 )
 def test_on_empty_tables(spark, tmp_path, job):

@@ -1,9 +1,11 @@
 """Batch jobs that keep tables can be stopped, repeated and fed in parts."""
 
+from collections import Counter
+
 import pytest
 
 from tests import made_up
-from tests.expected import assert_matches_sql, assert_same_rows, run_sql
+from tests.expected import assert_matches_sql, assert_same_rows, run_sql, sql_of
 from tillwatch.jobs import JOBS
 from tillwatch.models.registry import PRODUCTION, Registry
 from tillwatch.operators.trailing_hour import ROLLING_COUNTS
@@ -40,8 +42,9 @@ def feed_parts(tmp_path_factory):
 @pytest.mark.parametrize(
     "job, stop",
     [
-        ("upsert_live_into_history", "merged_history/version=0"),
-        ("refresh_cashier_baselines", "cashier_baselines/version=1"),
+        ("upsert_live_into_history", "merged_history/manifest=0"),
+        ("refresh_cashier_baselines", "baseline_state/moments/manifest=0"),
+        ("consolidate_sales_history", "features/version=0"),
     ],
 )
 def test_parts_equal_the_whole_feed(spark, stopped_at, odd_shop, feed_parts, tmp_path, job, stop):
@@ -53,7 +56,7 @@ def test_parts_equal_the_whole_feed(spark, stopped_at, odd_shop, feed_parts, tmp
 
 
 def test_refreshed_hours_equal_a_rebuild(spark, stopped_at, odd_shop, feed_parts, tmp_path):
-    with stopped_at(tmp_path / "rolling_features/version=1"):
+    with stopped_at(tmp_path / "rolling_features/manifest=1"):
         refresh.refresh_rolling_features(spark, feed_parts[0], tmp_path)
     for part in feed_parts:
         changes = refresh.refresh_rolling_features(spark, part, tmp_path)
@@ -62,10 +65,52 @@ def test_refreshed_hours_equal_a_rebuild(spark, stopped_at, odd_shop, feed_parts
     columns = ["transaction_id", *ROLLING_COUNTS]
     rebuilt = f"""WITH {shared_sql.CURRENT_SALES}
                   SELECT {", ".join(columns)} FROM {shared_sql.with_hours("current_sales")}"""
-    stored = Outputs(spark, tmp_path).snapshot("rolling_features").read()
+    stored = Outputs(spark, tmp_path).partitioned("rolling_features").read()
     assert_same_rows(stored.select(*columns), run_sql(odd_shop, rebuilt))
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("upsert_live_into_history", "merged_history"),
+        ("refresh_rolling_features", "rolling_features"),
+        ("refresh_cashier_baselines", "baseline_state/moments"),
+    ],
+)
+def test_correction_of_one_day_leaves_the_files_of_the_others(spark, tmp_path, job, table):
+    history = [made_up.sale(f"T{day}", minute=600 + 1440 * day) for day in range(4)]
+    data_dir = made_up.write_table(tmp_path / "in", "till_transactions", history)
+    correction = history[2] | {"arrival_id": 1, "arrived_at": made_up.LIVE_START, "void_count": 9}
+    files = []
+    for feed in ([], [correction]):
+        result = JOBS[job](
+            spark, made_up.write_table(data_dir, "live_transactions", feed), tmp_path
+        )
+        files.append(set(Outputs(spark, tmp_path).partitioned(table).read().inputFiles()))
+    assert_matches_sql(job, result, data_dir)
+    assert (len(files[1]), len(files[0] & files[1])) == (4, 3)
+
+
+@pytest.mark.parametrize("job", ["upsert_live_into_history", "refresh_cashier_baselines"])
+def test_grown_history_is_taken_up_in_its_own_folder(spark, odd_shop, tmp_path, job):
+    history = made_up.history()
+    JOBS[job](spark, made_up.write_tables(tmp_path, till_transactions=history[:300]), tmp_path)
+    made_up.write_table(tmp_path, "till_transactions", history[300:])
+    assert_matches_sql(job, JOBS[job](spark, tmp_path, tmp_path), odd_shop)
+
+
+def test_unusable_deliveries_are_quarantined_once(spark, odd_shop, tmp_path):
+    for _ in range(2):
+        JOBS["consolidate_sales_history"](spark, odd_shop, tmp_path)
+    rows = Outputs(spark, tmp_path).appended("delivery_quarantine").read().collect()
+    elements = run_sql(odd_shop, sql_of("load_live_files"))
+    assert Counter("line" if row.source_name == "exports" else row.reasons[0] for row in rows) == {
+        "line": run_sql(odd_shop, sql_of("quarantine_export_lines")).num_rows,
+        "transaction_id": elements["transaction_id"].null_count,
+        "file": 4,
+    }
+
+
 def test_promotion_publishes_the_winner_and_changes_nothing_when_repeated(spark, tmp_path):
     made_up.write_tables(tmp_path)
     first = runs.promote_best_run(spark, tmp_path, tmp_path).collect()

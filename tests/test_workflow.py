@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import made_up
 from tests.expected import assert_same_rows, average_precision, run_sql
 from tillwatch import cli
 from tillwatch.errors import MissingSourceError
@@ -46,6 +47,25 @@ def test_chain_resumes_at_the_first_unfinished_stage(spark, stopped_at, odd_shop
     assert not list(tmp_path.glob("*/version=1"))
 
 
+def test_live_labels_change_the_recorded_metrics_but_no_score(spark, odd_shop, tmp_path):
+    live_ids = set(_live_ids(odd_shop))
+    flipped = [
+        sale | {
+            "is_fraud": int(sale["is_fraud"] != 1)
+        } if sale["transaction_id"] in live_ids else sale
+        for sale in made_up.history()
+    ]
+    misled = made_up.write_table(tmp_path / "in", "till_transactions", flipped)
+    scores = retrain_and_score_live(spark, misled, tmp_path, **SMALL_MODELS)
+    expected = retrain_and_score_live(spark, odd_shop, **SMALL_MODELS)
+    assert_same_rows(scores.drop("is_fraud"), expected.drop("is_fraud"))
+
+    precision = average_precision(*zip(*scores.select("is_fraud", "fraud_prob").collect()))
+    [record] = Outputs(spark, tmp_path).appended("run_ledger").read().collect()
+    assert record.average_precision == pytest.approx(precision) and None not in record
+    assert JOBS["promote_best_run"](spark, tmp_path).first().eligible
+
+
 @pytest.mark.parametrize(
     "stage, missing", [("features", "history"), ("train", "features"), ("score", "live_features")]
 )
@@ -73,6 +93,29 @@ def test_each_command_works_from_what_the_one_before_wrote(spark, tiny_shop, tmp
     assert out.appended("run_ledger").read().first().tree_count == 20
 
 
+def test_commands_lead_from_raw_deliveries_to_the_dashboard(spark, tmp_path):
+    own_outputs = dict.fromkeys(
+        ("training_runs", "model_trees", "holdout_scores", "metric_samples")
+    )
+    work = f"{made_up.write_tables(tmp_path, **own_outputs)} {tmp_path}"
+    _run(spark, f"consolidate_sales_history {work}")
+    latest = made_up.sale("latest") | {"arrival_id": 10**6, "arrived_at": made_up.LIVE_START}
+    made_up.write_table(tmp_path, "live_transactions", [latest])
+    _run(spark, f"upsert_live_into_history {work}")
+    _run(spark, f"build_feature_store {work}")
+    _run(spark, f"train_and_register_models {work} --boosting-tree-count 3 --forest-tree-count 3")
+    _run(spark, f"promote_run {work} --run-id 1")
+    _run(spark, f"feed_dashboard_from_scoring {work}")
+    _run(spark, f"refresh_dashboard {work}")
+
+    out = Outputs(spark, tmp_path)
+    trained_on = {sale.transaction_id for sale in out.snapshot("features").read().collect()}
+    assert {"T499", "latest"} < trained_on and any(name.startswith("E") for name in trained_on)
+    levels = out.snapshot("dashboard").read().where("panel = 'risk_levels' and panel_value > 0")
+    answered = out.appended("charted/responses").read().groupBy("risk_level").count()
+    assert dict(levels.select("series_label", "panel_value").collect()) == dict(answered.collect())
+
+
 def test_report_is_stored_and_shown_with_its_options_applied(spark, odd_shop, tmp_path, capsys):
     _run(spark, f"disjoint_audit_samples {odd_shop} {tmp_path} --shares 1/2 0.25 --show 3")
     stored = Outputs(spark, tmp_path).snapshot("results/disjoint_audit_samples").read()

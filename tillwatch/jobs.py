@@ -5,14 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillwatch.plans import (
+    consolidation,
     datasets,
+    drift,
     evaluation,
     experiments,
     features,
     ingest,
     monitoring,
     patterns,
+    reconciliation,
     refresh,
+    release,
     retraining,
     runs,
     scoring,
@@ -20,9 +24,9 @@ from tillwatch.plans import (
 )
 from tillwatch.streaming import gauges, live, serving
 
-_PREPARING = (ingest, datasets, features, refresh, patterns)
-_MODELLING = (training, experiments, retraining, evaluation, runs)
-_OPERATING = (scoring, monitoring, serving, live, gauges)
+_PREPARING = (ingest, consolidation, datasets, features, refresh, patterns)
+_MODELLING = (training, experiments, retraining, release, evaluation, runs)
+_OPERATING = (scoring, reconciliation, drift, monitoring, serving, live, gauges)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name)
