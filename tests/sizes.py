@@ -12,7 +12,7 @@ def as_it_is(spark: SparkSession) -> SparkSession:
 
 
 def as_if_huge(spark: SparkSession) -> SparkSession:
-    """A session of its own, in which even small groups are cut and every lookup is salted."""
+    """A session of its own, in which even small groups are cut and no lookup is broadcast."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, "10")
     session.conf.set(MAX_BROADCAST_BYTES, "0")

@@ -105,7 +105,9 @@ def test_better_run_is_released_once_across_a_stop(spark, stopped_at, odd_shop,
     assert _stages(spark, tmp_path) == GIVEN_STAGES | {1: ARCHIVED, 4: ARCHIVED, 7: PRODUCTION}
     scored_runs = read_table(spark, tmp_path, "holdout_scores").agg(F.collect_set("run_id")).first()
     assert set(scored_runs[0]) == {7, *(row["run_id"] for row in made_up.holdout_scores())}
-    assert out.snapshot("cashier_baselines").read().count() == merged.cashier_id.nunique()
+    # This cashier sells only in the live feed, so only the released baselines know them.
+    newcomer = read_table(spark, odd_shop, "live_transactions").where("cashier_id = 'newcomer'")
+    assert serving_baselines(spark, odd_shop, tmp_path).join(newcomer, "inner").count() == 1
 
 
 def test_worse_run_stays_staged_and_serving_is_left_alone(spark, tmp_path):

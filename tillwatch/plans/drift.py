@@ -49,7 +49,7 @@ def request_drift_report(
     (history, models), baselines = concurrently(
         spark,
         lambda: features_and_models(spark, data_dir, registry_dir, PRODUCTION),
-        lambda: serving_baselines(spark, data_dir),
+        lambda: serving_baselines(spark, data_dir, registry_dir),
     )
     requests = enrich(well_formed_requests(spark, data_dir), baselines)
     requests = requests.withColumn("day", F.unix_date(F.col("received_at").cast("date")))

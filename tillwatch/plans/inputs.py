@@ -37,12 +37,14 @@ def _still_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     return None
 
 
-def serving_baselines(spark: SparkSession, data_dir: str) -> Lookup:
-    """The baselines to score against: the stored ones if current, else those of the history."""
-    baselines = _still_current(spark, data_dir, "cashier_baselines")
-    if baselines is None:
-        baselines = history_baselines(read_table(spark, data_dir, "till_transactions"))
-    return Lookup(baselines, "cashier_id")
+def serving_baselines(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> Lookup:
+    """The baselines stored beside the models or the data if current, else those of the history."""
+    for folder in filter(None, (registry_dir, data_dir)):
+        if (stored := _still_current(spark, folder, "cashier_baselines")) is not None:
+            return Lookup(stored, "cashier_id")
+    return Lookup(history_baselines(read_table(spark, data_dir, "till_transactions")), "cashier_id")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def baselines_and_models(
     spark: SparkSession, data_dir: str, registry_dir: str | None, *stages: str
 ) -> list[Any]:
     """The serving baselines, followed by the models in each of the stages."""
-    baselines = partial(serving_baselines, spark, data_dir)
+    baselines = partial(serving_baselines, spark, data_dir, registry_dir)
     return _beside_models(spark, baselines, registry_dir or data_dir, stages)
 
 
