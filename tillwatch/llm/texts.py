@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
@@ -25,6 +25,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -43,8 +44,12 @@ def per_text(
     """A column that ``compute`` derives from Arrow arrays of whole texts; see :func:`utf8`.
 
     Batches are cut to about ``slice_bytes``, so working memory follows the longest single text
-    and not the number of rows that Spark sends at once.
+    and not the number of rows that Spark sends at once. Unless the session limits the bytes of an
+    Arrow batch itself, it gets one that suits texts, as Spark buffers several batches per task.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 << 20)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
