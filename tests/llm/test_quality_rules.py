@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, table, words_of
+from tests.sizes import as_if_huge
 from tillwatch.llm import queries
 from tillwatch.llm.quality_rules import drop_outliers, judge_outliers, measure_texts
 from tillwatch.llm.robust_covariance import chi_square_quantile, fit_robust_estimates
@@ -18,7 +19,9 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -32,7 +35,9 @@ def plain_counts(text: str | None) -> tuple:
 def test_counts_equal_a_plain_computation(spark):
     numbers = [str(n) for n in range(100)]
     half_repeated = " ".join(numbers[:75] + numbers[:25])
-    texts = [*ODD_TEXTS, half_repeated, half_repeated + " 25", " ".join(numbers[:50]), "a b c <|> a b"]
+    texts = [
+        *ODD_TEXTS, half_repeated, half_repeated + " 25", " ".join(numbers[:50]), "a b c <|> a b"
+    ]
     measured = measure_texts(documents(spark, [*texts, prose(1, 300_000)]))
     assert sorted(measured.select("doc_id", *BASE).collect()) == [
         (n, *plain_counts(text)) for n, text in enumerate([*texts, prose(1, 300_000)])
@@ -40,7 +45,9 @@ def test_counts_equal_a_plain_computation(spark):
 
 
 def test_sample_documents_are_counted_rightly_and_sorted_as_labelled(spark, small_shop):
-    docs, labels = (queries.read_corpus_table(spark, small_shop, t) for t in ("documents", "labels"))
+    docs, labels = (
+        queries.read_corpus_table(spark, small_shop, t) for t in ("documents", "labels")
+    )
     judged = queries.quality_verdicts(spark, small_shop)
     rows = judged.join(docs, "doc_id").join(labels, "doc_id", "left").collect()
     assert len(rows) == docs.count()
@@ -57,7 +64,9 @@ def test_a_tight_cluster_of_outliers_does_not_move_the_estimate(spark):
     spoilt = np.concatenate((cloud[:3200], rng.normal([300, -300], 2, (800, 2))))
     groups = {"clean": cloud, "spoilt": spoilt, "equal": np.ones((5, 2))}
     rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
-    fitted = dict(fit_robust_estimates(table(spark, rows, "group string, point array<double>"), 2).collect())
+    fitted = dict(
+        fit_robust_estimates(table(spark, rows, "group string, point array<double>"), 2).collect()
+    )
 
     def covariance_of(name: str) -> np.ndarray:
         whitening = np.reshape(fitted[name].whitening, (2, 2))
@@ -65,7 +74,9 @@ def test_a_tight_cluster_of_outliers_does_not_move_the_estimate(spark):
 
     assert fitted["spoilt"].center == pytest.approx([50, -20], abs=2)
     assert covariance_of("clean") == pytest.approx(covariance, rel=0.15)
-    assert covariance_of("spoilt")[0, 1] > 300 and covariance_of("equal") == pytest.approx(np.eye(2))
+    assert covariance_of("spoilt")[0, 1] > 300 and covariance_of("equal") == pytest.approx(
+        np.eye(2)
+    )
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, rel=0.005)
 
 
@@ -78,7 +89,9 @@ def test_each_source_is_judged_by_its_own_habits_in_any_layout(spark):
     rows += [(80, listing(80), "de", "news", 0), rows[9], (None, prose(81, 200), "en", "news", 0)]
     rows += [(90 + n, text, "en", "news", 0) for n, text in enumerate(ODD_TEXTS)]
     docs = table(spark, rows, DOCUMENT_SCHEMA)
-    docs = docs.withColumns({name: F.lit("extra") for name in ("kept", "n_words", "group", "point")})
+    docs = docs.withColumns(
+        {name: F.lit("extra") for name in ("kept", "n_words", "group", "point")}
+    )
 
     kept = drop_outliers(docs)
     assert kept.schema == docs.schema
@@ -86,7 +99,7 @@ def test_each_source_is_judged_by_its_own_habits_in_any_layout(spark):
     assert Counter(row.doc_id for row in kept.where("kept = 'extra'").collect()) == expected
     distances = [
         Counter(judge_outliers(measure_texts(layout)).select("doc_id", "distance").collect())
-        for layout in (docs.coalesce(1), docs.repartition(5))
+        for layout in (docs.coalesce(1), table(as_if_huge(spark), rows, DOCUMENT_SCHEMA))
     ]
     assert distances[0] == distances[1]
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import row_sums, struct_array
-from tillwatch.llm.frames import attach, store, store_outcome, unused_name
+from tillwatch.llm.frames import store, store_outcome, unused_name
 from tillwatch.llm.robust_covariance import (
     chi_square_quantile,
     fit_robust_estimates,
@@ -28,6 +28,7 @@ from tillwatch.llm.texts import (
     in_repeated_window,
     per_text,
 )
+from tillwatch.operators.lookups import Lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -124,12 +125,12 @@ def judge_outliers(
         ),
     )
 
-    point, estimate = unused_name(), unused_name()
-    judged = attach(measured, {"group": group}, estimates.toDF("group", estimate))
+    key, point, estimate = unused_name(), unused_name(), unused_name()
+    judged = Lookup(estimates.toDF(key, estimate), key).join(measured.withColumn(key, group))
     judged = judged.withColumn(point, _point())
     judged = judged.withColumn("distance", F.sqrt(squared_distance(point, estimate, dimensions)))
     within = F.col("distance") <= chi_square_quantile(1 - tail, dimensions) ** 0.5
-    return judged.drop(point, estimate).withColumn("kept", F.coalesce(within, F.lit(False)))
+    return judged.drop(key, point, estimate).withColumn("kept", F.coalesce(within, F.lit(False)))
 
 
 def drop_outliers(

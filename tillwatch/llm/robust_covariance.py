@@ -3,7 +3,8 @@
 A concentration step (Rousseeuw and Van Driessen, 1999) re-estimates a group from its points that
 are closest under the current estimate, which lowers the determinant. Here it is one aggregation:
 the moments of all points, by group and thin shell of distance. The innermost shells add up to the
-next estimate, so no task ever holds a group's points, and no estimate leaves the cluster.
+next estimate, so no task ever holds a group's points. Estimates reach the points by a lookup that
+is broadcast only if it measures small, and otherwise salts the large groups.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import list_array, owners_of, ragged_values, struct_array
 from tillwatch.llm.frames import store
+from tillwatch.operators.lookups import Lookup
 
 _SHELLS_PER_DOUBLING = 24
 _SETTLED_LOG_DETERMINANT = 0.002
@@ -115,7 +117,10 @@ def fit_robust_estimates(
 
     distance = squared_distance("point", "estimate", dimensions)
     for _ in range(max_steps):
-        shelled = points.join(fits.where("moving"), "group").withColumns(
+        moving = fits.where("moving").groupBy("group")
+        moving = moving.agg(F.collect_list(F.struct("start", "estimate")).alias("starts"))
+        joined = Lookup(moving, "group").join(points, "inner")
+        shelled = joined.select("group", "point", F.inline("starts")).withColumns(
             {
                 "shell": F.floor(_SHELLS_PER_DOUBLING * F.log2(distance + 0.01)),
                 "previous": F.col("estimate.log_determinant"),
