@@ -8,7 +8,7 @@ aggregated before its shuffle, and adaptive execution splits the join for a node
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import store
+from tillwatch.llm.frames import attach, store
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -17,14 +17,13 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent on to that parent's lowest parent."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(above, "parent", "left")
+    moved = attach(edges, {"node": F.col("parent")}, _lowest_parents(edges))
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents under its lowest parent."""
-    joined = edges.join(_lowest_parents(edges), "node")
+    joined = attach(edges, {"node": F.col("node")}, _lowest_parents(edges))
     return joined.selectExpr("if(parent = lowest, node, parent) as node", "lowest as parent")
 
 

@@ -42,8 +42,8 @@ def unused_name() -> str:
 def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame) -> DataFrame:
     """Add the other columns of ``table`` to the rows whose ``keys`` equal its columns of that name.
 
-    Null keys match each other, and rows without a match get nulls. Nothing that follows relies on
-    the join's partitioning, which leaves adaptive execution free to split a frequent key.
+    Null keys match each other, and rows without a match get nulls. The join shares its shuffles
+    with no step before or after it, which leaves adaptive execution free to split a frequent key.
     """
     found = unused_name()
     own = {unused_name(): key for key in keys.values()}
