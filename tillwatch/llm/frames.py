@@ -16,15 +16,17 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and go on from there, freeing the shuffles behind them.
 
-    Spark would otherwise keep those files until it happens to collect garbage.
+    Spark would otherwise keep those files until it happens to collect garbage. A session that has
+    its own setting for this is left alone.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES, None) is not None:
+        return materialize(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.unset(_FREE_SHUFFLES)
 
 
 def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
