@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import jaccard_join, packing, quality_rules, queries, secret_scan, toxicity
-from tillwatch.llm.frames import store
+from tillwatch.llm.frames import store, store_outcome
 from tillwatch.scratch import temporary_steps
 from tillwatch.session import build_session
 from tillwatch.sources.tables import Outputs
@@ -62,10 +62,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each reads as Parquet what the one before it returned."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+
+    def stages() -> DataFrame:
+        docs = queries.read_corpus_table(spark, sf_dir, "documents")
+        for number, (_, stage) in enumerate(STAGES):
+            docs = stage(spark, store(docs) if number else docs, sf_dir)
+        return docs
+
+    return store_outcome(spark, stages)
 
 
 def main() -> None:
