@@ -46,7 +46,9 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
 
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence = ()) -> DataFrame:
     rows = zip(ids or range(len(texts)), texts)
-    return table(spark, [(n, text, "en", "web", len(text or "")) for n, text in rows], DOCUMENT_SCHEMA)
+    return table(
+        spark, [(n, text, "en", "web", len(text or "")) for n, text in rows], DOCUMENT_SCHEMA
+    )
 
 
 def smallest_reachable(count: int, links: Sequence[tuple[int, int]]) -> list[int]:

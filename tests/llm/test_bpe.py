@@ -36,7 +36,9 @@ def test_vocabularies_with_ranks_in_any_order():
     rng = random.Random(1)
     for _ in range(40):
         tokens = {bytes(rng.choices(b"ab", k=rng.randint(2, 5))): None for _ in range(25)}
-        ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *tokens])}
+        ranks = {
+            token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *tokens])
+        }
         texts = ["".join(rng.choices("aab", k=rng.randint(0, 40))) for _ in range(30)]
         encoded = Merger(ranks).encode([text.encode() for text in texts])
         assert list(encoded) == library(ranks).encode_ordinary_batch(texts, num_threads=1)
@@ -53,7 +55,9 @@ def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, ranks, pat
     rows = decode_ids(encode_texts(docs, ranks, pattern=pattern), ranks)
     encoding = library(ranks, pattern)
     assert sorted(rows.select("doc_id", "token_ids", "decoded").collect()) == [
-        (n, encoding.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(texts)
+        (
+            n, encoding.encode_ordinary(text or ""), (text or "").encode()
+        ) for n, text in enumerate(texts)
     ]
 
 
@@ -61,12 +65,18 @@ def test_sample_documents_have_the_digests_of_the_library(spark, tiny_shop, rank
     encoding, expected = library(ranks), []
     for doc in queries.read_corpus_table(spark, tiny_shop, "documents").collect():
         ids = encoding.encode_ordinary(doc.text)
-        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), doc.text))
+        digests = (
+            hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), doc.text)
+        )
         expected.append((doc.doc_id, len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, tiny_shop).collect()) == sorted(expected)
 
 
 def test_unknown_ids_and_no_rows(spark, ranks):
-    rows = table(spark, [(0, None), (1, [ranks[b"a"], None, -1, 10**9])], "n int, token_ids array<int>")
-    assert [row.decoded for row in sorted(decode_ids(rows, ranks).collect())] == [b"", "a���".encode()]
+    rows = table(
+        spark, [(0, None), (1, [ranks[b"a"], None, -1, 10**9])], "n int, token_ids array<int>"
+    )
+    assert [
+        row.decoded for row in sorted(decode_ids(rows, ranks).collect())
+    ] == [b"", "a���".encode()]
     assert decode_ids(encode_texts(documents(spark, []), ranks), ranks).collect() == []

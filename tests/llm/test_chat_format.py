@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, table
 from tillwatch.llm import queries
-from tillwatch.llm.chat_format import ChatTemplate, check_turn_order, format_conversations, parse_turns
+from tillwatch.llm.chat_format import (
+    ChatTemplate,
+    check_turn_order,
+    format_conversations,
+    parse_turns,
+)
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -17,7 +22,7 @@ MARKED = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n", reserved=("###",), l
 
 
 def digests(rows: list[tuple]) -> dict:
-    """For each conversation its turns' count and digest, and its learned text's length and digest."""
+    """Per conversation its turns' count and digest, and its learned text's length and digest."""
     turns = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0)):
         turns[conv_id].append((role or "", text or ""))
@@ -25,7 +30,9 @@ def digests(rows: list[tuple]) -> dict:
     for conv_id, said in turns.items():
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         learned = "".join(text for role, text in said if role == "assistant")
-        whole_digest, learned_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (whole, learned))
+        whole_digest, learned_digest = (
+            hashlib.sha256(t.encode()).hexdigest() for t in (whole, learned)
+        )
         found[conv_id] = (len(said), whole_digest, len(learned), learned_digest)
     return found
 
@@ -34,7 +41,9 @@ def hostile_turns(template: ChatTemplate) -> list[tuple]:
     rng = random.Random(1)
     parts = [template.turn_start, template.text_start, template.turn_end, *template.controls]
     parts += [*"\\\\<>/|#\n $1é😀", "turn", "assistant"]
-    roles = ["user", "assistant", "assistant", None, "é 100%+", template.turn_end + template.text_start]
+    roles = [
+        "user", "assistant", "assistant", None, "é 100%+", template.turn_end + template.text_start
+    ]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(1500))]
     return [(n // 5, n % 5, rng.choice(roles), text) for n, text in enumerate(texts)]
 
@@ -53,7 +62,9 @@ def test_no_text_can_forge_a_turn(spark, template):
     rows = hostile_turns(template)
     examples = format_conversations(table(spark, rows, TURNS), template)
     examples = sorted(examples.withColumn("turns", parse_turns(F.col("text"), template)).collect())
-    assert [turn for e in examples for turn in e.turns] == [(r or "", t or "") for _, _, r, t in rows]
+    assert [
+        turn for e in examples for turn in e.turns
+    ] == [(r or "", t or "") for _, _, r, t in rows]
     contents = [s.text for example in examples for s in example.segments if s.kind == "content"]
     assert not any(control in text for text in contents for control in template.controls)
 
@@ -62,7 +73,9 @@ def test_digests_of_odd_and_sample_rows_without_python(spark, tiny_shop):
     odd = [(None, 0, "user", "a"), (None, None, "assistant", "b"), *[(-1, 0, "assistant", "c")] * 2]
     samples = queries.read_corpus_table(spark, tiny_shop, "conversations").collect()
     rows = [*hostile_turns(ChatTemplate()), *odd, *((1000 + row[0], *row[1:]) for row in samples)]
-    turns = table(spark, rows, TURNS).withColumns({n: F.lit(7) for n in ("segments", "valid", "slice")})
+    turns = table(spark, rows, TURNS).withColumns(
+        {n: F.lit(7) for n in ("segments", "valid", "slice")}
+    )
     found = queries.conversation_digests(turns)
     assert {row.conv_id: row[1:5] for row in found.collect()} == digests(rows)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
@@ -71,7 +84,9 @@ def test_digests_of_odd_and_sample_rows_without_python(spark, tiny_shop):
 @pytest.mark.parametrize("spacing", [1, 3000])
 def test_turn_order_is_checked_within_and_across_slices(spark, spacing):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
-    faults = {"suaua": [], "uatta": [], "uau": [], "aua": [0], "uuaa": [1, 3], "uas": [2], "u?a": [1, 2]}
+    faults = {
+        "suaua": [], "uatta": [], "uau": [], "aua": [0], "uuaa": [1, 3], "uas": [2], "u?a": [1, 2]
+    }
     rows = [
         (n, spacing * at, names[letter], "")
         for n, order in enumerate(faults)
@@ -83,7 +98,9 @@ def test_turn_order_is_checked_within_and_across_slices(spark, spacing):
     ]
 
 
-@pytest.mark.parametrize("markers", [{"turn_end": "\n"}, {"turn_end": "###"}, {"text_start": "says"}])
+@pytest.mark.parametrize(
+    "markers", [{"turn_end": "\n"}, {"turn_end": "###"}, {"text_start": "says"}]
+)
 def test_an_ambiguous_template_is_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(**markers)

@@ -30,8 +30,12 @@ def shouted(seed: int, words: int) -> str:
 
 
 @pytest.mark.parametrize(("scorer", "label"), SCORERS)
-def test_held_out_labels_are_predicted_and_never_learned(spark, small_shop, tmp_path, scorer, label):
-    docs, labels = (queries.read_corpus_table(spark, small_shop, t) for t in ("documents", "labels"))
+def test_held_out_labels_are_predicted_and_never_learned(
+    spark, small_shop, tmp_path, scorer, label
+):
+    docs, labels = (
+        queries.read_corpus_table(spark, small_shop, t) for t in ("documents", "labels")
+    )
     scores = {row.doc_id: row for row in scorer(spark, small_shop).collect()}
     assert len(scores) == docs.count()
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scores.items())
@@ -67,7 +71,9 @@ def test_toxicity_is_learned_without_any_clean_label(spark):
     fresh = fresh.withColumn("toxicity", F.lit("extra"))
     scores = [row.toxicity for row in sorted(score_toxicity(fresh, model).collect())]
     assert min(scores[:3]) >= 0.5 > max(scores[3:]) and min(scores) == scores[4] >= 0
-    assert sorted(drop_toxic(fresh.union(fresh), model).collect()) == sorted(sorted(fresh.collect())[3:] * 2)
+    assert sorted(
+        drop_toxic(fresh.union(fresh), model).collect()
+    ) == sorted(sorted(fresh.collect())[3:] * 2)
 
 
 def test_forward_backward_equals_a_sum_over_all_labellings():
@@ -85,13 +91,17 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
 
 
 def test_quality_is_the_share_of_characters_in_good_lines(spark):
-    docs = documents(spark, [*(shouted(n, 60) if n % 4 == 0 else prose(n, 60) for n in range(200)), None])
+    docs = documents(
+        spark, [*(shouted(n, 60) if n % 4 == 0 else prose(n, 60) for n in range(200)), None]
+    )
     labels = table(spark, [*((n, int(n % 4 > 0), 0) for n in range(201)), (3, None, 0)], LABELS)
     model = train_line_model(docs.union(docs), labels, max_documents=150)
 
     good, bad = prose(500, 90), shouted(501, 30)
     texts = [f"{good}\n\n{bad}", "\n".join(words_of(prose(502, 100_000))), *ODD_TEXTS]
-    scored = sorted(score_quality(documents(spark, texts).withColumn("quality", F.lit("x")), model).collect())
+    scored = sorted(
+        score_quality(documents(spark, texts).withColumn("quality", F.lit("x")), model).collect()
+    )
     assert np.round(scored[0].line_quality).tolist() == [1] * 6 + [0] * 2
     assert scored[0].quality == pytest.approx(len(good) / len(good + bad), abs=0.03)
     assert len(scored[1].line_quality) == 100_000

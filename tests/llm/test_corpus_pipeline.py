@@ -24,7 +24,9 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
 
     tokenizer = Tokenizer.from_file(vocabulary_file(queries.TOKENIZER_FILE))
     pieces = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect())
-    packed = [(p.doc_id, tokenizer.decode(np.frombuffer(p.ids, "<u4")[:-1].tolist())) for p in pieces]
+    packed = [
+        (p.doc_id, tokenizer.decode(np.frombuffer(p.ids, "<u4")[:-1].tolist())) for p in pieces
+    ]
     assert packed == list(enumerate([*clean, leaking.replace("madeupvalue", "[SECRET]")]))
 
 
@@ -37,7 +39,9 @@ def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, tiny_shop, name
     result = stage(spark, docs, tiny_shop)
     dropped = {"quality_rules": [3, 4], "jaccard_join": [1]}.get(name, [])
     found = result.collect()
-    assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows) - Counter(dropped)
+    assert Counter(
+        row.doc_id for row in found
+    ) == Counter(row[0] for row in rows) - Counter(dropped)
     if name != "packing":
         assert result.dtypes == docs.dtypes and set(found) <= set(docs.collect())
 

@@ -55,7 +55,9 @@ def test_clouds_around_the_threshold_equal_a_comparison_of_all_pairs(spark, bloc
 
 
 def test_sample_vectors_equal_a_comparison_of_all_pairs(spark, tiny_shop):
-    _, vectors, labels = zip(*sorted(queries.read_corpus_table(spark, tiny_shop, "embeddings").collect()))
+    _, vectors, labels = zip(
+        *sorted(queries.read_corpus_table(spark, tiny_shop, "embeddings").collect())
+    )
     found = queries.embedding_duplicates(spark, tiny_shop)
     assert sorted(found.collect()) == by_all_pairs(np.array(vectors), np.array(labels))
 
@@ -64,10 +66,14 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
-    linked = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)]
+    linked = [
+        (30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)
+    ]
     vectors = table(spark, [*rows, *linked, (None, [1.0, 2.0], 1)], SCHEMA)
     vectors = vectors.withColumns({name: F.lit("extra") for name in ("id", "kept", "vector")})
-    assert Counter(map(tuple, embedding_groups(vectors, label_column="label").collect())) == Counter(
+    assert Counter(
+        map(tuple, embedding_groups(vectors, label_column="label").collect())
+    ) == Counter(
         [
             *((n, 0, n, True) for n, _, _ in rows),
             *((n, 3, 30, n == 30) for n, _, _ in linked),

@@ -64,15 +64,21 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, vocabulary):
     sequences = {}
     for row in build_sequences(placed, pad_id=70_000, capacity=64).collect():
         ids = sequences[row.sequence_id] = np.frombuffer(row.ids, "<u4").tolist()
-        assert ids[row.n_tokens :] == [70_000] * (64 - row.n_tokens) * (row.n_tokens.bit_count() > 1)
+        assert ids[row.n_tokens :] == [70_000] * (64 - row.n_tokens) * (
+            row.n_tokens.bit_count() > 1
+        )
     restored = [[] for _ in texts]
     for piece in sorted(placed.collect()):
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
-    assert restored == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    assert restored == [
+        [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts
+    ]
 
 
 def test_a_frequent_length_repeated_rows_and_nulls_in_any_layout(spark):
-    rows = [(n, 0, 7 if n % 2 else n % 30 + 1) for n in range(600)] + [(1, 0, 7), (None, None, 7)] * 3
+    rows = [
+        (n, 0, 7 if n % 2 else n % 30 + 1) for n in range(600)
+    ] + [(1, 0, 7), (None, None, 7)] * 3
     misfits = [(900, 0, None), (901, 0, 0), (902, 0, 33)]
     pieces = table(spark, rows + misfits, "doc_id long, start long, length long")
     pieces = pieces.withColumns({name: F.lit("extra") for name in ("offset", "rank", "piece")})

@@ -57,7 +57,9 @@ def test_random_texts_equal_a_backtracking_search():
         *"==::  \"'.\né😀f",
     ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
-    texts += ["token=secret: longenough", "token" + " " * 3000 + "=" + "f" * 100_000, "token=", "abcdefgh"]
+    texts += [
+        "token=secret: longenough", "token" + " " * 3000 + "=" + "f" * 100_000, "token=", "abcdefgh"
+    ]
     found = Scanner().find(pa.array(texts)).to_pylist()
     expected = [by_backtracking(text) for text in texts]
     assert [[tuple(span.values()) for span in spans] for spans in found] == expected
@@ -78,7 +80,9 @@ def test_redaction_hides_the_secrets_and_nothing_else(spark):
     leaking = f'né token = "{"ab" * 20}" and {ACCESS_KEY}, {PRIVATE_KEY}'
     docs = documents(spark, [leaking, leaking, *ODD_TEXTS]).withColumn("secrets", F.lit("extra"))
     rows = sorted(find_secrets(redact_secrets(docs)).collect())
-    assert [row.text for row in rows] == ['né token = "[SECRET]" and [SECRET], [SECRET]'] * 2 + [*ODD_TEXTS]
+    assert [row.text for row in rows] == [
+        'né token = "[SECRET]" and [SECRET], [SECRET]'
+    ] * 2 + [*ODD_TEXTS]
     assert [row.doc_id for row in rows if row.redacted] == [0, 1]
     assert not any(row.secrets for row in rows)
 

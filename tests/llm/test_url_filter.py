@@ -22,8 +22,12 @@ RULES = [
 ]
 
 VERDICTS = {
-    "https://WWW.Example.org/es/1?q=/de/#x": ("www.example.org", "/es/1", "example.org/es/", "block"),
-    "http://a.shop.example.org/es/": ("a.shop.example.org", "/es/", "shop.example.org/es/", "allow"),
+    "https://WWW.Example.org/es/1?q=/de/#x": (
+        "www.example.org", "/es/1", "example.org/es/", "block"
+    ),
+    "http://a.shop.example.org/es/": (
+        "a.shop.example.org", "/es/", "shop.example.org/es/", "allow"
+    ),
     "http://example.org/en/19": ("example.org", "/en/19", "example.org/en/1", "block"),
     "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
     "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
@@ -41,7 +45,9 @@ def test_longest_rule_wins_on_odd_and_repeated_urls(spark):
     pages = table(spark, [(url,) for url in VERDICTS] * 2, "url string")
     pages = pages.withColumns({name: F.lit(7) for name in ("host", "verdict", "digest")})
     judged = judge_urls(pages, table(spark, RULES, RULE_SCHEMA))
-    found = Counter(map(tuple, judged.select("digest", "url", "host", "path", "rule", "verdict").collect()))
+    found = Counter(
+        map(tuple, judged.select("digest", "url", "host", "path", "rule", "verdict").collect())
+    )
     assert found == {(7, url, *verdict): 2 for url, verdict in VERDICTS.items()}
 
 
@@ -65,5 +71,7 @@ def test_sample_pages_match_their_sql(spark, small_shop):
 
 @pytest.mark.parametrize(("urls", "rules"), [([], RULES), ([("http://example.org/",)], [])])
 def test_no_pages_or_no_rules(spark, urls, rules):
-    judged = judge_urls(table(spark, urls, "url string"), table(spark, rules, RULE_SCHEMA), default="block")
+    judged = judge_urls(
+        table(spark, urls, "url string"), table(spark, rules, RULE_SCHEMA), default="block"
+    )
     assert judged.select("rule", "verdict").collect() == [(None, "block")] * len(urls)
