@@ -18,6 +18,7 @@ from tillwatch.llm.jaccard_join import (
     drop_near_duplicates,
     jaccard_groups,
 )
+from tillwatch.llm.tiles import Tiling
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -25,8 +26,9 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
-def by_all_pairs(texts: list, similarity: Similarity) -> list[tuple]:
-    sets, share = [shingles(text, similarity.words) for text in texts], Fraction(str(similarity.threshold))
+def by_all_pairs(texts: list, similarity: Similarity, count_links: bool = False) -> list[tuple]:
+    sets = [shingles(text, similarity.words) for text in texts]
+    share = Fraction(str(similarity.threshold))
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -34,7 +36,9 @@ def by_all_pairs(texts: list, similarity: Similarity) -> list[tuple]:
     ]
     degrees = Counter(end for link in links for end in link)
     components = smallest_reachable(len(texts), links)
-    return [(n, len(sets[n]), degrees[n], components[n]) for n in range(len(texts))]
+    return [
+        (n, len(sets[n]), *[degrees[n]] * count_links, components[n]) for n in range(len(texts))
+    ]
 
 
 def families() -> list[str | None]:
@@ -56,21 +60,42 @@ def families() -> list[str | None]:
     ("similarity", "block_members"),
     [(Similarity(3, 0.9), 512), (Similarity(5, 0.8), 4), (Similarity(1, 0.5), 16)],
 )
-def test_groups_equal_a_comparison_of_all_pairs(spark, similarity, block_members):
-    texts = families()
-    found = jaccard_groups(documents(spark, texts), similarity, block_members=block_members)
-    assert sorted(found.collect()) == by_all_pairs(texts, similarity)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_groups_equal_a_comparison_of_all_pairs(spark, similarity, block_members, count_links):
+    docs = documents(spark, families())
+    found = jaccard_groups(docs, similarity, count_links=count_links, block_members=block_members)
+    assert sorted(found.collect()) == by_all_pairs(families(), similarity, count_links)
+
+
+def test_a_large_group_is_connected_without_testing_all_its_pairs(spark):
+    tested = spark.sparkContext.accumulator(0)
+
+    def alike(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple:
+        """Members from 10 on are all alike; those up to 10 form a chain, which breaks after 4."""
+        tested.add(len(left))
+        low, high = (tile["member"].to_numpy()[rows] for rows in (left, right))
+        linked = (low >= 10) | ((high == low + 1) & (low != 4))
+        return left[linked], right[linked]
+
+    members = spark.range(3000).selectExpr("id as member", "id as first_id", "1L as copies")
+    entries = members.selectExpr("0 as group", "member", "first_id", "1 as weight")
+    found = Tiling(["group"], members, alike).connect(entries)
+    assert dict(found.collect()) == {n: 0 if n < 5 else 5 for n in range(3000) if n not in (0, 5)}
+    assert tested.value < 100 * 3000
 
 
 def test_sample_documents_equal_a_comparison_of_all_pairs(spark, tiny_shop):
-    texts = [row.text for row in sorted(queries.read_corpus_table(spark, tiny_shop, "documents").collect())]
+    texts = [
+        row.text
+        for row in sorted(queries.read_corpus_table(spark, tiny_shop, "documents").collect())
+    ]
     found = queries.jaccard_components(spark, tiny_shop)
     assert sorted(found.collect()) == by_all_pairs(texts, Similarity(3, 0.9))
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
-    texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in
-             (("a", 100), ("a", 90), ("b", 100), ("b", 89))]
+    sizes = (("a", 100), ("a", 90), ("b", 100), ("b", 89))
+    texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in sizes]
     found = jaccard_groups(documents(spark, texts), Similarity(1, 0.9))
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3]
 
@@ -88,9 +113,11 @@ def test_bitmaps_never_overstate_a_difference_and_tell_strangers_apart():
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     long, other = prose(1, 200), prose(2, 200)
-    docs = documents(spark, [long, long, long + " more", long, None, None, other], [5, 5, 3, None, 7, 7, 9])
+    docs = documents(
+        spark, [long, long, long + " more", long, None, None, other], [5, 5, 3, None, 7, 7, 9]
+    )
     docs = docs.withColumns({name: F.lit("extra") for name in ("id", "member", "component_id")})
-    assert Counter(map(tuple, jaccard_groups(docs).collect())) == {
+    assert Counter(map(tuple, jaccard_groups(docs, count_links=True).collect())) == {
         (3, 197, 2, 3): 1,
         (5, 196, 2, 3): 2,
         (None, 196, 0, None): 1,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import list_array, mix, ragged_values
 from tillwatch.llm.frames import store, store_outcome
-from tillwatch.llm.tiles import BLOCK_MEMBERS, compare_in_tiles, with_links
+from tillwatch.llm.tiles import BLOCK_MEMBERS, Tiling, with_links
 
 # A hash looks at this many rotated coordinates, so its odds do not depend on the vectors' length.
 _AXES = 64
@@ -132,18 +132,11 @@ def _linked_pairs(
     return left[here], right[here]
 
 
-def _tile_entries(members: DataFrame, probes: int, block_members: int) -> DataFrame:
-    """Each member once per bucket that is somebody's home and has more than one visitor."""
-    visits = members.select("member", F.posexplode("keys").alias("probe", "bucket"))
-    busy = (F.count("*") > 1) & F.bool_or(F.col("probe") % probes == 0)
-    buckets = visits.groupBy("bucket").agg(
-        F.when(busy, F.ceil(F.count("*") / block_members)).alias("blocks")
-    )
-    return (
-        visits.drop("probe")
-        .join(store(buckets.where("blocks > 0")), "bucket")
-        .join(members.drop("fingerprint"), "member")
-    )
+def _visits(members: DataFrame, probes: int) -> DataFrame:
+    """An entry per member and bucket. Only pairs of which one is at home there are candidates."""
+    buckets = F.posexplode("keys").alias("probe", "bucket")
+    visits = members.select("member", "family", "weight", buckets)
+    return visits.withColumn("is_open", F.col("probe") % probes == 0).drop("probe")
 
 
 def embedding_groups(
@@ -188,12 +181,13 @@ def embedding_groups(
                 F.first("vector").alias("vector"),
             )
             .withColumn("keys", _bucket_keys(hashing, F.col("vector"), F.col("family")))
+            .withColumn("weight", F.size("vector"))
             .withColumn("member", F.monotonically_increasing_id())
         )
         members = store(members)
-        entries = _tile_entries(members, hashing.probes, block_members)
         test = partial(_linked_pairs, threshold, hashing.tables)
-        links = with_links(members, compare_in_tiles(entries, ["family", "bucket"], test))
+        tiling = Tiling(["family", "bucket"], members.drop("fingerprint"), test, block_members)
+        links = with_links(members, tiling.compare(_visits(members, hashing.probes)))
         links = links.select("fingerprint", "n_links", "component_id")
         component = F.coalesce("component_id", "id")
         return items.join(links, "fingerprint", "left").select(

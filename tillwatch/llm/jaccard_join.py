@@ -8,7 +8,7 @@ Tiling whole bands would be quadratic in the corpus, so a linear pass first spli
 losing a link. Each set is cut into parts by hash range. A shingle that only one of two sets has
 spoils at most one part, so sets that differ in at most ``d`` shingles share one of their ``d + 1``
 rarest parts. Only documents connected by such parts are tiled together, and exact copies only once.
-What remains quadratic is the comparing of different texts that really are much alike.
+Near copies that are already known to be connected are not compared with each other.
 
 Shingles are known by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -36,12 +36,12 @@ from tillwatch.llm.arrays import (
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.frames import store, store_outcome, unused_name
 from tillwatch.llm.texts import Texts, per_text, utf8, window_hashes
-from tillwatch.llm.tiles import BLOCK_MEMBERS, compare_in_tiles, with_links
+from tillwatch.llm.tiles import BLOCK_MEMBERS, Tiling, with_component_ids, with_links
 
 # Band i holds the set sizes up to _BAND_TOPS[i]; each band reaches half as far again as the last.
 _BAND_TOPS = np.ceil(16 * 1.5 ** np.arange(50)).astype(np.int64)
 
-_BLOCK_SHINGLES = 400_000
+_BAND = ("cluster", "band")
 
 _SIGNATURE_TYPE = """struct<
     n_shingles: long, fingerprint: binary, home_band: long,
@@ -202,35 +202,33 @@ def _clusters(signed: DataFrame, members: DataFrame) -> DataFrame:
     return stars.union(stars.select("cluster", "cluster").distinct())
 
 
-def _tile_entries(members: DataFrame, texts: DataFrame, block_members: int) -> DataFrame:
-    """Each clustered member with its text, once per band in which it has company."""
-    entries = members.withColumn("band", F.explode("bands.band")).drop("bands", "fingerprint")
-    entries = store(entries.withColumn("at_home", F.expr("band = home_band")))
-    load = F.greatest(F.count("*") / block_members, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    groups = entries.groupBy("cluster", "band").agg(
-        F.when((F.count("*") > 1) & F.bool_or("at_home"), F.ceil(load)).alias("blocks")
-    )
-    return (
-        entries.join(store(groups.where("blocks > 0")), ["cluster", "band"])
-        .join(texts, ["id", "text_hash"])
-        .select("cluster", "band", "blocks", "member", "first_id", "copies", "at_home", "text")
-        .dropDuplicates(["member", "band"])
+def _band_entries(members: DataFrame) -> DataFrame:
+    """An entry per clustered member and size band that it belongs to or visits."""
+    return members.withColumn("band", F.explode("bands.band")).selectExpr(
+        *_BAND, "member", "first_id", "n_shingles as weight", "band = home_band as at_home"
     )
 
 
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    found = members.join(texts, ["id", "text_hash"]).select("member", "first_id", "copies", "text")
+    return found.dropDuplicates(["member"])
+
+
 def jaccard_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
-    """For every row its integer id, ``n_shingles``, ``n_links`` and ``component_id``.
+    """For every row its integer id, ``n_shingles`` and ``component_id``.
 
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words for a
-    shingle has them all as its only one. ``n_links`` counts the other rows that link directly, and
-    ``component_id`` is the smallest id that links can reach. Other columns are left out.
+    shingle has them all as its only one. ``component_id`` is the smallest id that links can reach.
+    Other columns are left out. ``count_links`` adds ``n_links``, the other rows that link directly;
+    that takes a test of every two different near copies, which the components alone do not.
 
     A text that is null or has no words links with nothing, and so does a row without an id.
     Repeated rows are copies like any others. Different texts should not share an id; if they do,
@@ -246,15 +244,23 @@ def jaccard_groups(
         signed = store(signed.withColumn("member", F.monotonically_increasing_id()))
         linkable = signed.where("id is not null and n_shingles > 0")
         members = store(_members(linkable))
-        clustered = members.join(_clusters(linkable, members), "member")
-        entries = _tile_entries(clustered, docs.select(*ids, text.alias("text")), block_members)
-        found = compare_in_tiles(entries, ["cluster", "band"], partial(_linked_pairs, similarity))
-        links = with_links(members, found).select("fingerprint", "n_links", "component_id")
-        return signed.join(links, "fingerprint", "left").select(
+        clustered = store(members.join(_clusters(linkable, members), "member"))
+        payload = store(_with_texts(clustered, docs.select(*ids, text.alias("text"))))
+        test = partial(_linked_pairs, similarity)
+        tiling, entries = Tiling(_BAND, payload, test, block_members), _band_entries(clustered)
+        if count_links:
+            linked = with_links(members, tiling.compare(entries.withColumn("is_open", F.lit(True))))
+        else:
+            linked = with_component_ids(members, tiling.connect(entries))
+
+        results = {
+            **({"n_links": "if(id is null, 0, coalesce(n_links, 0))"} if count_links else {}),
+            "component_id": "if(id is null, null, coalesce(component_id, id))",
+        }
+        return signed.join(linked.select("fingerprint", *results), "fingerprint", "left").select(
             F.col("id").alias(id_column),
             "n_shingles",
-            F.expr("if(id is null, 0, coalesce(n_links, 0))").alias("n_links"),
-            F.expr("if(id is null, null, coalesce(component_id, id))").alias("component_id"),
+            *(F.expr(value).alias(name) for name, value in results.items()),
         )
 
     return store_outcome(docs.sparkSession, steps)

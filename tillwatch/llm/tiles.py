@@ -1,12 +1,17 @@
 """Comparing the members of groups in tiles of bounded size, and summing up the links found.
 
 A *member* stands for all exact copies of an item. It has a unique number ``member``, the smallest
-id ``first_id`` of its copies and their count ``copies``. A group is hashed into blocks, and each
-pair of blocks is a tile, so even the largest group is shared out over the cluster. Pairs never
-leave their tile: it reports a count of links and one edge of a spanning forest per member.
+id ``first_id`` of its copies and their count ``copies``. An *entry* puts a member into a group, and
+its ``weight`` is how many numbers the member takes in memory.
+
+A group is hashed into blocks, and a pair of blocks is a tile, so even the largest group is shared
+out over the cluster. Pairs never leave their tile: it reports a count of links and one edge of a
+spanning forest per member.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,10 @@ from tillwatch.llm.frames import store
 
 BLOCK_MEMBERS = 512
 
+_SMALL_BLOCK_MEMBERS = 32
+_BLOCK_WEIGHT = 400_000
+_TILES_PER_PARTITION = 2
+
 # Given a tile and pairs of its row numbers, the smaller member first, picks the pairs that link.
 LinkTest = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -50,31 +59,85 @@ def _compare(tile: pa.Table, test: LinkTest) -> pa.Table:
     return pa.table(found).filter(links > 0)
 
 
-def compare_in_tiles(entries: DataFrame, group: Sequence[str], test: LinkTest) -> DataFrame:
-    """Put every two members of a ``group`` to the ``test``, each pair in exactly one tile.
-
-    ``entries`` has a row per group and member, with the group's number of ``blocks``.
-    """
-    tiles = (
-        entries.withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .drop("other", "blocks")
-    )
-    return tiles.groupBy(*group, "low_block", "high_block").applyInArrow(
-        lambda tile: _compare(tile, test), "member long, first_id long, root long, links long"
-    )
+@dataclass(frozen=True)
+class Tiling:
+    """Puts members that share the ``group`` columns to a ``test``, with their ``payload``."""
+
+    group: Sequence[str]
+    payload: DataFrame
+    test: LinkTest
+    block_members: int = BLOCK_MEMBERS
+
+    def compare(self, entries: DataFrame) -> DataFrame:
+        """Test, in exactly one tile, every pair of a group in which an entry ``is_open``.
+
+        Gives ``links`` and ``root`` for each linked member of each tile, as a stored table.
+        """
+        payload = self.payload.drop(*set(entries.columns) - {"member"})
+        tiles = entries.join(self._blocks(entries), list(self.group)).join(payload, "member")
+        first = "if(is_open, 0, open_blocks)"
+        own = f"{first} + pmod(xxhash64(member), if(is_open, open_blocks, other_blocks))"
+        met = "explode(sequence(0, open_blocks + if(is_open, other_blocks, 0) - 1))"
+        tiles = tiles.withColumn("block", F.expr(own)).withColumn("met", F.expr(met))
+        corners = {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
+        by_tile, test = tiles.withColumns(corners).groupBy(*self.group, *corners), self.test
+        found = "member long, first_id long, root long, links long"
+        return store(by_tile.applyInArrow(lambda tile: _compare(tile, test), found))
+
+    def _blocks(self, entries: DataFrame) -> DataFrame:
+        """Blocks are as large as memory allows, unless partitions would go without tiles."""
+        sizes = entries.groupBy(*self.group).agg(
+            F.count_if("is_open").alias("open"),
+            F.count_if(~F.col("is_open")).alias("other"),
+            F.avg("weight").alias("weight"),
+        )
+        sizes = store(sizes.where("open > 0 and open + other > 1"))
+        pairs = sizes.agg(F.expr("sum(open * (open / 2 + other))")).first()[0] or 0
+        partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        even = max(_SMALL_BLOCK_MEMBERS, math.sqrt(pairs / partitions / _TILES_PER_PARTITION))
+        fitting = F.greatest(_BLOCK_WEIGHT / F.col("weight"), F.lit(1))
+        members = F.least(fitting, F.lit(min(even, self.block_members)))
+        blocks = (F.ceil(F.col(n) / members).alias(f"{n}_blocks") for n in ("open", "other"))
+        return sizes.select(*self.group, *blocks)
+
+    def connect(self, entries: DataFrame) -> DataFrame:
+        """The components that testing all pairs of the ``entries`` would give, with less work.
+
+        A few pivots per group are tested against all of it, which settles small groups and joins
+        most near copies. Pairs within a group's largest component can then add nothing and are
+        skipped, so a group costs its size times the members outside that component.
+        """
+        group, pivots = list(self.group), min(_SMALL_BLOCK_MEMBERS, self.block_members)
+        is_pivot = F.expr(f"pmod(hash(member), ceil(count / {pivots})) = 0")
+        entries = entries.join(store(entries.groupBy(*group).count()), group)
+        entries = store(entries.withColumn("is_open", is_pivot).drop("count"))
+        components = components_of(self.compare(entries))
+        rest = entries.where("not is_open")
+        if rest.isEmpty():
+            return components
+
+        rest = store(with_component_ids(rest, components))
+        sizes = rest.groupBy(*group, "component_id").count()
+        largest = sizes.groupBy(*group).agg(F.max_by("component_id", "count").alias("largest"))
+        rest = rest.join(store(largest), group)
+        rest = store(rest.withColumn("is_open", F.expr("component_id != largest")))
+        return components_of(components.union(self.compare(rest).select(*components.columns)))
+
+
+def components_of(found: DataFrame) -> DataFrame:
+    """For each ``first_id`` that links lead to a smaller one, the smallest as its ``root``."""
+    return connected_components(found.select("first_id", "root")).toDF("first_id", "root")
+
+
+def with_component_ids(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``component_id``, the smallest id that each member can reach."""
+    joined = members.join(components, "first_id", "left")
+    return joined.withColumn("component_id", F.coalesce("root", "first_id")).drop("root")
 
 
 def with_links(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to members, from what their tiles have ``found``."""
-    found = store(found)
+    """Add ``n_links`` and ``component_id`` from what was ``found`` by testing every pair once."""
     counts = found.groupBy("member").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("first_id", "root")).toDF("first_id", "lowest")
-    return (
-        members.join(counts, "member", "left")
-        .join(components, "first_id", "left")
-        .withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
-        .withColumn("component_id", F.coalesce("lowest", "first_id"))
-    )
+    counted = members.join(counts, "member", "left")
+    counted = counted.withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
+    return with_component_ids(counted, components_of(found))
