@@ -152,13 +152,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     """
     turn = F.struct(F.col("turn").isNull(), "turn", _role(), "segments")
     segments = F.flatten(F.sort_array(F.collect_list(turn))["segments"])
-    examples = emit_segments(turns, template).groupBy("conv_id").agg(segments.alias("segments"))
-    verdicts = check_turn_order(turns, template).withColumnRenamed("conv_id", "checked_id")
-    return (
-        examples.join(verdicts, F.col("conv_id").eqNullSafe(F.col("checked_id")))
-        .withColumn("text", F.array_join("segments.text", ""))
-        .drop("checked_id")
-    )
+    # Wrapped in a struct, a null id joins like any other, and the texts are shuffled only once.
+    key = F.struct("conv_id").alias("key")
+    examples = emit_segments(turns, template).groupBy(key).agg(segments.alias("segments"))
+    checked = check_turn_order(turns, template).select(key, "*").join(examples, "key")
+    return checked.drop("key").withColumn("text", F.array_join("segments.text", ""))
 
 
 def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
