@@ -55,12 +55,23 @@ class RankQueue:
         self._top = 0
         self._lowest = 0
 
+    def fill(self, ranks: np.ndarray) -> None:
+        """Start an empty queue with every position at which ``ranks`` is not negative."""
+        positions = np.flatnonzero(ranks >= 0)
+        positions = positions[np.argsort(ranks[positions], kind="stable")]
+        distinct, counts = np.unique(ranks[positions], return_counts=True)
+        ordered = iter(positions.tolist())
+        for rank, count in zip(distinct.tolist(), counts.tolist()):
+            self._open(rank, list(islice(ordered, count)))
+
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
+        if rank in self._buckets:
+            heappush(self._buckets[rank], position)
+        else:
+            self._open(rank, [position])
+
+    def _open(self, rank: int, bucket: list[int]) -> None:
+        self._buckets[rank] = bucket
         self._bottom[rank >> 6] |= 1 << (rank & 63)
         self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
         self._top |= 1 << (rank >> 12)
@@ -95,6 +106,9 @@ class Merger:
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks, self._highest_rank = dict(ranks), max(ranks.values())
         self._pattern = regex.compile(pattern)
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.intc)
+        pairs = [ranks.get(pair.to_bytes(2), _NO_RANK) for pair in range(256 * 256)]
+        self._pair_ranks = np.array(pairs, np.intc).reshape(256, 256)
 
     def encode(self, chunks: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each chunk of UTF-8 text, whose pre-tokens are the pattern's matches."""
@@ -122,11 +136,18 @@ class Merger:
         for border in borders:
             is_border[border] = True
 
-        # A part is known by its first byte, and a pair by its left part.
-        following = array("i", range(1, len(data) + 2))
-        preceding = array("i", range(-1, len(data)))
-        pair_rank = array("i", [_NO_RANK]) * len(data)
+        codes = np.frombuffer(data + b"\0", np.uint8)
+        first_ranks = self._pair_ranks[codes[:-1], codes[1:]]
+        first_ranks[np.frombuffer(is_border, bool)[1:]] = _NO_RANK
         queue = RankQueue(self._highest_rank)
+        queue.fill(first_ranks)
+
+        # A part is known by its first byte, and a pair by its left part.
+        places = np.arange(len(codes), dtype=np.intc)
+        following, preceding, pair_rank, part_rank = (
+            array("i", values.tobytes())
+            for values in (places + 1, places - 1, first_ranks, self._byte_ranks[codes[:-1]])
+        )
 
         def offer(left: int, right: int) -> None:
             pair = None if is_border[right] else data[left : following[right]]
@@ -134,24 +155,21 @@ class Merger:
             if rank != _NO_RANK:
                 queue.push(rank, left)
 
-        for position in range(len(data)):
-            offer(position, position + 1)
         for rank, left in queue.drain():
             if pair_rank[left] != rank:
                 continue  # The entry is stale: one of its two parts has merged since.
             right = following[left]
             end = following[left] = following[right]
-            preceding[end], pair_rank[right] = left, _NO_RANK
+            preceding[end], part_rank[left] = left, rank
+            pair_rank[right] = part_rank[right] = _NO_RANK
             offer(left, end)
             if not is_border[left]:
                 offer(preceding[left], left)
 
-        for position, end in pairwise(borders):
-            ids = []
-            while position < end:
-                ids.append(rank_of(data[position : following[position]]))
-                position = following[position]
-            yield ids
+        starts = np.flatnonzero(np.frombuffer(part_rank, np.intc) != _NO_RANK)
+        ids = np.frombuffer(part_rank, np.intc)[starts].tolist()
+        firsts = np.searchsorted(starts, borders).tolist()
+        return (ids[start:end] for start, end in pairwise(firsts))
 
 
 def encode_texts(
