@@ -50,6 +50,9 @@ def test_run_that_cannot_serve_changes_nothing(spark, odd_shop, tmp_path, run_id
     with pytest.raises(MissingModelError, match=message):
         runs.promote_run(spark, odd_shop, tmp_path, run_id=run_id)
     assert not list(tmp_path.iterdir())
+    with pytest.raises(MissingModelError, match=message):
+        Registry(spark, made_up.write_tables(tmp_path)).promote(run_id)
+    assert _stages(spark, tmp_path) == GIVEN_STAGES
 
 
 def test_registry_that_has_grown_is_published_again(spark, odd_shop, tmp_path):

@@ -21,6 +21,7 @@ from tillwatch.models.forest import SAMPLE_SIZE, Forest
 from tillwatch.models.trees import Tree, in_groups
 from tillwatch.operators.features import model_inputs
 from tillwatch.schemas import TABLES
+from tillwatch.session import concurrently
 from tillwatch.sources.catalog import find_table, read_table
 from tillwatch.sources.tables import Outputs
 
@@ -152,9 +153,16 @@ class Registry:
 
         Nothing changes if it already serves alone, or if it is unknown or lacks a model.
         """
-        self.models(run_id)
-        stage = stage_after_promoting(run_id)
-        if not self.runs().where(~stage.eqNullSafe(F.col("stage"))).isEmpty():
+        is_named, stage = F.col("run_id") == run_id, stage_after_promoting(run_id)
+        _, kinds, is_unchanged = concurrently(
+            self._spark,
+            lambda: self._run(run_id),
+            lambda: self.trees().where(is_named).agg(F.collect_set("model_kind")).first()[0],
+            lambda: self.runs().where(~stage.eqNullSafe(F.col("stage"))).isEmpty(),
+        )
+        if lacking := " or ".join(sorted({BOOSTED, FOREST} - set(kinds))):
+            raise MissingModelError(f"Run {run_id} in {self._folder} has no {lacking} trees")
+        if not is_unchanged:
             earlier = F.array_prepend(F.coalesce("earlier_stages", F.array()), F.col("stage"))
             self._restage("promotion", stage, earlier)
 
