@@ -26,6 +26,12 @@ def _stages(spark, folder) -> dict[int, str]:
     return dict(Registry(spark, folder).runs().select("run_id", "stage").collect())
 
 
+def _knows_newcomer(spark, data_dir, registry_dir) -> bool:
+    """This cashier sells only in the live feed, so the history's baselines do not know them."""
+    newcomer = read_table(spark, data_dir, "live_transactions").where("cashier_id = 'newcomer'")
+    return serving_baselines(spark, data_dir, registry_dir).join(newcomer, "inner").count() == 1
+
+
 def test_promotions_are_rolled_back_one_by_one_and_recorded(spark, odd_shop, tmp_path):
     staged = dict(runs.promote_run(spark, odd_shop, tmp_path).collect())
     assert staged == GIVEN_STAGES | {1: ARCHIVED, 2: PRODUCTION, 4: ARCHIVED}
@@ -45,6 +51,14 @@ def test_promotions_are_rolled_back_one_by_one_and_recorded(spark, odd_shop, tmp
     ]
 
 
+def test_promotion_that_stopped_before_its_record_gets_it(spark, stopped_at, odd_shop, tmp_path):
+    with stopped_at(tmp_path / "stage_changes/batch_id=1"):
+        runs.promote_run(spark, odd_shop, tmp_path)
+    runs.promote_run(spark, odd_shop, tmp_path)
+    changes = Outputs(spark, tmp_path).appended("stage_changes").read().where("run_id = 2")
+    assert changes.collect() == [(1, "promotion", 2, STAGING, PRODUCTION)]
+
+
 @pytest.mark.parametrize("run_id, message", [(77, "no run 77"), (5, "no forest trees")])
 def test_run_that_cannot_serve_changes_nothing(spark, odd_shop, tmp_path, run_id, message):
     with pytest.raises(MissingModelError, match=message):
@@ -108,9 +122,23 @@ def test_better_run_is_released_once_across_a_stop(spark, stopped_at, odd_shop,
     assert _stages(spark, tmp_path) == GIVEN_STAGES | {1: ARCHIVED, 4: ARCHIVED, 7: PRODUCTION}
     scored_runs = read_table(spark, tmp_path, "holdout_scores").agg(F.collect_set("run_id")).first()
     assert set(scored_runs[0]) == {7, *(row["run_id"] for row in made_up.holdout_scores())}
-    # This cashier sells only in the live feed, so only the released baselines know them.
-    newcomer = read_table(spark, odd_shop, "live_transactions").where("cashier_id = 'newcomer'")
-    assert serving_baselines(spark, odd_shop, tmp_path).join(newcomer, "inner").count() == 1
+    assert _knows_newcomer(spark, odd_shop, tmp_path)
+
+
+def test_released_baselines_serve_exactly_as_long_as_their_run(spark, tmp_path):
+    shop, elsewhere = made_up.write_tables(tmp_path / "shop"), tmp_path / "elsewhere"
+    features.cashier_weight_baselines(spark, shop, shop)
+    retrain_and_release_models(spark, shop, shop, **SMALL_MODELS)
+    assert _knows_newcomer(spark, shop, None)
+
+    runs.roll_back_promotion(spark, shop)
+    assert not _knows_newcomer(spark, shop, None)
+
+    runs.promote_run(spark, shop, elsewhere, run_id=7)
+    assert _knows_newcomer(spark, shop, elsewhere)
+
+    features.cashier_weight_baselines(spark, shop, elsewhere)
+    assert not _knows_newcomer(spark, shop, elsewhere)
 
 
 def test_worse_run_stays_staged_and_serving_is_left_alone(spark, tmp_path):
@@ -124,6 +152,7 @@ def test_worse_run_stays_staged_and_serving_is_left_alone(spark, tmp_path):
     assert not any(
         (tmp_path / name).exists() for name in ("cashier_baselines", "till_transactions")
     )
+    assert not _knows_newcomer(spark, tmp_path, tmp_path)
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,8 @@
 """The model registry: the tables ``training_runs`` and ``model_trees`` of one folder.
 
 Training writes them in the form that scoring reads, so a training job's output folder can be
-handed to any scoring job as its ``registry_dir``.
+handed to any scoring job as its ``registry_dir``. A run may have its own cashier baselines under
+``run_baselines``, which then go into and out of service with it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +24,8 @@ from tillwatch.operators.features import model_inputs
 from tillwatch.schemas import TABLES
 from tillwatch.session import concurrently
 from tillwatch.sources.catalog import find_table, read_table
-from tillwatch.sources.tables import Outputs
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.tables import Outputs, SnapshotTable
 
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 BOOSTED, FOREST = "boosted", "forest"
@@ -116,8 +118,20 @@ class Registry:
     def forest(self, run_id: int) -> Forest:
         return _forest(self._run(run_id), self._load_trees(run_id, [FOREST])[FOREST])
 
+    def baselines(self, run_id: int) -> SnapshotTable:
+        """The table for the cashier baselines that a run was trained with."""
+        return self._out.snapshot(f"run_baselines/run_{run_id}")
+
+    def serving_baselines(self) -> SnapshotTable | None:
+        """The serving run's own baselines, if a run serves and has any."""
+        if not (owners := self._runs_with_baselines()) or not self._has("training_runs"):
+            return None
+        serving = self.runs().where(F.col("stage") == PRODUCTION).agg(F.max("run_id")).first()[0]
+        return self.baselines(serving) if serving in owners else None
+
     def register(self, *runs: TrainedRun) -> list[int]:
         """Store new runs and return their ids. They are listed only once their trees are safe."""
+        self._record_last_change()
         last_id = max(self._highest(table, "run_id") for table in ("training_runs", "model_trees"))
         by_id = dict(enumerate(runs, start=last_id + 1))
         tree_ids = count(self._highest("model_trees", "tree_id") + 1)
@@ -144,6 +158,10 @@ class Registry:
             unused_id = F.col("tree_id") + self._highest("model_trees", "tree_id") + 1
             trees = trees.join(self.trees(), "run_id", "left_anti").withColumn("tree_id", unused_id)
             runs, trees = self.runs().unionByName(runs), self.trees().unionByName(trees)
+        for run_id in set(other._runs_with_baselines()) - set(self._runs_with_baselines()):
+            given = other.baselines(run_id)
+            self.baselines(run_id).replace(given.read(), origin=given.origin())
+        self._record_last_change()
         self._out.snapshot("model_trees").replace(trees)
         self._out.snapshot("training_runs").replace(runs)
         return self
@@ -162,12 +180,14 @@ class Registry:
         )
         if lacking := " or ".join(sorted({BOOSTED, FOREST} - set(kinds))):
             raise MissingModelError(f"Run {run_id} in {self._folder} has no {lacking} trees")
+        self._record_last_change()
         if not is_unchanged:
             earlier = F.array_prepend(F.coalesce("earlier_stages", F.array()), F.col("stage"))
             self._restage("promotion", stage, earlier)
 
     def roll_back(self) -> None:
         """Undo the last promotion that still stands; runs registered since keep their stage."""
+        self._record_last_change()
         depth = F.array_size("earlier_stages")
         if self.runs().where(depth > 0).isEmpty():
             raise JobError(f"The registry in {self._folder} has no promotion to roll back")
@@ -175,16 +195,27 @@ class Registry:
         self._restage("rollback", stage, F.slice("earlier_stages", 2, depth))
 
     def _restage(self, change: str, stage: Column, earlier_stages: Column) -> None:
-        runs, table = self.runs(), self._out.snapshot("training_runs")
-        table.replace(runs.withColumns({"stage": stage, "earlier_stages": earlier_stages}))
-        record = runs.select(
-            F.lit(table.version()).alias("change_no"),
+        changed = {"stage": stage, "earlier_stages": earlier_stages, "old_stage": F.col("stage")}
+        self._out.snapshot("training_runs").replace(self.runs().withColumns(changed), origin=change)
+        self._record_last_change()
+
+    def _record_last_change(self) -> None:
+        """Copy a change to ``stage_changes`` from the version that made it, also after a stop."""
+        table, changes = self._out.snapshot("training_runs"), self._out.appended("stage_changes")
+        if not (change := table.origin()) or (version := table.version()) in changes.batch_ids():
+            return
+        record = table.read().select(
+            F.lit(version).alias("change_no"),
             F.lit(change).alias("change"),
             "run_id",
-            F.col("stage").alias("old_stage"),
-            stage.alias("new_stage"),
+            "old_stage",
+            F.col("stage").alias("new_stage"),
         )
-        self._out.appended("stage_changes").append(record, table.version())
+        changes.append(record, version)
+
+    def _runs_with_baselines(self) -> list[int]:
+        begun = Folder(self._spark, self._out.path("run_baselines")).numbered("run_")
+        return [run_id for run_id in begun if self.baselines(run_id).exists()]
 
     def _has(self, table: str) -> bool:
         return find_table(self._spark, self._folder, table) is not None

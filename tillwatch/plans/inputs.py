@@ -13,9 +13,11 @@ from tillwatch.operators.baselines import history_baselines
 from tillwatch.operators.features import feature_table, is_labelled
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.splits import is_held_out
+from tillwatch.schemas import TABLES
 from tillwatch.scratch import materialize
 from tillwatch.session import concurrently, spread
 from tillwatch.sources.catalog import find_table, read_table, table_version
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.score_requests import accepted_requests, parse_requests
 from tillwatch.sources.tables import Outputs
 
@@ -37,10 +39,23 @@ def _still_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     return None
 
 
+def _released_baselines(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The serving run's own baselines, unless the folder's history or baselines are newer."""
+    own = Registry(spark, folder).serving_baselines()
+    if own is None or history_version(spark, folder) not in (None, own.origin()):
+        return None
+    if stored := find_table(spark, folder, "cashier_baselines"):
+        if Folder(spark, stored.location).changed_at() > Folder(spark, own.location()).changed_at():
+            return None
+    return own.read(TABLES["cashier_baselines"])
+
+
 def serving_baselines(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> Lookup:
-    """The baselines stored beside the models or the data if current, else those of the history."""
+    """The serving run's own baselines, else current stored ones, else those of the history."""
+    if (released := _released_baselines(spark, registry_dir or data_dir)) is not None:
+        return Lookup(released, "cashier_id")
     for folder in filter(None, (registry_dir, data_dir)):
         if (stored := _still_current(spark, folder, "cashier_baselines")) is not None:
             return Lookup(stored, "cashier_id")

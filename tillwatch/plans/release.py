@@ -71,8 +71,8 @@ def retrain_and_release_models(
     """Retrain on all merged deliveries, and promote the new run unless the serving one is better.
 
     The output folder becomes a registry with all earlier runs, the new one, its held-out scores and
-    its ledger entry. The merged history stays under ``releases``, and serving gets its baselines
-    only with a promotion. A rerun on the same deliveries resumes and registers nothing twice.
+    its ledger entry. The merged history stays under ``releases``, and its baselines serve only
+    while the new run does. A rerun on the same deliveries resumes and registers nothing twice.
 
     Returns every labelled sale; the held-out ones have both runs' scores and the metrics.
     """
@@ -89,6 +89,8 @@ def retrain_and_release_models(
         models = registry.models(registered.run_id)
     else:
         models = fit_and_register(registry, training, boosting, forest, plan.started_at)
+    if not (own_baselines := registry.baselines(models.run_id)).exists():
+        own_baselines.replace(baselines.read(), origin=history_version(spark, out.root))
 
     def judge_new() -> tuple[DataFrame, Row | None]:
         scores = store_held_out_scores(out, models, held_out)
@@ -103,8 +105,6 @@ def retrain_and_release_models(
     promoted = None not in (precision, rival) and round(precision, 9) >= round(rival, 9)
     if promoted and not (released := work.snapshot("released")).exists():
         registry.promote(models.run_id)
-        origin = history_version(spark, out.root)
-        out.snapshot("cashier_baselines").replace(baselines.read(), origin=origin)
         released.replace(_run_started_at(registry, plan.started_at))
 
     figures = {
