@@ -43,6 +43,12 @@ _BAND_TOPS = np.ceil(16 * 1.5 ** np.arange(50)).astype(np.int64)
 
 _BAND = ("cluster", "band")
 
+# A part is frequent if, going by this share of the sets, it would fill that share of a partition.
+# These divide the work and change no result.
+_PROBED_SHARE = 1 / 64
+_FREQUENT_SHARE = 1 / 16
+_ABOVE_ANY_COUNT = 1 << 62
+
 _SIGNATURE_TYPE = """struct<
     n_shingles: long, fingerprint: binary, home_band: long,
     bands: array<struct<band: long, spare: long, parts: array<long>>>
@@ -184,16 +190,40 @@ def _members(signed: DataFrame) -> DataFrame:
     return signed.withColumn("bands", bands).join(copies.drop("fingerprint"), "member")
 
 
-def _clusters(signed: DataFrame, members: DataFrame) -> DataFrame:
-    """``member`` and ``cluster`` for the members that rare parts connect with another."""
-    parts = signed.select("member", F.inline("bands")).select(
-        "member", "band", F.explode("parts").alias("part")
+def _parts(signed: DataFrame) -> DataFrame:
+    bands = signed.select("member", F.inline("bands"))
+    return bands.select("member", "band", F.explode("parts").alias("part"))
+
+
+def _frequent_parts(signed: DataFrame) -> DataFrame:
+    """The parts that could crowd a task: fewer than 1 / ``_FREQUENT_SHARE`` per partition."""
+    partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probed = _parts(signed.where(F.xxhash64("member") / 2.0**64 + 0.5 < _PROBED_SHARE))
+    counts = probed.groupBy("part").agg(F.count("*").alias("seen"), F.min("member").alias("hub"))
+    seen, per_partition = F.col("seen"), counts.agg(F.sum("seen")).scalar() / partitions
+    frequent = counts.where((seen > 1) & (seen > _FREQUENT_SHARE * per_partition))
+    return store(frequent.select("part", (seen + _ABOVE_ANY_COUNT).alias("holders"), "hub"))
+
+
+def _shared_parts(signed: DataFrame) -> DataFrame:
+    """Each set's parts that another has too, with their ``holders`` and one of these as ``hub``.
+
+    Parts are counted in a single shuffle, which the frequent ones bypass. They need no exact count,
+    since any order of commonness finds all links as long as every set goes by the same one.
+    """
+    parts, frequent = _parts(signed), F.broadcast(_frequent_parts(signed))
+    same = Window.partitionBy("part")
+    counted = parts.join(frequent, "part", "left_anti").withColumns(
+        {"holders": F.count("*").over(same), "hub": F.min("member").over(same)}
     )
-    holders = parts.groupBy("part").agg(F.count("*").alias("holders"), F.min("member").alias("hub"))
-    shared = store(holders.where("holders > 1"))
+    return counted.where("holders > 1").unionByName(parts.join(frequent, "part"))
+
+
+def _clusters(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """``member`` and ``cluster`` for all members that rare parts connect with another."""
     commonness = Window.partitionBy("member", "band").orderBy(F.desc("holders"), "part")
     rare = (
-        parts.join(shared, "part")
+        _shared_parts(signed)
         .join(members.select("member", "copies", F.inline("bands")), ["member", "band"])
         .withColumn("place", F.row_number().over(commonness))
         .where("place > spare and holders > copies")
