@@ -68,9 +68,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, similarity, block_members
 
 
 def test_parts_that_many_texts_share_lose_no_link(spark):
-    passage, other = prose(98, 60), prose(97, 60)
-    texts = [f"{passage} {prose(n, n % 25)}" for n in range(600)] + [other] * 500
-    texts += [f"{other} and more", *(prose(n, 60) for n in range(50))]
+    passage, other = prose(98, 20), prose(97, 20)
+    texts = [f"{passage} {prose(n, n % 8)}" for n in range(600)] + [other] * 500
+    texts += [f"{other} and more", *(prose(n, 20) for n in range(50))]
     found = jaccard_groups(documents(spark, texts), count_links=True)
     assert sorted(found.collect()) == by_all_pairs(texts, Similarity(), count_links=True)
 
