@@ -1,6 +1,6 @@
 """Many-to-one joins in which a single key may hold a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.scratch import materialize
@@ -13,6 +13,11 @@ _DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 _PORTIONS_PER_PARTITION = 4
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether the session allows a table of ``size`` bytes to be sent to every executor."""
+    return size <= int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one row per ``key``, computed and measured once.
 
@@ -24,8 +29,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str):
         self._table, self._key = materialize(table), key
         size = self._table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
-        self._fits = size <= int(limit)
+        self._fits = fits_broadcast(table.sparkSession, size)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join a table or a micro-batch with the lookup: left, inner, semi or anti."""
