@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, documents, prose, smallest_reachable, table, words_of
+from tests.sizes import as_if_huge, at_either_size
 from tillwatch.llm import queries
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.jaccard_join import (
@@ -137,6 +138,27 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {3: 1, None: 1, 7: 1, 9: 1}
 
 
+@at_either_size
+def test_one_row_of_each_group_stays_however_the_ids_are_joined(spark, sized):
+    texts = [*families(), "b " + prose(70, 30), "a " + prose(71, 30), prose(72, 30), prose(72, 30)]
+    count = len(families())
+    docs = documents(sized(spark), texts, [*range(count), count, count, None, None])
+    firsts = [n for n, _, component in by_all_pairs(families(), Similarity()) if n == component]
+    expected = [*((n, texts[n]) for n in firsts), (count, texts[-3]), *[(None, texts[-1])] * 2]
+    kept = drop_near_duplicates(docs).select("doc_id", "text")
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
+def test_kept_texts_are_shuffled_only_if_the_dropped_ids_are_too_many(spark):
+    def plan(session) -> str:
+        kept = drop_near_duplicates(documents(session, [prose(n % 5, 60) for n in range(9)]))
+        return kept._jdf.queryExecution().executedPlan().toString()
+
+    few, many = plan(spark), plan(as_if_huge(spark))
+    assert "BroadcastHashJoin" in few and "hashpartitioning" not in few
+    assert "SortMergeJoin" in many and "Broadcast" not in many
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

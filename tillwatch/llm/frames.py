@@ -8,10 +8,14 @@ from contextvars import copy_context
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.lookups import fits_broadcast
 from tillwatch.scratch import materialize, temporary_steps
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What a row takes in a join's hash table, besides eight bytes for each of its numbers.
+_HASHED_ROW_BYTES = 80
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and go on from there, freeing the shuffles behind them.
@@ -55,6 +59,16 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame) -> Dat
     return joined.withColumns(added).drop(found, *own)
 
 
+def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+    """A stored table of numeric columns, such as ids, made ready for a join with bulky rows.
+
+    It is counted, and broadcast if it fits ``spark.tillwatch.maxBroadcastBytes``, so that the rows
+    stay where they are read. A larger one is joined by a shuffle that adaptive execution can split.
+    """
+    size = numbers.count() * (_HASHED_ROW_BYTES + 8 * len(numbers.columns))
+    return numbers.hint("broadcast" if fits_broadcast(numbers.sparkSession, size) else "merge")
+
+
 def draw(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` random rows, the same for any partitioning if ``key`` is unique."""
     order = F.xxhash64(key, F.lit(seed))

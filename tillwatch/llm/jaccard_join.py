@@ -34,7 +34,7 @@ from tillwatch.llm.arrays import (
     struct_array,
 )
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.frames import store, store_outcome, unused_name
+from tillwatch.llm.frames import broadcast_if_small, store, store_outcome, unused_name
 from tillwatch.llm.texts import Texts, per_text, utf8, window_hashes
 from tillwatch.llm.tiles import BLOCK_MEMBERS, Tiling, with_component_ids, with_links
 
@@ -240,8 +240,9 @@ def _band_entries(members: DataFrame) -> DataFrame:
 
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    found = members.join(texts, ["id", "text_hash"]).select("member", "first_id", "copies", "text")
-    return found.dropDuplicates(["member"])
+    key = ["id", "text_hash"]
+    wanted = broadcast_if_small(members.select(*key, "member", "first_id", "copies"))
+    return texts.join(wanted, key).drop(*key).dropDuplicates(["member"])
 
 
 def jaccard_groups(
@@ -308,12 +309,19 @@ def drop_near_duplicates(
     Of rows that share an id, the one with the first text stays. Rows without an id all stay.
     """
     groups = jaccard_groups(docs, similarity, id_column=id_column, text_column=text_column)
-    doc_id, place = F.col(id_column), unused_name()
-    kept = (
-        docs.where(doc_id.isNotNull())
-        .withColumn(place, F.row_number().over(Window.partitionBy(doc_id).orderBy(text_column)))
-        .where(F.col(place) == 1)
-        .drop(place)
-    )
-    later = groups.where(doc_id != F.col("component_id")).select(doc_id.alias(place))
-    return kept.join(later, doc_id == F.col(place), "left_anti").union(docs.where(doc_id.isNull()))
+    by_id = groups.toDF("id", "n_shingles", "component_id").where("id is not null").groupBy("id")
+    fates = by_id.agg(F.expr("any(id != component_id) as later"), F.count("*").alias("copies"))
+    touched = store(fates.where("later or copies > 1"))
+
+    doc_id, listed, place = F.col(id_column).cast("long"), unused_name(), unused_name()
+
+    def against(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select(F.col("id").alias(listed)))
+        return docs.join(ids, doc_id == F.col(listed), how)
+
+    kept, repeated = against(touched, "left_anti"), touched.where("not later")
+    if repeated.isEmpty():
+        return kept
+    by_text = Window.partitionBy(doc_id).orderBy(text_column)
+    numbered = against(repeated, "left_semi").withColumn(place, F.row_number().over(by_text))
+    return kept.union(numbered.where(F.col(place) == 1).drop(place))
