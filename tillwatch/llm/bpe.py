@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binary_array, list_array, offsets_of, ragged_bytes, slices_of
 from tillwatch.llm.texts import per_text
-from tillwatch.llm.token_cache import SLICE_BYTES, SPLIT_PATTERN, CachedEncoder
+from tillwatch.llm.token_cache import SPLIT_PATTERN, CachedEncoder
+
+# Larger slices repeat more of their words, and smaller ones need less memory.
+_SLICE_BYTES = 4 << 20
 
 Ranks = Mapping[bytes, int]
 
@@ -187,7 +190,7 @@ def encode_texts(
         ids, offsets = encoder(texts)
         return list_array(ids.astype(np.int32), offsets)
 
-    return docs.withColumn("token_ids", per_text(encode, text_column, "array<int>", SLICE_BYTES))
+    return docs.withColumn("token_ids", per_text(encode, text_column, "array<int>", _SLICE_BYTES))
 
 
 def decode_ids(rows: DataFrame, ranks: Ranks, *, ids_column: str = "token_ids") -> DataFrame:

@@ -6,6 +6,7 @@ and so the plan is small too. Each piece then finds its slot by its rank among p
 """
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from tillwatch.llm.arrays import binary_array, list_array, offsets_of, ranges, struct_array
 from tillwatch.llm.frames import store
 from tillwatch.llm.texts import per_text
-from tillwatch.llm.token_cache import ID_TYPE, SLICE_BYTES, CachedEncoder
+from tillwatch.llm.token_cache import ID_TYPE, CachedEncoder
 
 CAPACITY = 2048
 
@@ -59,6 +60,8 @@ def cut_into_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_chunks(chunks: list[bytes]) -> Iterator[list[int]]:
+        # A task has one core. A thread for each core of the machine would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shared.value.encode_special_tokens = True
         for part in batched(map(bytes.decode, chunks), _CHUNKS_PER_CALL):
             for encoding in shared.value.encode_batch_fast(part, add_special_tokens=False):
@@ -74,7 +77,7 @@ def cut_into_pieces(
         pieces = binary_array(ids, np.append(starts, len(ids)))
         return struct_array(tokens=np.diff(offsets), pieces=list_array(pieces, offsets_of(counts)))
 
-    doc = per_text(cut, text_column, "struct<tokens: long, pieces: array<binary>>", SLICE_BYTES)
+    doc = per_text(cut, text_column, "struct<tokens: long, pieces: array<binary>>")
     # A plain explode would add a filter on the list's size, and tokenize again to evaluate it.
     pieces = docs.select(F.col(id_column).alias("id"), doc.alias("doc")).select(
         "id", "doc.tokens", F.posexplode_outer("doc.pieces").alias("number", "ids")

@@ -19,9 +19,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more of their words, and smaller ones need less memory.
-SLICE_BYTES = 4 << 20
-
 # Together these hold a worker's cache to about 100 MB.
 _CACHED_CHUNKS = 500_000
 _LONGEST_CACHED_CHUNK = 32
@@ -57,7 +54,8 @@ def match_ends(data: np.ndarray) -> np.ndarray:
 class CachedEncoder:
     """Encodes batches of texts, calling ``encode_chunks`` only for chunks that it has not seen.
 
-    With ``cut`` off, as another split pattern needs, every text is one chunk.
+    With ``cut`` off, as another split pattern needs, every text is one chunk. A worker remembers
+    about ``cached_chunks`` chunks, which trades memory for speed and changes no id.
     """
 
     def __init__(
@@ -65,8 +63,9 @@ class CachedEncoder:
         spark: SparkSession,
         encode_chunks: Callable[[list[bytes]], Iterable[list[int]]],
         cut: bool = True,
+        cached_chunks: int = _CACHED_CHUNKS,
     ):
-        self._encode_chunks, self._cut = encode_chunks, cut
+        self._encode_chunks, self._cut, self._cached_chunks = encode_chunks, cut, cached_chunks
         # A Python worker keeps its copy of a broadcast value from one task to the next.
         self._cache = spark.sparkContext.broadcast({})
 
@@ -89,8 +88,8 @@ class CachedEncoder:
             encoded[place] = np.array(ids, ID_TYPE).tobytes()
             if len(chunks[place]) <= _LONGEST_CACHED_CHUNK:
                 cache[chunks[place]] = encoded[place]
-        if len(cache) > _CACHED_CHUNKS:
+        if len(cache) > self._cached_chunks:
             # Frequent words turn up early, so the newest entries are the ones to give up.
-            while len(cache) > 0.75 * _CACHED_CHUNKS:
+            while len(cache) > 0.75 * self._cached_chunks:
                 cache.popitem()
         return encoded
