@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
 from tillwatch.llm import queries
 from tillwatch.llm.packing import build_sequences, cut_into_pieces, pack_pieces, plan_patterns
-from tillwatch.llm.token_cache import vocabulary_file
+from tillwatch.llm.token_cache import CachedEncoder, vocabulary_file
 
 
 def sequence_lengths(pieces: list, capacity: int) -> list[int]:
@@ -88,6 +89,19 @@ def test_a_frequent_length_repeated_rows_and_nulls_in_any_layout(spark):
     assert np.mean(sequence_lengths([p for p in first if p.sequence_id is not None], 32)) > 30
 
 
+def test_a_cache_that_overflows_changes_no_id(spark):
+    tokenizer = Tokenizer.from_file(vocabulary_file(queries.TOKENIZER_FILE))
+
+    def encode(texts: list[bytes]) -> list[list[int]]:
+        return [tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts]
+
+    encoder = CachedEncoder(spark, encode, cached_chunks=8)
+    for seed in (0, 1, 0):
+        texts = [prose(seed + n, 40).encode() for n in range(3)]
+        ids, offsets = encoder(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == encode(texts)
+
+
 def test_no_documents(spark):
     placed = pack_pieces(queries.document_pieces(documents(spark, [])))
     assert placed.collect() == build_sequences(placed, pad_id=0).collect() == []

@@ -26,6 +26,8 @@ from tillwatch.llm.token_cache import ID_TYPE, CachedEncoder
 
 CAPACITY = 2048
 
+# The tokenizer is quick on rare words, so a worker's cache is kept to about 50 MB.
+_CACHED_CHUNKS = 340_000
 _CHUNKS_PER_CALL = 2000
 _SLOT_COLUMNS = ("length", "cell", "first_rank", "end_rank", "repeats", "sequence", "offset")
 
@@ -67,7 +69,8 @@ def cut_into_pieces(
             for encoding in shared.value.encode_batch_fast(part, add_special_tokens=False):
                 yield encoding.ids
 
-    encoder = CachedEncoder(docs.sparkSession, encode_chunks, _splits_by_pattern(tokenizer))
+    can_cut = _splits_by_pattern(tokenizer)
+    encoder = CachedEncoder(docs.sparkSession, encode_chunks, can_cut, _CACHED_CHUNKS)
 
     def cut(texts: pa.Array) -> pa.Array:
         ids, offsets = encoder(texts)
