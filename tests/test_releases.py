@@ -11,10 +11,11 @@ from tillwatch.models.forest import ForestSettings
 from tillwatch.models.registry import ARCHIVED, PRODUCTION, STAGING, Registry
 from tillwatch.plans import features, runs, training
 from tillwatch.plans.consolidation_sql import CONSOLIDATE_SALES_HISTORY
-from tillwatch.plans.inputs import serving_baselines, training_features
+from tillwatch.plans.inputs import history_version, serving_baselines, training_features
 from tillwatch.plans.release import retrain_and_release_models
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.tables import Outputs
+from tillwatch.streaming.serving import stream_model_rollout
 
 FOREST = ForestSettings(tree_count=4)
 SMALL_MODELS = {"boosting": BoostingSettings(tree_count=4, max_depth=2), "forest": FOREST}
@@ -141,6 +142,21 @@ def test_released_baselines_serve_exactly_as_long_as_their_run(spark, tmp_path):
     assert not _knows_newcomer(spark, shop, elsewhere)
 
 
+def test_rollout_scores_each_run_with_its_own_baselines(spark, tmp_path):
+    shop = made_up.write_tables(tmp_path)
+    plain = stream_model_rollout(spark, shop)
+    no_cashiers = features.cashier_weight_baselines(spark, shop).limit(0)
+    Registry(spark, shop).baselines(2).replace(no_cashiers, origin=history_version(spark, shop))
+
+    rolled_out = stream_model_rollout(spark, shop)
+    assert_same_rows(rolled_out.where("run_id != 2"), plain.where("run_id != 2"))
+    by_staged_run = set(rolled_out.where("run_id = 2").collect())
+    assert by_staged_run - set(plain.collect())
+
+    Registry(spark, shop).promote(2)
+    assert by_staged_run < set(stream_model_rollout(spark, shop, switch_at=None).collect())
+
+
 def test_worse_run_stays_staged_and_serving_is_left_alone(spark, tmp_path):
     heavy = {"feature": "weight_variance", "threshold": 400.0, "left_node": 1, "right_node": 2}
     nodes = [heavy, {"leaf_value": -20.0}, {"leaf_value": 20.0}]

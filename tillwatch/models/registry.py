@@ -122,12 +122,12 @@ class Registry:
         """The table for the cashier baselines that a run was trained with."""
         return self._out.snapshot(f"run_baselines/run_{run_id}")
 
-    def serving_baselines(self) -> SnapshotTable | None:
-        """The serving run's own baselines, if a run serves and has any."""
+    def baselines_in_stage(self, stage: str) -> SnapshotTable | None:
+        """The own baselines of the newest run in a stage, if there is one and it has any."""
         if not (owners := self._runs_with_baselines()) or not self._has("training_runs"):
             return None
-        serving = self.runs().where(F.col("stage") == PRODUCTION).agg(F.max("run_id")).first()[0]
-        return self.baselines(serving) if serving in owners else None
+        newest = self.runs().where(F.col("stage") == stage).agg(F.max("run_id")).first()[0]
+        return self.baselines(newest) if newest in owners else None
 
     def register(self, *runs: TrainedRun) -> list[int]:
         """Store new runs and return their ids. They are listed only once their trees are safe."""

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.registry import Registry
+from tillwatch.models.registry import PRODUCTION, Registry, RunModels
 from tillwatch.operators.baselines import history_baselines
 from tillwatch.operators.features import feature_table, is_labelled
 from tillwatch.operators.lookups import Lookup
@@ -39,9 +39,9 @@ def _still_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     return None
 
 
-def _released_baselines(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The serving run's own baselines, unless the folder's history or baselines are newer."""
-    own = Registry(spark, folder).serving_baselines()
+def _released_baselines(spark: SparkSession, folder: str, stage: str) -> DataFrame | None:
+    """The own baselines of a stage's run, unless the folder's history or baselines are newer."""
+    own = Registry(spark, folder).baselines_in_stage(stage)
     if own is None or history_version(spark, folder) not in (None, own.origin()):
         return None
     if stored := find_table(spark, folder, "cashier_baselines"):
@@ -50,18 +50,28 @@ def _released_baselines(spark: SparkSession, folder: str) -> DataFrame | None:
     return own.read(TABLES["cashier_baselines"])
 
 
-def serving_baselines(
-    spark: SparkSession, data_dir: str, registry_dir: str | None = None
-) -> Lookup:
-    """The serving run's own baselines, else current stored ones, else those of the history."""
-    if (released := _released_baselines(spark, registry_dir or data_dir)) is not None:
-        return Lookup(released, "cashier_id")
+def _common_baselines(spark: SparkSession, data_dir: str, registry_dir: str | None) -> Lookup:
     for folder in filter(None, (registry_dir, data_dir)):
         if (stored := _still_current(spark, folder, "cashier_baselines")) is not None:
             return Lookup(stored, "cashier_id")
     return Lookup(history_baselines(read_table(spark, data_dir, "till_transactions")), "cashier_id")
 
 
+def _baselines_by_stage(
+    spark: SparkSession, data_dir: str, registry_dir: str | None, *stages: str
+) -> list[Lookup]:
+    common = cache(partial(_common_baselines, spark, data_dir, registry_dir))
+    released = (_released_baselines(spark, registry_dir or data_dir, stage) for stage in stages)
+    return [common() if own is None else Lookup(own, "cashier_id") for own in released]
+
+
+def serving_baselines(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> Lookup:
+    """The serving run's own baselines, else current stored ones, else those of the history."""
+    return _baselines_by_stage(spark, data_dir, registry_dir, PRODUCTION)[0]
+
+
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table if current, else that of the history; cheap to read again."""
     if (stored := _still_current(spark, data_dir, "features")) is not None:
@@ -89,6 +99,15 @@ def baselines_and_models(
     return _beside_models(spark, baselines, registry_dir or data_dir, stages)
 
 
+def models_with_baselines(
+    spark: SparkSession, data_dir: str, registry_dir: str | None, *stages: str
+) -> list[tuple[RunModels, Lookup]]:
+    """The models in each of the stages, with the baselines that they would serve with."""
+    load = partial(_baselines_by_stage, spark, data_dir, registry_dir, *stages)
+    baselines, *models = _beside_models(spark, load, registry_dir or data_dir, stages)
+    return list(zip(models, baselines))
+
+
 def features_and_models(
     spark: SparkSession, data_dir: str, registry_dir: str | None, *stages: str
 ) -> list[Any]:

@@ -11,7 +11,7 @@ from tillwatch.functions.buckets import RISK_BOUNDS, bucket_counts, bucket_rows
 from tillwatch.functions.risk import HIGH, LOW, MEDIUM
 from tillwatch.models.registry import PRODUCTION, STAGING
 from tillwatch.operators.features import enrich
-from tillwatch.plans.inputs import baselines_and_models
+from tillwatch.plans.inputs import baselines_and_models, models_with_baselines
 from tillwatch.schemas import ROLLING_INPUTS
 from tillwatch.session import concurrently
 from tillwatch.sources.live_files import parse_live_files
@@ -230,24 +230,28 @@ def stream_model_rollout(
 
     Without that time the stream needs only the serving run. To roll a staged run out, stop it and
     start it again with the time: it resumes from its checkpoint and picks the run by
-    ``received_at``, for stragglers too. ``rollout/responses`` gets each well-formed request once.
+    ``received_at``, for stragglers too. A run that has its own baselines is scored with them.
+    ``rollout/responses`` gets each well-formed request once.
     """
     requests = stream_texts(spark, data_dir, "score_requests", pace)
     stages = (PRODUCTION, STAGING) if switch_at else (PRODUCTION,)
-    baselines, *runs = baselines_and_models(spark, data_dir, registry_dir, *stages)
+    runs = models_with_baselines(spark, data_dir, registry_dir, *stages)
     out = Outputs(spark, out_dir)
     responses = out.appended("rollout/responses")
     is_early = F.lit(True)
     if switch_at:
         is_early = F.col("received_at") < F.lit(switch_at.isoformat()).cast("timestamp_ntz")
 
-    def features(raw: DataFrame) -> DataFrame:
-        return enrich(accepted_requests(parse_requests(raw)), baselines)
+    def well_formed(raw: DataFrame) -> DataFrame:
+        return accepted_requests(parse_requests(raw))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        decided = [run.decide(batch.where(turn)) for run, turn in zip(runs, (is_early, ~is_early))]
+        decided = [
+            run.decide(enrich(batch.where(turn), baselines))
+            for (run, baselines), turn in zip(runs, (is_early, ~is_early))
+        ]
         columns = ["request_id", "run_id", "risk_score", "risk_level"]
         responses.append(reduce(DataFrame.union, decided).select(*columns), batch_id)
 
-    for_each_batch(requests, answer, out, "rollout", pace, features)
+    for_each_batch(requests, answer, out, "rollout", pace, well_formed)
     return responses.read()
