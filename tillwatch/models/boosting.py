@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import JobError, MissingClassError
+from tillwatch.models.histograms import LeafHistograms, sharing_cells
 from tillwatch.models.trees import LEAF, Tree, leaf_sum
 from tillwatch.operators.features import is_labelled, model_inputs
 from tillwatch.schemas import MODEL_INPUTS
@@ -36,11 +36,14 @@ _CELLS_PER_UNIT = 128
 _MIN_GAIN = 1e-6
 
 # How the work of a pass is divided. These change its speed, not its result.
-_BLOCK_ROWS = 30_000
+_BLOCK_ROWS = 120_000
 _MIN_TASK_ROWS = 30_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 64
-_TREES_PER_CACHE_UPDATE = 10
+_TREES_PER_CACHE_UPDATE = 4
+
+# Every update lengthens the lineage of the blocks, so a long fit spaces its updates further apart.
+_TREES_PER_LONGER_WAIT = 40
 
 # Some training rows: a byte matrix with a line per input and one for the label, and their log-odds.
 Block = tuple[np.ndarray, np.ndarray]
@@ -152,7 +155,8 @@ class _ScoredBlocks:
         """The sum of ``measure`` over all partitions, with the log-odds that ``trees`` give."""
         before = self._current
         scored = before.map(partial(_add_trees, trees[self._trees_cached :]))
-        if len(trees) - self._trees_cached >= _TREES_PER_CACHE_UPDATE:
+        wait = max(_TREES_PER_CACHE_UPDATE, len(trees) // _TREES_PER_LONGER_WAIT)
+        if len(trees) - self._trees_cached >= wait:
             self._current = scored.persist(StorageLevel.MEMORY_AND_DISK)
             self._trees_cached = len(trees)
         result = scored.mapPartitions(measure).treeReduce(np.add, self._reduce_depth)
@@ -239,7 +243,7 @@ def _binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], row_count: int)
 def _add_trees(trees: Sequence[Tree], block: Block) -> Block:
     matrix, log_odds = block
     for tree in trees:
-        log_odds = log_odds + np.float32(tree.value).take(tree.reached(matrix))
+        log_odds = log_odds + np.float32(tree.value).take(tree.reached(matrix), mode="clip")
     return matrix, log_odds
 
 
@@ -253,30 +257,18 @@ def _histograms(
     """The loss's derivatives over a partition, with a line per growing leaf and a column per bin.
 
     The first derivative is the real part and the second the imaginary one, so one step adds both.
-    A tree's fullest leaf is never added up: it gets what the others leave of the sum over all rows.
     """
-    *first_bins, width = accumulate(bin_counts, initial=0)
-    leaves = [tree.leaves() for tree in growing]
-    sums = [np.zeros((len(nodes), width), complex) for nodes in leaves]
-    whole, fullest = np.zeros(width, complex), {}
+    groups = [LeafHistograms(trees, bin_counts) for trees in sharing_cells(growing)]
+    weights = np.array([1.0, fraud_weight]) / grid
     for matrix, log_odds in blocks:
-        columns, labels = matrix[:-1] + np.array(first_bins, np.int16)[:, None], matrix[-1]
-        prob, weight = 0.5 + np.tanh(log_odds / 2) / 2, np.where(labels, fraud_weight, 1.0)
-        derivatives = weight * (prob - labels + 1j * prob * (1 - prob))
-        derivatives = (np.rint(derivatives.view(float) / grid) * grid).view(complex)
-        for column in columns:
-            np.add.at(whole, column.astype(np.intp), derivatives)
-        for number, (tree, nodes) in enumerate(zip(growing, leaves)):
-            line = np.searchsorted(nodes, range(len(tree.feature))).take(tree.reached(matrix))
-            if number not in fullest:
-                fullest[number] = np.bincount(line, minlength=1).argmax()
-            rows = np.flatnonzero(line != fullest[number])
-            starts, values = width * line[rows], derivatives[rows]
-            for column in columns.take(rows, axis=1):
-                np.add.at(sums[number].ravel(), starts + column, values)
-    for number, line in fullest.items():
-        sums[number][line] = whole - sums[number].sum(axis=0)
-    return [np.concatenate(sums)]
+        labels, prob = matrix[-1], 0.5 + np.tanh(log_odds / 2) / 2
+        weight, derivatives = weights.take(labels, mode="clip"), np.empty(len(labels), complex)
+        np.multiply(weight, prob - labels, out=derivatives.real)
+        np.multiply(weight, prob * (1 - prob), out=derivatives.imag)
+        np.rint(derivatives.view(float), out=derivatives.view(float))
+        for group in groups:
+            group.add(matrix[:-1], derivatives)
+    return [np.concatenate([group.sums() for group in groups]) * grid]
 
 
 def _deepen(

@@ -18,6 +18,10 @@ LEAF = -1
 # Trees are loaded and scored in groups of about this many nodes. The default settings give one.
 GROUP_NODES = 200_000
 
+# Finding the rows of a branch, and copying one, cost about as much as trying so many splits.
+_SMALL_BRANCH_SPLITS = 3
+_SPLITS_PER_COPY = 64
+
 
 class Tree(NamedTuple):
     """One entry per node. Node 0 is the root, and children come after their parent.
@@ -56,22 +60,38 @@ class Tree(NamedTuple):
                 depths[self.left[node]] = depths[self.right[node]] = depths[node] + 1
         return depths
 
-    def reached(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
-        """The leaf that each row reaches, given one array per model input.
+    def reached(self, inputs: Sequence[np.ndarray], *, among_leaves: bool = False) -> np.ndarray:
+        """The leaf that each row reaches, or its place ``among_leaves``, given an array per input.
 
         From the leaves up, every node picks one of its children's answers for all rows at once.
         On small trees this branch-free arithmetic is several times faster than following paths.
+        A large branch that few rows take is worked out for those rows alone.
         """
         number = np.min_scalar_type(-len(self.feature)).type
-        answers = {}
+        leaves = enumerate(self.leaves())
+        answers = {node: number(place if among_leaves else node) for place, node in leaves}
+        splits = [0] * len(self.feature)
         for node in reversed(range(len(self.feature))):
-            if self.feature[node] == LEAF:
-                answers[node] = number(node)
-                continue
-            left, right = answers.pop(self.left[node]), answers.pop(self.right[node])
-            goes_left = inputs[self.feature[node]] < self.threshold[node]
-            answers[node] = right + goes_left.view(np.int8) * (left - right)
-        return np.broadcast_to(answers[0], len(inputs[0]))
+            if node not in answers:
+                splits[node] = 1 + splits[self.left[node]] + splits[self.right[node]]
+
+        def answer(node: int, columns: Sequence[np.ndarray]):
+            if node in answers:
+                return answers[node]
+            left, right = self.left[node], self.right[node]
+            goes_left = columns[self.feature[node]] < self.threshold[node]
+            if max(splits[left], splits[right]) > _SMALL_BRANCH_SPLITS:
+                share = np.count_nonzero(goes_left) / max(1, len(goes_left))
+                (share, rare), (_, usual) = sorted([(share, left), (1 - share, right)])
+                if splits[rare] > _SMALL_BRANCH_SPLITS + share * _SPLITS_PER_COPY:
+                    rows = np.flatnonzero(goes_left if rare == left else ~goes_left)
+                    result = np.full(len(goes_left), answer(usual, columns), number)
+                    result[rows] = answer(rare, [column[rows] for column in columns])
+                    return result
+            otherwise = answer(right, columns)
+            return otherwise + goes_left.view(np.int8) * (answer(left, columns) - otherwise)
+
+        return np.broadcast_to(answer(0, list(inputs)), len(inputs[0]))
 
     @classmethod
     def from_nodes(cls, nodes: Sequence[Mapping], value_field: str) -> "Tree":
