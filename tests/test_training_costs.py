@@ -1,16 +1,22 @@
 """The short cuts that keep training and scoring cheap give exactly the plain results."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillwatch.models import histograms
+from tillwatch.models import boosting, histograms
 from tillwatch.models.trees import LEAF, Tree
+from tillwatch.operators import splits
 from tillwatch.schemas import MODEL_INPUTS
 
 BINS = 20
 
 # Made-up inputs: a line of small whole numbers for each.
 POINTS = np.random.default_rng(1).integers(BINS, size=(len(MODEL_INPUTS), 3000), dtype=np.uint8)
+LABELS = ((POINTS[1] > 12) & (POINTS[4] > 9)).astype(np.int32)
+TABLE = pa.table({**dict(zip(MODEL_INPUTS, POINTS.astype(float))), "is_fraud": LABELS})
 
 
 def _random_tree(depth: int, seed: int = 0) -> Tree:
@@ -53,3 +59,25 @@ def test_growing_trees_share_one_addition_of_the_rows(max_cells, monkeypatch):
     in_bin = np.vstack([line == np.arange(BINS)[:, None] for line in POINTS])
     in_leaf = np.vstack([_walk(t, POINTS) == np.array(t.leaves())[:, None] for t in usual])
     assert np.array_equal(sums.sums(), (in_leaf * values) @ in_bin.T)
+
+
+def test_folds_are_told_apart_without_converting_times(spark, capsys):
+    start = datetime(2025, 3, 9, 2, 30)
+    times = [start + timedelta(microseconds=n // 3) for n in range(14)] + [None] * 6
+    listed = [(f"T{number:02}", time) for number, time in enumerate(times)]
+    sales = spark.createDataFrame(listed, "transaction_id string, txn_ts timestamp_ntz")
+    fold = splits.fold_number(sales, 5)
+    numbered = sorted(sales.select("transaction_id", fold).collect())
+    assert [number for _, number in numbered] == [position // 4 for position in range(20)]
+    sales.where(fold < 2).explain()
+    assert " div " not in capsys.readouterr().out
+
+
+def test_binned_pieces_keep_every_row(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MAX_PIECE_ROWS", 7)
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 100)
+    edges = [np.arange(1.0, BINS)] * len(POINTS)
+    blocks = boosting._binned_blocks(spark.createDataFrame(TABLE), edges, len(TABLE)).collect()
+    assert all(matrix.shape[1] == len(log_odds) < 107 for matrix, log_odds in blocks)
+    binned = np.hstack([matrix for matrix, _ in blocks])
+    assert sorted(binned.T.tolist()) == sorted(np.vstack([POINTS, LABELS]).T.tolist())

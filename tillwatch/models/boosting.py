@@ -37,6 +37,7 @@ _MIN_GAIN = 1e-6
 
 # How the work of a pass is divided. These change its speed, not its result.
 _BLOCK_ROWS = 120_000
+_MAX_PIECE_ROWS = 1_000
 _MIN_TASK_ROWS = 30_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 64
@@ -220,24 +221,27 @@ def _binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], row_count: int)
         for batch in batches:
             *inputs, labels = (column.to_numpy() for column in batch.columns)
             bins = [np.searchsorted(cuts, values, "right") for cuts, values in zip(edges, inputs)]
-            yield pa.record_batch({"block": [np.array([*bins, labels], np.uint8).tobytes()]})
+            matrix = np.array([*bins, labels], np.uint8)
+            pieces = np.hsplit(matrix, range(piece_rows, len(labels), piece_rows))
+            yield pa.record_batch({"block": [piece.tobytes() for piece in pieces]})
 
     def regroup(packed: Iterable[Row]) -> Iterator[Block]:
-        pending = no_rows = np.empty((len(edges) + 1, 0), np.uint8)
+        pending, size = [np.empty((len(edges) + 1, 0), np.uint8)], 0
         for row in packed:
-            more = np.frombuffer(row.block, np.uint8).reshape(len(pending), -1)
-            pending = np.hstack([pending, more])
-            if pending.shape[1] >= _BLOCK_ROWS:
-                yield pending, np.zeros(pending.shape[1], np.float32)
-                pending = no_rows
-        yield pending, np.zeros(pending.shape[1], np.float32)
+            if size >= _BLOCK_ROWS:
+                yield np.hstack(pending), np.zeros(size, np.float32)
+                pending, size = [], 0
+            pending.append(np.frombuffer(row.block, np.uint8).reshape(len(edges) + 1, -1))
+            size += pending[-1].shape[1]
+        yield np.hstack(pending), np.zeros(size, np.float32)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, math.ceil(row_count / _MIN_TASK_ROWS)), math.ceil(row_count / _MAX_TASK_ROWS)
     )
+    piece_rows = min(_MAX_PIECE_ROWS, math.ceil(row_count / tasks))
     # Every pass waits for its largest task, so one shuffle that evens them out soon pays.
-    return rows.repartition(tasks).mapInArrow(pack, "block binary").rdd.mapPartitions(regroup)
+    return rows.mapInArrow(pack, "block binary").repartition(tasks).rdd.mapPartitions(regroup)
 
 
 def _add_trees(trees: Sequence[Tree], block: Block) -> Block:

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import to_micros
+from tillwatch.functions.times import from_micros, to_micros
 from tillwatch.operators.features import is_labelled
 from tillwatch.operators.slices import Slices
 
@@ -24,10 +24,24 @@ HISTORY_SHARE = Fraction(4, 5)
 HELD_OUT_SHARE = Fraction(1, 5)
 AUDIT_SHARES = (Fraction(1, 100), Fraction(1, 200), Fraction(1, 200))
 
+_NO_TIME = 2**63 - 1
+
 
 def time_rank() -> Column:
     """Orders sales by time, those without one last."""
-    return F.coalesce(to_micros("txn_ts"), F.lit(2**63 - 1))
+    return F.coalesce(to_micros("txn_ts"), F.lit(_NO_TIME))
+
+
+def _compare_time(rank: int) -> tuple[Column, Column]:
+    """Whether a sale's :func:`time_rank` is above ``rank``, and whether it is equal to it.
+
+    Converting a time is slow, and a filter would do it anew for every comparison.
+    """
+    sold = F.col("txn_ts")
+    if rank == _NO_TIME:
+        return F.lit(False), sold.isNull()
+    moment = from_micros(F.lit(rank))
+    return sold.isNull() | (sold > moment), sold.eqNullSafe(moment)
 
 
 def _random_rank(seed: int) -> Column:
@@ -40,6 +54,7 @@ def _part_number(
     starts: Callable[[int], Iterable[int]],
     repeats: bool,
     strata: Sequence[str] = (),
+    compare: Callable[[int], tuple[Column, Column]] | None = None,
 ) -> Column:
     """A sale's part, from 0. ``starts`` says where parts 1, 2, ... begin in a stratum of a size."""
     ranked = sales.withColumn("rank", rank)
@@ -47,18 +62,23 @@ def _part_number(
     number = F.lit(0)
     for first in slices.points_at(ranked, starts, repeats=repeats):
         wins_tie = F.col("transaction_id") >= first.transaction_id
-        reached = (rank > first.rank) | ((rank == first.rank) & wins_tie)
+        above, tied = compare(first.rank) if compare else (rank > first.rank, rank == first.rank)
+        reached = above | (tied & wins_tie)
         for name in strata:
             reached &= F.col(name) == first[name]
         number += reached.cast("int")
     return number
 
 
+def _period(sales: DataFrame, starts: Callable[[int], Iterable[int]], repeats: bool) -> Column:
+    return _part_number(sales, time_rank(), starts, repeats, compare=_compare_time)
+
+
 def is_live(
     sales: DataFrame, history_share: Fraction = HISTORY_SHARE, *, repeats: bool = False
 ) -> Column:
     """False for the earliest ``history_share`` of the sales, rounded down; true for the rest."""
-    return _part_number(sales, time_rank(), lambda n: [math.floor(n * history_share)], repeats) == 1
+    return _period(sales, lambda n: [math.floor(n * history_share)], repeats) == 1
 
 
 def fold_number(sales: DataFrame, folds: int, *, repeats: bool = False) -> Column:
@@ -67,7 +87,7 @@ def fold_number(sales: DataFrame, folds: int, *, repeats: bool = False) -> Colum
     def starts(size: int) -> list[int]:
         return [math.ceil(size * Fraction(fold, folds)) for fold in range(1, folds)]
 
-    return _part_number(sales, time_rank(), starts, repeats)
+    return _period(sales, starts, repeats)
 
 
 def is_held_out(
