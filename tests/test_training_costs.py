@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tillwatch.models import boosting, histograms
-from tillwatch.models.trees import LEAF, Tree
+from tillwatch.models.trees import LEAF, LeafValues, Tree
 from tillwatch.operators import splits
 from tillwatch.schemas import MODEL_INPUTS
 
@@ -81,3 +81,15 @@ def test_binned_pieces_keep_every_row(spark, monkeypatch):
     assert all(matrix.shape[1] == len(log_odds) < 107 for matrix, log_odds in blocks)
     binned = np.hstack([matrix for matrix, _ in blocks])
     assert sorted(binned.T.tolist()) == sorted(np.vstack([POINTS, LABELS]).T.tolist())
+
+
+def test_index_of_leaves_gives_the_values_at_the_ends_of_the_paths(monkeypatch):
+    monkeypatch.setattr("tillwatch.models.trees._INDEX_WORDS", 3)
+    trees = [_random_tree(depth) for depth in (0, 6, 9, 1, 7, 3)]
+    trees[-1].threshold[1:3] = [np.nan, -np.inf]
+    points = POINTS.astype(float)
+    points[:, :4] = [np.nan, np.inf, -np.inf, 1e300]
+    leaves = LeafValues(trees)
+    for tree, values in zip(trees, leaves.of(points), strict=True):
+        assert np.array_equal(values, np.take(tree.value, _walk(tree, points)))
+    assert [len(values) for values in leaves.of(points[:, :0])] == [0] * len(trees)

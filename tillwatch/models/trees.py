@@ -1,8 +1,9 @@
 """Decision trees as flat arrays, their stored form, and their evaluation on Spark columns."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import accumulate, groupby
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, reduce
+from itertools import accumulate, batched, groupby
 from operator import add, itemgetter
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.models.boxes import WORD_BITS, Box, BoxIndex
 from tillwatch.schemas import MODEL_INPUTS
 
 LEAF = -1
@@ -22,6 +24,9 @@ GROUP_NODES = 200_000
 _SMALL_BRANCH_SPLITS = 3
 _SPLITS_PER_COPY = 64
 
+# The size of an index grows with the square of its words, to about 8 MB for this many.
+_INDEX_WORDS = 128
+
 
 class Tree(NamedTuple):
     """One entry per node. Node 0 is the root, and children come after their parent.
@@ -60,6 +65,19 @@ class Tree(NamedTuple):
                 depths[self.left[node]] = depths[self.right[node]] = depths[node] + 1
         return depths
 
+    def boxes(self) -> dict[int, Box]:
+        """For each leaf, the inputs that reach it."""
+        boxes = {0: ([-math.inf] * len(MODEL_INPUTS), [math.inf] * len(MODEL_INPUTS))}
+        for node, (feature, threshold) in enumerate(zip(self.feature, self.threshold)):
+            if feature != LEAF:
+                lows, highs = boxes.pop(node)
+                left_highs, right_lows = highs.copy(), lows.copy()
+                cut = min(highs[feature], max(lows[feature], threshold))
+                left_highs[feature] = right_lows[feature] = cut
+                boxes[self.left[node]] = lows, left_highs
+                boxes[self.right[node]] = right_lows, highs
+        return boxes
+
     def reached(self, inputs: Sequence[np.ndarray], *, among_leaves: bool = False) -> np.ndarray:
         """The leaf that each row reaches, or its place ``among_leaves``, given an array per input.
 
@@ -122,16 +140,39 @@ class Tree(NamedTuple):
         ]
 
 
+class LeafValues:
+    """What some trees give each row. A task builds the index of their leaves on first use."""
+
+    def __init__(self, trees: Sequence[Tree]):
+        self._trees = trees
+
+    @cached_property
+    def _indexes(self) -> list[tuple[Sequence[int], Sequence[np.ndarray], BoxIndex]]:
+        words = []
+        for number, tree in enumerate(self._trees):
+            for leaves in batched(tree.boxes().items(), WORD_BITS):
+                # The last value is for the rows whose leaf is in another word of the tree.
+                values = np.array([*(tree.value[leaf] for leaf, _ in leaves), 0])
+                words.append((number, values, [box for _, box in leaves]))
+        parts = (zip(*part) for part in batched(words, _INDEX_WORDS))
+        return [(numbers, values, BoxIndex(boxes)) for numbers, values, boxes in parts]
+
+    def of(self, inputs: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Tree by tree, the value of each row's leaf, given one array per model input."""
+        by_word = (
+            (number, leaf_values.take(found, mode="clip"))
+            for numbers, values, index in self._indexes
+            for number, leaf_values, found in zip(numbers, values, index.find(inputs))
+        )
+        for _, words in groupby(by_word, itemgetter(0)):
+            yield reduce(add, map(itemgetter(1), words))
+
+
 def input_arrays(inputs: pa.StructArray) -> list[np.ndarray]:
     """One array per field of a batch of model inputs."""
     return [field.to_numpy() for field in inputs.flatten()]
 
 
-def _leaf_values(trees: Sequence[Tree], inputs: pa.StructArray):
-    arrays = input_arrays(inputs)
-    return (np.take(tree.value, tree.reached(arrays)) for tree in trees)
-
-
 def in_groups[T](trees: Sequence[T], node_counts: Sequence[int]) -> list[list[T]]:
     """Consecutive trees in groups of about ``GROUP_NODES`` nodes."""
     numbers = (before // GROUP_NODES for before in accumulate(node_counts, initial=0))
@@ -148,19 +189,22 @@ def leaf_sum(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
 
 
 def _group_sum(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
+    leaves = LeafValues(trees)
+
     @F.arrow_udf("double")
     def sum_leaves(batch: pa.Array) -> pa.Array:
-        return pa.array(sum(_leaf_values(trees, batch)))
+        return pa.array(sum(leaves.of(input_arrays(batch))))
 
     return sum_leaves(F.struct(*inputs))
 
 
 def running_leaf_sums(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
     """An array with the :func:`leaf_sum` of the first tree, the first two, and so on."""
+    leaves = LeafValues(trees)
 
     @F.arrow_udf("array<double>")
     def accumulate_leaves(batch: pa.Array) -> pa.Array:
-        sums = np.cumsum(list(_leaf_values(trees, batch)), axis=0)
+        sums = np.cumsum(list(leaves.of(input_arrays(batch))), axis=0)
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(trees)
         return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 
