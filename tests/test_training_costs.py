@@ -5,10 +5,14 @@ from datetime import datetime, timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tests.expected import average_precision
 from tillwatch.models import boosting, histograms
-from tillwatch.models.trees import LEAF, LeafValues, Tree
+from tillwatch.models.trees import LEAF, LeafValues, Tree, running_leaf_sums
 from tillwatch.operators import splits
+from tillwatch.operators.evaluation import average_precisions
+from tillwatch.operators.features import model_inputs
 from tillwatch.schemas import MODEL_INPUTS
 
 BINS = 20
@@ -93,3 +97,15 @@ def test_index_of_leaves_gives_the_values_at_the_ends_of_the_paths(monkeypatch):
     for tree, values in zip(trees, leaves.of(points), strict=True):
         assert np.array_equal(values, np.take(tree.value, _walk(tree, points)))
     assert [len(values) for values in leaves.of(points[:, :0])] == [0] * len(trees)
+
+
+def test_equal_margins_leave_a_task_as_one_row_and_count_in_full(spark):
+    trees = [_random_tree(2, seed) for seed in range(3)]
+    counted = running_leaf_sums(trees, spark.createDataFrame(TABLE).coalesce(1), model_inputs())
+    assert counted.count() <= 2 * (4 + 16 + 64)
+
+    judged = average_precisions(counted, ["tree_no"], "margin", F.col("copies")).collect()
+    margins = np.cumsum([np.take(tree.value, _walk(tree, POINTS)) for tree in trees], axis=0)
+    for row, sums in zip(sorted(judged), margins, strict=True):
+        assert (row.scored_rows, row.frauds) == (len(LABELS), LABELS.sum())
+        assert row.average_precision == pytest.approx(average_precision(LABELS, sums), abs=1e-12)

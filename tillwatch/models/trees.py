@@ -1,7 +1,7 @@
 """Decision trees as flat arrays, their stored form, and their evaluation on Spark columns."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, reduce
 from itertools import accumulate, batched, groupby
 from operator import add, itemgetter
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.boxes import WORD_BITS, Box, BoxIndex
@@ -27,6 +27,9 @@ _SPLITS_PER_COPY = 64
 # The size of an index grows with the square of its words, to about 8 MB for this many.
 _INDEX_WORDS = 128
 
+# Arrow batches are gathered to about this many rows before equal values are counted.
+_COUNTED_ROWS = 100_000
+
 
 class Tree(NamedTuple):
     """One entry per node. Node 0 is the root, and children come after their parent.
@@ -198,14 +201,46 @@ def _group_sum(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
     return sum_leaves(F.struct(*inputs))
 
 
-def running_leaf_sums(trees: Sequence[Tree], inputs: Sequence[Column]) -> Column:
-    """An array with the :func:`leaf_sum` of the first tree, the first two, and so on."""
-    leaves = LeafValues(trees)
+def _inputs_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Batches of inputs with a label in the last column, as longer runs of one label each."""
+
+    def gathered() -> Iterator[pa.Table]:
+        pending, rows = [], 0
+        for batch in batches:
+            pending.append(batch)
+            if (rows := rows + len(batch)) >= _COUNTED_ROWS:
+                yield pa.Table.from_batches(pending)
+                pending, rows = [], 0
+        if pending:
+            yield pa.Table.from_batches(pending)
+
+    for table in gathered():
+        *inputs, labels = (column.to_numpy() for column in table.columns)
+        for label in np.unique(labels):
+            yield int(label), [values[labels == label] for values in inputs]
 
-    @F.arrow_udf("array<double>")
-    def accumulate_leaves(batch: pa.Array) -> pa.Array:
-        sums = np.cumsum(list(leaves.of(input_arrays(batch))), axis=0)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(trees)
-        return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 
-    return accumulate_leaves(F.struct(*inputs))
+def running_leaf_sums(
+    trees: Sequence[Tree], labelled: DataFrame, inputs: Sequence[Column]
+) -> DataFrame:
+    """Every row's ``margin``, its :func:`leaf_sum` through ``tree_no``, for each of the trees.
+
+    Rows of a task with the same margin and ``is_fraud`` leave it together, as so many ``copies``.
+    """
+    leaves = LeafValues(trees)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, arrays in _inputs_by_class(batches):
+            for tree_no, sums in enumerate(accumulate(leaves.of(arrays))):
+                margins, copies = np.unique(sums, return_counts=True)
+                yield pa.record_batch(
+                    {
+                        "tree_no": np.full(len(margins), tree_no, np.int32),
+                        "is_fraud": np.full(len(margins), label, np.int32),
+                        "margin": margins,
+                        "copies": copies,
+                    }
+                )
+
+    counted = "tree_no int, is_fraud int, margin double, copies long"
+    return labelled.select(*inputs, "is_fraud").mapInArrow(count, counted)

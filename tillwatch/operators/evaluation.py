@@ -23,18 +23,19 @@ def predicted_class(fraud_prob: Column) -> Column:
 
 
 def precision_recall(
-    scored: DataFrame, keys: Sequence[str], score: str = "fraud_prob"
+    scored: DataFrame, keys: Sequence[str], score: str = "fraud_prob", copies: Column | int = 1
 ) -> DataFrame:
     """One row per distinct score: what flagging everything at or above that ``threshold`` gives.
 
     ``step_rows`` and ``step_frauds`` count the rows with exactly that score. ``scored`` is read
-    more than once, so it should be cheap to read.
+    more than once, so it should be cheap to read. Each of its rows counts as so many ``copies``.
     """
     usable = scored.where(is_labelled() & is_finite(score)).select(
-        *keys, "is_fraud", F.negative(score).alias("descending")
+        *keys, "is_fraud", F.negative(score).alias("descending"), F.lit(copies).alias("_copies")
     )
     steps = usable.groupBy(*keys, "descending").agg(
-        F.count("*").alias("step_rows"), F.sum("is_fraud").alias("step_frauds")
+        F.sum("_copies").alias("step_rows"),
+        F.sum(F.col("_copies") * F.col("is_fraud")).alias("step_frauds"),
     )
     curve = Slices(usable, keys, ["descending"]).scan(
         steps,
@@ -60,11 +61,11 @@ def area_under_steps() -> Column:
 
 
 def average_precisions(
-    scored: DataFrame, keys: Sequence[str], score: str = "fraud_prob"
+    scored: DataFrame, keys: Sequence[str], score: str = "fraud_prob", copies: Column | int = 1
 ) -> DataFrame:
     """Per group: ``scored_rows``, ``frauds`` and the exact, uninterpolated average precision."""
     return (
-        precision_recall(scored, keys, score)
+        precision_recall(scored, keys, score, copies)
         .groupBy(*keys)
         .agg(
             F.sum("step_rows").alias("scored_rows"),

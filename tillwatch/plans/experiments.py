@@ -40,22 +40,20 @@ def boosting_learning_curve(
     """Follow training loss and held-out average precision tree by tree, to judge how many pay."""
     training, held_out = training_and_held_out(spark, data_dir)
     classifier, ratio = fit_classifier(training, boosting)
-    margins = running_leaf_sums(classifier.trees, model_inputs()).alias("margins")
 
     def per_tree(rows: DataFrame) -> DataFrame:
-        # Before an inner explode Spark would look for empty arrays, and so score every row twice.
-        unpacked = rows.select("is_fraud", F.posexplode_outer("margins").alias("tree_no", "margin"))
-        return unpacked.withColumn("round_no", F.col("tree_no") + 1)
+        margins = running_leaf_sums(classifier.trees, rows, model_inputs())
+        return margins.withColumn("round_no", F.col("tree_no") + 1)
 
-    weight = F.when(F.col("is_fraud") == 1, ratio).otherwise(1.0)
+    weight = F.col("copies") * F.when(F.col("is_fraud") == 1, ratio).otherwise(1.0)
     losses = (
-        per_tree(training.select("is_fraud", margins))
+        per_tree(training)
         .groupBy("round_no")
         .agg((F.sum(weight * _log_loss(F.col("margin"))) / F.sum(weight)).alias("train_loss"))
     )
-    held_out_margins = per_tree(materialize(held_out.select("is_fraud", margins)))
+    held_out_margins = materialize(per_tree(held_out))
     return (
-        evaluation.average_precisions(held_out_margins, ["round_no"], "margin")
+        evaluation.average_precisions(held_out_margins, ["round_no"], "margin", F.col("copies"))
         .join(losses, "round_no")
         .select(
             "round_no",
