@@ -109,3 +109,18 @@ def test_equal_margins_leave_a_task_as_one_row_and_count_in_full(spark):
     for row, sums in zip(sorted(judged), margins, strict=True):
         assert (row.scored_rows, row.frauds) == (len(LABELS), LABELS.sum())
         assert row.average_precision == pytest.approx(average_precision(LABELS, sums), abs=1e-12)
+
+
+def test_several_depths_are_fitted_in_the_passes_of_the_longest(spark, monkeypatch):
+    trials = [boosting.BoostingSettings(*size) for size in [(5, 1), (6, 3), (2, 4)]]
+    total, passes = boosting._ScoredBlocks.total, []
+
+    def counting(*arguments):
+        passes.append(1)
+        return total(*arguments)
+
+    with boosting.TrainingSet(spark.createDataFrame(TABLE)) as rows:
+        alone = [rows.fit(trial) for trial in trials]
+        monkeypatch.setattr(boosting._ScoredBlocks, "total", counting)
+        assert rows.fit_each(trials) == alone
+    assert len(passes) == 8

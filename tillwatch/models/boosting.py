@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ _MIN_GAIN = 1e-6
 
 # How the work of a pass is divided. These change its speed, not its result.
 _BLOCK_ROWS = 120_000
+_BLOCKS_HELD = 8
 _MAX_PIECE_ROWS = 1_000
 _MIN_TASK_ROWS = 30_000
 _MAX_TASK_ROWS = 20_000_000
@@ -120,20 +122,29 @@ class TrainingSet:
 
     def fit(self, settings: BoostingSettings) -> Classifier:
         """Fit a classifier in which all frauds together weigh as much as all legitimate sales."""
+        return self.fit_each([settings])[0]
+
+    def fit_each(self, trials: Sequence[BoostingSettings]) -> list[Classifier]:
+        """What :meth:`fit` gives for each of the settings, from passes that serve them all."""
         bin_counts = [len(edges) + 1 for edges in self._edges]
         # The weights add up to less than twice the rows, so no sum needs more than 53 bits.
         grid = 2.0 ** (self.rows.bit_length() - 51)
-        finished: list[Tree] = []
-        growing: list[Tree] = []
+        finished: list[list[Tree]] = [[] for _ in trials]
+        growing: list[list[Tree]] = [[] for _ in trials]
+        measure = partial(_histograms_by_fit, growing, bin_counts, self.imbalance_ratio, grid)
         with closing(_ScoredBlocks(self._blocks)) as blocks:
-            for step in range(1, settings.tree_count + settings.max_depth):
-                if step <= settings.tree_count:
-                    growing.append(Tree.single_leaf())
-                measure = partial(_histograms, growing, bin_counts, self.imbalance_ratio, grid)
-                _deepen(growing, blocks.total(finished, measure), bin_counts, settings)
-                if step >= settings.max_depth:
-                    finished.append(growing.pop(0))
-        return Classifier([self._with_real_thresholds(tree) for tree in finished])
+            for step in range(1, max(trial.tree_count + trial.max_depth for trial in trials)):
+                for trial, trees in zip(trials, growing):
+                    if step <= trial.tree_count:
+                        trees.append(Tree.single_leaf())
+                leaves = [sum(len(tree.leaves()) for tree in trees) for trees in growing]
+                by_fit = np.split(blocks.total(finished, measure), np.cumsum(leaves))
+                for trial, trees, done, histograms in zip(trials, growing, finished, by_fit):
+                    if trees:
+                        _deepen(trees, histograms, bin_counts, trial)
+                        if step >= trial.max_depth:
+                            done.append(trees.pop(0))
+        return [Classifier(list(map(self._with_real_thresholds, trees))) for trees in finished]
 
     def _with_real_thresholds(self, tree: Tree) -> Tree:
         """While a tree grows, its thresholds are bin numbers."""
@@ -145,21 +156,22 @@ class TrainingSet:
 
 
 class _ScoredBlocks:
-    """The blocks of one fit, cached with log-odds that lag only a few trees behind."""
+    """The blocks, cached with a line of log-odds per fit that lags only a few trees behind."""
 
     def __init__(self, blocks: RDD):
         self._shared = self._current = blocks
-        self._trees_cached = 0
+        self._trees_cached: dict[int, int] = {}
         self._reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
 
-    def total(self, trees: Sequence[Tree], measure: Callable) -> np.ndarray:
-        """The sum of ``measure`` over all partitions, with the log-odds that ``trees`` give."""
+    def total(self, fits: Sequence[Sequence[Tree]], measure: Callable) -> np.ndarray:
+        """The sum of ``measure`` over all partitions, with the log-odds of each fit's trees."""
         before = self._current
-        scored = before.map(partial(_add_trees, trees[self._trees_cached :]))
-        wait = max(_TREES_PER_CACHE_UPDATE, len(trees) // _TREES_PER_LONGER_WAIT)
-        if len(trees) - self._trees_cached >= wait:
+        pending = [trees[self._trees_cached.get(fit, 0) :] for fit, trees in enumerate(fits)]
+        scored = before.map(partial(_add_trees_by_fit, pending))
+        wait = max(_TREES_PER_CACHE_UPDATE, max(map(len, fits)) // _TREES_PER_LONGER_WAIT)
+        if max(map(len, pending)) >= wait:
             self._current = scored.persist(StorageLevel.MEMORY_AND_DISK)
-            self._trees_cached = len(trees)
+            self._trees_cached = dict(enumerate(map(len, fits)))
         result = scored.mapPartitions(measure).treeReduce(np.add, self._reduce_depth)
         if before is not self._current:
             self._release(before)
@@ -251,6 +263,28 @@ def _add_trees(trees: Sequence[Tree], block: Block) -> Block:
     return matrix, log_odds
 
 
+def _add_trees_by_fit(fits: Sequence[Sequence[Tree]], block: Block) -> Block:
+    matrix, log_odds = block
+    lines = zip(fits, np.broadcast_to(log_odds, (len(fits), matrix.shape[1])))
+    return matrix, np.array([_add_trees(trees, (matrix, line))[1] for trees, line in lines])
+
+
+def _histograms_by_fit(
+    fits: Sequence[Sequence[Tree]],
+    bin_counts: Sequence[int],
+    fraud_weight: float,
+    grid: float,
+    blocks: Iterable[Block],
+) -> Iterator[np.ndarray]:
+    """For a few blocks at a time, the :func:`_histograms` of one fit after the other."""
+    for held in batched(blocks, _BLOCKS_HELD):
+        sums = []
+        for fit, growing in enumerate(fits):
+            own = ((matrix, log_odds[fit]) for matrix, log_odds in held)
+            sums += _histograms(growing, bin_counts, fraud_weight, grid, own) if growing else []
+        yield np.concatenate(sums)
+
+
 def _histograms(
     growing: Sequence[Tree],
     bin_counts: Sequence[int],

@@ -113,14 +113,12 @@ def tune_boosted_classifier(
     """
     started_at = utc_now()
     training, held_out = training_and_held_out(spark, data_dir)
+    candidates = [replace(boosting, max_depth=depth) for depth in depths]
     with TrainingSet(training, boosting) as rows:
-
-        def try_depth(depth: int) -> TrainedRun:
-            trial = replace(boosting, max_depth=depth)
-            settings = trial.for_record(rows.imbalance_ratio)
-            return TrainedRun(started_at, settings, rows.fit(trial))
-
-        trials = concurrently(spark, *(partial(try_depth, depth) for depth in depths))
+        trials = [
+            TrainedRun(started_at, settings.for_record(rows.imbalance_ratio), classifier)
+            for settings, classifier in zip(candidates, rows.fit_each(candidates))
+        ]
 
     out = Outputs(spark, out_dir)
     registry, inputs = Registry(spark, out.root), model_inputs()
