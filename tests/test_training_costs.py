@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.expected import average_precision
+from tests.sizes import as_if_huge
 from tillwatch.models import boosting, histograms
 from tillwatch.models.trees import LEAF, LeafValues, Tree, running_leaf_sums
-from tillwatch.operators import splits
+from tillwatch.operators import quantiles, splits
 from tillwatch.operators.evaluation import average_precisions
 from tillwatch.operators.features import model_inputs
+from tillwatch.operators.slices import Slices
 from tillwatch.schemas import MODEL_INPUTS
 
 BINS = 20
@@ -124,3 +126,16 @@ def test_several_depths_are_fitted_in_the_passes_of_the_longest(spark, monkeypat
         monkeypatch.setattr(boosting._ScoredBlocks, "total", counting)
         assert rows.fit_each(trials) == alone
     assert len(passes) == 8
+
+
+@pytest.mark.parametrize("decimals", [1, 9])
+def test_exact_quantiles_sort_only_the_values_near_their_levels(spark, decimals):
+    values = np.random.default_rng(3).normal(size=2000).round(decimals)
+    rows = as_if_huge(spark).createDataFrame(pa.table({"score": values}))
+    counted = quantiles._counts_near_levels(rows, [], "score", [0.015], Slices(rows, [], ["score"]))
+    copies = [row["_copies"] for row in counted.collect()]
+    assert sum(copies) == len(values) > 8 * len(copies)
+
+    levels = {"least": 0.0, "offset": 0.015, "median": 0.5, "most": 1.0}
+    found = quantiles.exact_quantiles(rows, [], "score", levels).first()
+    assert list(found) == pytest.approx(np.quantile(values, list(levels.values())), abs=1e-12)

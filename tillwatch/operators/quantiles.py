@@ -4,12 +4,16 @@ Spark's ``percentile`` holds all distinct values of a group in one task's memory
 are counted first and the counts are accumulated slice by slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.slices import Slices
+from tillwatch.operators.slices import SLICE, Slices
+from tillwatch.scratch import materialize
+
+# With more slices than this for each level, it pays to find those that matter first.
+_SLICES_PER_LEVEL = 4
 
 
 def exact_quantiles(
@@ -20,8 +24,12 @@ def exact_quantiles(
     Nulls are skipped. ``rows`` is read more than once, so it should be cheap to read.
     """
     values = rows.where(F.col(value).isNotNull())
-    counted = values.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    positioned = Slices(values, keys, [value]).scan(
+    slices = Slices(values, keys, [value])
+    if slices.has_cuts and slices.count > _SLICES_PER_LEVEL * len(levels):
+        counted = materialize(_counts_near_levels(values, keys, value, levels.values(), slices))
+    else:
+        counted = values.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    positioned = slices.scan(
         counted, running={"_through": F.col("_copies")}, totals={"_size": F.col("_copies")}
     )
 
@@ -36,6 +44,24 @@ def exact_quantiles(
     return positioned.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in levels.items()))
 
 
+def _counts_near_levels(
+    values: DataFrame, keys: Sequence[str], value: str, levels: Iterable[float], slices: Slices
+) -> DataFrame:
+    """The ``_copies`` of each value. A slice that holds no level counts as its smallest value."""
+    copies, holds_level = F.count("*").alias("_copies"), F.lit(False)
+    # The constant key keeps Spark from warning about a window without partitions.
+    group = Window.partitionBy(*keys, F.col(SLICE) > 0)
+    through = F.sum("_copies").over(group.orderBy(SLICE))
+    before = through - F.col("_copies")
+    for level in levels:
+        position = level * (F.sum("_copies").over(group) - 1)
+        holds_level |= (before <= F.ceil(position)) & (F.floor(position) < through)
+    per_slice = slices.cut_rows(values).groupBy(*keys, SLICE).agg(F.min(value).alias(value), copies)
+    far = materialize(per_slice.withColumn("_near", holds_level).where(~F.col("_near")))
+    near = slices.divide(values).join(F.broadcast(far.select(SLICE)), SLICE, "left_anti")
+    return near.groupBy(*keys, value).agg(copies).union(far.select(*keys, value, "_copies"))
+
+
 def approximate_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], rank_error: float
 ) -> DataFrame:
