@@ -139,3 +139,17 @@ def test_exact_quantiles_sort_only_the_values_near_their_levels(spark, decimals)
     levels = {"least": 0.0, "offset": 0.015, "median": 0.5, "most": 1.0}
     found = quantiles.exact_quantiles(rows, [], "score", levels).first()
     assert list(found) == pytest.approx(np.quantile(values, list(levels.values())), abs=1e-12)
+
+
+def test_rows_are_counted_per_node_without_trying_every_split(spark):
+    class IndexedTree(Tree):
+        reached = None
+
+    trees = [IndexedTree(*_random_tree(depth)) for depth in (0, 8)]
+    features = spark.createDataFrame(TABLE)
+    counted = boosting.rows_per_node(boosting.Classifier(trees), features).collect()
+    rows = {(tree_no, node): size for tree_no, node, size in counted}
+    for tree_no, tree in enumerate(trees):
+        expected = np.bincount(_walk(tree, POINTS), minlength=len(tree.feature))
+        assert rows[tree_no, 0] == len(TABLE)
+        assert [rows[tree_no, leaf] for leaf in tree.leaves()] == expected[tree.leaves()].tolist()

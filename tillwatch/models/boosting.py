@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import JobError, MissingClassError
 from tillwatch.models.histograms import LeafHistograms, sharing_cells
-from tillwatch.models.trees import LEAF, Tree, leaf_sum
+from tillwatch.models.trees import LEAF, LeafValues, Tree, leaf_sum
 from tillwatch.operators.features import is_labelled, model_inputs
 from tillwatch.schemas import MODEL_INPUTS
 
@@ -341,13 +341,14 @@ def _deepen(
 
 def rows_per_node(classifier: Classifier, features: DataFrame) -> DataFrame:
     """How many feature rows pass through each node of each tree, as ``train_rows``."""
+    leaves = LeafValues([tree._replace(value=range(len(tree.value))) for tree in classifier.trees])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visits = [np.zeros(len(tree.feature), np.int64) for tree in classifier.trees]
         for batch in batches:
             inputs = [column.to_numpy() for column in batch.columns]
-            for tree, counts in zip(classifier.trees, visits):
-                counts += np.bincount(tree.reached(inputs), minlength=len(counts))
+            for reached, counts in zip(leaves.of(inputs), visits):
+                counts += np.bincount(reached, minlength=len(counts))
         for tree, counts in zip(classifier.trees, visits):
             for node in reversed(range(len(counts))):
                 if tree.feature[node] != LEAF:
