@@ -1,8 +1,11 @@
-"""Many-to-one joins in which a single key may hold a large part of the rows."""
+"""Many-to-one joins in which a single key may hold a large part of the rows, or few rows match."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import with_columns_once
 from tillwatch.scratch import materialize
 
 MAX_BROADCAST_BYTES = "spark.tillwatch.maxBroadcastBytes"
@@ -12,10 +15,20 @@ _DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 # A key is dealt out in portions, of which this many make up an even partition.
 _PORTIONS_PER_PARTITION = 4
 
+# A Bloom filter has 16 bits per key, in pages of 64-bit words. Building a broadcast takes several
+# copies of it, so it stops growing at a quarter of the session's limit.
+_PAGE_WORDS = 64
+_KEYS_PER_PAGE = 4 * _PAGE_WORDS
+_LIMIT_BYTES_PER_PAGE = 4 * 8 * _PAGE_WORDS
+
+
+def _max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether the session allows a table of ``size`` bytes to be sent to every executor."""
-    return size <= int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    return size <= _max_broadcast_bytes(spark)
 
 
 class Lookup:
@@ -53,3 +66,55 @@ class Lookup:
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         salts = F.ceil(share * partitions * _PORTIONS_PER_PARTITION).alias("_salts")
         return materialize(counts.select("_hot_key", salts).where("_salts > 1"))
+
+
+class KeySet:
+    """The keys of ``table``, for semi and anti joins with far more rows, of which few match.
+
+    A broadcast Bloom filter clears most of those rows where they are read. Only the others are
+    shuffled and joined with the keys, so the result is exact however full the filter is.
+    ``table`` is read more than once, so it should be cheap to read.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        spark, self._keys, self._key = table.sparkSession, table.select(key), key
+        most_pages = _max_broadcast_bytes(spark) // _LIMIT_BYTES_PER_PAGE
+        pages = max(1, min(most_pages, math.ceil(self._keys.count() / _KEYS_PER_PAGE)))
+
+        # The lowest 18 bits of a key's hash choose three bits, and the others their word.
+        hashed, one = F.xxhash64(F.col(key).cast("string")), F.lit(1).cast("long")
+        a, b, c = (
+            F.call_function("shiftleft", one, F.shiftright(hashed, n).bitwiseAND(63).cast("int"))
+            for n in (0, 6, 12)
+        )
+        self._bits = a.bitwiseOR(b).bitwiseOR(c)
+        self._word = F.shiftrightunsigned(hashed, 18) % (pages * _PAGE_WORDS)
+        self._filter = materialize(
+            self._keys.select(self._word.alias("word"), self._bits.alias("bits"))
+            .union(spark.range(pages * _PAGE_WORDS).withColumn("bits", F.lit(0)))
+            .groupBy("word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy(F.floor(F.col("word") / _PAGE_WORDS).alias("_page"))
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("_words"))
+        )
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join_candidates(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys; ``rows`` is read twice."""
+        cleared = self._candidates(rows, may_match=False)
+        return cleared.unionByName(self._join_candidates(rows, "left_anti"))
+
+    def _join_candidates(self, rows: DataFrame, how: str) -> DataFrame:
+        # Spark would move a join on the key itself ahead of the filter, and shuffle all rows.
+        candidates = with_columns_once(self._candidates(rows), {"_sought": F.col(self._key)})
+        return candidates.join(self._keys.toDF("_sought"), "_sought", how).drop("_sought")
+
+    def _candidates(self, rows: DataFrame, may_match: bool = True) -> DataFrame:
+        is_page = F.floor(self._word / _PAGE_WORDS) == F.col("_page")
+        word = F.get("_words", (self._word % _PAGE_WORDS).cast("int"))
+        passes = word.bitwiseAND(self._bits) == self._bits
+        paged = rows.join(F.broadcast(self._filter), is_page)
+        return paged.where(passes if may_match else ~passes).select(*rows.columns)

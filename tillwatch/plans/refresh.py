@@ -19,7 +19,7 @@ from tillwatch.operators.arrivals import (
     without_copies,
 )
 from tillwatch.operators.baselines import BASELINE_INPUTS, baselines_from_moments, daily_moments
-from tillwatch.operators.lookups import Lookup
+from tillwatch.operators.lookups import KeySet, Lookup
 from tillwatch.operators.trailing_hour import HOUR_INPUTS, ROLLING_COUNTS, with_trailing_hour
 from tillwatch.plans.inputs import history_version
 from tillwatch.scratch import materialize
@@ -102,7 +102,7 @@ def refresh_rolling_features(
     table = Outputs(spark, out_dir).partitioned("rolling_features", day_of("txn_ts"))
     arrivals = _news_for(table, spark, data_dir, HOUR_INPUTS, with_trailing_hour)
     stored = table.read()
-    superseded = stored.join(arrivals, "transaction_id", "left_semi").select(*arrivals.columns)
+    superseded = KeySet(arrivals, "transaction_id").matching(stored).select(*arrivals.columns)
     changed = materialize(superseded.union(arrivals))
     hours = hours_around(changed)
     # Those hours end less than two hours from a changed sale, so only these days are read.

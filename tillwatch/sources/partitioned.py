@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.errors import MissingSourceError
+from tillwatch.operators.lookups import KeySet
 from tillwatch.sources.folders import LATEST_HINT, Folder
 
 _MANIFEST = "manifest="
@@ -120,9 +121,9 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Put stored ``rows`` in the place of those with their ``key``, wherever those lie."""
-        keys = rows.select(key)
-        if parts := self.parts_of(self.read().join(keys, key, "left_semi").unionByName(rows)):
-            self.replace(rows.unionByName(self.read(parts).join(keys, key, "left_anti")), parts)
+        keys = KeySet(rows, key)
+        if parts := self.parts_of(keys.matching(self.read()).unionByName(rows)):
+            self.replace(rows.unionByName(keys.others(self.read(parts))), parts)
 
     def _locations(self, runs: Mapping[int, list[_Run]]) -> list[str]:
         names = [f"{name}/part={part}" for part in runs for name, _ in runs[part]]
