Merge the history's unasked values before summing its shares

Symptom: request_drift_report stored every distinct value of the history twice and read those two tables six times, although shares are only needed at the requests' values.
Evidence: On the large input (3 million sales) it read 46.6 million rows, 17.4 million of them in four passes over a table of 4.3 million points; it shuffled 473 MB and took 120 and 133 CPU seconds in two passes.
Fix: One window over bands of a thousandth adds each value's count to the next requested value, so the table that is sliced and summed has a row per requested value or band. A band holds at most a million distinct values, however often they repeat.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1668 -> 1578 s, shuffle 4.24 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.26 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 6626 -> 6156 s, shuffle 24.68 -> 23.79 GB, spill 0.00 -> 0.00 GB, read 17.66 -> 12.26 GB, longest task 48 -> 57 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1842 -> 1482 s, shuffle 4.20 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.17 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -1,6 +1,8 @@
 """How far what the models are asked has moved from what they learned on."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import denoised, or_zero
@@ -14,6 +16,11 @@ from tillwatch.session import concurrently
 
 __all__ = ["request_drift_report"]
 
+_POINT = ["signal_name", "value"]
+
+# At nine decimals, a band of a thousandth has room for a million values, which one task can sort.
+_BANDS_PER_UNIT = 1000
+
 
 def _value_counts(features: DataFrame, models: RunModels, *keys: str) -> DataFrame:
     """Per signal and value at nine decimals, the number ``n`` and the ``total`` of its rows."""
@@ -26,16 +33,40 @@ def _value_counts(features: DataFrame, models: RunModels, *keys: str) -> DataFra
     return materialize(counts.agg(F.count("*").alias("n"), F.sum(exact).alias("total")))
 
 
+def _merged_up_to(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add the count of each value to the next one that is ``asked``, or to the last of its band.
+
+    That leaves a row per asked value and at most one more per band, with the same running sums.
+    ``ties`` is the part of ``n`` that has exactly the asked value.
+    """
+    value, n, so_far = F.col("value"), F.col("n"), F.col("so_far")
+    marks = asked.select(*_POINT).distinct()
+    points = counts.select(*_POINT, "n").unionByName(marks, allowMissingColumns=True)
+    band = F.floor(F.nanvl(value, F.lit(math.inf)) * _BANDS_PER_UNIT)
+    # A mark has no count, so it comes right after the counted row of the same value.
+    upwards = Window.partitionBy("signal_name", "band").orderBy(value, n.asc_nulls_last())
+    summed = points.withColumn("band", band).withColumns(
+        {
+            "asked": n.isNull(),
+            "ends_band": F.lead("signal_name").over(upwards).isNull(),
+            "ties": or_zero(F.when(F.lag(value).over(upwards) == value, F.lag(n).over(upwards))),
+            "so_far": or_zero(F.sum(n).over(upwards)),
+        }
+    )
+    merged = (so_far - F.lag(so_far, default=0).over(upwards)).alias("n")
+    return summed.where("asked OR ends_band").select(*_POINT, merged, "ties", "asked")
+
+
 def _shares(counts: DataFrame, keys: list[str], side: str) -> DataFrame:
     """Per value, the shares of its group ``<side>_below`` it and ``<side>_through`` it."""
     n = F.col("n")
     summed = Slices(counts, keys, ["value"]).scan(counts, running={"so_far": n}, totals={"size": n})
     return summed.withColumns(
         {
-            f"{side}_below": F.try_divide(F.col("so_far") - n, "size"),
+            f"{side}_below": F.try_divide(F.col("so_far") - F.col("ties"), "size"),
             f"{side}_through": F.try_divide("so_far", "size"),
         }
-    ).drop("so_far", "size")
+    ).drop("so_far", "size", "ties")
 
 
 def request_drift_report(
@@ -59,20 +90,14 @@ def request_drift_report(
         )
     )
 
-    point = ["signal_name", "value"]
-    marks = asked.select(*point, F.lit(True).alias("is_asked"))
-    points = materialize(
-        learned.unionByName(marks, allowMissingColumns=True)
-        .groupBy(*point)
-        .agg(or_zero(F.sum("n")).alias("n"), F.max("is_asked").alias("asked"))
-    )
+    points = materialize(_merged_up_to(learned, asked))
     history_shares = _shares(points, ["signal_name"], "history").where("asked").drop("n")
 
     mean = F.sum("total") / F.sum("n")
     gaps = (F.abs(F.col(f"request_{at}") - F.col(f"history_{at}")) for at in ("below", "through"))
     return (
-        _shares(asked, ["signal_name", "day"], "request")
-        .join(history_shares, point)
+        _shares(asked.withColumn("ties", F.col("n")), ["signal_name", "day"], "request")
+        .join(history_shares, _POINT)
         .groupBy(F.date_from_unix_date("day").alias("request_day"), "signal_name")
         .agg(
             F.sum("n").alias("requests"),
