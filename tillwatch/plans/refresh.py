@@ -109,7 +109,8 @@ def refresh_rolling_features(
     reach = F.explode(F.array(*(F.expr(f"txn_ts + INTERVAL {n} HOURS") for n in (-2, 2))))
     nearby = table.read(table.parts_of(changed.select(reach.alias("txn_ts"))))
 
-    before = hours.join(with_hour_key(nearby), "left_semi")
+    in_hours = hours.join(with_hour_key(nearby), "left_semi")
+    before = materialize(in_hours.select(*arrivals.columns, *ROLLING_COUNTS))
     after = materialize(apply_arrivals(before.select(*arrivals.columns), arrivals))
     recomputed = hours.join(with_hour_key(with_trailing_hour(after)), "inner").where("stale")
 

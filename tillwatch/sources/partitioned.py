@@ -121,8 +121,11 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Put stored ``rows`` in the place of those with their ``key``, wherever those lie."""
-        keys = KeySet(rows, key)
-        if parts := self.parts_of(keys.matching(self.read()).unionByName(rows)):
+        keys, parts = KeySet(rows, key), self.parts_of(rows)
+        # The parts that get new rows are rewritten anyway, so only the others are searched.
+        if other_parts := sorted(set(self.parts()) - set(parts)):
+            parts += self.parts_of(keys.matching(self.read(other_parts)))
+        if parts:
             self.replace(rows.unionByName(keys.others(self.read(parts))), parts)
 
     def _locations(self, runs: Mapping[int, list[_Run]]) -> list[str]:
