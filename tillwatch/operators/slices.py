@@ -11,7 +11,7 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tillwatch.functions.numbers import or_zero
 
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
 SLICE = "_slice"
+AT_HOME = "_at_home"
 
 _DEFAULT_MIN_SLICE_ROWS = 100_000
 _MAX_SLICE_ROWS = 2_000_000
@@ -86,6 +87,14 @@ class Slices:
     def has_cuts(self) -> bool:
         return bool(self._cuts)
 
+    def has_cuts_within(self, distance: float) -> bool:
+        """Whether two cuts of a group are at most ``distance`` apart in the first order column."""
+        at = len(self._keys)
+        return any(
+            low[:at] == high[:at] and low[at] is not None and high[at] - low[at] <= distance
+            for low, high in pairwise(sorted(self._cuts, key=_nulls_first))
+        )
+
     def with_number(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
         """Add a row's slice as ``name``, or the one it would be in with other ``order`` values.
 
@@ -116,16 +125,26 @@ class Slices:
         return Window.partitionBy(*self._keys, SLICE).orderBy(*(order or self._order))
 
     def divide(
-        self, rows: DataFrame, *, repeats: bool = False, visitors: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        *,
+        repeats: bool = False,
+        visitors: DataFrame | None = None,
+        reach: Sequence[Column] = (),
     ) -> DataFrame:
         """Give ``rows`` their slice, and add ``visitors``: rows that already name one.
 
+        ``reach`` gives the order values up to which a row matters. If they lie beyond its slice,
+        the next slice gets a copy. The column ``AT_HOME`` tells the rows from these copies.
+
         With ``repeats``, rows that agree in keys and order are copies of which one is kept. That
         needs no shuffle of its own, unless the sample shows enough copies of a row to fill a slice.
         """
         if repeats and len(set(self._cuts)) < len(self._cuts):
             rows = rows.distinct()
         rows = self.with_number(rows, SLICE)
+        if reach:
+            rows = self._with_copies_for_next(rows, reach)
         if visitors is not None:
             rows = rows.unionByName(visitors, allowMissingColumns=True)
         if not repeats:
@@ -133,6 +152,13 @@ class Slices:
         is_first = F.row_number().over(self.window()) == F.rank().over(self.window())
         return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
+    def _with_copies_for_next(self, rows: DataFrame, reach: Sequence[Column]) -> DataFrame:
+        number, end = F.col(SLICE), F.struct(*self._keys, *reach).cast(self._point_type)
+        crosses = (number > 0) & (F.get(self._as_array(self._starts), number) <= end)
+        places = F.when(crosses, F.lit([True, False])).otherwise(F.lit([True]))
+        copies = rows.withColumn(AT_HOME, F.explode(places))
+        return copies.withColumn(SLICE, F.when(F.col(AT_HOME), number).otherwise(number + 1))
+
     def cut_rows(self, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
         """The rows of the cut groups with their slice, without copies if there are ``repeats``."""
         for number, key in enumerate(self._keys):

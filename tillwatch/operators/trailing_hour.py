@@ -5,7 +5,9 @@ running totals, everything so far minus everything at least an hour old, so its
 depend on how busy the hour was. Removing repeated rows and both totals take one shuffle together.
 
 A cashier with too many sales for one task is cut into slices of time. Each slice then also gets
-*visitors*, stand-ins for the sales of other slices that its own sales can see.
+*visitors*, stand-ins for the sales of other slices that its own sales can see. While slices are
+longer than an hour, these are copies made on the way to the shuffle. Shorter slices, and peers that
+lie in later slices, take a pass of their own.
 """
 
 from collections.abc import Mapping
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.functions.times import HOUR, to_micros
-from tillwatch.operators.slices import SLICE, Slices
+from tillwatch.operators.slices import AT_HOME, SLICE, Slices
 
 ROLLING_COUNTS = ("rolling_txn_count", "rolling_void_count", "rolling_no_sale_count")
 ROLLING_COLUMNS = (*ROLLING_COUNTS, "rolling_no_sale_rate")
@@ -71,10 +73,12 @@ def with_trailing_hour(
     """
     per_cashier = per_cashier or {}
     timed, slices = _timed_and_sliced(sales, all_peers)
-    amounts, visitors = hour_amounts(), None
-    if slices.has_cuts:
+    amounts, visitors, reach = hour_amounts(), None, ()
+    if slices.has_cuts and (all_peers or slices.has_cuts_within(HOUR)):
         visitors = _visitors(timed, slices, all_peers)
         amounts = {name: F.coalesce(f"_visit.{name}", own) for name, own in amounts.items()}
+    elif slices.has_cuts:
+        reach = (F.when(has_hour(), F.col(_SOLD) + HOUR), F.lit(_EDGE), F.col("transaction_id"))
 
     in_order, by_time, start = slices.window(), slices.window(_SOLD), Window.unboundedPreceding
     so_far = by_time.rangeBetween(start, 0) if all_peers else in_order.rowsBetween(start, 0)
@@ -85,11 +89,11 @@ def with_trailing_hour(
         name: F.sum(amount).over(so_far) - or_zero(F.sum(amount).over(expired))
         for name, amount in amounts.items()
     }
-    totals = slices.divide(timed, repeats=True, visitors=visitors).withColumns(
+    totals = slices.divide(timed, repeats=True, visitors=visitors, reach=reach).withColumns(
         in_hour | {name: aggregate.over(whole) for name, aggregate in per_cashier.items()}
     )
     if slices.has_cuts:
-        totals = totals.where(F.col("_visit").isNull())
+        totals = totals.where(F.col(AT_HOME) if reach else F.col("_visit").isNull())
     if slices.has_cuts and per_cashier:
         totals = _complete_cut_cashiers(totals, slices.cut_rows(timed, repeats=True), per_cashier)
     rolled = as_rolling_columns(totals, has_hour())
